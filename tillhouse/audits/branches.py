@@ -1,0 +1,57 @@
+"""Audits of the branch names in a delivery."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.operators.components import connected_components
+from tillhouse.operators.frames import union_all
+from tillhouse.operators.joins import join_alike
+from tillhouse.operators.numbering import number_rows
+from tillhouse.operators.spelling import one_edit_links
+from tillhouse.plans.intake import complete_rows
+from tillhouse.plans.views import with_names
+from tillhouse.schema import BRANCH
+from tillhouse.sources.scratch import materialize
+from tillhouse.sources.store import Source
+
+
+def city_conflicts(rows: DataFrame, store: Source) -> DataFrame:
+    """Every pair of branch and city, delivered or stored, of the branches with several cities."""
+    delivered = complete_rows(rows).selectExpr("branch", "city", "false AS stored")
+    stored = with_names(store, BRANCH).where("city IS NOT NULL")
+    pairs = materialize(
+        union_all([delivered, stored.selectExpr("branch", "city", "true AS stored")])
+        .groupBy("branch", "city")
+        .agg(F.expr("count_if(NOT stored) AS row_count"), F.bool_or("stored").alias("stored"))
+    )
+    conflicts = pairs.groupBy("branch").agg(F.count("*").alias("city_count"))
+    return join_alike(pairs, conflicts.where("city_count > 1"), ["branch"])
+
+
+def spelling_groups(rows: DataFrame) -> DataFrame:
+    """Each spelling of a branch, with the most frequent spelling of its group as ``canonical``.
+
+    Spellings are linked if they differ, case and outer spaces aside, by at most one edit. A group
+    holds all that are connected through links.
+    """
+    spellings = materialize(
+        rows.where("branch IS NOT NULL")
+        .groupBy("branch")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("text", F.lower(F.trim("branch")))
+    )
+    # Misspellings surround a frequent name. With the lowest id, it labels its group at once.
+    uses = spellings.groupBy("text").agg(F.sum("row_count").alias("uses"))
+    texts = number_rows(uses, order_by=[F.desc("uses"), "text"]).with_ids("node").drop("uses")
+    components = connected_components(one_edit_links(texts))
+
+    members = (
+        spellings.join(texts, "text")
+        .join(components, "node", "left")
+        .selectExpr("branch", "row_count", "coalesce(component, node) AS component")
+    )
+    groups = members.groupBy("component").agg(
+        F.expr("min(struct(-row_count, branch)).branch AS canonical"),
+        F.count("*").alias("group_size"),
+    )
+    return join_alike(members, groups, ["component"]).drop("component")
