@@ -28,7 +28,7 @@ LIMITED_TEXTS = (
 TOLERANCE = "0.01"
 _TOTAL_SHAPE = r"\A-?[0-9]{1,16}(\.[0-9]{1,4})?\z"
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def missing_values(rows: DataFrame) -> DataFrame:

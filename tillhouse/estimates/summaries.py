@@ -89,11 +89,14 @@ def frequent_products(orders: DataFrame, share: float = 0.005, error: float = 0.
             F.expr(f"approx_top_k_accumulate(product_id, {tracked}) AS sketch"),
             F.count("*").alias("orders"),
         )
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(orders) AS all_orders")
-        .where("all_orders > 0")
-        .selectExpr(
-            f"inline(approx_top_k_estimate(sketch, {listed})) AS (product_id, estimate)", "all_orders"
+        # Without a group, a task that gets no sketch would have to emit an empty one, and fails.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+            F.sum("orders").alias("all_orders"),
         )
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {listed}))", "all_orders")
+        .toDF("product_id", "estimate", "all_orders")
         .where(F.col("estimate") >= F.col("all_orders") * (share - error))
     )
 

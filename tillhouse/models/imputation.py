@@ -4,11 +4,7 @@ Orders with equal features are summed into one weighted row before training, so
 bounded by the combinations of a few categories and not by the number of orders.
 """
 
-from collections.abc import Sequence
-
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.base import Estimator
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -26,6 +22,9 @@ CUSTOMER_TYPE_FEATURES = ("paymenttype_id", "quantity_band", "day_part", "weeken
 # Every effect on the rating is shrunk as if this many more orders had shown none.
 _PRIOR_ORDERS = 15
 
+# By how many standard errors one customer type has to outnumber another to replace it.
+_CLEAR_LEAD = 3
+
 
 def order_features(store: Source) -> DataFrame:
     """The orders whose customer exists, with its columns and the features of both models."""
@@ -58,37 +57,57 @@ def predict_ratings(training: DataFrame, orders: DataFrame) -> DataFrame:
         order_count = cells.agg(F.sum("weight")).first()[0]
         if not order_count:
             return orders.withColumn("predicted", F.lit((LOWEST_RATING + HIGHEST_RATING) / 2))
-        ridge = LinearRegression(
-            weightCol="weight", regParam=_PRIOR_ORDERS / order_count, standardization=False
-        )
-        model = _fit(ridge, cells, RATING_FEATURES)
+        model = _fit_ridge(cells, order_count)
     in_range = f"greatest({LOWEST_RATING}, least({HIGHEST_RATING}, prediction))"
     return model.transform(orders).select(*orders.columns, F.expr(in_range).alias("predicted"))
 
 
 def predict_customer_types(training: DataFrame, orders: DataFrame) -> DataFrame:
-    """Add ``predicted_id``: naive Bayes on how a sale was paid, how large it was and when."""
-    with scratch_scope(training.sparkSession):
-        by_type = training.groupBy(*CUSTOMER_TYPE_FEATURES, "customertype_id")
-        cells = materialize(by_type.agg(F.count("*").alias("weight")))
-        type_ids = cells.agg(F.sort_array(F.collect_set("customertype_id"))).first()[0]
-        if len(type_ids) < 2:
-            return orders.withColumn("predicted_id", F.lit(min(type_ids, default=None)).cast(ID))
-        types = F.lit(type_ids).cast(f"array<{ID}>")
-        labelled = cells.withColumn("label", F.array_position(types, F.col("customertype_id")) - 1)
-        model = _fit(NaiveBayes(weightCol="weight"), labelled, CUSTOMER_TYPE_FEATURES)
-    predicted_id = F.get(types, F.col("prediction").cast("int"))
-    return model.transform(orders).select(*orders.columns, predicted_id.alias("predicted_id"))
-
-
-def _fit(estimator: Estimator, cells: DataFrame, features: Sequence[str]) -> PipelineModel:
+    """Add ``predicted_id``, from how a sale was paid, how large it was and when it was made.
+
+    The prediction starts as the commonest type. It then looks at the training orders that share one
+    more feature at a time, and changes to their commonest type only if that leads by more than
+    chance would explain. So where the features say nothing, it stays with the safest guess.
+    """
+    features = CUSTOMER_TYPE_FEATURES
+    groups = materialize(
+        training.groupBy("customertype_id", *features)
+        .count()
+        .rollup("customertype_id", *features)
+        .agg(
+            (len(features) - F.bit_count(F.grouping_id())).alias("depth"),
+            F.sum("count").alias("orders"),
+        )
+        .where("depth >= 0")
+        .groupBy("depth", *features)
+        .agg(
+            F.expr("map_from_entries(collect_list(struct(customertype_id, orders))) AS votes"),
+            F.expr("min(struct(-orders, customertype_id)).customertype_id AS commonest"),
+        )
+    )
+    overall = groups.where("depth = 0").agg(F.min("commonest")).scalar()
+    predicted = orders.withColumn("predicted_id", overall)
+
+    challenger, holder = (f"coalesce(votes[{name}], 0)" for name in ("commonest", "predicted_id"))
+    leads = f"{challenger} - {holder} > {_CLEAR_LEAD} * sqrt({challenger} + {holder})"
+    for depth in range(1, len(features) + 1):
+        shared = list(features[:depth])
+        peers = groups.where(f"depth = {depth}").select(*shared, "votes", "commonest")
+        predicted = predicted.join(peers, shared, "left").selectExpr(
+            *orders.columns, f"IF({leads}, commonest, predicted_id) AS predicted_id"
+        )
+    return predicted
+
+
+def _fit_ridge(cells: DataFrame, order_count: int) -> PipelineModel:
     """Fit on one-hot categories; null and unseen values of a feature share one extra category."""
-    indexes = [f"{name}_index" for name in features]
-    vectors = [f"{name}_vector" for name in features]
+    indexes = [f"{name}_index" for name in RATING_FEATURES]
+    vectors = [f"{name}_vector" for name in RATING_FEATURES]
+    penalty = _PRIOR_ORDERS / order_count
     stages = [
-        StringIndexer(inputCols=list(features), outputCols=indexes, handleInvalid="keep"),
+        StringIndexer(inputCols=list(RATING_FEATURES), outputCols=indexes, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexes, outputCols=vectors, dropLast=False),
         VectorAssembler(inputCols=vectors, outputCol="features"),
-        estimator,
+        LinearRegression(weightCol="weight", regParam=penalty, standardization=False),
     ]
     return Pipeline(stages=stages).fit(cells)

@@ -19,7 +19,6 @@ from tillhouse.plans import calendar, history
 from tillhouse.plans.dimensions import BRANCHES, CUSTOMERS, PRODUCTS, Dimension, load_dimension
 from tillhouse.plans.facts import order_rules, stored_orders
 from tillhouse.plans.star import add_sales, fact_details, load_star, replay_rejects
-from tillhouse.plans.store_queries import restored_till_files
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.schema import (
     DIM_CALENDAR,
@@ -51,7 +50,7 @@ def run_warehouse_end_to_end(
     """Take the till files all the way to the star, and report what each output holds."""
     places = (FolderStore.new(spark, purpose) for purpose in ("quarantine", "store", "star"))
     warehouse = Warehouse(*places)
-    warehouse.run(restored_till_files(spark, data_dir), run_date)
+    warehouse.run(DataFolder(spark, data_dir).till_files(), run_date)
     return warehouse.summary()
 
 

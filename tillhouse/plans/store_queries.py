@@ -25,29 +25,21 @@ from tillhouse.schema import (
     NORMALIZED_TABLES,
     ORDER,
     PRODUCT,
-    TILL_LINES,
     TILL_ROWS,
     UNDATED_ROWS,
     Table,
 )
 from tillhouse.sources.database import configured_or_embedded_database
 from tillhouse.sources.folders import DataFolder, FolderStore
-from tillhouse.sources.scratch import new_folder, scratch_scope
-from tillhouse.sources.till_files import read_till_files, restore_till_files
+from tillhouse.sources.scratch import scratch_scope
+from tillhouse.sources.till_files import read_till_files
 
 _LOAD = "delivery"
 
 
-def restored_till_files(spark: SparkSession, data_dir: str) -> str:
-    """A new folder with the data folder's archived lines as CSV files."""
-    folder = new_folder(spark, "till-files")
-    restore_till_files(DataFolder(spark, data_dir).read(TILL_LINES), folder)
-    return folder
-
-
 def extract_till_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data lines of the till files as typed rows, with null for each bad cell."""
-    return read_till_files(spark, restored_till_files(spark, data_dir))
+    return read_till_files(spark, DataFolder(spark, data_dir).till_files())
 
 
 def quarantine_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +114,7 @@ def normalize_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_normalized_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the till files into an empty store, and return its orders with all their values."""
     store, quarantine = FolderStore.new(spark, "store"), FolderStore.new(spark, "quarantine")
-    load_files(restored_till_files(spark, data_dir), store, quarantine, _LOAD)
+    load_files(DataFolder(spark, data_dir).till_files(), store, quarantine, _LOAD)
     return order_details(store, store.read(ORDER)).select("order_id", *ORDER_VALUES)
 
 

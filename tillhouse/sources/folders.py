@@ -7,10 +7,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.schema import Table
+from tillhouse.errors import InputError
+from tillhouse.schema import TILL_LINES, Table
 from tillhouse.sources import filesystem
 from tillhouse.sources.scratch import new_folder
 from tillhouse.sources.store import Source
+from tillhouse.sources.till_files import restore_till_files
 
 # CSV tables keep padding and line breaks, and tell empty text ("") from null (nothing).
 _WRITE_OPTIONS = {
@@ -32,17 +34,32 @@ _PART_NAME = re.compile(rf"part=(\d+)-(append|replace)(?:-({_LOAD_NAME.pattern})
 
 
 class DataFolder:
-    """A read-only folder with one Parquet file or folder per table, as in ``nds_order.parquet``."""
+    """A folder of tables that is only read.
+
+    A table is one Parquet file or folder such as ``nds_order.parquet``. The root of a
+    ``FolderStore`` serves as well, so queries also run on what the jobs have loaded.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._loaded = FolderStore(spark, root)
 
     def exists(self, table: Table) -> bool:
-        return filesystem.exists(self.spark, self._location(table))
+        return filesystem.exists(self.spark, self._location(table)) or self._loaded.exists(table)
 
     def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(self._location(table))
+        if filesystem.exists(self.spark, self._location(table)):
+            return self.spark.read.schema(table.schema).parquet(self._location(table))
+        if self._loaded.exists(table):
+            return self._loaded.read(table)
+        raise InputError(f"{self.root} has no table {table.flat_name}")
+
+    def till_files(self) -> str:
+        """Restore the archived till lines as CSV files, and return the new folder with them."""
+        folder = new_folder(self.spark, "till-files")
+        restore_till_files(self.read(TILL_LINES), folder)
+        return folder
 
     def _location(self, table: Table) -> str:
         return f"{self.root}/{table.flat_name}.parquet"

@@ -15,7 +15,6 @@ from tillhouse.operators.frames import union_all
 from tillhouse.operators.merge import current_rows
 from tillhouse.periods import CLOSING_DATE, TRADING_PERIOD
 from tillhouse.plans.dimensions import load_dimensions
-from tillhouse.plans.store_queries import restored_till_files
 from tillhouse.plans.views import ORDER_VALUES, order_details
 from tillhouse.schema import FACT_ORDER, KEPT_COLUMNS, ORDER, REJECTED_ORDER, TILL_ROWS, Table
 from tillhouse.sources.folders import DataFolder, FolderStore
@@ -28,7 +27,8 @@ _STOPS = TRADING_PERIOD.month_starts()[-1:]
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per till file, the rows that the stream wrote to the clean table and to quarantine."""
     store = FolderStore.new(spark, "intake")
-    arrivals = watch_till_files(spark, restored_till_files(spark, data_dir), runner.BATCH_BYTES)
+    landing = DataFolder(spark, data_dir).till_files()
+    arrivals = watch_till_files(spark, landing, runner.BATCH_BYTES)
     runner.start(loads.sort_arrivals, arrivals, store, "till-files").awaitTermination()
     written = [
         store.read(loads.CLEAN_ARRIVALS).selectExpr("source_file", "true AS clean", "quantity"),
