@@ -10,7 +10,7 @@ from tillhouse.operators.components import connected_components
 from tillhouse.operators.days import split_at
 from tillhouse.operators.frames import literal_rows
 from tillhouse.operators.joins import subtract_rows
-from tillhouse.operators.numbering import SLICE, freeze, number_frozen, number_rows
+from tillhouse.operators.numbering import number_parts, number_rows
 from tillhouse.operators.parallel import run_together
 from tillhouse.operators.ranking import running_totals
 from tillhouse.operators.rules import failing, passing
@@ -40,9 +40,13 @@ def test_ids_stay_the_same_however_the_files_are_split_later(spark):
         assert rows_of(numbered.where("x > 0.5"), "id", "x") == [r for r in before if r[1] > 0.5]
 
 
-def test_numbering_refuses_rows_from_the_middle_of_files(spark):
-    with pytest.raises(ValueError):
-        number_frozen(freeze(spark.range(0, 10, 1, 1)).where("id > 3"))
+def test_each_part_is_numbered_on_its_own(spark):
+    rows = spark.range(0, 100, 1, 4).selectExpr("99 - id AS n", "IF(n < 10, 'low', 'high') AS part")
+    with settings(spark, AS_IF_LARGE):
+        parts = number_parts(rows, "part", order_by=["n"])
+    assert rows_of(parts["low"].with_ids("id")) == [(n, n) for n in range(10)]
+    assert rows_of(parts["high"].with_ids("id")) == [(n + 10, n) for n in range(90)]
+    assert parts["absent"].count == parts["absent"].with_ids("id").count() == 0
 
 
 def test_running_totals_cross_slices_of_a_hot_and_a_null_group(spark):
@@ -52,14 +56,13 @@ def test_running_totals_cross_slices_of_a_hot_and_a_null_group(spark):
     with settings(spark, AS_IF_LARGE):
         totals = running_totals(source, ["name"], ["n"], ["x"])
         result = rows_of(totals, *source.columns, "running_x", "all_x")
-        slices = freeze(source.repartitionByRange("name", "n")).groupBy(SLICE).count().collect()
 
     expected = set()
     for group, size in sizes.items():
         sums = list(accumulate(n % 7 for n in range(size)))
         expected |= {(group, n, n % 7, running, sums[-1]) for n, running in enumerate(sums)}
     assert set(result) == expected and len(result) == len(rows)
-    assert max(size for _, size in slices) < 200
+    assert max(spark.read.parquet(file).count() for file in totals.inputFiles()) < 200
 
 
 def test_a_row_with_an_unknown_rule_lands_in_exactly_one_output(spark):

@@ -67,4 +67,4 @@ def suspicion_ranking(sales: DataFrame) -> DataFrame:
         f"{' + '.join(f'{name}_bits' for name in SIGNALS)} AS score",
         f"IF(score > 0, greatest({candidates}).name, NULL) AS main_signal",
     )
-    return number_rows(scored, order_by=[F.desc("score"), "order_id"]).with_ids("place", first=1)
+    return number_rows(scored.orderBy(F.desc("score"), "order_id")).with_ids("place", first=1)

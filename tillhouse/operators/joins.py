@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.sources.scratch import materialize
+
 
 def join_alike(
     left: DataFrame,
@@ -28,5 +30,13 @@ def join_alike(
 
 
 def subtract_rows(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows, repeats included, that equal no unwanted row in all of that frame's columns."""
-    return join_alike(rows, unwanted.distinct(), unwanted.columns, "left_anti")
+    """The rows, repeats included, that equal no unwanted row in all of that frame's columns.
+
+    The overlap is found on the distinct values of both sides, where no value is hot. It is usually
+    small enough for Spark to broadcast, and then the rows themselves are never shuffled.
+    """
+    keys = unwanted.columns
+    sides = rows.selectExpr(*keys, "1 AS side").union(unwanted.selectExpr(*keys, "2 AS side"))
+    on_both = F.expr("min(side) < max(side) AS on_both")
+    overlap = materialize(sides.groupBy(*keys).agg(on_both).where("on_both").select(*keys))
+    return join_alike(rows, overlap, keys, "left_anti")

@@ -5,57 +5,78 @@ files before it. Files do not change, so every later read and every retried task
 same id, however many identical rows there are.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.arrays import number_array
-from tillhouse.sources.scratch import materialize
-
-SLICE = "_slice"
-INDEX = "_index"
-_POSITION = "_position"
+from tillhouse.sources.scratch import ScratchTable, file_number
 
 
 @dataclass(frozen=True)
 class Numbering:
-    """Rows with fixed positions from 0 to ``count - 1``."""
+    """Written rows with fixed positions from 0 to ``count - 1``."""
 
-    _positioned: DataFrame
-    count: int
+    table: ScratchTable
+    part: str | None
+    file_sizes: Mapping[int, int]
 
     @property
+    def count(self) -> int:
+        return sum(self.file_sizes.values())
+
+    @cached_property
     def rows(self) -> DataFrame:
-        return self._positioned.drop(_POSITION)
+        return self.table.read(self.part) if self.file_sizes else self.table.empty_part()
 
     def with_ids(self, name: str, first: int = 0) -> DataFrame:
         """The rows with consecutive ids from ``first`` in the named column."""
-        return self._positioned.withColumn(name, F.expr(f"{_POSITION} + {first}")).drop(_POSITION)
+        if not self.file_sizes:
+            return self.rows.withColumn(name, F.lit(first).cast("bigint"))
+        sizes = (self.file_sizes.get(number, 0) for number in range(max(self.file_sizes)))
+        first_ids = number_array(accumulate(sizes, initial=first), "bigint")
+        ids = F.get(first_ids, file_number()) + F.col("_metadata.row_index")
+        return self.rows.withColumn(name, ids)
 
 
-def freeze(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write the rows and add where each lies: ``SLICE`` (the task's file) and ``INDEX`` in it."""
-    return materialize(rows, partition_by).selectExpr(
-        "*",
-        f"int(substring_index(substring_index(_metadata.file_name, '-', 2), '-', -1)) AS {SLICE}",
-        f"_metadata.row_index AS {INDEX}",
-    )
+def number_rows(rows: DataFrame, order_by: Sequence[Column | str] = ()) -> Numbering:
+    """Number the rows as they come, or in the given order."""
+    return _number(rows, None, order_by)[None]
 
 
-def number_frozen(frozen: DataFrame) -> Numbering:
-    """Number frozen rows: all of them, one written partition, or those that lead their files."""
-    slices = frozen.groupBy(SLICE).agg(F.count("*"), F.max(INDEX)).collect()
-    if any(size != last_index + 1 for _, size, last_index in slices):
-        raise ValueError("the rows do not fill one file per slice from its start")
-    sizes = {number: size for number, size, _ in slices}
-    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
-    position = F.get(number_array(starts, "bigint"), SLICE) + F.col(INDEX)
-    return Numbering(frozen.withColumn(_POSITION, position).drop(SLICE, INDEX), sum(sizes.values()))
+def number_parts(
+    rows: DataFrame, part_column: str, order_by: Sequence[Column | str] = ()
+) -> Mapping[str, Numbering]:
+    """Split the rows by a column of a few plain words, and number each part on its own.
 
+    A word that does not occur gives a part without rows.
+    """
+    return _number(rows, part_column, order_by)
 
-def number_rows(rows: DataFrame, order_by: Sequence[Column | str] = ()) -> Numbering:
-    """Number the rows as they come or, at the cost of a distributed sort, in the given order."""
-    return number_frozen(freeze(rows.orderBy(*order_by) if order_by else rows))
+
+def _number(
+    rows: DataFrame, part_column: str | None, order_by: Sequence[Column | str]
+) -> Mapping[str | None, Numbering]:
+    """Parts that fit one file each are in order once their task has sorted them.
+
+    Only larger ones need a distributed sort, which then samples the files instead of computing the
+    rows a second time.
+    """
+    parts = [part_column] if part_column else []
+    table = ScratchTable.write(
+        rows.sortWithinPartitions(*parts, *order_by) if order_by else rows, part_column
+    )
+    written = table.read()
+    per_file = written.groupBy(part_column or F.lit(None).cast("string"), file_number()).count()
+    sizes = defaultdict(dict)
+    for part, number, size in per_file.collect():
+        sizes[part][number] = size
+    if order_by and any(len(files) > 1 for files in sizes.values()):
+        return _number(written.orderBy(*parts, *order_by), part_column, ())
+    numberings = {part: Numbering(table, part, files) for part, files in sizes.items()}
+    return defaultdict(lambda: Numbering(table, None, {}), numberings)

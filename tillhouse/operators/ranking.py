@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_alike
-from tillhouse.operators.numbering import INDEX, SLICE, freeze
+from tillhouse.sources.scratch import file_number, materialize
 
 
 def first_per_group(
@@ -33,8 +33,9 @@ def running_totals(
     task. Instead the rows are cut into even ranges of the order; each range is summed on its own,
     and starts from the totals of the ranges before it.
     """
-    sliced = freeze(rows.repartitionByRange(*groups, *order_by)).drop(INDEX)
-    pieces = [*groups, SLICE]
+    ranges = materialize(rows.repartitionByRange(*groups, *order_by))
+    sliced = ranges.withColumn("_range", file_number())
+    pieces = [*groups, "_range"]
 
     group = Window.partitionBy(*groups)
     earlier_pieces = group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
@@ -57,7 +58,7 @@ def running_totals(
     return (
         join_alike(sliced, piece_starts, pieces)
         .withColumns(running)
-        .drop(SLICE, *(f"_before_{name}" for name in measures))
+        .drop("_range", *(f"_before_{name}" for name in measures))
     )
 
 

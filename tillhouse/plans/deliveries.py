@@ -6,15 +6,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import DAY_SECONDS, time_slot
 from tillhouse.operators.days import on_same_days
 from tillhouse.operators.joins import subtract_rows
-from tillhouse.operators.numbering import number_rows
+from tillhouse.operators.numbering import Numbering, number_parts, number_rows
 from tillhouse.operators.parallel import run_together
 from tillhouse.operators.ranking import first_per_group
-from tillhouse.plans.intake import (
-    set_aside_unstorable,
-    stage_delivery,
-    storable_rows,
-    unstorable_rows,
-)
+from tillhouse.plans.intake import set_aside_unstorable, stage_delivery
 from tillhouse.plans.keying import key_orders
 from tillhouse.plans.normalize import LoadReport, is_finished
 from tillhouse.plans.views import ORDER_VALUES
@@ -53,14 +48,14 @@ def append_new_sales(rows: DataFrame, store: Store, quarantine: Store, load: str
     with scratch_scope(store.spark):
         delivery = stage_delivery(rows)
         sales = delivery.orders.rows
-        stored_sales = _orders_near(store, sales).select(*SALE_KEY)
-        set_aside, new_orders = run_together(
+        stored_sales = _stored_sales_near(store, sales)
+        _, new_orders = run_together(
             store.spark,
-            lambda: set_aside_unstorable(quarantine, delivery.incomplete, delivery.undated, load),
+            lambda: set_aside_unstorable(quarantine, delivery, load),
             lambda: number_rows(subtract_rows(sales, stored_sales)),
         )
         store.append(ORDER, key_orders(store, new_orders, load), load)
-    return LoadReport(load, *set_aside, new_orders.count)
+    return LoadReport.of(load, delivery, new_orders.count)
 
 
 def merge_corrections(rows: DataFrame, store: Store, quarantine: Store, load: str) -> LoadReport:
@@ -72,26 +67,25 @@ def merge_corrections(rows: DataFrame, store: Store, quarantine: Store, load: st
     if is_finished(store, load):
         return LoadReport(load)
     with scratch_scope(store.spark):
-        set_aside, winners = run_together(
+        delivery = stage_delivery(rows, ["received_at"])
+        _, (resent, unknown) = run_together(
             store.spark,
-            lambda: set_aside_unstorable(quarantine, *unstorable_rows(rows), load),
-            lambda: materialize(latest_versions(storable_rows(rows))),
+            lambda: set_aside_unstorable(quarantine, delivery, load),
+            lambda: _resent_and_unknown(store, delivery.orders.rows),
         )
-        stored = _orders_near(store, winners).selectExpr(
-            *SALE_KEY, "order_id", "quantity AS old_quantity", "tax AS old_tax"
+        new_values = resent.rows.selectExpr(*SALE_KEY, "quantity AS new_quantity", "tax AS new_tax")
+        stored = store.read(ORDER).join(new_values, SALE_KEY, "left")
+        changes = stored.where("quantity != new_quantity OR tax != new_tax").withColumns(
+            {"load": F.lit(load), "old_quantity": F.col("quantity"), "old_tax": F.col("tax")}
         )
-        resent = winners.selectExpr(*SALE_KEY, "quantity AS new_quantity", "tax AS new_tax")
-        matches = materialize(stored.join(resent, SALE_KEY))
-        changes = matches.where("old_quantity != new_quantity OR old_tax != new_tax")
-
-        inserted, _ = run_together(
+        _, inserted = run_together(
             store.spark,
-            lambda: number_rows(subtract_rows(winners, matches.select(*SALE_KEY))),
-            lambda: store.append(ORDER_CORRECTIONS, changes.withColumn("load", F.lit(load)), load),
+            lambda: store.append(ORDER_CORRECTIONS, changes, load),
+            lambda: key_orders(store, unknown, load),
         )
-        orders = _corrected(store.read(ORDER), changes)
-        store.replace(ORDER, orders.unionByName(key_orders(store, inserted, load)), load)
-    return LoadReport(load, *set_aside, inserted.count)
+        corrected = {name: F.coalesce(f"new_{name}", name) for name in ("quantity", "tax")}
+        store.replace(ORDER, ORDER.conform(stored.withColumns(corrected)).union(inserted), load)
+    return LoadReport.of(load, delivery, unknown.count)
 
 
 def latest_versions(sales: DataFrame) -> DataFrame:
@@ -101,12 +95,14 @@ def latest_versions(sales: DataFrame) -> DataFrame:
     return first_per_group(sales, SALE_KEY, preference).select(*ORDER_VALUES)
 
 
-def _orders_near(store: Store, sales: DataFrame) -> DataFrame:
-    """The stored orders that could match the sales; the rest of history stays out of the join."""
-    return on_same_days(store.read(ORDER), sales, time_slot("dt", DAY_SECONDS))
+def _stored_sales_near(store: Store, sales: DataFrame) -> DataFrame:
+    """The stored keys that could match the sales; the rest of history stays out of the join."""
+    return on_same_days(store.read(ORDER).select(*SALE_KEY), sales, time_slot("dt", DAY_SECONDS))
 
 
-def _corrected(orders: DataFrame, changes: DataFrame) -> DataFrame:
-    new_values = changes.select("order_id", "new_quantity", "new_tax")
-    corrected = {name: F.coalesce(f"new_{name}", name) for name in ("quantity", "tax")}
-    return orders.join(new_values, "order_id", "left").withColumns(corrected).select(*ORDER.columns)
+def _resent_and_unknown(store: Store, sales: DataFrame) -> tuple[Numbering, Numbering]:
+    """The latest versions of the sales that the store has, and of those that it lacks."""
+    stored = _stored_sales_near(store, sales).distinct().withColumn("kind", F.lit("resent"))
+    winners = latest_versions(sales).join(stored, SALE_KEY, "left").fillna({"kind": "unknown"})
+    parts = number_parts(winners, "kind")
+    return parts["resent"], parts["unknown"]

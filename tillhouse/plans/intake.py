@@ -1,6 +1,7 @@
 """Sorting a delivery into rows that can be stored and rows for quarantine."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from tillhouse.functions.money import STANDARD_TAX
 from tillhouse.functions.text import all_present, missing_names
 from tillhouse.functions.times import sale_timestamp
 from tillhouse.operators.joins import join_alike
-from tillhouse.operators.numbering import Numbering, freeze, number_frozen
+from tillhouse.operators.numbering import Numbering, number_parts
 from tillhouse.operators.parallel import run_together
 from tillhouse.plans.views import with_names
 from tillhouse.schema import AMOUNT, BRANCH, INCOMPLETE_ROWS, KEPT_COLUMNS, UNDATED_ROWS, Table
@@ -26,13 +27,13 @@ INCOMPLETE, UNDATED, LOADED = "incomplete", "bad_dt", "loaded"
 class Delivery:
     """A delivery after parsing. Each row is in exactly one of its three parts."""
 
-    incomplete: DataFrame
-    undated: DataFrame
+    incomplete: Numbering
+    undated: Numbering
     orders: Numbering
 
     @property
     def complete(self) -> DataFrame:
-        return self.orders.rows.select(*KEPT_COLUMNS).unionByName(self.undated)
+        return self.orders.rows.unionByName(self.undated.rows)
 
 
 def is_complete() -> Column:
@@ -56,7 +57,8 @@ def with_sale_time(rows: DataFrame) -> DataFrame:
 
 def dated_rows(rows: DataFrame) -> DataFrame:
     """The rows that have a valid time of sale, with their ``dt``."""
-    return with_sale_time(rows).where("dt IS NOT NULL")
+    # Filters cannot move below a generator, so the text is parsed once and not again for each.
+    return rows.withColumn("dt", F.explode(F.array(sale_timestamp()))).where("dt IS NOT NULL")
 
 
 def storable_rows(rows: DataFrame) -> DataFrame:
@@ -70,45 +72,34 @@ def with_outcome(rows: DataFrame) -> DataFrame:
     return with_sale_time(rows).withColumn("outcome", outcome)
 
 
-def stage_delivery(rows: DataFrame) -> Delivery:
+def stage_delivery(rows: DataFrame, extra_columns: Sequence[str] = ()) -> Delivery:
     """Parse the rows once into scratch files, so that later steps read only what they need."""
-    staged = freeze(with_outcome(rows.select(*KEPT_COLUMNS)), partition_by=["outcome"])
-    incomplete, undated, loaded = (
-        staged.where(f"outcome = '{outcome}'").drop("outcome")
-        for outcome in (INCOMPLETE, UNDATED, LOADED)
-    )
-    return Delivery(
-        incomplete=incomplete_rows(incomplete.select(*KEPT_COLUMNS)),
-        undated=undated.select(*KEPT_COLUMNS),
-        orders=number_frozen(loaded),
-    )
+    parts = number_parts(with_outcome(rows.select(*KEPT_COLUMNS, *extra_columns)), "outcome")
+    return Delivery(parts[INCOMPLETE], parts[UNDATED], parts[LOADED])
 
 
-def set_aside(quarantine: Store, table: Table, rows: DataFrame, load: str) -> int:
+def set_aside(
+    quarantine: Store, table: Table, rows: DataFrame, load: str, count: int | None = None
+) -> int:
     """Report how many rows there are, and write them to the quarantine only if there are any."""
-    count = rows.count()
+    count = rows.count() if count is None else count
     log.info("load %s: %d rows for %s", load, count, table.name)
     if count:
         quarantine.append(table, rows, load)
     return count
 
 
-def set_aside_unstorable(
-    quarantine: Store, incomplete: DataFrame, undated: DataFrame, load: str
-) -> list[int]:
-    """Fill both quarantines, and return the number of rows for each."""
-    return run_together(
+def set_aside_unstorable(quarantine: Store, delivery: Delivery, load: str) -> None:
+    """Fill both quarantines with the delivery's rows that cannot become orders."""
+    incomplete, undated = delivery.incomplete, delivery.undated
+    explained = incomplete_rows(incomplete.rows)
+    run_together(
         quarantine.spark,
-        lambda: set_aside(quarantine, INCOMPLETE_ROWS, incomplete, load),
-        lambda: set_aside(quarantine, UNDATED_ROWS, undated, load),
+        lambda: set_aside(quarantine, INCOMPLETE_ROWS, explained, load, incomplete.count),
+        lambda: set_aside(quarantine, UNDATED_ROWS, undated.rows, load, undated.count),
     )
 
 
-def unstorable_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """What ``storable_rows`` leaves out: the incomplete rows, and the others without a ``dt``."""
-    return incomplete_rows(rows), with_sale_time(complete_rows(rows)).where("dt IS NULL")
-
-
 def drop_resent(rows: DataFrame) -> DataFrame:
     """Remove the rows that equal one received earlier in all kept columns, nulls included.
 

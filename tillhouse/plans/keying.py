@@ -1,30 +1,30 @@
 """Giving the values of till rows their ids: the stored one where there is one, else a new one."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import InputError
-from tillhouse.operators.numbering import INDEX, SLICE, Numbering, freeze, number_frozen
+from tillhouse.operators.frames import stacked, union_all
+from tillhouse.operators.numbering import Numbering, number_parts
 from tillhouse.operators.parallel import map_together, run_together
 from tillhouse.plans.sequences import current_sequences, reserve_ids
 from tillhouse.plans.views import with_names
-from tillhouse.schema import ORDER, ORDER_JOIN_SEQUENCE, Table
+from tillhouse.schema import ID, ORDER, ORDER_JOIN_SEQUENCE, Table
 from tillhouse.sources.store import Source, Store
 
 
-@dataclass(frozen=True)
-class _Values:
-    """The distinct natural keys that some rows have for one table."""
+class _Values(NamedTuple):
+    """The distinct natural keys that some rows have for one table; stored ones have their ``id``."""
 
-    stored: DataFrame
+    stored: Numbering
     new: Numbering
 
 
 def add_parents(store: Store, rows: DataFrame, tables: Sequence[Table], load: str) -> None:
-    """Add the values of the rows that the tables and their lookups do not hold yet."""
+    """Add the values of complete till rows that the tables and their lookups do not hold yet."""
     _add_values(store, rows, tables, {}, load)
 
 
@@ -49,11 +49,10 @@ def _add_values(
     load: str,
 ) -> tuple[dict[Table, DataFrame], dict[Table, int]]:
     """Write the new values, lookups first. Return each table's ids by value, and its first new id."""
-    involved = [*tables, *(lookup for table in tables for lookup in table.parents), *other_counts]
     values, sequences = run_together(
         store.spark,
-        lambda: _match_all(store, rows, tables),
-        lambda: current_sequences(store, involved),
+        lambda: _match(store, rows, tables),
+        lambda: current_sequences(store, [*_with_lookups(tables), *other_counts]),
     )
     growing = [table for table in values if values[table].new.count]
     if any(store.has_load(table, load) for table in growing):
@@ -62,7 +61,10 @@ def _add_values(
     counts = {table: found.new.count for table, found in values.items()} | dict(other_counts)
     first_ids = reserve_ids(store, sequences, counts, load)
     new = {table: found.new.with_ids(table.id, first_ids[table]) for table, found in values.items()}
-    ids = {table: found.stored.unionByName(new[table]) for table, found in values.items()}
+    ids = dict(new)
+    for table, found in values.items():
+        if found.stored.count:
+            ids[table] = new[table].unionByName(found.stored.rows.withColumn(table.id, F.col("id")))
 
     def write(table: Table) -> None:
         store.append(table, _with_ids(new[table], table.parents, ids), load)
@@ -72,37 +74,62 @@ def _add_values(
     return ids, first_ids
 
 
-def _match_all(store: Source, rows: DataFrame, tables: Sequence[Table]) -> dict[Table, _Values]:
-    """Match the rows against the tables, and what is new there against their lookups."""
+def _match(store: Source, rows: DataFrame, tables: Sequence[Table]) -> dict[Table, _Values]:
+    """Find the stored and the new values of all tables and their lookups in one job.
 
-    def match_with_lookups(table: Table) -> dict[Table, _Values]:
-        values = _match(store, rows, table)
-        lookups = table.parents if values.new.count else ()
-        return {table: values} | _match_all(store, values.new.rows, lookups)
+    Every value is tagged with its table, so that they can share their shuffles. A value stored under
+    several ids takes the lowest. New values are numbered in their order, which makes their ids the
+    same in every run.
+    """
+    everything = _with_lookups(tables)
+    names = [name for table in tables for name in table.natural_key]
+    delivered = union_all(_tagged(rows, table) for table in tables).distinct()
+
+    # A lookup's values follow from the few distinct values of its child, not from all the rows.
+    readings = [
+        (
+            f"IF(owner = '{child.flat_name}', '{table.flat_name}', NULL)",
+            *(name if name in table.natural_key else "NULL" for name in names),
+        )
+        for child in tables
+        for table in _with_lookups([child])
+    ]
+    wanted = (
+        stacked(delivered, ["owner", *names], readings)
+        .where("owner IS NOT NULL")
+        .selectExpr("*", f"CAST(NULL AS {ID}) AS id")
+    )
+    stored = [
+        _tagged(with_names(store, table), table, f"{table.id} AS id")
+        for table in everything
+        if store.exists(table)
+    ]
+    matched = (
+        union_all([wanted, *stored])
+        .groupBy("owner", *names)
+        .agg(F.min("id").alias("id"), F.expr("bool_or(id IS NULL) AS is_wanted"))
+        .where("is_wanted")
+        .selectExpr("concat(owner, IF(id IS NULL, '_new', '_stored')) AS part", *names, "id")
+    )
+    parts = number_parts(matched, "part", order_by=names)
+    return {
+        table: _Values(parts[f"{table.flat_name}_stored"], parts[f"{table.flat_name}_new"])
+        for table in everything
+    }
 
-    results = map_together(store.spark, match_with_lookups, tables)
-    return {table: values for result in results for table, values in result.items()}
 
+def _tagged(rows: DataFrame, table: Table, *more: str) -> DataFrame:
+    return rows.selectExpr(f"'{table.flat_name}' AS owner", *table.natural_key, *more)
 
-def _match(store: Source, rows: DataFrame, table: Table) -> _Values:
-    """A value stored under several ids takes the lowest. New values are numbered in their order."""
-    key = list(table.natural_key)
-    values = rows.select(*key).distinct()
-    if store.exists(table):
-        stored = with_names(store, table).groupBy(*key).agg(F.min(table.id).alias(table.id))
-        values = values.join(stored, key, "left")
-    else:
-        values = values.withColumn(table.id, F.lit(None).cast(table.types[table.id]))
-    new_first = freeze(values.orderBy(F.asc_nulls_first(table.id), *key))
-    return _Values(
-        stored=new_first.where(f"{table.id} IS NOT NULL").drop(SLICE, INDEX),
-        new=number_frozen(new_first.where(f"{table.id} IS NULL")),
-    )
+
+def _with_lookups(tables: Sequence[Table]) -> list[Table]:
+    return [*tables, *(lookup for table in tables for lookup in table.parents)]
 
 
 def _with_ids(
     rows: DataFrame, tables: Sequence[Table], ids: Mapping[Table, DataFrame]
 ) -> DataFrame:
     for table in tables:
-        rows = rows.join(ids[table], list(table.natural_key), "left")
+        key = list(table.natural_key)
+        rows = rows.join(ids[table].select(*key, table.id), key, "left")
     return rows

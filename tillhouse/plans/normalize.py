@@ -1,5 +1,7 @@
 """The first job: till rows into the nine tables of the normalised store."""
 
+from __future__ import annotations
+
 import logging
 from dataclasses import dataclass
 
@@ -25,6 +27,10 @@ class LoadReport:
     undated_rows: int = 0
     new_orders: int = 0
 
+    @classmethod
+    def of(cls, load: str, delivery: Delivery, new_orders: int) -> LoadReport:
+        return cls(load, delivery.incomplete.count, delivery.undated.count, new_orders)
+
 
 def load_files(path: str, store: Store, quarantine: Store, load: str | None = None) -> LoadReport:
     """Load the till CSV files at ``path`` as ``load_rows`` does.
@@ -68,12 +74,12 @@ def is_finished(store: Store, load: str) -> bool:
 def _load(
     delivery: Delivery, store: Store, quarantine: Store, load: str, stop_before_orders: bool
 ) -> LoadReport:
-    set_aside, orders = run_together(
+    _, orders = run_together(
         store.spark,
-        lambda: set_aside_unstorable(quarantine, delivery.incomplete, delivery.undated, load),
+        lambda: set_aside_unstorable(quarantine, delivery, load),
         lambda: key_orders(store, delivery.orders, load, parent_rows=delivery.complete),
     )
     if stop_before_orders:
-        return LoadReport(load, *set_aside)
+        return LoadReport.of(load, delivery, new_orders=0)
     store.append(ORDER, orders, load)
-    return LoadReport(load, *set_aside, delivery.orders.count)
+    return LoadReport.of(load, delivery, delivery.orders.count)

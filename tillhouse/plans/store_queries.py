@@ -66,8 +66,9 @@ def parse_sale_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both quarantines as read back from their CSV folders, each row with its ``quarantine``."""
     quarantine = FolderStore.new(spark, "quarantine")
-    incomplete, undated = intake.unstorable_rows(_till_rows(spark, data_dir))
-    intake.set_aside_unstorable(quarantine, incomplete, undated, _LOAD)
+    with scratch_scope(spark):
+        delivery = intake.stage_delivery(_till_rows(spark, data_dir))
+        intake.set_aside_unstorable(quarantine, delivery, _LOAD)
     return union_all(
         quarantine.read(table).select(F.lit(table.name).alias("quarantine"), *KEPT_COLUMNS)
         for table in (INCOMPLETE_ROWS, UNDATED_ROWS)

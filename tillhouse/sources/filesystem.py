@@ -1,12 +1,16 @@
 """Looking at folders on any file system that the Spark session can reach."""
 
+from functools import lru_cache
+
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
 def resolve(spark: SparkSession, location: str):
     """The Hadoop file system of a location, and the location as a Hadoop path."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+    path_class, configuration = _hadoop(spark.sparkContext)
+    path = path_class(location)
+    return path.getFileSystem(configuration), path
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -20,3 +24,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(path):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(path)]
+
+
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext):
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()

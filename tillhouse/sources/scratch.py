@@ -4,13 +4,18 @@ A written table outlives any executor, is read column by column, and tells the o
 size, so Spark broadcasts it only if it is in fact small.
 """
 
+from __future__ import annotations
+
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.errors import ConfigurationError
 from tillhouse.sources import filesystem
@@ -43,19 +48,49 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(path, True)
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute the rows once, as one file per task and partition, and read them back.
+@dataclass(frozen=True)
+class ScratchTable:
+    """Rows written as one file per task and, if there is a part column, per value of it.
 
     The files last until the enclosing ``scratch_scope`` ends, or else until the application does.
     """
-    spark = rows.sparkSession
-    scope = _scope_folder.get()
-    folder = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
-    rows.write.partitionBy(*partition_by).option("maxRecordsPerFile", 0).parquet(folder)
-    if scope is None:
-        file_system, path = filesystem.resolve(spark, folder)
-        file_system.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
+
+    spark: SparkSession
+    folder: str
+    schema: StructType
+    part_column: str | None
+
+    @classmethod
+    def write(cls, rows: DataFrame, part_column: str | None = None) -> ScratchTable:
+        spark, scope = rows.sparkSession, _scope_folder.get()
+        folder = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
+        rows.write.option("maxRecordsPerFile", 0).parquet(folder, partitionBy=part_column)
+        if scope is None:
+            file_system, path = filesystem.resolve(spark, folder)
+            file_system.deleteOnExit(path)
+        return cls(spark, folder, rows.schema, part_column)
+
+    def read(self, part: str | None = None) -> DataFrame:
+        """All rows, or one existing part from its own folder, so that Spark sees its own size."""
+        if part is None:
+            return self.spark.read.schema(self.schema).parquet(self.folder)
+        fields = [field for field in self.schema if field.name != self.part_column]
+        reader = self.spark.read.schema(StructType(fields))
+        return reader.parquet(f"{self.folder}/{self.part_column}={part}")
+
+    def empty_part(self) -> DataFrame:
+        names = [name for name in self.schema.names if name != self.part_column]
+        return self.read().select(*names).limit(0)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into a ``ScratchTable``, and read them back."""
+    return ScratchTable.write(rows).read()
+
+
+def file_number() -> Column:
+    """For a row read from a ``ScratchTable``, the number of the task that wrote it."""
+    return F.expr("int(substring_index(substring_index(_metadata.file_name, '-', 2), '-', -1))")
 
 
 def _shared_folder(spark: SparkSession) -> str:
