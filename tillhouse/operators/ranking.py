@@ -38,7 +38,7 @@ def running_totals(
     pieces = [*groups, "_range"]
 
     group = Window.partitionBy(*groups)
-    earlier_pieces = group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_pieces = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     piece_starts = (
         sliced.groupBy(*pieces)
         .agg(*(F.sum(name).alias(name) for name in measures))
