@@ -56,6 +56,14 @@ class CrashingStore(FolderStore):
         self._crash_at(table)
         super().append(table, rows, load)
 
+    def upsert(self, table, rows, load=None):
+        self._crash_at(table)
+        super().upsert(table, rows, load)
+
+    def delete(self, table, keys, load=None):
+        self._crash_at(table)
+        super().delete(table, keys, load)
+
     def replace(self, table, rows, load=None):
         self._crash_at(table)
         super().replace(table, rows, load)

@@ -8,7 +8,6 @@ import pytest
 from tests.support import arrow_table, rows_of, settings, till_row, write_till_file
 from tillhouse.catalog import QUERIES
 from tillhouse.cli import main
-from tillhouse.operators.merge import current_rows
 from tillhouse.plans.history import DAILY_TOTALS
 from tillhouse.reports.dashboards import DASHBOARD_PANELS
 from tillhouse.schema import FACT_ORDER, ORDER, REJECTED_ORDER, TILL_ROWS
@@ -82,8 +81,8 @@ def test_commands_on_typed_rows(run, store, files, tmp_path):
         assert run(line) == 0
 
     assert rows_of(store.read(ORDER), "quantity") == [(2,), (2,), (4,)]
-    assert rows_of(current_rows(store, DAILY_TOTALS), "units") == [(6,)]
-    assert rows_of(current_rows(store, LATEST_SALES), "quantity", "deliveries") == [(4, 2)]
+    assert rows_of(store.read(DAILY_TOTALS), "units") == [(6,)]
+    assert rows_of(store.read(LATEST_SALES), "quantity", "deliveries") == [(4, 2)]
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):

@@ -72,9 +72,10 @@ def test_the_forecast_beats_or_matches_its_baseline(spark, data):
 
 def test_held_out_orders_do_not_influence_the_forecast(spark, sample_data):
     orders = DataFolder(spark, sample_data).read(ORDER)
+    training, held_out = TRADING_PERIOD.split_off(queries.HELD_OUT_DAYS)
     seen, unseen = (
-        forecast_orders(rows, queries.TRAINING, queries.HELD_OUT).drop("actual")
-        for rows in (orders, orders.where(during(queries.TRAINING)))
+        forecast_orders(rows, training, held_out).drop("actual")
+        for rows in (orders, orders.where(during(training)))
     )
     assert_same_rows(seen, unseen.toArrow())
 

@@ -186,12 +186,11 @@ def test_a_purge_deletes_only_unused_parents(awkward_store):
 
 def test_a_repair_puts_back_what_it_cannot_complete(awkward_store):
     store = awkward_store
-    quarantined = intake.set_aside(
-        store, INCOMPLETE_ROWS, intake.incomplete_rows(store.read(TILL_ROWS)), "load"
-    )
+    quarantined = intake.stage_delivery(store.read(TILL_ROWS)).incomplete
+    intake.set_aside(store, INCOMPLETE_ROWS, quarantined, "load")
     repaired = intake.repair_quarantine(store.read(INCOMPLETE_ROWS), store, store)
     assert set(rows_of(repaired, "repaired")) >= {("city",), ("city,tax",)}
-    assert repaired.count() + store.read(INCOMPLETE_ROWS).count() == quarantined
+    assert repaired.count() + store.read(INCOMPLETE_ROWS).count() == quarantined.count
 
 
 def test_a_handover_sends_or_withholds_every_row_once(awkward_store, database, store):

@@ -19,7 +19,6 @@ from tests.support import (
     till_row,
     write_till_file,
 )
-from tillhouse.operators.merge import compact, current_rows
 from tillhouse.periods import CLOSING_DATE
 from tillhouse.plans.dimensions import load_dimensions
 from tillhouse.plans.history import DAILY_TOTALS, restate_daily_totals
@@ -43,17 +42,17 @@ JOBS = {
     "stream_upsert_sales": (
         totals.upsert_sales,
         TILL_ROWS,
-        partial(current_rows, table=totals.LATEST_SALES),
+        lambda store: store.read(totals.LATEST_SALES),
     ),
     "stream_hourly_revenue": (
         totals.update_hourly_revenue,
         TILL_ROWS,
-        partial(current_rows, table=totals.HOURLY_REVENUE),
+        lambda store: store.read(totals.HOURLY_REVENUE),
     ),
     "stream_quality_alerts": (
         totals.update_quality_alerts,
         TILL_ROWS,
-        partial(current_rows, table=totals.QUALITY_ALERTS),
+        lambda store: store.read(totals.QUALITY_ALERTS),
     ),
     "stream_trading_sessions": (sessions.update_sessions, ORDER, sessions.current_sessions),
 }
@@ -152,9 +151,9 @@ def test_restating_writes_only_touched_days_and_counts_a_batch_once(spark, store
     restate_daily_totals(store, late, 3)
     assert rows_of(store.read_load(DAILY_TOTALS, "batch-3"), "date_key") == [(20190105,)]
 
-    compact(store, DAILY_TOTALS)
-    assert store.read(DAILY_TOTALS).count() == 2
+    store.compact(DAILY_TOTALS)
+    assert spark.read.parquet(*store.read(DAILY_TOTALS).inputFiles()).count() == 2
     restate_daily_totals(store, late, 3)
     restate_daily_totals(store, late, 2)
-    days = rows_of(current_rows(store, DAILY_TOTALS), "date_key", "row_count", "last_batch")
+    days = rows_of(store.read(DAILY_TOTALS), "date_key", "row_count", "last_batch")
     assert days == [(20190105, 3, 3), (20190106, 1, 1)]

@@ -1,4 +1,4 @@
-"""Unique keys and foreign keys, checked on any tables."""
+"""Unique keys, foreign keys, required values and text widths, checked on any tables."""
 
 from collections.abc import Mapping, Sequence
 
@@ -9,7 +9,7 @@ from tillhouse.operators.frames import literal_rows, stacked, union_all
 from tillhouse.operators.parallel import map_together
 from tillhouse.operators.references import find_parents
 from tillhouse.operators.rules import failing
-from tillhouse.schema import TEXT, Table
+from tillhouse.schema import TEXT, TEXT_WIDTH, Table
 from tillhouse.sources.store import Source, Store
 
 
@@ -47,6 +47,25 @@ def key_report(store: Source, keys: Mapping[Table, Sequence[tuple[str, ...]]]) -
     )
 
 
+def constraint_report(store: Source, keys: Mapping[Table, Sequence[tuple[str, ...]]]) -> DataFrame:
+    """The ``violations`` of the given keys, and per column its nulls and its texts too long."""
+    reports = [
+        key_report(store, keys).selectExpr(
+            "table_name", "'unique' AS rule", "key_columns AS columns", "surplus_rows AS violations"
+        )
+    ]
+    for table in keys:
+        texts = [name for name, sql_type in table.types.items() if sql_type == TEXT]
+        breaches = [("not_null", name, f"{name} IS NULL") for name in table.columns]
+        breaches += [("width", name, f"length({name}) > {TEXT_WIDTH}") for name in texts]
+        counts = [
+            (f"'{table.flat_name}'", f"'{rule}'", f"'{name}'", f"count_if({condition})")
+            for rule, name, condition in breaches
+        ]
+        reports.append(stacked(store.read(table), reports[0].columns, counts))
+    return union_all(reports)
+
+
 def orphans(store: Source, table: Table) -> DataFrame:
     """The rows with an id that its direct parent lacks; ``reasons`` names those columns."""
     parents = {parent: store.read(parent) for parent in table.parents}

@@ -10,10 +10,9 @@ from tillhouse.operators.frames import stacked, union_all
 from tillhouse.operators.ranking import nearest_rank, running_totals
 from tillhouse.plans.deliveries import SALE_KEY
 from tillhouse.plans.intake import dated_rows
-from tillhouse.schema import AMOUNT, KEPT_COLUMNS, TEXT, TILL_HEADER, TILL_TYPES
+from tillhouse.schema import AMOUNT, KEPT_COLUMNS, TEXT, TEXT_WIDTH, TILL_HEADER, TILL_TYPES
 
-# The most characters that a name or an invoice should have, and the columns that this holds for.
-TEXT_WIDTH = 250
+# The till columns that are stored as text.
 LIMITED_TEXTS = (
     "invoice",
     "branch",

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.audits import branches, constraints, delivery, star, store
 from tillhouse.periods import CLOSING_DATE, TRADING_PERIOD, Period
-from tillhouse.plans.calendar import load_calendar
-from tillhouse.plans.star import load_star
+from tillhouse.plans.warehouse import star_of
 from tillhouse.schema import NORMALIZED_TABLES, ORDER, STAR_TABLES, TILL_LINES, TILL_ROWS
 from tillhouse.sources.folders import DataFolder, FolderStore
 
@@ -94,11 +93,16 @@ def audit_star_references(
 def audit_written_star(
     spark: SparkSession, data_dir: str, run_date: date = CLOSING_DATE
 ) -> DataFrame:
-    """Load the star, then check the five foreign keys of its fact table as they were written."""
-    written = FolderStore.new(spark, "star")
-    load_calendar(written)
-    load_star(DataFolder(spark, data_dir), written, run_date)
-    return constraints.foreign_key_report(written, STAR_TABLES, findings=written)
+    """The breaches of the five foreign keys of the fact table as it was written."""
+    written = star_of(DataFolder(spark, data_dir), run_date)
+    return constraints.foreign_key_report(written, STAR_TABLES, FolderStore.new(spark, "audit"))
+
+
+def audit_star_constraints(
+    spark: SparkSession, data_dir: str, run_date: date = CLOSING_DATE
+) -> DataFrame:
+    """The repeated keys, nulls and texts too long in the written dimensions and facts."""
+    return star.broken_constraints(star_of(DataFolder(spark, data_dir), run_date))
 
 
 def audit_conservation(

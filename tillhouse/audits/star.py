@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.audits.constraints import constraint_report
 from tillhouse.errors import ConservationError
 from tillhouse.functions.money import ratio
 from tillhouse.functions.times import during
@@ -14,7 +15,7 @@ from tillhouse.periods import Period
 from tillhouse.plans import intake
 from tillhouse.plans.dimensions import CUSTOMERS, DIMENSIONS, PRODUCTS
 from tillhouse.plans.facts import order_rules, stored_orders
-from tillhouse.schema import COUNT, ORDER, TEXT, TILL_ROWS, Table
+from tillhouse.schema import COUNT, DIM_CALENDAR, FACT_ORDER, ORDER, TEXT, TILL_ROWS, Table
 from tillhouse.sources.store import Source
 
 VALUE_RULES = ("future_date", "quantity", "tax", "invoice")
@@ -70,6 +71,13 @@ def unresolved_keys(store: Source, run_date: date, calendar: Period) -> DataFram
     )
 
 
+def broken_constraints(star: Source) -> DataFrame:
+    """``constraint_report`` for a written star, where no source row may be in a table twice."""
+    keys = {each.table: [each.table.key, each.source.key] for each in DIMENSIONS}
+    keys |= {table: [table.key] for table in (DIM_CALENDAR, FACT_ORDER)}
+    return constraint_report(star, keys)
+
+
 def conservation(till_rows: DataFrame, store: Source, run_date: date) -> DataFrame:
     """The rows and units that each input sends to each output, once ``check_balance`` accepts them.
 

@@ -7,21 +7,30 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.catalog import QUERIES
-from tillhouse.errors import WarehouseError
-from tillhouse.operators.merge import compact
+from tillhouse.errors import ConfigurationError, WarehouseError
+from tillhouse.periods import HOLIDAYS, TRADING_PERIOD, Period
 from tillhouse.plans import deliveries, history, maintenance, sequences
 from tillhouse.plans.handover import hand_over
 from tillhouse.plans.normalize import load_files
-from tillhouse.plans.star import add_sales, replay_rejects
+from tillhouse.plans.star import add_sales, replay_rejects, restate_orders
 from tillhouse.plans.warehouse import Warehouse, build_star
-from tillhouse.reports.dashboards import refresh_panels
-from tillhouse.schema import NORMALIZED_TABLES, ORDER, STAR_TABLES, TILL_ROWS, Table
+from tillhouse.reports.dashboards import DASHBOARD_PANELS, refresh_panels
+from tillhouse.schema import (
+    INCOMPLETE_ROWS,
+    NORMALIZED_TABLES,
+    ORDER,
+    STAR_TABLES,
+    TILL_ROWS,
+    UNDATED_ROWS,
+    Table,
+)
 from tillhouse.session import open_session
 from tillhouse.sources.database import SETTINGS_PREFIX, DatabaseSettings, DatabaseStore
 from tillhouse.sources.folders import DataFolder, FolderStore
-from tillhouse.sources.store import Source, Store
+from tillhouse.sources.store import Source, Store, create_views
 from tillhouse.sources.till_files import delivery_name, read_till_files, watch_till_files
 from tillhouse.streaming import loads, runner, sessions, totals
 
@@ -30,11 +39,15 @@ log = logging.getLogger("tillhouse")
 DATABASE = "database"
 
 _STORE_TABLES = (*NORMALIZED_TABLES, sequences.KEY_SEQUENCES, deliveries.ORDER_CORRECTIONS)
-_GROWING_TABLES = (
-    *NORMALIZED_TABLES,
+_ALL_TABLES = (
+    INCOMPLETE_ROWS,
+    UNDATED_ROWS,
+    *_STORE_TABLES,
     *STAR_TABLES,
+    DASHBOARD_PANELS,
     history.DAILY_TOTALS,
     loads.CLEAN_ARRIVALS,
+    loads.INCOMPLETE_ARRIVALS,
     loads.FIRST_COPIES,
     totals.LATEST_SALES,
     totals.HOURLY_REVENUE,
@@ -70,6 +83,9 @@ _OPTIONS = {
     "load": {"help": "a name for this load; a finished load is not repeated"},
     "batch": {"type": int, "help": "the number of this batch; a batch counts only once"},
     "run_date": {"type": date.fromisoformat, "help": "later orders are rejected (default: today)"},
+    "period": {"type": Period.parse, "help": "the days to cover, as 2019-01-01..2019-03-30"},
+    "holidays": {"type": int, "nargs": "+", "help": "the calendar's holidays, as yyyyMMdd"},
+    "statement": {"help": "Spark SQL over tables such as nds_order and dds_fact_order"},
     "since": {"type": date.fromisoformat, "help": "the first day to add"},
     "before": {"type": date.fromisoformat, "help": "the day after the last one to add"},
     "months": {"type": int, "nargs": "+", "help": "only these months, as yyyyMM"},
@@ -84,18 +100,33 @@ def load_store(spark: SparkSession, files: str, quarantine: str, store: str, loa
     print(load_files(files, _store(spark, store), FolderStore(spark, quarantine), load))
 
 
-def load_star(spark: SparkSession, store: str, star: str, run_date=None) -> None:
+def load_star(
+    spark: SparkSession,
+    store: str,
+    star: str,
+    run_date=None,
+    period=TRADING_PERIOD,
+    holidays=HOLIDAYS,
+) -> None:
     """Build calendar, dimensions, facts and reject tables from the normalised store."""
-    target = _star(spark, star)
-    build_star(_source(spark, store), target, run_date, extend_calendar=star == DATABASE)
+    source, target = _source(spark, store), _star(spark, star)
+    build_star(source, target, run_date, period, extend_calendar=True, holidays=holidays)
 
 
 def run(
-    spark: SparkSession, files: str, quarantine: str, store: str, star: str, run_date=None
+    spark: SparkSession,
+    files: str,
+    quarantine: str,
+    store: str,
+    star: str,
+    run_date=None,
+    period=TRADING_PERIOD,
+    holidays=HOLIDAYS,
 ) -> None:
     """Run load-store and then load-star, and show what each output holds."""
-    warehouse = Warehouse(FolderStore(spark, quarantine), _store(spark, store), _star(spark, star))
-    print(warehouse.run(files, run_date, extend_calendar=star == DATABASE))
+    places = FolderStore(spark, quarantine), _store(spark, store), _star(spark, star)
+    warehouse = Warehouse(*places, period, holidays)
+    print(warehouse.run(files, run_date, extend_calendar=True))
     warehouse.summary().orderBy("table_name").show(truncate=False)
 
 
@@ -112,6 +143,11 @@ def merge(spark: SparkSession, rows: str, quarantine: str, store: str, load: str
     print(deliveries.merge_corrections(delivery, _store(spark, store), set_aside, load))
 
 
+def repair(spark: SparkSession, quarantine: str, store: str, load: str) -> None:
+    """Load the quarantined rows whose missing city or tax can be derived."""
+    print(deliveries.reload_quarantine(_store(spark, store), FolderStore(spark, quarantine), load))
+
+
 def advance_sequences(spark: SparkSession, store: str) -> None:
     """Set the next free ids after other programs have added rows to the store."""
     sequences.advance_sequences(_store(spark, store)).show()
@@ -135,6 +171,13 @@ def retry_rejects(spark: SparkSession, star: str, run_date=None) -> None:
     print(f"{replay_rejects(_star(spark, star), run_date)} orders became facts")
 
 
+def correct_star(spark: SparkSession, store: str, star: str, load: str, run_date=None) -> None:
+    """Carry the corrections that a merge made to the store into the facts and rejects."""
+    source = _source(spark, store)
+    corrected = source.read(deliveries.ORDER_CORRECTIONS).where(F.col("load") == load)
+    restate_orders(source, _star(spark, star), corrected, run_date)
+
+
 def refresh_dashboards(spark: SparkSession, star: str, folder: str, months=None) -> None:
     """Recompute the dashboard panels in the folder from the star."""
     refresh_panels(_star(spark, star), FolderStore(spark, folder), months)
@@ -160,8 +203,8 @@ def purge(spark: SparkSession, folder: str) -> None:
 def compact_tables(spark: SparkSession, folder: str) -> None:
     """Rewrite the tables that many loads have filled as few files."""
     tables = FolderStore(spark, folder)
-    for table in filter(tables.exists, _GROWING_TABLES):
-        compact(tables, table)
+    for table in _ALL_TABLES:
+        tables.compact(table)
 
 
 def stream(spark: SparkSession, job: str, arrivals: str, folder: str, interval=None) -> None:
@@ -174,13 +217,20 @@ def stream(spark: SparkSession, job: str, arrivals: str, folder: str, interval=N
     runner.start(batch_job, rows, FolderStore(spark, folder), job, interval).awaitTermination()
 
 
-def query(spark: SparkSession, name: str, data: str, output=None) -> None:
+def query(
+    spark: SparkSession, name: str, data: str, output=None, run_date=None, period=None
+) -> None:
     """Run an audit, report, estimate or model, or try a job out on a copy of the data."""
-    result = QUERIES[name](spark, data)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(truncate=40)
+    given = {key: value for key, value in (("run_date", run_date), ("period", period)) if value}
+    for option in given.keys() - inspect.signature(QUERIES[name]).parameters.keys():
+        raise ConfigurationError(f"{name} takes no --{_dashed(option)}")
+    _deliver(QUERIES[name](spark, data, **given), output)
+
+
+def sql(spark: SparkSession, data: str, statement: str, output=None) -> None:
+    """Run a Spark SQL query on the current rows of the tables."""
+    create_views(_source(spark, data), (TILL_ROWS, *_ALL_TABLES))
+    _deliver(spark.sql(statement), output)
 
 
 COMMANDS = (
@@ -189,10 +239,12 @@ COMMANDS = (
     run,
     append,
     merge,
+    repair,
     advance_sequences,
     export_store,
     refresh_star,
     retry_rejects,
+    correct_star,
     refresh_dashboards,
     restate,
     merge_products,
@@ -200,6 +252,7 @@ COMMANDS = (
     compact_tables,
     stream,
     query,
+    sql,
 )
 
 
@@ -243,6 +296,13 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=40)
+
+
 def _till_rows(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TILL_ROWS.schema).parquet(path)
 

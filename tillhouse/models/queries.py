@@ -1,4 +1,4 @@
-"""The models, run on a data folder. The trading period's last two weeks are held out for testing."""
+"""The models, run on a data folder. The period's last two weeks are held out for testing."""
 
 from datetime import date
 
@@ -12,26 +12,33 @@ from tillhouse.plans.facts import valid_sales
 from tillhouse.schema import ORDER, PRODUCT
 from tillhouse.sources.folders import DataFolder
 
-TRAINING, HELD_OUT = TRADING_PERIOD.split_off(last_days=14)
+HELD_OUT_DAYS = 14
 
 
-def forecast_branch_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_branch_orders(
+    spark: SparkSession, data_dir: str, period: Period = TRADING_PERIOD
+) -> DataFrame:
     """Each branch's forecast for the held-out days, next to a baseline and the actual orders."""
-    return forecast.forecast_orders(DataFolder(spark, data_dir).read(ORDER), TRAINING, HELD_OUT)
+    orders = DataFolder(spark, data_dir).read(ORDER)
+    return forecast.forecast_orders(orders, *period.split_off(HELD_OUT_DAYS))
 
 
-def predict_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_rating(
+    spark: SparkSession, data_dir: str, period: Period = TRADING_PERIOD
+) -> DataFrame:
     """The predicted and the real rating of each held-out order."""
     data = DataFolder(spark, data_dir)
     orders = imputation.with_product_line(CUSTOMERS.accepted(imputation.order_features(data)), data)
-    predicted = imputation.predict_ratings(*_training_and_held_out(orders))
+    predicted = imputation.predict_ratings(*_training_and_held_out(orders, period))
     return predicted.select("order_id", "rating", "predicted")
 
 
-def predict_customer_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_customer_type(
+    spark: SparkSession, data_dir: str, period: Period = TRADING_PERIOD
+) -> DataFrame:
     """The predicted and the real customer type of each held-out order."""
     orders = imputation.order_features(DataFolder(spark, data_dir))
-    predicted = imputation.predict_customer_types(*_training_and_held_out(orders))
+    predicted = imputation.predict_customer_types(*_training_and_held_out(orders, period))
     return predicted.select("order_id", "customertype_id", "predicted_id")
 
 
@@ -66,5 +73,5 @@ def score_suspicious_orders(
     return inspection.suspicion_ranking(valid_sales(DataFolder(spark, data_dir), run_date))
 
 
-def _training_and_held_out(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return orders.where(during(TRAINING)), orders.where(during(HELD_OUT))
+def _training_and_held_out(orders: DataFrame, period: Period) -> list[DataFrame]:
+    return [orders.where(during(days)) for days in period.split_off(HELD_OUT_DAYS)]

@@ -1,51 +1,33 @@
-"""Keyed tables that batches keep up to date, at a cost that follows the batch and not the table.
+"""Keyed tables that batches keep up to date, at a cost that follows the batch and not the table."""
 
-A merge writes only the keys it changes, as a new ``revision`` of their rows. Readers take each
-key's latest revision, and ``compact`` sheds the older ones.
-"""
-
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.days import on_same_days
 from tillhouse.operators.joins import join_alike
-from tillhouse.operators.ranking import first_per_group
 from tillhouse.schema import Table
-from tillhouse.sources.folders import FolderStore
 from tillhouse.sources.scratch import materialize, scratch_scope
-
-REVISION = "revision"
-
-
-def revised_table(name: str, types: Mapping[str, str], key: tuple[str, ...]) -> Table:
-    """A table for merges. Its ``date_key`` must follow from the key; it clusters the files."""
-    all_types = {**types, "date_key": "int", REVISION: "bigint"}
-    return Table(name, all_types, key=key, sort_by=("date_key",))
-
-
-def current_rows(store: FolderStore, table: Table) -> DataFrame:
-    """The latest revision of every key."""
-    return _latest(store.read(table), table)
+from tillhouse.sources.store import Store
 
 
-def append_revision(store: FolderStore, table: Table, changes: DataFrame, load: str) -> None:
-    """Make ``changes``, at most one row per key, the latest revision of their keys."""
-    store.append(table, _as_next_revision(store, table, changes), load)
+def merged_table(name: str, types: Mapping[str, str], key: Sequence[str]) -> Table:
+    """A table for ``merge_batch``. Its key starts with a ``date_key``, which sorts the files."""
+    return Table(name, {"date_key": "int", **types}, key=("date_key", *key), sort_by=("date_key",))
 
 
 def merge_batch(
-    store: FolderStore,
+    store: Store,
     table: Table,
     batch: DataFrame,
     combine: Callable[[DataFrame], DataFrame],
     load: str,
 ) -> None:
-    """Fold a batch into the table, once per load name.
+    """Fold a batch into the table, once per load name; only the keys that it has are written.
 
-    ``batch`` has the table's columns but no revision. ``combine`` reduces such rows to one per key,
-    and must give the same result however they are ordered or were combined before.
+    ``batch`` has the table's columns. ``combine`` reduces such rows to one per key, and must give
+    the same result however they are ordered or were combined before.
     """
     if store.has_load(table, load):
         return
@@ -55,21 +37,5 @@ def merge_batch(
             changes = materialize(changes)
             nearby = on_same_days(store.read(table), changes, F.col("date_key"))
             touched = join_alike(nearby, changes.select(*table.key), table.key, "left_semi")
-            changes = combine(_latest(touched, table).unionByName(changes))
-        append_revision(store, table, changes, load)
-
-
-def compact(store: FolderStore, table: Table) -> None:
-    """Rewrite a table that many small loads have filled as few files, without old revisions."""
-    rows = store.read(table)
-    if REVISION in table.types:
-        rows = _as_next_revision(store, table, _latest(rows, table))
-    store.replace(table, rows.hint("rebalance", *table.partition_by, *table.sort_by))
-
-
-def _latest(revisions: DataFrame, table: Table) -> DataFrame:
-    return first_per_group(revisions, table.key, [F.desc(REVISION)]).drop("place", REVISION)
-
-
-def _as_next_revision(store: FolderStore, table: Table, rows: DataFrame) -> DataFrame:
-    return rows.withColumn(REVISION, F.lit(store.version(table) + 1))
+            changes = combine(touched.unionByName(changes))
+        store.upsert(table, changes, load)

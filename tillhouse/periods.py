@@ -17,6 +17,12 @@ class Period:
         if self.last < self.first:
             raise ValueError(f"period ends on {self.last}, before it starts on {self.first}")
 
+    @classmethod
+    def parse(cls, text: str) -> Period:
+        """From text such as ``2019-01-01..2019-03-30``."""
+        first, last = text.split("..")
+        return cls(date.fromisoformat(first), date.fromisoformat(last))
+
     @property
     def day_count(self) -> int:
         return (self.last - self.first).days + 1

@@ -9,11 +9,17 @@ from tillhouse.operators.joins import subtract_rows
 from tillhouse.operators.numbering import Numbering, number_parts, number_rows
 from tillhouse.operators.parallel import run_together
 from tillhouse.operators.ranking import first_per_group
-from tillhouse.plans.intake import set_aside_unstorable, stage_delivery
+from tillhouse.plans.intake import (
+    complete_rows,
+    fill_gaps,
+    incomplete_rows,
+    set_aside_unstorable,
+    stage_delivery,
+)
 from tillhouse.plans.keying import key_orders
 from tillhouse.plans.normalize import LoadReport, is_finished
 from tillhouse.plans.views import ORDER_VALUES
-from tillhouse.schema import AMOUNT, ID, ORDER, TEXT, Table
+from tillhouse.schema import AMOUNT, ID, INCOMPLETE_ROWS, KEPT_TYPES, ORDER, TEXT, Table
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.store import Store
 
@@ -30,12 +36,15 @@ ORDER_CORRECTIONS = Table(
         "load": TEXT,
         "old_quantity": "int",
         "old_tax": AMOUNT,
-        "new_quantity": "int",
-        "new_tax": AMOUNT,
+        "quantity": "int",
+        "tax": AMOUNT,
     },
     key=("order_id", "load"),
 )
 
+# A repair is fixed here first: its load adds branches, after which it could turn out differently.
+_REPAIR_ATTEMPT = Table("quarantine.repair_attempt", KEPT_TYPES | {"repaired": TEXT})
+
 
 def append_new_sales(rows: DataFrame, store: Store, quarantine: Store, load: str) -> LoadReport:
     """Add the sales that the store lacks as orders; stored rows and ids stay as they are.
@@ -48,7 +57,7 @@ def append_new_sales(rows: DataFrame, store: Store, quarantine: Store, load: str
     with scratch_scope(store.spark):
         delivery = stage_delivery(rows)
         sales = delivery.orders.rows
-        stored_sales = _stored_sales_near(store, sales)
+        stored_sales = _stored_orders_near(store, sales).select(*SALE_KEY)
         _, new_orders = run_together(
             store.spark,
             lambda: set_aside_unstorable(quarantine, delivery, load),
@@ -61,33 +70,43 @@ def append_new_sales(rows: DataFrame, store: Store, quarantine: Store, load: str
 def merge_corrections(rows: DataFrame, store: Store, quarantine: Store, load: str) -> LoadReport:
     """Let resent sales correct the stored quantity and tax, and insert unknown sales once each.
 
-    Corrected orders keep all their ids, and each change is recorded in ``ORDER_CORRECTIONS``. The
-    order table is replaced in one step, so readers see all of the merge or none of it.
+    Corrected orders keep all their ids, and each change is recorded in ``ORDER_CORRECTIONS``. Only
+    the changed and the new orders are written; the new ones come last and finish the load.
     """
     if is_finished(store, load):
         return LoadReport(load)
     with scratch_scope(store.spark):
         delivery = stage_delivery(rows, ["received_at"])
+        stored = _stored_orders_near(store, delivery.orders.rows)
         _, (resent, unknown) = run_together(
             store.spark,
             lambda: set_aside_unstorable(quarantine, delivery, load),
-            lambda: _resent_and_unknown(store, delivery.orders.rows),
-        )
-        new_values = resent.rows.selectExpr(*SALE_KEY, "quantity AS new_quantity", "tax AS new_tax")
-        stored = store.read(ORDER).join(new_values, SALE_KEY, "left")
-        changes = stored.where("quantity != new_quantity OR tax != new_tax").withColumns(
-            {"load": F.lit(load), "old_quantity": F.col("quantity"), "old_tax": F.col("tax")}
+            lambda: _resent_and_unknown(stored, delivery.orders.rows),
         )
-        _, inserted = run_together(
+        changes, inserted = run_together(
             store.spark,
-            lambda: store.append(ORDER_CORRECTIONS, changes, load),
+            lambda: materialize(_corrected_orders(stored, resent.rows)),
             lambda: key_orders(store, unknown, load),
         )
-        corrected = {name: F.coalesce(f"new_{name}", name) for name in ("quantity", "tax")}
-        store.replace(ORDER, ORDER.conform(stored.withColumns(corrected)).union(inserted), load)
+        store.append(ORDER_CORRECTIONS, changes.withColumn("load", F.lit(load)), load)
+        store.upsert(ORDER, changes, f"{load}.corrections")
+        store.append(ORDER, inserted, load)
     return LoadReport.of(load, delivery, unknown.count)
 
 
+def reload_quarantine(store: Store, quarantine: Store, load: str) -> LoadReport:
+    """Load the quarantined rows that ``fill_gaps`` completes, and leave the others in quarantine.
+
+    Rows leave the quarantine only once the store has them, so a stop in between loses none.
+    """
+    attempted = fill_gaps(quarantine.read(INCOMPLETE_ROWS), store)
+    quarantine.replace(_REPAIR_ATTEMPT, attempted, load)
+    attempted = quarantine.read(_REPAIR_ATTEMPT)
+    report = append_new_sales(complete_rows(attempted), store, quarantine, load)
+    quarantine.replace(INCOMPLETE_ROWS, incomplete_rows(attempted), load)
+    return report
+
+
 def latest_versions(sales: DataFrame) -> DataFrame:
     """One row per sale: its latest version. The remaining columns settle exact ties."""
     others = [name for name in ORDER_VALUES if name not in (*SALE_KEY, *VERSION_ORDER)]
@@ -95,14 +114,23 @@ def latest_versions(sales: DataFrame) -> DataFrame:
     return first_per_group(sales, SALE_KEY, preference).select(*ORDER_VALUES)
 
 
-def _stored_sales_near(store: Store, sales: DataFrame) -> DataFrame:
-    """The stored keys that could match the sales; the rest of history stays out of the join."""
-    return on_same_days(store.read(ORDER).select(*SALE_KEY), sales, time_slot("dt", DAY_SECONDS))
+def _stored_orders_near(store: Store, sales: DataFrame) -> DataFrame:
+    """The stored orders that could match the sales; the rest of history stays out of the joins."""
+    return on_same_days(store.read(ORDER), sales, time_slot("dt", DAY_SECONDS))
 
 
-def _resent_and_unknown(store: Store, sales: DataFrame) -> tuple[Numbering, Numbering]:
-    """The latest versions of the sales that the store has, and of those that it lacks."""
-    stored = _stored_sales_near(store, sales).distinct().withColumn("kind", F.lit("resent"))
-    winners = latest_versions(sales).join(stored, SALE_KEY, "left").fillna({"kind": "unknown"})
+def _resent_and_unknown(stored: DataFrame, sales: DataFrame) -> tuple[Numbering, Numbering]:
+    """The latest versions of the sales that are among the stored orders, and of the others."""
+    known = stored.select(*SALE_KEY).distinct().withColumn("kind", F.lit("resent"))
+    winners = latest_versions(sales).join(known, SALE_KEY, "left").fillna({"kind": "unknown"})
     parts = number_parts(winners, "kind")
     return parts["resent"], parts["unknown"]
+
+
+def _corrected_orders(stored: DataFrame, resent: DataFrame) -> DataFrame:
+    """The orders that a resent sale changes, with their ``old_quantity`` and ``old_tax``."""
+    return (
+        stored.withColumnsRenamed({"quantity": "old_quantity", "tax": "old_tax"})
+        .join(resent.select(*SALE_KEY, "quantity", "tax"), SALE_KEY)
+        .where("quantity != old_quantity OR tax != old_tax")
+    )

@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money_sum
-from tillhouse.functions.times import date_key, midnight, utc_day
-from tillhouse.operators.merge import merge_batch, revised_table
+from tillhouse.functions.times import date_key, midnight, month_key, utc_day
+from tillhouse.operators.frames import stacked, union_all
+from tillhouse.operators.merge import merge_batch, merged_table
 from tillhouse.plans.intake import storable_rows
 from tillhouse.schema import AMOUNT_SUM, COUNT, TEXT, Table
-from tillhouse.sources.folders import FolderStore
+from tillhouse.sources.store import Store
 
-DAILY_TOTALS = revised_table(
+DAILY_TOTALS = merged_table(
     "mart.daily_totals",
     {
-        "date_key": "int",
         "branch": TEXT,
         "row_count": COUNT,
         "units": COUNT,
@@ -23,7 +23,7 @@ DAILY_TOTALS = revised_table(
         "first_batch": "int",
         "last_batch": "int",
     },
-    key=("date_key", "branch"),
+    key=["branch"],
 )
 
 BRANCH_VERSIONS = Table(
@@ -40,7 +40,7 @@ BRANCH_VERSIONS = Table(
 )
 
 
-def restate_daily_totals(store: FolderStore, rows: DataFrame, batch: int) -> None:
+def restate_daily_totals(store: Store, rows: DataFrame, batch: int) -> None:
     """Add a numbered batch of till rows to the totals of the days they were sold on.
 
     Only the days and branches that the batch touches are written, and a batch counts only once.
@@ -64,9 +64,8 @@ def branch_versions(rows: DataFrame, run_date: date) -> DataFrame:
     The windows see one row per branch and day, however many sales a branch makes.
     """
     daily = (
-        storable_rows(rows)
-        .where(F.col("dt") <= midnight(run_date))
-        .groupBy("branch", utc_day().alias("date"), "city")
+        _past_sales(rows, run_date)
+        .groupBy("branch", "date", "city")
         .agg(F.count("*").alias("votes"))
         .groupBy("branch", "date")
         .agg(F.expr("min(struct(-votes, city)).city AS city"), F.sum("votes").alias("row_count"))
@@ -84,6 +83,41 @@ def branch_versions(rows: DataFrame, run_date: date) -> DataFrame:
     return BRANCH_VERSIONS.conform(versions)
 
 
+def sales_by_city(rows: DataFrame, versions: DataFrame, run_date: date) -> DataFrame:
+    """Per city and month, the units sold by the branches it had then and by those it has now.
+
+    The difference is what a dimension without versions would credit to the wrong city. Daily sums
+    find their version by being sorted in among the versions, which needs no range join.
+    """
+    daily = _past_sales(rows, run_date).groupBy("branch", "date").sum("quantity")
+    timeline = union_all(
+        [
+            daily.toDF("branch", "date", "units"),
+            versions.selectExpr("branch", "valid_from AS date", "city"),
+        ]
+    )
+    so_far = Window.partitionBy("branch").orderBy("date")
+    ever = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last_city = F.last("city", ignorenulls=True)
+    placed = timeline.select(
+        last_city.over(so_far).alias("city_then"),
+        last_city.over(ever).alias("city_now"),
+        month_key("date").alias("month"),
+        "units",
+    ).where("units IS NOT NULL")
+    credits = [("city_then", "month", "units", "0L"), ("city_now", "month", "0L", "units")]
+    return (
+        stacked(placed, ["city", "month", "units_then", "units_now"], credits)
+        .groupBy("city", "month")
+        .agg(*(F.sum(name).alias(name) for name in ("units_then", "units_now")))
+    )
+
+
+def _past_sales(rows: DataFrame, run_date: date) -> DataFrame:
+    past = storable_rows(rows).where(F.col("dt") <= midnight(run_date))
+    return past.withColumn("date", utc_day())
+
+
 def _add_up_days(totals: DataFrame) -> DataFrame:
     return totals.groupBy(*DAILY_TOTALS.key).agg(
         F.sum("row_count").alias("row_count"),

@@ -78,25 +78,20 @@ def stage_delivery(rows: DataFrame, extra_columns: Sequence[str] = ()) -> Delive
     return Delivery(parts[INCOMPLETE], parts[UNDATED], parts[LOADED])
 
 
-def set_aside(
-    quarantine: Store, table: Table, rows: DataFrame, load: str, count: int | None = None
-) -> int:
+def set_aside(quarantine: Store, table: Table, unstorable: Numbering, load: str) -> None:
     """Report how many rows there are, and write them to the quarantine only if there are any."""
-    count = rows.count() if count is None else count
-    log.info("load %s: %d rows for %s", load, count, table.name)
-    if count:
-        quarantine.append(table, rows, load)
-    return count
+    log.info("load %s: %d rows for %s", load, unstorable.count, table.name)
+    if unstorable.count:
+        explained = unstorable.rows.withColumn("missing", missing_names(KEPT_COLUMNS))
+        quarantine.append(table, explained, load)
 
 
 def set_aside_unstorable(quarantine: Store, delivery: Delivery, load: str) -> None:
     """Fill both quarantines with the delivery's rows that cannot become orders."""
-    incomplete, undated = delivery.incomplete, delivery.undated
-    explained = incomplete_rows(incomplete.rows)
     run_together(
         quarantine.spark,
-        lambda: set_aside(quarantine, INCOMPLETE_ROWS, explained, load, incomplete.count),
-        lambda: set_aside(quarantine, UNDATED_ROWS, undated.rows, load, undated.count),
+        lambda: set_aside(quarantine, INCOMPLETE_ROWS, delivery.incomplete, load),
+        lambda: set_aside(quarantine, UNDATED_ROWS, delivery.undated, load),
     )
 
 

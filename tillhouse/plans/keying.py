@@ -48,7 +48,7 @@ def _add_values(
     other_counts: Mapping[Table, int],
     load: str,
 ) -> tuple[dict[Table, DataFrame], dict[Table, int]]:
-    """Write the new values, lookups first. Return each table's ids by value, and its first new id."""
+    """Write the new values, lookups first. Return each table's ids by value and first new id."""
     values, sequences = run_together(
         store.spark,
         lambda: _match(store, rows, tables),
@@ -75,37 +75,21 @@ def _add_values(
 
 
 def _match(store: Source, rows: DataFrame, tables: Sequence[Table]) -> dict[Table, _Values]:
-    """Find the stored and the new values of all tables and their lookups in one job.
+    """Find the stored and the new values of all tables and their lookups in one query.
 
-    Every value is tagged with its table, so that they can share their shuffles. A value stored under
-    several ids takes the lowest. New values are numbered in their order, which makes their ids the
-    same in every run.
+    Every value is tagged with its table, so that all are matched in the same shuffle. A value
+    stored under several ids takes the lowest. New values are numbered in their order, which makes
+    their ids the same in every run.
     """
     everything = _with_lookups(tables)
     names = [name for table in tables for name in table.natural_key]
-    delivered = union_all(_tagged(rows, table) for table in tables).distinct()
-
-    # A lookup's values follow from the few distinct values of its child, not from all the rows.
-    readings = [
-        (
-            f"IF(owner = '{child.flat_name}', '{table.flat_name}', NULL)",
-            *(name if name in table.natural_key else "NULL" for name in names),
-        )
-        for child in tables
-        for table in _with_lookups([child])
-    ]
-    wanted = (
-        stacked(delivered, ["owner", *names], readings)
-        .where("owner IS NOT NULL")
-        .selectExpr("*", f"CAST(NULL AS {ID}) AS id")
-    )
-    stored = [
-        _tagged(with_names(store, table), table, f"{table.id} AS id")
-        for table in everything
-        if store.exists(table)
-    ]
+    # Lookups have so few values that they can share one scan even in combination.
+    scans = [[table] for table in tables if table.parents]
+    scans.append([table for table in tables if not table.parents])
+    wanted = [_delivered_values(rows, together) for together in scans if together]
+    stored = [_stored_values(store, table) for table in everything if store.exists(table)]
     matched = (
-        union_all([wanted, *stored])
+        union_all([*wanted, *stored])
         .groupBy("owner", *names)
         .agg(F.min("id").alias("id"), F.expr("bool_or(id IS NULL) AS is_wanted"))
         .where("is_wanted")
@@ -118,8 +102,23 @@ def _match(store: Source, rows: DataFrame, tables: Sequence[Table]) -> dict[Tabl
     }
 
 
-def _tagged(rows: DataFrame, table: Table, *more: str) -> DataFrame:
-    return rows.selectExpr(f"'{table.flat_name}' AS owner", *table.natural_key, *more)
+def _delivered_values(rows: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """The rows' values for the tables; those of a lookup follow from its child's distinct ones."""
+    names = [name for table in tables for name in table.natural_key]
+    readings = [
+        (
+            f"'{table.flat_name}'",
+            *(name if name in table.natural_key else "NULL" for name in names),
+            f"CAST(NULL AS {ID})",
+        )
+        for table in _with_lookups(tables)
+    ]
+    return stacked(rows.select(*names).distinct(), ["owner", *names, "id"], readings)
+
+
+def _stored_values(store: Source, table: Table) -> DataFrame:
+    owner = f"'{table.flat_name}' AS owner"
+    return with_names(store, table).selectExpr(owner, *table.natural_key, f"{table.id} AS id")
 
 
 def _with_lookups(tables: Sequence[Table]) -> list[Table]:

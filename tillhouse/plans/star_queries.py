@@ -12,13 +12,19 @@ from tillhouse.functions.money import money_sum
 from tillhouse.functions.times import date_key, utc_day
 from tillhouse.operators.days import split_at
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.merge import current_rows
 from tillhouse.operators.rules import failing
 from tillhouse.periods import CLOSING_DATE, TRADING_PERIOD
-from tillhouse.plans import calendar, history
-from tillhouse.plans.dimensions import BRANCHES, CUSTOMERS, PRODUCTS, Dimension, load_dimension
+from tillhouse.plans import calendar, deliveries, history
+from tillhouse.plans.dimensions import (
+    BRANCHES,
+    CUSTOMERS,
+    PAYMENT_TYPES,
+    PRODUCTS,
+    Dimension,
+    load_dimension,
+)
 from tillhouse.plans.facts import order_rules, stored_orders
-from tillhouse.plans.star import add_sales, fact_details, load_star, replay_rejects
+from tillhouse.plans.star import add_sales, fact_details, load_star, replay_rejects, restate_orders
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.schema import (
     DIM_CALENDAR,
@@ -69,6 +75,14 @@ def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return _members_and_rejects(_star_with(spark, data_dir, PRODUCTS), PRODUCTS)
 
 
+def dim_paymenttype(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payment type dimension, with the number of orders that find each of its rows."""
+    members = _star_with(spark, data_dir, PAYMENT_TYPES).read(PAYMENT_TYPES.table)
+    uses = DataFolder(spark, data_dir).read(ORDER).groupBy("paymenttype_id").count()
+    order_count = F.zeroifnull("count").alias("order_count")
+    return members.join(uses, "paymenttype_id", "left").select(*members.columns, order_count)
+
+
 def rejected_orders(spark: SparkSession, data_dir: str, run_date: date = CLOSING_DATE) -> DataFrame:
     """The orders that do not become facts, with their amounts and every rule that they break."""
     star = FolderStore.new(spark, "star")
@@ -155,6 +169,24 @@ def replay_rejected_orders(
     )
 
 
+def restate_corrected_orders(
+    spark: SparkSession, data_dir: str, run_date: date = CLOSING_DATE
+) -> DataFrame:
+    """Carry a delivery's corrections into a loaded star, and show where each order now is."""
+    data, star = DataFolder(spark, data_dir), FolderStore.new(spark, "star")
+    store = FolderStore.copy_of(data, "store")
+    load_star(store, star, run_date)
+    deliveries.merge_corrections(data.read(TILL_ROWS), store, store, "delivery")
+    corrected = store.read(deliveries.ORDER_CORRECTIONS)
+    restate_orders(store, star, corrected, run_date)
+
+    places = union_all(
+        star.read(table).selectExpr("order_id", f"'{target}' AS target", "quantity", "tax", "total")
+        for table, target in ((FACT_ORDER, "fact"), (REJECTED_ORDER, "rejected"))
+    )
+    return places.join(corrected.select("order_id", "old_quantity", "old_tax"), "order_id")
+
+
 def restate_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily branch totals after merging the till rows in the months they were received."""
     store = FolderStore.new(spark, "mart")
@@ -162,7 +194,7 @@ def restate_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     batches = split_at(rows, "received_at", TRADING_PERIOD.month_starts()[1:])
     for number, batch in enumerate(batches, start=1):
         history.restate_daily_totals(store, batch, number)
-    return current_rows(store, history.DAILY_TOTALS)
+    return store.read(history.DAILY_TOTALS)
 
 
 def branch_city_history(
@@ -175,6 +207,14 @@ def branch_city_history(
     return star.read(history.BRANCH_VERSIONS)
 
 
+def city_sales_as_of(
+    spark: SparkSession, data_dir: str, run_date: date = CLOSING_DATE
+) -> DataFrame:
+    """Each city's monthly sales by where the branches were then, and by where they are now."""
+    versions = branch_city_history(spark, data_dir, run_date)
+    return history.sales_by_city(DataFolder(spark, data_dir).read(TILL_ROWS), versions, run_date)
+
+
 def _star_with(spark: SparkSession, data_dir: str, dimension: Dimension) -> FolderStore:
     star = FolderStore.new(spark, "star")
     load_dimension(DataFolder(spark, data_dir), star, dimension)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.audits.store import load_health
 from tillhouse.functions.times import date_key, utc_day
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.numbering import number_rows
 from tillhouse.operators.parallel import map_together
 from tillhouse.plans import deliveries, intake, maintenance
 from tillhouse.plans.handover import hand_over
@@ -44,9 +45,10 @@ def extract_till_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that lack a value, after saving them as CSV for analysis."""
-    incomplete = intake.incomplete_rows(_till_rows(spark, data_dir).select(*KEPT_COLUMNS))
+    rows = _till_rows(spark, data_dir).select(*KEPT_COLUMNS)
+    incomplete = number_rows(intake.incomplete_rows(rows))
     intake.set_aside(FolderStore.new(spark, "quarantine"), INCOMPLETE_ROWS, incomplete, _LOAD)
-    return incomplete
+    return incomplete.rows
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +59,7 @@ def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_sale_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete row's time of sale and date key; rows without one are quarantined."""
     timed = intake.with_sale_time(clean_sales(spark, data_dir))
-    quarantine = FolderStore.new(spark, "quarantine")
-    intake.set_aside(quarantine, UNDATED_ROWS, timed.where("dt IS NULL"), _LOAD)
+    FolderStore.new(spark, "quarantine").append(UNDATED_ROWS, timed.where("dt IS NULL"), _LOAD)
     day_key = date_key(utc_day()).alias("date_key")
     return timed.select("invoice", "sale_date", "sale_time", "dt", day_key)
 
@@ -87,6 +88,14 @@ def repair_quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.repair_quarantine(incomplete, data, FolderStore.new(spark, "quarantine"))
 
 
+def reload_repaired_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the incomplete rows, load those that can be repaired, and return their orders."""
+    store = _store_copy(spark, data_dir)
+    store.append(INCOMPLETE_ROWS, intake.incomplete_rows(_till_rows(spark, data_dir)))
+    deliveries.reload_quarantine(store, store, _LOAD)
+    return order_details(store, store.read_load(ORDER, _LOAD)).select("order_id", *ORDER_VALUES)
+
+
 def normalize_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five lookup tables of the delivery, as ``lookup``, ``value`` and ``id``."""
     store = _store_with_parents(spark, data_dir, *LOOKUPS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.periods import CLOSING_DATE, TRADING_PERIOD, Period
 from tillhouse.plans.facts import valid_sales
-from tillhouse.plans.star import load_star
+from tillhouse.plans.warehouse import star_of
 from tillhouse.reports import customers, dashboards, products, revenue, trade
 from tillhouse.schema import CITY, CUSTOMERTYPE, GENDER, ORDER, PRODUCTLINE
 from tillhouse.sources.folders import DataFolder, FolderStore
@@ -100,8 +100,7 @@ def rating_scorecard(
 def refresh_dashboards(
     spark: SparkSession, data_dir: str, run_date: date = CLOSING_DATE
 ) -> DataFrame:
-    """Load the star, refresh the dashboard panels from it, and return them."""
-    star = FolderStore.new(spark, "star")
-    load_star(DataFolder(spark, data_dir), star, run_date)
-    dashboards.refresh_panels(star, marts=star)
-    return star.read(dashboards.DASHBOARD_PANELS)
+    """Refresh the dashboard panels from the written star, and return them."""
+    marts = FolderStore.new(spark, "mart")
+    dashboards.refresh_panels(star_of(DataFolder(spark, data_dir), run_date), marts)
+    return marts.read(dashboards.DASHBOARD_PANELS)

@@ -15,6 +15,9 @@ AMOUNT = "decimal(20,4)"
 AMOUNT_SUM = "decimal(38,4)"
 RATING = "decimal(3,1)"
 
+# The most characters that a name or an invoice should have.
+TEXT_WIDTH = 250
+
 
 @dataclass(frozen=True, eq=False, repr=False)
 class Table:
@@ -37,10 +40,6 @@ class Table:
     def __repr__(self) -> str:
         return f"Table({self.name})"
 
-    @classmethod
-    def shaped_like(cls, name: str, rows: DataFrame) -> Table:
-        return cls(name, dict(rows.dtypes))
-
     @property
     def columns(self) -> list[str]:
         return list(self.types)
@@ -64,6 +63,10 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"`{name}` {sql_type}" for name, sql_type in self.types.items())
 
+    def keys_only(self) -> Table:
+        """The same table, seen without its other columns."""
+        return Table(self.name, {name: self.types[name] for name in self.key}, key=self.key)
+
     def set_aside_in(self, layer: str) -> Table:
         """A table in another layer for rows of this one, each with the ``reasons`` it is there."""
         return Table(f"{layer}.{self.flat_name}", {**self.types, "reasons": TEXT}, key=self.key)
@@ -243,7 +246,6 @@ FACT_ORDER = Table(
         "paymenttype_key": DIM_PAYMENTTYPE,
     },
     partition_by=("month_key",),
-    sort_by=("date_key",),
 )
 
 # A rejected order has none of the star's keys. It keeps its own ids, so it can be tested again.

@@ -96,12 +96,18 @@ class DatabaseStore:
         return table.conform(reader.options(**options).load())
 
     def append(self, table: Table, rows: DataFrame, load: str | None = None) -> None:
-        self._write(table, rows, load, replace=False)
+        self._write(table, rows, "append", load)
+
+    def upsert(self, table: Table, rows: DataFrame, load: str | None = None) -> None:
+        self._write(table, rows, "upsert", load)
+
+    def delete(self, table: Table, keys: DataFrame, load: str | None = None) -> None:
+        self._write(table.keys_only(), keys, "delete", load)
 
     def replace(self, table: Table, rows: DataFrame, load: str | None = None) -> None:
-        self._write(table, rows, load, replace=True)
+        self._write(table, rows, "replace", load)
 
-    def _write(self, table: Table, rows: DataFrame, load: str | None, replace: bool) -> None:
+    def _write(self, table: Table, rows: DataFrame, mode: str, load: str | None) -> None:
         if not table.key:
             raise ValueError(f"{table.name} has no key, so retried rows could not be told apart")
         if load is not None and self.has_load(table, load):
@@ -113,10 +119,15 @@ class DatabaseStore:
             for name, sql_type in table.types.items()
         )
         with self._staged(table, rows) as staging, self._transaction() as connection:
-            if replace:
+            if mode == "replace":
                 _update(connection, f"DELETE FROM {target}")
-            move = f"INSERT INTO {target} ({columns}) SELECT DISTINCT {values} FROM {staging}"
-            _update(connection, move)
+            elif mode in ("upsert", "delete"):
+                same_key = " AND ".join(f's."{name}" = {target}."{name}"' for name in table.key)
+                is_staged = f"EXISTS (SELECT 1 FROM {staging} s WHERE {same_key})"
+                _update(connection, f"DELETE FROM {target} WHERE {is_staged}")
+            if mode != "delete":
+                staged_rows = f"SELECT DISTINCT {values} FROM {staging}"
+                _update(connection, f"INSERT INTO {target} ({columns}) {staged_rows}")
             if load is not None:
                 record = f"INSERT INTO {_quoted(_JOURNAL.name)} VALUES (?, ?)"
                 _update(connection, record, table.name, load)

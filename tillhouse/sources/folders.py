@@ -6,11 +6,15 @@ import re
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.errors import InputError
+from tillhouse.operators.frames import union_all
+from tillhouse.operators.joins import join_alike
+from tillhouse.operators.ranking import first_per_group
 from tillhouse.schema import TILL_LINES, Table
 from tillhouse.sources import filesystem
-from tillhouse.sources.scratch import new_folder
+from tillhouse.sources.scratch import ScratchTable, new_folder
 from tillhouse.sources.store import Source
 from tillhouse.sources.till_files import restore_till_files
 
@@ -30,7 +34,7 @@ _READ_OPTIONS = {
 }
 
 _LOAD_NAME = re.compile(r"[A-Za-z0-9_.-]+")
-_PART_NAME = re.compile(rf"part=(\d+)-(append|replace)(?:-({_LOAD_NAME.pattern}))?")
+_PART_NAME = re.compile(rf"part=(\d+)-(append|upsert|delete|replace)(?:-({_LOAD_NAME.pattern}))?")
 
 
 class DataFolder:
@@ -55,6 +59,13 @@ class DataFolder:
             return self._loaded.read(table)
         raise InputError(f"{self.root} has no table {table.flat_name}")
 
+    def parquet_files(self, table: Table) -> str:
+        """A path with just the table's rows as Parquet, which a stream can read."""
+        if filesystem.exists(self.spark, self._location(table)):
+            # A stream refuses a single file unless it is named by a pattern.
+            return f"{self.root}/{table.flat_name}.{{parquet}}"
+        return ScratchTable.write(self.read(table)).folder
+
     def till_files(self) -> str:
         """Restore the archived till lines as CSV files, and return the new folder with them."""
         folder = new_folder(self.spark, "till-files")
@@ -75,9 +86,10 @@ class _Part(NamedTuple):
 class FolderStore:
     """Tables under ``root/layer/table``, where each write is a new numbered folder, a part.
 
-    A part counts once Spark has marked it with ``_SUCCESS``. Nothing is overwritten or deleted, so
+    A part counts once Spark has marked it with ``_SUCCESS``. No file is overwritten or removed, so
     a failed job leaves the tables as they were and running readers are never disturbed. One job at
-    a time may write a table.
+    a time may write a table. An upsert writes only its own rows and a delete only its keys;
+    readers lay them over the earlier parts until the table is compacted.
 
     With a ``base``, the store is a copy of it that costs nothing to make: a table starts with the
     base's rows, and all changes go under ``root``.
@@ -108,32 +120,47 @@ class FolderStore:
     def has_load(self, table: Table, load: str) -> bool:
         return any(part.load == load for part in self._finished_parts(table))
 
-    def version(self, table: Table) -> int:
-        """A number that rises with every attempt to write the table."""
-        return max((part.number for part in self._parts(table)), default=0)
-
     def read(self, table: Table) -> DataFrame:
-        """The table's rows; none if it was never written."""
+        """The table's current rows; none if it was never written."""
         parts = self._live_parts(table)
-        replaced = bool(parts) and parts[0].mode == "replace"
-        if replaced or not self._in_base(table):
-            return self._read_parts(table, parts)
-        inherited = self.base.read(table)
-        return inherited.unionByName(self._read_parts(table, parts)) if parts else inherited
+        layers = []
+        if self._in_base(table) and not _of_mode(parts, "replace"):
+            layers.append(self.base.read(table))
+        if added := _of_mode(parts, "append", "replace"):
+            layers.append(self._scan(table, added))
+        if changes := _of_mode(parts, "upsert", "delete"):
+            layers = self._changed(table, layers, changes)
+        return union_all(layers).drop("part") if layers else table.empty(self.spark)
 
     def read_load(self, table: Table, load: str) -> DataFrame:
         """The rows that one load wrote."""
-        parts = [part for part in self._finished_parts(table) if part.load == load]
-        return self._read_parts(table, parts)
+        written = _of_mode(self._finished_parts(table), "append", "upsert", "replace")
+        parts = [part for part in written if part.load == load]
+        return self._scan(table, parts).drop("part") if parts else table.empty(self.spark)
 
     def append(self, table: Table, rows: DataFrame, load: str | None = None) -> None:
         self._write(table, rows, "append", load)
 
+    def upsert(self, table: Table, rows: DataFrame, load: str | None = None) -> None:
+        self._write(table, rows, "upsert", load)
+
+    def delete(self, table: Table, keys: DataFrame, load: str | None = None) -> None:
+        self._write(table.keys_only(), keys, "delete", load)
+
     def replace(self, table: Table, rows: DataFrame, load: str | None = None) -> None:
         self._write(table, rows, "replace", load)
 
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that many loads have filled as one part with files of even size."""
+        if len(self._live_parts(table)) > 1:
+            layout = (*table.partition_by, *table.sort_by)
+            self.replace(table, self.read(table).hint("rebalance", *layout))
+
     def _write(self, table: Table, rows: DataFrame, mode: str, load: str | None) -> None:
-        name = f"part={self.version(table) + 1:06d}-{mode}"
+        if mode in ("upsert", "delete") and not table.key:
+            raise ValueError(f"{table.name} has no key to match rows by")
+        number = max((part.number for part in self._parts(table)), default=0) + 1
+        name = f"part={number:09d}-{mode}"
         if load is not None:
             if not _LOAD_NAME.fullmatch(load):
                 raise ValueError(f"load name {load!r} must match {_LOAD_NAME.pattern}")
@@ -151,15 +178,31 @@ class FolderStore:
             .save(f"{self.location(table)}/{name}")
         )
 
-    def _read_parts(self, table: Table, parts: list[_Part]) -> DataFrame:
-        if not parts:
-            return table.empty(self.spark)
+    def _changed(
+        self, table: Table, layers: list[DataFrame], changes: list[_Part]
+    ) -> list[DataFrame]:
+        """The rows that no later change names, and each key's last change if it is an upsert."""
+        shapes = {"upsert": table, "delete": table.keys_only()}
+        changed = union_all(
+            self._scan(shape, parts).withColumn("stays", F.lit(mode == "upsert"))
+            for mode, shape in shapes.items()
+            if (parts := _of_mode(changes, mode))
+        )
+        keys = changed.select(*table.key, F.col("part").alias("changed_in"))
+        untouched = [
+            join_alike(rows, keys, table.key, "left_anti", _is_older(rows)) for rows in layers
+        ]
+        if len(changes) > 1:
+            changed = first_per_group(changed, table.key, [F.desc("part")])
+        return [table.empty(self.spark), *untouched, changed.where("stays").drop("stays", "place")]
+
+    def _scan(self, table: Table, parts: list[_Part]) -> DataFrame:
+        """The rows of the parts, each with the name of its ``part``."""
         return (
             self.spark.read.format(table.file_format)
             .schema(table.schema)
             .options(basePath=self.location(table), **_READ_OPTIONS[table.file_format])
             .load([part.folder for part in parts])
-            .drop("part")
         )
 
     def _in_base(self, table: Table) -> bool:
@@ -186,3 +229,12 @@ class FolderStore:
         parts = self._finished_parts(table)
         start = max((part.number for part in parts if part.mode == "replace"), default=0)
         return [part for part in parts if part.number >= start]
+
+
+def _of_mode(parts: list[_Part], *modes: str) -> list[_Part]:
+    return [part for part in parts if part.mode in modes]
+
+
+def _is_older(rows: DataFrame) -> str | None:
+    """SQL for whether a row was written before a change. Rows of the base always were."""
+    return "part < changed_in" if "part" in rows.columns else None

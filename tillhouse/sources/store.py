@@ -1,5 +1,6 @@
 """What the jobs ask of the places that hold their tables."""
 
+from collections.abc import Iterable
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,5 +29,17 @@ class Store(Source, Protocol):
     def append(self, table: Table, rows: DataFrame, load: str | None = None) -> None:
         """Add the rows, matching columns by name, unless the named load has done so already."""
 
+    def upsert(self, table: Table, rows: DataFrame, load: str | None = None) -> None:
+        """As ``append``, but each row, one per key, takes the place of any stored with its key."""
+
+    def delete(self, table: Table, keys: DataFrame, load: str | None = None) -> None:
+        """Take the rows with these keys out, unless the named load has done so already."""
+
     def replace(self, table: Table, rows: DataFrame, load: str | None = None) -> None:
         """Make the rows the whole table, unless the named load has done so already."""
+
+
+def create_views(source: Source, tables: Iterable[Table]) -> None:
+    """Let ``spark.sql`` read those of the tables that exist, under names such as ``nds_order``."""
+    for table in filter(source.exists, tables):
+        source.read(table).createOrReplaceTempView(table.flat_name)

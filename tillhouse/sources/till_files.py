@@ -21,6 +21,7 @@ _CSV_OPTIONS = {
     "recursiveFileLookup": True,
 }
 _READ_FAILURES = ("PATH_NOT_FOUND", "FAILED_READ_FILE")
+_SHORTEST_PIECE, _LONGEST_PIECE = 1_000, 1_000_000
 
 
 def read_till_files(spark: SparkSession, path: str) -> DataFrame:
@@ -61,22 +62,23 @@ def watch_till_files(spark: SparkSession, folder: str, batch_bytes: int) -> Data
     return reader.csv(folder).select(*_typed_cells(), source_file)
 
 
-def restore_till_files(lines: DataFrame, folder: str, piece_lines: int = 250_000) -> None:
-    """Write archived lines back out as CSV files, under ``folder/file_id=N/piece=M``.
+def restore_till_files(lines: DataFrame, folder: str, piece_lines: int | None = None) -> None:
+    """Write archived lines back out as CSV files, under ``folder/piece=FILEID_NUMBER``.
 
     A long file comes back in pieces, so that no task has to write all of it. A piece that does not
     start with a header gets the standard one.
     """
-    piece = Window.partitionBy("file_id", "piece").orderBy("line_no")
+    number = f"(line_no - 1) DIV {piece_lines or _even_piece_lines(lines)}"
+    piece = Window.partitionBy("piece").orderBy("line_no")
     # CSV readers skip a line of tabs or other control characters as blank; quoted, it stays a cell.
     only_controls = F.col("line").rlike(r"\A[\x00-\x20]+\z") & ~is_blank("line")
     line = F.when(only_controls, F.format_string('"%s"', "line")).otherwise(F.col("line"))
     is_header = (F.col("line_no") == 1) & ~is_blank("line")
     added_header = F.when((F.row_number().over(piece) == 1) & ~is_header, F.lit(TILL_HEADER))
     (
-        lines.withColumn("piece", F.floor((F.col("line_no") - 1) / piece_lines))
-        .select("file_id", "piece", F.concat_ws("\n", added_header, line).alias("text"))
-        .write.partitionBy("file_id", "piece")
+        lines.withColumn("piece", F.expr(f"concat(string(file_id), '_', string({number}))"))
+        .select("piece", F.concat_ws("\n", added_header, line).alias("text"))
+        .write.partitionBy("piece")
         .option("maxRecordsPerFile", 0)
         .text(folder)
     )
@@ -84,7 +86,13 @@ def restore_till_files(lines: DataFrame, folder: str, piece_lines: int = 250_000
 
 def restored_file_id(path: str) -> Column:
     """The archive's id of a file that ``restore_till_files`` wrote."""
-    return F.regexp_extract(path, r"/file_id=(-?\d+)/piece=[^/]+/[^/]+\z", 1).try_cast("bigint")
+    return F.regexp_extract(path, r"/piece=(-?\d+)_[^/]+/[^/]+\z", 1).try_cast("bigint")
+
+
+def _even_piece_lines(lines: DataFrame) -> int:
+    """A length at which every core gets a few pieces, even if one file has most of the lines."""
+    pieces = 2 * lines.sparkSession.sparkContext.defaultParallelism
+    return min(max(lines.count() // pieces, _SHORTEST_PIECE), _LONGEST_PIECE)
 
 
 def _typed_cells() -> list[Column | str]:

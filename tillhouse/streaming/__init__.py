@@ -1,6 +1,6 @@
 """The jobs as Structured Streaming queries.
 
-Rows arrive up to a month late and some are dated decades ahead, so any watermark would lose data.
-The jobs therefore keep their state in tables instead of on executors, and each batch reads only
-the stored days that it touches.
+Rows arrive up to a month late and some are dated decades ahead, so any watermark would lose data,
+and without one Spark's own state would grow for ever. The jobs therefore keep their state in their
+output tables, and each batch writes only the rows that it changes.
 """

@@ -1,7 +1,6 @@
-"""The stream jobs, run on a data folder until all of it is done.
+"""The stream jobs, run on the files of a data folder until they have caught up.
 
-Tables are replayed in two deliveries, the trading period's last month being the second, and the
-stream is stopped and restarted in between.
+The folder is only read. Each query writes to a new store in the session's shared folder.
 """
 
 from datetime import date
@@ -12,8 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import date_key, utc_day
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.merge import current_rows
-from tillhouse.periods import CLOSING_DATE, TRADING_PERIOD
+from tillhouse.periods import CLOSING_DATE
 from tillhouse.plans.dimensions import load_dimensions
 from tillhouse.plans.views import ORDER_VALUES, order_details
 from tillhouse.schema import FACT_ORDER, KEPT_COLUMNS, ORDER, REJECTED_ORDER, TILL_ROWS, Table
@@ -21,8 +19,6 @@ from tillhouse.sources.folders import DataFolder, FolderStore
 from tillhouse.sources.till_files import restored_file_id, watch_till_files
 from tillhouse.streaming import loads, runner, sessions, totals
 
-_STOPS = TRADING_PERIOD.month_starts()[-1:]
-
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per till file, the rows that the stream wrote to the clean table and to quarantine."""
@@ -47,14 +43,15 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct till row once, however often and however late it is sent again."""
-    store = _replay_till_rows(spark, data_dir, loads.keep_first_copies)
+    store = _streamed(spark, data_dir, TILL_ROWS, loads.keep_first_copies)
     return store.read(loads.FIRST_COPIES).select(*KEPT_COLUMNS)
 
 
 def stream_normalize_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders of a store that the stream filled, with their ids and the values these find."""
-    store = _replay_till_rows(spark, data_dir, loads.normalize_arrivals)
-    return order_details(store, store.read(ORDER)).select(ORDER.id, *ORDER.references, *ORDER_VALUES)
+    store = _streamed(spark, data_dir, TILL_ROWS, loads.normalize_arrivals)
+    orders = order_details(store, store.read(ORDER))
+    return orders.select(ORDER.id, *ORDER.references, *ORDER_VALUES)
 
 
 def stream_fact_load(
@@ -63,8 +60,7 @@ def stream_fact_load(
     """Per order, whether the stream made it a fact or a reject; facts come with their amounts."""
     data, star = DataFolder(spark, data_dir), FolderStore.new(spark, "star")
     load_dimensions(data, star)
-    job = partial(loads.load_arriving_orders, run_date=run_date)
-    runner.replay(job, data.read(ORDER), star, "dt", _STOPS)
+    _catch_up(data, ORDER, partial(loads.load_arriving_orders, run_date=run_date), star)
     facts = star.read(FACT_ORDER).selectExpr(
         "order_id", "'fact' AS target", "date_key", "salesprice", "total"
     )
@@ -76,35 +72,35 @@ def stream_fact_load(
 
 def stream_upsert_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of each sale, and how often it was delivered."""
-    return _final_rows(_replay_till_rows(spark, data_dir, totals.upsert_sales), totals.LATEST_SALES)
+    store = _streamed(spark, data_dir, TILL_ROWS, totals.upsert_sales)
+    return store.read(totals.LATEST_SALES).drop("date_key")
 
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each branch's hourly revenue, with the rows that came too late or too early counted apart."""
-    store = _replay_till_rows(spark, data_dir, totals.update_hourly_revenue)
-    return _final_rows(store, totals.HOURLY_REVENUE)
+    store = _streamed(spark, data_dir, TILL_ROWS, totals.update_hourly_revenue)
+    return store.read(totals.HOURLY_REVENUE).drop("date_key")
 
 
 def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each branch's incomplete rows over a sliding day, with an ``alert`` where a till fails."""
-    store = _replay_till_rows(spark, data_dir, totals.update_quality_alerts)
-    return _final_rows(store, totals.QUALITY_ALERTS)
+    store = _streamed(spark, data_dir, TILL_ROWS, totals.update_quality_alerts)
+    return store.read(totals.QUALITY_ALERTS).drop("date_key")
 
 
 def stream_trading_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each branch's stretches of trade without a pause of more than 30 minutes."""
-    store = FolderStore.new(spark, "stream")
-    orders = DataFolder(spark, data_dir).read(ORDER).select("branch_id", "dt", "quantity")
-    runner.replay(sessions.update_sessions, orders, store, "dt", _STOPS)
-    return sessions.current_sessions(store)
+    return sessions.current_sessions(_streamed(spark, data_dir, ORDER, sessions.update_sessions))
 
 
-def _replay_till_rows(spark: SparkSession, data_dir: str, job: runner.BatchJob) -> FolderStore:
+def _streamed(
+    spark: SparkSession, data_dir: str, table: Table, job: runner.BatchJob
+) -> FolderStore:
     store = FolderStore.new(spark, "stream")
-    rows = DataFolder(spark, data_dir).read(TILL_ROWS).select(*KEPT_COLUMNS, "received_at")
-    runner.replay(job, rows, store, "received_at", _STOPS)
+    _catch_up(DataFolder(spark, data_dir), table, job, store)
     return store
 
 
-def _final_rows(store: FolderStore, table: Table) -> DataFrame:
-    return current_rows(store, table).drop("date_key")
+def _catch_up(data: DataFolder, table: Table, job: runner.BatchJob, store: FolderStore) -> None:
+    arrivals = runner.watch_table(data.spark, table, data.parquet_files(table))
+    runner.start(job, arrivals, store, table.flat_name).awaitTermination()

@@ -1,29 +1,27 @@
 """Running a job on a stream so that every row counts exactly once."""
 
-from collections.abc import Callable, Sequence
-from datetime import date
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.days import split_at
 from tillhouse.schema import Table
 from tillhouse.sources.folders import FolderStore
-from tillhouse.sources.scratch import new_folder, scratch_scope
+from tillhouse.sources.scratch import scratch_scope
 
 BatchJob = Callable[[FolderStore, DataFrame, str], object]
-"""Takes the store, one batch of rows and the batch's load name, which it must pass to its writes."""
+"""Takes the store, a batch of rows and the batch's load name, which it must pass to its writes."""
 
 # The most input for one batch. A backlog is worked off in several batches.
 BATCH_BYTES = 256 * 2**30
 
 
 def watch_table(
-    spark: SparkSession, table: Table, folder: str, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession, table: Table, path: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """A stream of the Parquet files with rows of the table that arrive in the folder."""
+    """A stream of the Parquet files with rows of the table that are at the path or arrive there."""
     reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def start(
@@ -46,19 +44,3 @@ def start(
         .trigger(**trigger)
         .start()
     )
-
-
-def replay(
-    job: BatchJob, rows: DataFrame, store: FolderStore, timestamp: str, stops: Sequence[date]
-) -> None:
-    """Backfill a stream job from rows at rest, as the deliveries that they once were.
-
-    The rows are cut at the ``stops``. After each delivery the stream catches up and stops, and the
-    next one restarts it from its checkpoint.
-    """
-    spark = store.spark
-    landing = new_folder(spark, "landing")
-    for delivery in split_at(rows, timestamp, stops):
-        delivery.write.mode("append").parquet(landing)
-        arrivals = watch_table(spark, Table.shaped_like("landing.rows", rows), landing)
-        start(job, arrivals, store, "replay").awaitTermination()

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import date_key, time_slot, utc_day
+from tillhouse.functions.times import time_slot
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.merge import append_revision, current_rows, revised_table
-from tillhouse.schema import COUNT, ID
-from tillhouse.sources.folders import FolderStore
+from tillhouse.schema import COUNT, ID, Table
+from tillhouse.sources.store import Source, Store
 
 # A session that a late order united with an earlier one stays behind as a row without orders.
-TRADING_SESSIONS = revised_table(
+TRADING_SESSIONS = Table(
     "mart.trading_sessions",
     {
         "branch_id": ID,
@@ -26,11 +25,11 @@ TRADING_SESSIONS = revised_table(
 GAP_SECONDS = 30 * 60
 
 
-def current_sessions(store: FolderStore) -> DataFrame:
-    return current_rows(store, TRADING_SESSIONS).where("order_count > 0").drop("date_key")
+def current_sessions(store: Source) -> DataFrame:
+    return store.read(TRADING_SESSIONS).where("order_count > 0")
 
 
-def update_sessions(store: FolderStore, orders: DataFrame, load: str) -> None:
+def update_sessions(store: Store, orders: DataFrame, load: str) -> None:
     """Extend, unite or start sessions with a batch of orders, and write only those that change.
 
     Orders within one slot as long as the gap always share a session, so they are summed per slot
@@ -52,8 +51,7 @@ def update_sessions(store: FolderStore, orders: DataFrame, load: str) -> None:
             current_sessions(store).withColumn("is_new", F.lit(False)),
         ]
     )
-    changes = _unite(pieces).withColumn("date_key", date_key(utc_day("first_dt")))
-    append_revision(store, TRADING_SESSIONS, changes, load)
+    store.upsert(TRADING_SESSIONS, _unite(pieces), load)
 
 
 def _unite(pieces: DataFrame) -> DataFrame:

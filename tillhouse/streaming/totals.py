@@ -1,17 +1,17 @@
-"""Batch jobs for streams that keep a keyed table current. Read them with ``current_rows``."""
+"""Batch jobs for streams that keep a keyed table current."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import AMOUNT_LIMIT, GROSS, money_sum
 from tillhouse.functions.times import DAY_SECONDS, date_key, hour_start, utc_day
-from tillhouse.operators.merge import merge_batch, revised_table
+from tillhouse.operators.merge import merge_batch, merged_table
 from tillhouse.plans.deliveries import SALE_KEY, VERSION_ORDER
 from tillhouse.plans.intake import is_complete, storable_rows
 from tillhouse.schema import AMOUNT, AMOUNT_SUM, COUNT, TEXT
-from tillhouse.sources.folders import FolderStore
+from tillhouse.sources.store import Store
 
-LATEST_SALES = revised_table(
+LATEST_SALES = merged_table(
     "mart.latest_sales",
     {
         "invoice": TEXT,
@@ -21,9 +21,9 @@ LATEST_SALES = revised_table(
         "received_at": "timestamp",
         "deliveries": COUNT,
     },
-    key=tuple(SALE_KEY),
+    key=SALE_KEY,
 )
-HOURLY_REVENUE = revised_table(
+HOURLY_REVENUE = merged_table(
     "mart.hourly_revenue",
     {
         "branch": TEXT,
@@ -34,7 +34,7 @@ HOURLY_REVENUE = revised_table(
     },
     key=("branch", "hour_start"),
 )
-QUALITY_ALERTS = revised_table(
+QUALITY_ALERTS = merged_table(
     "mart.quality_alerts",
     {
         "branch": TEXT,
@@ -50,15 +50,15 @@ QUALITY_ALERTS = revised_table(
 ALERT_ROWS, ALERT_PERCENT = 3, 20
 
 
-def upsert_sales(store: FolderStore, rows: DataFrame, load: str) -> None:
+def upsert_sales(store: Store, rows: DataFrame, load: str) -> None:
     """Keep each sale's latest version; an older one that is read later only adds to its count."""
 
     def combine(versions: DataFrame) -> DataFrame:
         latest = F.max(F.struct(*VERSION_ORDER)).alias("latest")
         return (
-            versions.groupBy(*SALE_KEY, "date_key")
+            versions.groupBy(*LATEST_SALES.key)
             .agg(latest, F.sum("deliveries").alias("deliveries"))
-            .select(*SALE_KEY, "date_key", "latest.*", "deliveries")
+            .select(*LATEST_SALES.key, "latest.*", "deliveries")
         )
 
     versions = storable_rows(rows).select(
@@ -67,7 +67,7 @@ def upsert_sales(store: FolderStore, rows: DataFrame, load: str) -> None:
     merge_batch(store, LATEST_SALES, versions, combine, load)
 
 
-def update_hourly_revenue(store: FolderStore, rows: DataFrame, load: str) -> None:
+def update_hourly_revenue(store: Store, rows: DataFrame, load: str) -> None:
     """Add sound sales to their branch and hour.
 
     A row received before its sale or more than a day after is a stray: it is counted, but brings no
@@ -75,7 +75,7 @@ def update_hourly_revenue(store: FolderStore, rows: DataFrame, load: str) -> Non
     """
 
     def combine(hours: DataFrame) -> DataFrame:
-        return hours.groupBy(*HOURLY_REVENUE.key, "date_key").agg(
+        return hours.groupBy(*HOURLY_REVENUE.key).agg(
             *_sums("on_time_rows", "stray_rows"), money_sum("revenue").alias("revenue")
         )
 
@@ -96,24 +96,25 @@ def update_hourly_revenue(store: FolderStore, rows: DataFrame, load: str) -> Non
     merge_batch(store, HOURLY_REVENUE, hours, combine, load)
 
 
-def update_quality_alerts(store: FolderStore, rows: DataFrame, load: str) -> None:
-    """Count each branch's incomplete rows over 24 hours of arrivals, sliding by six hours."""
+def update_quality_alerts(store: Store, rows: DataFrame, load: str) -> None:
+    """Count each branch's incomplete rows over 24 hours of arrivals, sliding by six hours.
+
+    Rows are counted per hour first, so only those counts are copied into the four periods.
+    """
 
     def combine(periods: DataFrame) -> DataFrame:
-        failing = (
-            f"incomplete_rows >= {ALERT_ROWS} AND 100 * incomplete_rows >= {ALERT_PERCENT} * row_count"
-        )
+        many = f"incomplete_rows >= {ALERT_ROWS}"
+        frequent = f"100 * incomplete_rows >= {ALERT_PERCENT} * row_count"
         return (
-            periods.groupBy(*QUALITY_ALERTS.key, "date_key")
+            periods.groupBy(*QUALITY_ALERTS.key)
             .agg(*_sums("row_count", "incomplete_rows"))
-            .withColumn("alert", F.expr(failing))
+            .withColumn("alert", F.expr(f"{many} AND {frequent}"))
         )
 
-    periods = rows.select(
-        "branch",
-        F.window("received_at", "24 hours", "6 hours").start.alias("period_start"),
-        F.lit(1).alias("row_count"),
-        (~is_complete()).cast("int").alias("incomplete_rows"),
+    periods = (
+        rows.groupBy("branch", hour_start("received_at").alias("hour_start"))
+        .agg(F.count("*").alias("row_count"), F.count_if(~is_complete()).alias("incomplete_rows"))
+        .withColumn("period_start", F.window("hour_start", "24 hours", "6 hours").start)
     )
     merge_batch(store, QUALITY_ALERTS, periods.select("*", _day_of("period_start")), combine, load)
 
