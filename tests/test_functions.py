@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from tillhouse.functions.text import cell_count, strict_number
-from tillhouse.functions.times import date_key, hour_start, sale_timestamp, utc_day, utc_hour
+from tillhouse.functions.times import date_key, sale_timestamp, slot_start, utc_day, utc_hour
 from tillhouse.operators.frames import literal_rows
 from tillhouse.periods import TRADING_PERIOD, Period
 
@@ -38,7 +38,7 @@ def test_only_strictly_valid_dates_and_times_are_parsed(spark):
 
 def test_days_and_hours_are_utc_also_before_1970(spark):
     row = literal_rows(spark, {"dt": "timestamp"}, [("1969-12-31T23:59:59.5Z",)])
-    parts = row.select(date_key(utc_day()), utc_hour(), hour_start())
+    parts = row.select(date_key(utc_day()), utc_hour(), slot_start("dt", 3600))
     assert rows_of(parts) == [(19691231, 23, datetime(1969, 12, 31, 23))]
 
 

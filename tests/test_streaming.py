@@ -1,8 +1,8 @@
 """Stream jobs give the same tables in any arrival order, and across stops at the worst moments."""
 
 import random
+from dataclasses import replace
 from datetime import date, datetime, timedelta
-from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -24,81 +24,82 @@ from tillhouse.plans.dimensions import load_dimensions
 from tillhouse.plans.history import DAILY_TOTALS, restate_daily_totals
 from tillhouse.plans.views import order_details
 from tillhouse.schema import FACT_ORDER, ORDER, REJECTED_ORDER, TILL_ROWS
-from tillhouse.sources.till_files import watch_till_files
 from tillhouse.streaming import loads, runner, sessions, totals
 
-# Per definition: the job, the table that it reads, and how to get its result from the store.
+# Per definition: the job, and how to get its result from the store.
 JOBS = {
-    "stream_drop_repeats": (
-        loads.keep_first_copies,
-        TILL_ROWS,
-        lambda store: store.read(loads.FIRST_COPIES),
-    ),
+    "stream_drop_repeats": (loads.drop_repeats(), lambda store: store.read(loads.FIRST_COPIES)),
     "stream_normalize_orders": (
-        loads.normalize_arrivals,
-        TILL_ROWS,
+        loads.normalize_rows(),
         lambda store: order_details(store, store.read(ORDER)),
     ),
-    "stream_upsert_sales": (
-        totals.upsert_sales,
-        TILL_ROWS,
-        lambda store: store.read(totals.LATEST_SALES),
-    ),
+    "stream_upsert_sales": (totals.upsert_sales(), lambda store: store.read(totals.LATEST_SALES)),
     "stream_hourly_revenue": (
-        totals.update_hourly_revenue,
-        TILL_ROWS,
+        totals.track_hourly_revenue(),
         lambda store: store.read(totals.HOURLY_REVENUE),
     ),
     "stream_quality_alerts": (
-        totals.update_quality_alerts,
-        TILL_ROWS,
+        totals.watch_quality(),
         lambda store: store.read(totals.QUALITY_ALERTS),
     ),
-    "stream_trading_sessions": (sessions.update_sessions, ORDER, sessions.current_sessions),
+    "stream_trading_sessions": (sessions.track_sessions(), sessions.current_sessions),
 }
 
 
-def deliver_shuffled(spark, data_dir, table, folder):
-    """A stream of the table's rows in random order, in three batches."""
+def deliver_shuffled(data_dir, table, folder) -> str:
+    """The table's rows in random order, as three files."""
     rows = pq.read_table(f"{data_dir}/{table.flat_name}.parquet")
     places = random.Random(0).sample(range(rows.num_rows), rows.num_rows)
     folder.mkdir()
     for number in range(3):
         pq.write_table(rows.take(places[number::3]), folder / f"{number}.parquet")
-    return runner.watch_table(spark, table, str(folder), batch_bytes=1)
+    return str(folder)
+
+
+def run_file_by_file(job, arrivals, store):
+    stream = runner.start(job, arrivals, store, batch_bytes=1)
+    stream.awaitTermination()
+    return stream
 
 
 def run_until_crash(job, arrivals, store):
     with pytest.raises(StreamingQueryException, match="Crash"):
-        runner.start(job, arrivals, store, "test").awaitTermination()
+        run_file_by_file(job, arrivals, store)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_a_written_but_unconfirmed_batch_counts_once(spark, awkward_data, store, tmp_path, name):
-    job, table, result = JOBS[name]
+def test_a_written_but_unconfirmed_batch_counts_once(awkward_data, store, tmp_path, name):
+    job, result = JOBS[name]
 
-    def dies_after_second_batch(target, batch, load):
-        job(target, batch, load)
-        if load == "test-1":
+    def die_after_second_batch(target, batch, load):
+        job.write(target, batch, load)
+        if load == f"{job.name}-1":
             raise Crash
 
-    arrivals = deliver_shuffled(spark, awkward_data, table, tmp_path / "landing")
-    run_until_crash(dies_after_second_batch, arrivals, store)
-    restarted = runner.start(job, arrivals, store, "test")
-    restarted.awaitTermination()
+    arrivals = deliver_shuffled(awkward_data, job.source, tmp_path / "landing")
+    run_until_crash(replace(job, write=die_after_second_batch), arrivals, store)
+    restarted = run_file_by_file(job, arrivals, store)
 
     assert [progress.batchId for progress in restarted.recentProgress] == [1, 2]
     assert_same_rows(result(store), defined_result(awkward_data, name))
 
 
+def test_a_stream_reads_only_the_columns_that_its_job_needs(awkward_data, store, tmp_path, capsys):
+    arrivals = deliver_shuffled(awkward_data, ORDER, tmp_path / "landing")
+    stream = runner.start(sessions.track_sessions(), arrivals, store)
+    stream.awaitTermination()
+    stream.explain()
+    assert "struct<branch_id:bigint,quantity:int,dt:timestamp>" in capsys.readouterr().out
+
+
 def test_a_stop_between_facts_and_rejects_loses_no_order(
-    spark, awkward_data, awkward_store, store, tmp_path
+    awkward_data, awkward_store, store, tmp_path
 ):
     load_dimensions(awkward_store, store)
-    job = partial(loads.load_arriving_orders, run_date=CLOSING_DATE)
-    arrivals = deliver_shuffled(spark, awkward_data, ORDER, tmp_path / "landing")
+    job = loads.load_facts(CLOSING_DATE)
+    arrivals = deliver_shuffled(awkward_data, ORDER, tmp_path / "landing")
     run_until_crash(job, arrivals, CrashingStore(store, REJECTED_ORDER))
-    runner.start(job, arrivals, store, "test").awaitTermination()
+    run_file_by_file(job, arrivals, store)
 
     sales = defined_result(awkward_data, "valid_sales").select(["order_id", "total"])
     assert_same_rows(store.read(FACT_ORDER), sales)
@@ -112,20 +113,20 @@ def test_a_batch_finished_on_a_later_day_keeps_its_run_date(
     orders = frame(spark, ORDER, [order(1, dt=datetime(2019, 1, 5, 13))])
     monkeypatch.setattr(loads, "today", lambda: date(2019, 1, 5))
     with pytest.raises(Crash):
-        loads.load_arriving_orders(CrashingStore(store, FACT_ORDER), orders, "batch")
+        loads.load_facts().write(CrashingStore(store, FACT_ORDER), orders, "batch")
     monkeypatch.setattr(loads, "today", lambda: date(2019, 1, 6))
-    loads.load_arriving_orders(store, orders, "batch")
+    loads.load_facts().write(store, orders, "batch")
     assert store.read(FACT_ORDER).count() + store.read(REJECTED_ORDER).count() == 1
 
 
-def test_till_files_are_loaded_once_as_they_arrive(spark, store, tmp_path):
+def test_till_files_are_loaded_once_as_they_arrive(store, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
-    arrivals = watch_till_files(spark, str(landing), runner.BATCH_BYTES)
+    job, arrivals = loads.ingest_files(), str(landing)
     write_till_file(landing / "first.csv", [till_row(), till_row(city=None)])
-    run_until_crash(loads.sort_arrivals, arrivals, CrashingStore(store, loads.INCOMPLETE_ARRIVALS))
+    run_until_crash(job, arrivals, CrashingStore(store, loads.INCOMPLETE_ARRIVALS))
     write_till_file(landing / "second.csv", [till_row(), till_row(sale_time="9:08")])
-    runner.start(loads.sort_arrivals, arrivals, store, "test").awaitTermination()
+    run_file_by_file(job, arrivals, store)
 
     clean_files = rows_of(store.read(loads.CLEAN_ARRIVALS), "source_file")
     assert [path.split("/")[-1] for (path,) in clean_files] == ["first.csv", *["second.csv"] * 2]
@@ -135,7 +136,8 @@ def test_till_files_are_loaded_once_as_they_arrive(spark, store, tmp_path):
 def test_a_late_order_unites_two_sessions_across_midnight(spark, store):
     midnight, gap = datetime(2019, 1, 6), timedelta(minutes=30)
     apart = midnight + 2 * gap + timedelta(microseconds=1)
-    for load, times in {"early": [midnight - gap, midnight + gap, apart], "late": [midnight]}.items():
+    batches = {"early": [midnight - gap, midnight + gap, apart], "late": [midnight]}
+    for load, times in batches.items():
         orders = frame(spark, ORDER, [order(0, dt=time) for time in times])
         sessions.update_sessions(store, orders, load)
 

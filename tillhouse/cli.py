@@ -31,7 +31,7 @@ from tillhouse.session import open_session
 from tillhouse.sources.database import SETTINGS_PREFIX, DatabaseSettings, DatabaseStore
 from tillhouse.sources.folders import DataFolder, FolderStore
 from tillhouse.sources.store import Source, Store, create_views
-from tillhouse.sources.till_files import delivery_name, read_till_files, watch_till_files
+from tillhouse.sources.till_files import delivery_name, read_till_files
 from tillhouse.streaming import loads, runner, sessions, totals
 
 log = logging.getLogger("tillhouse")
@@ -55,16 +55,18 @@ _ALL_TABLES = (
     sessions.TRADING_SESSIONS,
 )
 
-# Each stream job, with the table whose Parquet files it reads; None stands for till CSV files.
 _STREAMS = {
-    "ingest-files": (loads.sort_arrivals, None),
-    "drop-repeats": (loads.keep_first_copies, TILL_ROWS),
-    "normalize": (loads.normalize_arrivals, TILL_ROWS),
-    "facts": (loads.load_arriving_orders, ORDER),
-    "latest-sales": (totals.upsert_sales, TILL_ROWS),
-    "hourly-revenue": (totals.update_hourly_revenue, TILL_ROWS),
-    "quality-alerts": (totals.update_quality_alerts, TILL_ROWS),
-    "sessions": (sessions.update_sessions, ORDER),
+    job.name: job
+    for job in (
+        loads.ingest_files(),
+        loads.drop_repeats(),
+        loads.normalize_rows(),
+        loads.load_facts(),
+        totals.upsert_sales(),
+        totals.track_hourly_revenue(),
+        totals.watch_quality(),
+        sessions.track_sessions(),
+    )
 }
 
 _PLACE = f"a folder, or '{DATABASE}' for the one that {SETTINGS_PREFIX}url names"
@@ -209,12 +211,7 @@ def compact_tables(spark: SparkSession, folder: str) -> None:
 
 def stream(spark: SparkSession, job: str, arrivals: str, folder: str, interval=None) -> None:
     """Run a stream job on arriving files, going on from where it last stopped."""
-    batch_job, table = _STREAMS[job]
-    if table is None:
-        rows = watch_till_files(spark, arrivals, runner.BATCH_BYTES)
-    else:
-        rows = runner.watch_table(spark, table, arrivals)
-    runner.start(batch_job, rows, FolderStore(spark, folder), job, interval).awaitTermination()
+    runner.start(_STREAMS[job], arrivals, FolderStore(spark, folder), interval).awaitTermination()
 
 
 def query(

@@ -44,8 +44,9 @@ def utc_hour(timestamp: str = "dt") -> Column:
     return F.pmod(time_slot(timestamp, HOUR_SECONDS), 24).cast("int")
 
 
-def hour_start(timestamp: str = "dt") -> Column:
-    return F.timestamp_seconds(time_slot(timestamp, HOUR_SECONDS) * HOUR_SECONDS)
+def slot_start(timestamp: str, seconds: int) -> Column:
+    """The instant at which the timestamp's ``time_slot`` starts."""
+    return F.timestamp_seconds(time_slot(timestamp, seconds) * seconds)
 
 
 def month_key(day: Column | str) -> Column:

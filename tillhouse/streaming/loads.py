@@ -1,4 +1,4 @@
-"""Batch jobs for streams that pass rows on: into the clean table, the store or the star."""
+"""Stream jobs that pass rows on: into the clean table, the store or the star."""
 
 from datetime import date
 
@@ -13,9 +13,18 @@ from tillhouse.operators.parallel import run_together
 from tillhouse.plans.intake import complete_rows, incomplete_rows, with_sale_time
 from tillhouse.plans.normalize import load_rows
 from tillhouse.plans.star import load_orders, today
-from tillhouse.schema import INCOMPLETE_ROWS, KEPT_COLUMNS, KEPT_TYPES, TEXT, Table
+from tillhouse.schema import (
+    INCOMPLETE_ROWS,
+    KEPT_COLUMNS,
+    KEPT_TYPES,
+    ORDER,
+    TEXT,
+    TILL_ROWS,
+    Table,
+)
 from tillhouse.sources.folders import FolderStore
 from tillhouse.sources.scratch import materialize
+from tillhouse.streaming.runner import StreamJob
 
 CLEAN_ARRIVALS = Table("intake.clean", KEPT_TYPES | {"source_file": TEXT})
 INCOMPLETE_ARRIVALS = Table(
@@ -26,48 +35,66 @@ FIRST_COPIES = Table("intake.first_copies", KEPT_TYPES | {"date_key": "int"}, so
 _RUN_DATES = Table("log.run_date", {"run_date": "date"})
 
 
-def sort_arrivals(store: FolderStore, rows: DataFrame, load: str) -> None:
+def ingest_files() -> StreamJob:
     """Send each row of arriving till files to the clean table or to quarantine."""
-    rows.persist()
-    try:
-        run_together(
-            store.spark,
-            lambda: store.append(CLEAN_ARRIVALS, complete_rows(rows), load),
-            lambda: store.append(INCOMPLETE_ARRIVALS, incomplete_rows(rows), load),
-        )
-    finally:
-        rows.unpersist()
-
-
-def keep_first_copies(store: FolderStore, rows: DataFrame, load: str) -> None:
+
+    def write(store: FolderStore, rows: DataFrame, load: str) -> None:
+        rows.persist()
+        try:
+            run_together(
+                store.spark,
+                lambda: store.append(CLEAN_ARRIVALS, complete_rows(rows), load),
+                lambda: store.append(INCOMPLETE_ARRIVALS, incomplete_rows(rows), load),
+            )
+        finally:
+            rows.unpersist()
+
+    return StreamJob("ingest-files", None, CLEAN_ARRIVALS.conform, write)
+
+
+def drop_repeats() -> StreamJob:
     """Append the till rows that equal no earlier row in all kept columns, however long ago.
 
     Copies share their day of sale, 0 if they have no valid one, so only those days are searched.
     """
-    arrivals = with_sale_time(rows.select(*KEPT_COLUMNS).distinct()).select(
-        *KEPT_COLUMNS, F.zeroifnull(date_key(utc_day())).alias("date_key")
-    )
-    if store.exists(FIRST_COPIES):
-        arrivals = materialize(arrivals)
-        seen = on_same_days(store.read(FIRST_COPIES), arrivals, F.col("date_key"))
-        arrivals = join_alike(arrivals, seen, FIRST_COPIES.columns, "left_anti")
-    store.append(FIRST_COPIES, arrivals, load)
 
+    def prepare(rows: DataFrame) -> DataFrame:
+        day = F.zeroifnull(date_key(utc_day())).alias("date_key")
+        return with_sale_time(rows).select(*KEPT_COLUMNS, day)
+
+    def write(store: FolderStore, rows: DataFrame, load: str) -> None:
+        arrivals = rows.distinct()
+        if store.exists(FIRST_COPIES):
+            arrivals = materialize(arrivals)
+            seen = on_same_days(store.read(FIRST_COPIES), arrivals, F.col("date_key"))
+            arrivals = join_alike(arrivals, seen, FIRST_COPIES.columns, "left_anti")
+        store.append(FIRST_COPIES, arrivals, load)
+
+    return StreamJob("drop-repeats", TILL_ROWS, prepare, write)
 
-def normalize_arrivals(store: FolderStore, rows: DataFrame, load: str) -> None:
+
+def normalize_rows() -> StreamJob:
     """Load arriving till rows into the normalised store, which also holds their quarantines."""
-    load_rows(rows, store, store, load)
 
+    def write(store: FolderStore, rows: DataFrame, load: str) -> None:
+        load_rows(rows, store, store, load)
+
+    return StreamJob("normalize", TILL_ROWS, lambda rows: rows.select(*KEPT_COLUMNS), write)
 
-def load_arriving_orders(
-    star: FolderStore, orders: DataFrame, load: str, run_date: date | None = None
-) -> None:
+
+def load_facts(run_date: date | None = None) -> StreamJob:
     """Make arriving orders facts or rejects, against the dimensions that the star has.
 
-    Without a run date, a batch is judged on the day it is first tried. That day is stored, so that a
-    batch which is finished after midnight cannot put an order into both tables.
+    Without a run date, a batch is judged on the day it is first tried. That day is stored, so that
+    a batch which is finished after midnight cannot put an order into both tables.
     """
-    if run_date is None:
-        star.append(_RUN_DATES, literal_rows(star.spark, _RUN_DATES.types, [(today(),)]), load)
-        run_date = star.read_load(_RUN_DATES, load).first().run_date
-    load_orders(star, orders, run_date, load)
+
+    def write(star: FolderStore, orders: DataFrame, load: str) -> None:
+        load_orders(star, orders, run_date or _first_tried(star, load), load)
+
+    return StreamJob("facts", ORDER, ORDER.conform, write)
+
+
+def _first_tried(star: FolderStore, load: str) -> date:
+    star.append(_RUN_DATES, literal_rows(star.spark, _RUN_DATES.types, [(today(),)]), load)
+    return star.read_load(_RUN_DATES, load).first().run_date

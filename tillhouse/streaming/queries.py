@@ -4,7 +4,6 @@ The folder is only read. Each query writes to a new store in the session's share
 """
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,18 +13,15 @@ from tillhouse.operators.frames import union_all
 from tillhouse.periods import CLOSING_DATE
 from tillhouse.plans.dimensions import load_dimensions
 from tillhouse.plans.views import ORDER_VALUES, order_details
-from tillhouse.schema import FACT_ORDER, KEPT_COLUMNS, ORDER, REJECTED_ORDER, TILL_ROWS, Table
+from tillhouse.schema import FACT_ORDER, KEPT_COLUMNS, ORDER, REJECTED_ORDER
 from tillhouse.sources.folders import DataFolder, FolderStore
-from tillhouse.sources.till_files import restored_file_id, watch_till_files
+from tillhouse.sources.till_files import restored_file_id
 from tillhouse.streaming import loads, runner, sessions, totals
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per till file, the rows that the stream wrote to the clean table and to quarantine."""
-    store = FolderStore.new(spark, "intake")
-    landing = DataFolder(spark, data_dir).till_files()
-    arrivals = watch_till_files(spark, landing, runner.BATCH_BYTES)
-    runner.start(loads.sort_arrivals, arrivals, store, "till-files").awaitTermination()
+    store = _streamed(spark, data_dir, loads.ingest_files())
     written = [
         store.read(loads.CLEAN_ARRIVALS).selectExpr("source_file", "true AS clean", "quantity"),
         store.read(loads.INCOMPLETE_ARRIVALS).selectExpr("source_file", "false AS clean"),
@@ -43,13 +39,13 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct till row once, however often and however late it is sent again."""
-    store = _streamed(spark, data_dir, TILL_ROWS, loads.keep_first_copies)
+    store = _streamed(spark, data_dir, loads.drop_repeats())
     return store.read(loads.FIRST_COPIES).select(*KEPT_COLUMNS)
 
 
 def stream_normalize_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders of a store that the stream filled, with their ids and the values these find."""
-    store = _streamed(spark, data_dir, TILL_ROWS, loads.normalize_arrivals)
+    store = _streamed(spark, data_dir, loads.normalize_rows())
     orders = order_details(store, store.read(ORDER))
     return orders.select(ORDER.id, *ORDER.references, *ORDER_VALUES)
 
@@ -60,7 +56,7 @@ def stream_fact_load(
     """Per order, whether the stream made it a fact or a reject; facts come with their amounts."""
     data, star = DataFolder(spark, data_dir), FolderStore.new(spark, "star")
     load_dimensions(data, star)
-    _catch_up(data, ORDER, partial(loads.load_arriving_orders, run_date=run_date), star)
+    _catch_up(data, loads.load_facts(run_date), star)
     facts = star.read(FACT_ORDER).selectExpr(
         "order_id", "'fact' AS target", "date_key", "salesprice", "total"
     )
@@ -72,35 +68,33 @@ def stream_fact_load(
 
 def stream_upsert_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of each sale, and how often it was delivered."""
-    store = _streamed(spark, data_dir, TILL_ROWS, totals.upsert_sales)
+    store = _streamed(spark, data_dir, totals.upsert_sales())
     return store.read(totals.LATEST_SALES).drop("date_key")
 
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each branch's hourly revenue, with the rows that came too late or too early counted apart."""
-    store = _streamed(spark, data_dir, TILL_ROWS, totals.update_hourly_revenue)
+    store = _streamed(spark, data_dir, totals.track_hourly_revenue())
     return store.read(totals.HOURLY_REVENUE).drop("date_key")
 
 
 def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each branch's incomplete rows over a sliding day, with an ``alert`` where a till fails."""
-    store = _streamed(spark, data_dir, TILL_ROWS, totals.update_quality_alerts)
+    store = _streamed(spark, data_dir, totals.watch_quality())
     return store.read(totals.QUALITY_ALERTS).drop("date_key")
 
 
 def stream_trading_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each branch's stretches of trade without a pause of more than 30 minutes."""
-    return sessions.current_sessions(_streamed(spark, data_dir, ORDER, sessions.update_sessions))
+    return sessions.current_sessions(_streamed(spark, data_dir, sessions.track_sessions()))
 
 
-def _streamed(
-    spark: SparkSession, data_dir: str, table: Table, job: runner.BatchJob
-) -> FolderStore:
+def _streamed(spark: SparkSession, data_dir: str, job: runner.StreamJob) -> FolderStore:
     store = FolderStore.new(spark, "stream")
-    _catch_up(DataFolder(spark, data_dir), table, job, store)
+    _catch_up(DataFolder(spark, data_dir), job, store)
     return store
 
 
-def _catch_up(data: DataFolder, table: Table, job: runner.BatchJob, store: FolderStore) -> None:
-    arrivals = runner.watch_table(data.spark, table, data.parquet_files(table))
-    runner.start(job, arrivals, store, table.flat_name).awaitTermination()
+def _catch_up(data: DataFolder, job: runner.StreamJob, store: FolderStore) -> None:
+    arrivals = data.parquet_files(job.source) if job.source else data.till_files()
+    runner.start(job, arrivals, store).awaitTermination()

@@ -1,6 +1,7 @@
 """Running a job on a stream so that every row counts exactly once."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -8,39 +9,56 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.schema import Table
 from tillhouse.sources.folders import FolderStore
 from tillhouse.sources.scratch import scratch_scope
-
-BatchJob = Callable[[FolderStore, DataFrame, str], object]
-"""Takes the store, a batch of rows and the batch's load name, which it must pass to its writes."""
+from tillhouse.sources.till_files import watch_till_files
 
 # The most input for one batch. A backlog is worked off in several batches.
 BATCH_BYTES = 256 * 2**30
 
 
-def watch_table(
-    spark: SparkSession, table: Table, path: str, batch_bytes: int = BATCH_BYTES
-) -> DataFrame:
-    """A stream of the Parquet files with rows of the table that are at the path or arrive there."""
-    reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(path)
+@dataclass(frozen=True)
+class StreamJob:
+    """What to do with the Parquet files of the ``source`` table or, without one, with till files.
+
+    ``prepare`` works row by row on the stream itself, where its columns and filters reach the file
+    scan. ``write`` takes the store, a batch of prepared rows and the batch's load name, which it
+    must pass on to all its writes.
+    """
+
+    name: str
+    source: Table | None
+    prepare: Callable[[DataFrame], DataFrame]
+    write: Callable[[FolderStore, DataFrame, str], object]
 
 
 def start(
-    job: BatchJob, rows: DataFrame, store: FolderStore, name: str, interval: str | None = None
+    job: StreamJob,
+    arrivals: str,
+    store: FolderStore,
+    interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
-    """Feed the stream to the job, every ``interval`` or else until all that is there is done.
+    """Feed the files at ``arrivals`` to the job, every ``interval`` or else until all are done.
 
-    The stream's progress is kept in the store under its name. After a stop, Spark repeats the
+    The progress is kept in the store under the job's name. After a stop, Spark repeats the
     unfinished batch with the same rows and number; the store skips the writes that it had finished.
     """
 
-    def run_batch(batch: DataFrame, number: int) -> None:
+    def write_batch(batch: DataFrame, number: int) -> None:
         with scratch_scope(store.spark):
-            job(store, batch, f"{name}-{number}")
+            job.write(store, batch, f"{job.name}-{number}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        rows.writeStream.foreachBatch(run_batch)
-        .option("checkpointLocation", f"{store.root}/_streams/{name}")
+        job.prepare(_watch(store.spark, job.source, arrivals, batch_bytes))
+        .writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", f"{store.root}/_streams/{job.name}")
         .trigger(**trigger)
         .start()
     )
+
+
+def _watch(spark: SparkSession, table: Table | None, path: str, batch_bytes: int) -> DataFrame:
+    if table is None:
+        return watch_till_files(spark, path, batch_bytes)
+    reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(path)

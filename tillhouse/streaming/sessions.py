@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import time_slot
 from tillhouse.operators.frames import union_all
-from tillhouse.schema import COUNT, ID, Table
+from tillhouse.schema import COUNT, ID, ORDER, Table
 from tillhouse.sources.store import Source, Store
+from tillhouse.streaming.runner import StreamJob
 
 # A session that a late order united with an earlier one stays behind as a row without orders.
 TRADING_SESSIONS = Table(
@@ -25,6 +26,15 @@ TRADING_SESSIONS = Table(
 GAP_SECONDS = 30 * 60
 
 
+def track_sessions() -> StreamJob:
+    """Keep ``TRADING_SESSIONS`` current with arriving orders, whatever their quality."""
+
+    def prepare(orders: DataFrame) -> DataFrame:
+        return orders.select("branch_id", "dt", "quantity")
+
+    return StreamJob("sessions", ORDER, prepare, update_sessions)
+
+
 def current_sessions(store: Source) -> DataFrame:
     return store.read(TRADING_SESSIONS).where("order_count > 0")
 

@@ -1,15 +1,16 @@
-"""Batch jobs for streams that keep a keyed table current."""
+"""Stream jobs that keep a keyed table current."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import AMOUNT_LIMIT, GROSS, money_sum
-from tillhouse.functions.times import DAY_SECONDS, date_key, hour_start, utc_day
+from tillhouse.functions.times import DAY_SECONDS, HOUR_SECONDS, date_key, slot_start, utc_day
 from tillhouse.operators.merge import merge_batch, merged_table
 from tillhouse.plans.deliveries import SALE_KEY, VERSION_ORDER
 from tillhouse.plans.intake import is_complete, storable_rows
-from tillhouse.schema import AMOUNT, AMOUNT_SUM, COUNT, TEXT
+from tillhouse.schema import AMOUNT, AMOUNT_SUM, COUNT, TEXT, TILL_ROWS
 from tillhouse.sources.store import Store
+from tillhouse.streaming.runner import StreamJob
 
 LATEST_SALES = merged_table(
     "mart.latest_sales",
@@ -48,60 +49,74 @@ QUALITY_ALERTS = merged_table(
 
 # A till counts as failing from this many incomplete rows, if they are this percentage or more.
 ALERT_ROWS, ALERT_PERCENT = 3, 20
+SLIDE_SECONDS = 6 * HOUR_SECONDS
 
 
-def upsert_sales(store: Store, rows: DataFrame, load: str) -> None:
+def upsert_sales() -> StreamJob:
     """Keep each sale's latest version; an older one that is read later only adds to its count."""
 
+    def prepare(rows: DataFrame) -> DataFrame:
+        return storable_rows(rows).select(
+            _day_of("dt"), *SALE_KEY, *VERSION_ORDER, F.lit(1).alias("deliveries")
+        )
+
     def combine(versions: DataFrame) -> DataFrame:
-        latest = F.max(F.struct(*VERSION_ORDER)).alias("latest")
         return (
             versions.groupBy(*LATEST_SALES.key)
-            .agg(latest, F.sum("deliveries").alias("deliveries"))
+            .agg(F.max(F.struct(*VERSION_ORDER)).alias("latest"), *_sums("deliveries"))
             .select(*LATEST_SALES.key, "latest.*", "deliveries")
         )
 
-    versions = storable_rows(rows).select(
-        *SALE_KEY, _day_of("dt"), *VERSION_ORDER, F.lit(1).alias("deliveries")
-    )
-    merge_batch(store, LATEST_SALES, versions, combine, load)
+    def write(store: Store, versions: DataFrame, load: str) -> None:
+        merge_batch(store, LATEST_SALES, versions, combine, load)
+
+    return StreamJob("latest-sales", TILL_ROWS, prepare, write)
 
 
-def update_hourly_revenue(store: Store, rows: DataFrame, load: str) -> None:
+def track_hourly_revenue() -> StreamJob:
     """Add sound sales to their branch and hour.
 
     A row received before its sale or more than a day after is a stray: it is counted, but brings no
     revenue. That depends on the row alone, not on what else has arrived.
     """
 
+    def prepare(rows: DataFrame) -> DataFrame:
+        on_time = f"unix_micros(received_at) - unix_micros(dt) BETWEEN 0 AND {DAY_SECONDS * 10**6}"
+        return (
+            storable_rows(rows)
+            .where(f"unitprice > 0 AND quantity > 0 AND {GROSS} < {AMOUNT_LIMIT}")
+            .withColumn("on_time", F.expr(on_time))
+            .select(
+                _day_of("dt"),
+                "branch",
+                slot_start("dt", HOUR_SECONDS).alias("hour_start"),
+                F.expr("int(on_time) AS on_time_rows"),
+                F.expr("int(NOT on_time) AS stray_rows"),
+                F.expr(f"IF(on_time, {GROSS}, NULL) AS revenue"),
+            )
+        )
+
     def combine(hours: DataFrame) -> DataFrame:
         return hours.groupBy(*HOURLY_REVENUE.key).agg(
             *_sums("on_time_rows", "stray_rows"), money_sum("revenue").alias("revenue")
         )
 
-    on_time = f"unix_micros(received_at) - unix_micros(dt) BETWEEN 0 AND {DAY_SECONDS * 10**6}"
-    hours = (
-        storable_rows(rows)
-        .where(f"unitprice > 0 AND quantity > 0 AND {GROSS} < {AMOUNT_LIMIT}")
-        .withColumn("on_time", F.expr(on_time))
-        .select(
-            "branch",
-            hour_start().alias("hour_start"),
-            _day_of("dt"),
-            F.expr("int(on_time) AS on_time_rows"),
-            F.expr("int(NOT on_time) AS stray_rows"),
-            F.expr(f"IF(on_time, {GROSS}, NULL) AS revenue"),
-        )
-    )
-    merge_batch(store, HOURLY_REVENUE, hours, combine, load)
+    def write(store: Store, sales: DataFrame, load: str) -> None:
+        merge_batch(store, HOURLY_REVENUE, sales, combine, load)
+
+    return StreamJob("hourly-revenue", TILL_ROWS, prepare, write)
 
 
-def update_quality_alerts(store: Store, rows: DataFrame, load: str) -> None:
+def watch_quality() -> StreamJob:
     """Count each branch's incomplete rows over 24 hours of arrivals, sliding by six hours.
 
-    Rows are counted per hour first, so only those counts are copied into the four periods.
+    Rows are counted per slide first, so only those counts are copied into their four periods.
     """
 
+    def prepare(rows: DataFrame) -> DataFrame:
+        slide = slot_start("received_at", SLIDE_SECONDS).alias("slide")
+        return rows.select("branch", slide, (~is_complete()).alias("incomplete"))
+
     def combine(periods: DataFrame) -> DataFrame:
         many = f"incomplete_rows >= {ALERT_ROWS}"
         frequent = f"100 * incomplete_rows >= {ALERT_PERCENT} * row_count"
@@ -111,12 +126,17 @@ def update_quality_alerts(store: Store, rows: DataFrame, load: str) -> None:
             .withColumn("alert", F.expr(f"{many} AND {frequent}"))
         )
 
-    periods = (
-        rows.groupBy("branch", hour_start("received_at").alias("hour_start"))
-        .agg(F.count("*").alias("row_count"), F.count_if(~is_complete()).alias("incomplete_rows"))
-        .withColumn("period_start", F.window("hour_start", "24 hours", "6 hours").start)
-    )
-    merge_batch(store, QUALITY_ALERTS, periods.select("*", _day_of("period_start")), combine, load)
+    def write(store: Store, rows: DataFrame, load: str) -> None:
+        periods = (
+            rows.groupBy("branch", "slide")
+            .agg(F.count("*").alias("row_count"), F.count_if("incomplete").alias("incomplete_rows"))
+            .withColumn("age", F.explode(F.lit(list(range(0, DAY_SECONDS, SLIDE_SECONDS)))))
+            .withColumn("period_start", F.expr("timestamp_seconds(unix_seconds(slide) - age)"))
+            .select("*", _day_of("period_start"))
+        )
+        merge_batch(store, QUALITY_ALERTS, periods, combine, load)
+
+    return StreamJob("quality-alerts", TILL_ROWS, prepare, write)
 
 
 def _day_of(timestamp: str) -> Column:
