@@ -12,12 +12,19 @@ from tillhouse.sources.folders import DataFolder, FolderStore
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session far from UTC, so that any reliance on its time zone shows."""
+    """A session far from UTC, so that any reliance on its time zone shows.
+
+    A failed task is tried again, as on a cluster. The JVM is set up for many short queries.
+    """
     session = open_session(
         "tillhouse-tests",
         {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.master": "local[*,2]",
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": (
+                "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",

@@ -167,6 +167,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
             assert row == tuple(map(_tolerant, expected_row))
 
 
+def plan_of(rows: DataFrame) -> str:
+    """What ``explain("formatted")`` prints."""
+    describe = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    return describe(rows._jdf.queryExecution(), "formatted")
+
+
 def files_under(folder: str) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 

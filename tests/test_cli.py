@@ -62,8 +62,8 @@ def test_both_jobs_meet_in_a_database(run, spark, database, store, files, tmp_pa
 
 
 def test_a_failed_stage_stops_the_later_ones(run, store, tmp_path, caplog):
-    home = store.root
-    assert run(f"run --files {tmp_path}/absent --quarantine {home} --store {home} --star {home}") == 1
+    home, absent = store.root, tmp_path / "absent"
+    assert run(f"run --files {absent} --quarantine {home} --store {home} --star {home}") == 1
     assert "cannot read" in caplog.text and not Path(home).exists()
 
 
@@ -85,6 +85,31 @@ def test_commands_on_typed_rows(run, store, files, tmp_path):
     assert rows_of(store.read(LATEST_SALES), "quantity", "deliveries") == [(4, 2)]
 
 
+def test_repairs_and_corrections_reach_the_star(run, spark, store, tmp_path):
+    home, rows = store.root, tmp_path / "rows.parquet"
+    sales = [till_row(), till_row(), till_row(sale_time="9:08")]
+    files = write_till_file(tmp_path / "till.csv", sales)
+    pq.write_table(arrow_table(TILL_ROWS, [till_row(quantity=4)]), rows)
+    for line in (
+        f"load-store --files {files} --quarantine {home} --store {home}",
+        f"repair --quarantine {home} --store {home} --load repair",
+        f"load-star --store {home} --star {home}",
+        f"remove-doubles --store {home} --star {home}",
+        f"merge --rows {rows} --quarantine {home} --store {home} --load february",
+        f"correct-star --store {home} --star {home} --load february",
+    ):
+        assert run(line) == 0
+
+    statement, output = "SELECT total FROM dds_fact_order", f"{tmp_path}/totals"
+    assert main(["sql", "--data", home, "--statement", statement, "--output", output], spark) == 0
+    assert rows_of(spark.read.parquet(output)) == [(21,), (41,)]
+
+
+def test_a_query_refuses_an_option_that_it_has_no_use_for(run, empty_data, caplog):
+    assert run(f"query --name audit_keys --data {empty_data} --run-date 2019-03-31") == 1
+    assert "takes no --run-date" in caplog.text
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list-queries"]) == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

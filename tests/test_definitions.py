@@ -2,17 +2,26 @@
 
 import pytest
 
-from tests.support import assert_same_rows, defined_result
+from tests.support import assert_same_rows, defined_result, plan_of
 from tillhouse.catalog import QUERIES
 from tillhouse.definitions import defined_names
+from tillhouse.operators.parallel import map_together
+
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() & defined_names()))
-def test_query_matches_its_definition(spark, name, any_data):
-    result, expected = QUERIES[name](spark, any_data).toArrow(), defined_result(any_data, name)
+def test_query_matches_its_definition(spark, name, sample_data, awkward_data, empty_data):
+    def compare(data_dir: str) -> None:
+        query = QUERIES[name](spark, data_dir)
+        plan = plan_of(query)
+        result, expected = query.toArrow(), defined_result(data_dir, name)
+
+        assert_same_rows(result, expected)
+        open_columns = set(result.column_names) - set(expected.column_names)
+        assert all(each.endswith("_id") and not result[each].null_count for each in open_columns)
+        if "order_id" in open_columns:
+            assert len(result["order_id"].unique()) == result.num_rows
+        assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
-    assert_same_rows(result, expected)
-    open_columns = set(result.column_names) - set(expected.column_names)
-    assert all(column.endswith("_id") and not result[column].null_count for column in open_columns)
-    if "order_id" in open_columns:
-        assert len(result["order_id"].unique()) == result.num_rows
+    map_together(spark, compare, (sample_data, awkward_data, empty_data))

@@ -61,7 +61,9 @@ def test_frequent_products(spark, any_data):
 
 
 def test_frequent_products_among_far_more_than_a_sketch_holds(spark):
-    product = "CASE WHEN id < 1500 THEN -1 WHEN id < 2699 THEN -2 WHEN id % 3 = 0 THEN -3 ELSE id END"
+    product = (
+        "CASE WHEN id < 1500 THEN -1 WHEN id < 2699 THEN -2 WHEN id % 3 = 0 THEN -3 ELSE id END"
+    )
     orders = spark.range(0, 300_000, 1, 4).selectExpr(f"{product} AS product_id")
     with settings(spark, AS_IF_LARGE):
         reported = rows_of(summaries.frequent_products(orders))
@@ -88,7 +90,8 @@ def test_stored_invoices_are_never_screened_out(spark, any_data):
 def test_a_bloom_filter_is_small_and_lets_few_absent_values_through(spark):
     values = spark.range(200_000).selectExpr("string(id) AS text", "id < 100000 AS is_stored")
     blocks = build_filter(values.where("is_stored"), "text")
-    passed = probe_filter(values, "text", blocks, "maybe").where("maybe").groupBy("is_stored").count()
+    probed = probe_filter(values, "text", blocks, "maybe")
+    passed = probed.where("maybe").groupBy("is_stored").count()
     counts = dict(rows_of(passed))
     assert counts[True] == 100_000 and counts.get(False, 0) < 300
     assert blocks.count() * 256 < 22 * 100_000

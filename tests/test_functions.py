@@ -1,8 +1,6 @@
 from datetime import date, datetime
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from tests.support import rows_of
 from tillhouse.functions.text import cell_count, strict_number
 from tillhouse.functions.times import date_key, sale_timestamp, slot_start, utc_day, utc_hour

@@ -53,7 +53,9 @@ def data(request) -> tuple[str, str]:
 
 def test_the_forecast_beats_or_matches_its_baseline(spark, data):
     name, folder = data
-    daily = f"SELECT branch_id, dayofyear(dt), count(*) FROM nds_order WHERE {IN_PERIOD} GROUP BY ALL"
+    daily = (
+        f"SELECT branch_id, dayofyear(dt), count(*) FROM nds_order WHERE {IN_PERIOD} GROUP BY ALL"
+    )
     counts = defaultdict(lambda: np.zeros(89))
     for branch, day, count in rows_of(run_sql(folder, daily)):
         counts[branch][day - 1] = count
@@ -112,7 +114,10 @@ def test_predictions_with_next_to_nothing_to_learn_from(
     spark, tmp_path, training_orders, rating, label
 ):
     unseen = order(9, branch_id=7, product_id=7, paymenttype_id=7, dt=datetime(2019, 3, 20))
-    tables = {ORDER: [unseen, *map(order, range(training_orders))], CUSTOMER: [(0, 0, 3, Decimal(8))]}
+    tables = {
+        ORDER: [unseen, *map(order, range(training_orders))],
+        CUSTOMER: [(0, 0, 3, Decimal(8))],
+    }
     folder = write_data_folder(tmp_path, tables)
     assert rows_of(queries.predict_rating(spark, folder), "predicted") == [(pytest.approx(rating),)]
     assert rows_of(queries.predict_customer_type(spark, folder), "predicted_id") == [(label,)]
@@ -268,7 +273,8 @@ def test_planted_oddities_lead_the_suspicion_ranking(spark, awkward_store):
         "payment": {"paymenttype_id": 1},
     }
     changes = [{}] * 100 + list(oddities.values())
-    awkward_store.replace(ORDER, frame(spark, ORDER, [order(n, **c) for n, c in enumerate(changes)]))
+    orders = [order(n, **changed) for n, changed in enumerate(changes)]
+    awkward_store.replace(ORDER, frame(spark, ORDER, orders))
     ranking = suspicion_ranking(valid_sales(awkward_store, CLOSING_DATE))
     signals = [signal for _, signal in rows_of(ranking, "place", "main_signal")]
     assert signals == [*oddities, *[None] * 100]

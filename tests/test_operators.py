@@ -18,7 +18,7 @@ from tillhouse.schema import TILL_ROWS
 
 
 def test_identical_rows_in_uneven_tasks_get_ids_without_gaps(spark):
-    rows = spark.range(0, 1000, 1, 10).where("id < 130 OR id >= 700").select(F.lit("same").alias("x"))
+    rows = spark.range(0, 1000, 1, 10).where("id < 130 OR id >= 700").selectExpr("'same' AS x")
     with settings(spark, {"spark.sql.files.maxRecordsPerFile": "7"}):
         numbering = number_rows(rows)
     assert numbering.count == 430
@@ -74,7 +74,7 @@ def test_a_row_with_an_unknown_rule_lands_in_exactly_one_output(spark):
 
 def test_subtraction_matches_null_with_null_only_and_keeps_repeats(spark):
     types = {"a": "string", "b": "int"}
-    rows = literal_rows(spark, types, [(None, 1), (None, 1), ("", 1), ("", 1), ("x", None), ("x", 0)])
+    rows = literal_rows(spark, types, [(None, 1), ("", 1)] * 2 + [("x", None), ("x", 0)])
     unwanted = literal_rows(spark, types, [(None, 1), ("x", None)])
     assert rows_of(subtract_rows(rows, unwanted)) == [("", 1), ("", 1), ("x", 0)]
 

@@ -97,6 +97,19 @@ def test_a_table_can_be_replaced_by_rows_read_from_it(spark, any_store):
     assert any_store.has_load(CITY, "first")
 
 
+def test_the_latest_change_to_a_key_counts(spark, any_store):
+    def cities(*rows):
+        return frame(spark, CITY, rows)
+
+    any_store.append(CITY, cities((0, "Aston"), (1, "Brill"), (2, "Cole")))
+    any_store.upsert(CITY, cities((0, "Old Aston"), (3, "Dunn")), "first")
+    any_store.delete(CITY, cities((1, None), (3, None)))
+    any_store.upsert(CITY, cities((0, "New Aston")))
+    any_store.append(CITY, cities((1, "New Brill")))
+    any_store.upsert(CITY, cities((0, "Old Aston"), (3, "Dunn")), "first")
+    assert rows_of(any_store.read(CITY)) == [(0, "New Aston"), (1, "New Brill"), (2, "Cole")]
+
+
 def test_a_failed_write_leaves_nothing_behind(spark, any_store):
     rows = spark.range(0, 100, 1, 4).selectExpr("id AS city_id", "string(id) AS city")
     broken = rows.withColumn("city", F.expr("IF(city_id = 99, raise_error('lost'), city)"))

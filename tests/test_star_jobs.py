@@ -6,13 +6,14 @@ from decimal import Decimal
 import pytest
 
 from tests.support import Crash, CrashingStore, frame, order, rows_of
-from tillhouse.audits.star import check_balance
+from tillhouse.audits.star import check_balance, star_differences
 from tillhouse.errors import ConservationError, InputError
 from tillhouse.operators.frames import literal_rows
 from tillhouse.periods import CLOSING_DATE, Period
 from tillhouse.plans.calendar import calendar_days, load_calendar
 from tillhouse.plans.dimensions import load_dimensions
-from tillhouse.plans.star import add_sales, load_orders, load_star, replay_rejects
+from tillhouse.plans.maintenance import remove_double_loads
+from tillhouse.plans.star import add_sales, load_orders, load_star, replay_rejects, restate_orders
 from tillhouse.plans.warehouse import build_star
 from tillhouse.reports.dashboards import DASHBOARD_PANELS, refresh_panels
 from tillhouse.schema import (
@@ -134,6 +135,43 @@ def test_a_reject_becomes_a_fact_once_its_product_arrives(spark, awkward_store,
     assert rows_of(store.read(FACT_ORDER), "product_key", "total") == [(len(known_products), 7)]
 
 
+def test_adding_sales_leaves_rejected_orders_to_the_replay(spark, awkward_store, store):
+    awkward_store.replace(ORDER, frame(spark, ORDER, [order(1, dt=datetime(2019, 3, 5))]))
+    load_star(awkward_store, store, MARCH)
+    add_sales(awkward_store, store, CLOSING_DATE)
+    assert (store.read(FACT_ORDER).count(), store.read(REJECTED_ORDER).count()) == (0, 1)
+
+
+def test_differences_between_store_and_star_show_and_can_be_mended(spark, awkward_store, store):
+    def differences() -> list[tuple]:
+        return rows_of(star_differences(awkward_store, store), "missing", "surplus", "stale")
+
+    awkward_store.replace(ORDER, frame(spark, ORDER, [order(1), order(2), order(3, quantity=0)]))
+    load_star(awkward_store, store, CLOSING_DATE)
+    corrected = frame(spark, ORDER, [order(2, quantity=0), order(3)])
+    awkward_store.upsert(ORDER, corrected)
+    awkward_store.delete(ORDER, frame(spark, ORDER, [order(1)]))
+    awkward_store.append(ORDER, frame(spark, ORDER, [order(4)]))
+    assert differences() == [(1, 1, 2)]
+
+    load_star(awkward_store, store, CLOSING_DATE)
+    restate_orders(awkward_store, store, corrected, CLOSING_DATE)
+    assert differences() == [(0, 1, 0)]
+    assert rows_of(store.read(REJECTED_ORDER), "order_id") == [(2,)]
+
+
+def test_double_loads_leave_store_and_star_also_after_a_stop(spark, awkward_store, store):
+    orders = [order(1), order(2), order(3, quantity=0), order(4, quantity=0), order(5, quantity=3)]
+    awkward_store.replace(ORDER, frame(spark, ORDER, orders))
+    load_star(awkward_store, store, CLOSING_DATE)
+    with pytest.raises(Crash):
+        remove_double_loads(CrashingStore(awkward_store, ORDER), store)
+
+    removed = remove_double_loads(awkward_store, store)
+    assert rows_of(removed, "order_id", "kept_order_id") == [(2, 1), (4, 3)]
+    assert rows_of(star_differences(awkward_store, store)) == [(201901, 3, 2, 1, 0, 0, 0)]
+
+
 def test_dashboards_refreshed_month_by_month_equal_a_full_refresh(spark, whole_star, store):
     refresh_panels(whole_star, store)
     months = sorted({month for (month,) in rows_of(store.read(DASHBOARD_PANELS), "month")})
@@ -145,6 +183,7 @@ def test_dashboards_refreshed_month_by_month_equal_a_full_refresh(spark, whole_s
 
 def test_outputs_that_do_not_add_up_fail_the_audit(spark):
     types = {"source": "string", "outcome": "string", "row_count": "int", "source_rows": "int"}
-    tallies = literal_rows(spark, types, [("orders", "loaded", 8, 10), ("orders", "rejected", 3, 10)])
+    outcomes = [("orders", "loaded", 8, 10), ("orders", "rejected", 3, 10)]
+    tallies = literal_rows(spark, types, outcomes)
     with pytest.raises(ConservationError, match="10 rows"):
         check_balance(tallies.selectExpr("*", "0 AS units"))

@@ -1,9 +1,11 @@
 """The jobs of the normalised store: their ids, and what repeating or stopping them does."""
 
+from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from tests.support import (
     AS_IF_LARGE,
@@ -18,11 +20,11 @@ from tests.support import (
 )
 from tillhouse.audits.constraints import orphans
 from tillhouse.errors import InputError
-from tillhouse.plans import intake
+from tillhouse.plans import intake, repair
 from tillhouse.plans.deliveries import ORDER_CORRECTIONS, append_new_sales, merge_corrections
 from tillhouse.plans.handover import hand_over, withheld_table
 from tillhouse.plans.maintenance import merge_duplicate_products, purge_unused_parents
-from tillhouse.plans.normalize import LoadReport, load_files, load_rows
+from tillhouse.plans.normalize import LoadReport, load_files, load_rows, start_load
 from tillhouse.plans.sequences import advance_sequences, measure_ids
 from tillhouse.plans.views import ORDER_VALUES, order_details
 from tillhouse.schema import (
@@ -65,6 +67,18 @@ def test_a_load_in_many_tasks_gives_dense_ids_that_find_their_values(spark, stor
     assert order_values(store) == rows_of(intake.storable_rows(rows), *ORDER_VALUES)
 
 
+def test_a_load_whose_tasks_all_fail_once_loses_and_doubles_nothing(store, awkward_store):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor is lost")
+
+    rows = awkward_store.read(TILL_ROWS)
+    load_rows(rows.repartition(3).mapInArrow(fail_at_first, rows.schema), store, store, "load")
+    assert order_values(store) == rows_of(intake.storable_rows(rows), *ORDER_VALUES)
+    assert ids(store, ORDER) == list(range(store.read(ORDER).count()))
+
+
 def test_sound_files_leave_no_quarantine_and_load_only_once(store, tmp_path):
     path = write_till_file(tmp_path / "till.csv", [till_row()])
     assert load_files(path, store, store).new_orders == 1
@@ -116,7 +130,7 @@ def test_another_load_between_stop_and_restart_shares_no_id(spark, store):
 
 
 def test_a_stopped_load_cannot_go_on_with_other_rows(spark, store):
-    load_rows(frame(spark, TILL_ROWS, DELIVERY), store, store, "load", stop_before_orders=True)
+    start_load(frame(spark, TILL_ROWS, DELIVERY), store, store, "load")
     with pytest.raises(InputError):
         load_rows(frame(spark, TILL_ROWS, [till_row(city="Eyam")]), store, store, "load")
     assert not store.exists(ORDER)
@@ -188,11 +202,52 @@ def test_a_repair_puts_back_what_it_cannot_complete(awkward_store):
     store = awkward_store
     quarantined = intake.stage_delivery(store.read(TILL_ROWS)).incomplete
     intake.set_aside(store, INCOMPLETE_ROWS, quarantined, "load")
-    repaired = intake.repair_quarantine(store.read(INCOMPLETE_ROWS), store, store)
+    repaired = repair.repair_quarantine(store.read(INCOMPLETE_ROWS), store, store)
     assert set(rows_of(repaired, "repaired")) >= {("city",), ("city,tax",)}
     assert repaired.count() + store.read(INCOMPLETE_ROWS).count() == quarantined.count
 
 
+def test_only_unmistakable_dates_and_times_are_repaired(spark):
+    meant = datetime(2019, 1, 5, 9, 8)
+    expected = {
+        ("2019-01-05", "9:08"): meant,
+        ("5.1.2019", "09.08"): meant,
+        ("1/5/19", "09:08:59"): meant,
+        (" 1/5/2019", "09:08 "): meant,
+        ("2/30/2019", "09:08"): None,
+        ("13/1/2019", "09:08"): None,
+        ("1/5/2019", "24:00"): None,
+        ("1/5/2019", "9:8"): None,
+    }
+    rows = [till_row(invoice=day + time, sale_date=day, sale_time=time) for day, time in expected]
+    repaired = intake.with_sale_time(repair.standardize_times(frame(spark, TILL_ROWS, rows)))
+    found = dict(rows_of(repaired, "invoice", "dt"))
+    assert found == {day + time: dt for (day, time), dt in expected.items()}
+
+
+@pytest.mark.parametrize("fatal_table", [ORDER, INCOMPLETE_ROWS], ids=repr)
+def test_a_stopped_repair_loses_no_row_that_was_quarantined_meanwhile(spark, store, fatal_table):
+    delivery = [
+        till_row(invoice="sound"),
+        till_row(invoice="gaps", city=None, tax=None, sale_time="9:08"),
+        till_row(invoice="other form", sale_date="2019-01-05"),
+        till_row(invoice="impossible", sale_time="24:00"),
+        till_row(invoice="unrated", city=None, rating=None),
+    ]
+    load_rows(frame(spark, TILL_ROWS, delivery), store, store, "first")
+    crashing = CrashingStore(store, fatal_table)
+    with pytest.raises(Crash):
+        repair.reload_quarantine(crashing, crashing, "repair")
+    later = frame(spark, TILL_ROWS, [till_row(invoice="later", tax=None)])
+    load_rows(later, store, store, "second")
+    repair.reload_quarantine(store, store, "repair")
+
+    assert rows_of(store.read(ORDER), "invoice") == [("gaps",), ("other form",), ("sound",)]
+    assert rows_of(store.read(UNDATED_ROWS), "invoice") == [("impossible",)]
+    still_incomplete = rows_of(store.read(INCOMPLETE_ROWS), "invoice", "missing")
+    assert still_incomplete == [("later", "tax"), ("unrated", "city,rating")]
+
+
 def test_a_handover_sends_or_withholds_every_row_once(awkward_store, database, store):
     database.create_tables(NORMALIZED_TABLES)
     for _ in range(2):

@@ -24,7 +24,7 @@ from tillhouse.plans.dimensions import load_dimensions
 from tillhouse.plans.history import DAILY_TOTALS, restate_daily_totals
 from tillhouse.plans.views import order_details
 from tillhouse.schema import FACT_ORDER, ORDER, REJECTED_ORDER, TILL_ROWS
-from tillhouse.streaming import loads, runner, sessions, totals
+from tillhouse.streaming import loads, queries, runner, sessions, totals
 
 # Per definition: the job, and how to get its result from the store.
 JOBS = {
@@ -84,6 +84,22 @@ def test_a_written_but_unconfirmed_batch_counts_once(awkward_data, store, tmp_pa
     assert_same_rows(result(store), defined_result(awkward_data, name))
 
 
+def test_a_stream_compacts_the_table_that_it_updates(spark, awkward_data, store, tmp_path):
+    arrivals = deliver_shuffled(awkward_data, TILL_ROWS, tmp_path / "landing")
+    job = totals.upsert_sales()
+    runner.start(job, arrivals, store, batch_bytes=1, most_parts=2).awaitTermination()
+
+    sales = store.read(totals.LATEST_SALES)
+    assert_same_rows(sales, defined_result(awkward_data, "stream_upsert_sales"))
+    assert spark.read.parquet(*sales.inputFiles()).count() == sales.count()
+
+
+def test_a_table_kept_as_a_folder_of_files_can_be_streamed(spark, awkward_data, tmp_path):
+    deliver_shuffled(awkward_data, ORDER, tmp_path / "nds_order.parquet")
+    found = queries.stream_trading_sessions(spark, str(tmp_path))
+    assert_same_rows(found, defined_result(awkward_data, "stream_trading_sessions"))
+
+
 def test_a_stream_reads_only_the_columns_that_its_job_needs(awkward_data, store, tmp_path, capsys):
     arrivals = deliver_shuffled(awkward_data, ORDER, tmp_path / "landing")
     stream = runner.start(sessions.track_sessions(), arrivals, store)

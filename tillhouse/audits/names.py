@@ -1,20 +1,44 @@
-"""Audits of the branch names in a delivery."""
+"""Audits of the names in a delivery: new ones, misspelt ones, and branches in several cities."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import stacked, union_all
 from tillhouse.operators.joins import join_alike
 from tillhouse.operators.numbering import number_rows
 from tillhouse.operators.spelling import one_edit_links
 from tillhouse.plans.intake import complete_rows
 from tillhouse.plans.views import with_names
-from tillhouse.schema import BRANCH
+from tillhouse.schema import BRANCH, LOOKUPS
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Source
 
 
+def new_names(rows: DataFrame, store: Source) -> DataFrame:
+    """The branch and lookup names that loading the rows would add to the store.
+
+    A name is a ``variant_of`` a stored one that differs from it only in case or padding. That is
+    usually a till's mistake, and is easier to mend before it has an id.
+    """
+    columns = {BRANCH: "branch"} | {table: table.natural_key[0] for table in LOOKUPS}
+    key, plain = ["column_name", "name"], F.lower(F.trim("name")).alias("plain")
+    stored = union_all(
+        store.read(table).selectExpr(f"'{column}' AS column_name", f"{column} AS name")
+        for table, column in columns.items()
+    )
+    variants = stored.groupBy("column_name", plain).agg(F.min("name").alias("variant_of"))
+    return (
+        stacked(complete_rows(rows), key, [(f"'{column}'", column) for column in columns.values()])
+        .groupBy(*key)
+        .agg(F.count("*").alias("row_count"))
+        .join(stored, key, "left_anti")
+        .select("*", plain)
+        .join(variants, ["column_name", "plain"], "left")
+        .drop("plain")
+    )
+
+
 def city_conflicts(rows: DataFrame, store: Source) -> DataFrame:
     """Every pair of branch and city, delivered or stored, of the branches with several cities."""
     delivered = complete_rows(rows).selectExpr("branch", "city", "false AS stored")

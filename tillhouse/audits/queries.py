@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.audits import branches, constraints, delivery, star, store
+from tillhouse.audits import constraints, delivery, names, star, store
 from tillhouse.periods import CLOSING_DATE, TRADING_PERIOD, Period
 from tillhouse.plans.warehouse import star_of
 from tillhouse.schema import NORMALIZED_TABLES, ORDER, STAR_TABLES, TILL_LINES, TILL_ROWS
@@ -42,15 +42,21 @@ def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.lateness(DataFolder(spark, data_dir).read(TILL_ROWS))
 
 
+def audit_new_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names that the delivery would add to the store, and the stored ones they resemble."""
+    data = DataFolder(spark, data_dir)
+    return names.new_names(data.read(TILL_ROWS), data)
+
+
 def audit_branch_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The branch names that the delivery would place in more than one city."""
     data = DataFolder(spark, data_dir)
-    return branches.city_conflicts(data.read(TILL_ROWS), data)
+    return names.city_conflicts(data.read(TILL_ROWS), data)
 
 
 def group_branch_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery's spellings of branch names, each with the one that it should become."""
-    return branches.spelling_groups(DataFolder(spark, data_dir).read(TILL_ROWS))
+    return names.spelling_groups(DataFolder(spark, data_dir).read(TILL_ROWS))
 
 
 def audit_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +111,12 @@ def audit_star_constraints(
     return star.broken_constraints(star_of(DataFolder(spark, data_dir), run_date))
 
 
+def reconcile_star(spark: SparkSession, data_dir: str, run_date: date = CLOSING_DATE) -> DataFrame:
+    """Per month, the orders that the written star lacks, has twice, or has with other values."""
+    data = DataFolder(spark, data_dir)
+    return star.star_differences(data, star_of(data, run_date))
+
+
 def audit_conservation(
     spark: SparkSession, data_dir: str, run_date: date = CLOSING_DATE
 ) -> DataFrame:

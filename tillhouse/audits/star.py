@@ -8,14 +8,23 @@ from pyspark.sql import functions as F
 from tillhouse.audits.constraints import constraint_report
 from tillhouse.errors import ConservationError
 from tillhouse.functions.money import ratio
-from tillhouse.functions.times import during
+from tillhouse.functions.times import during, month_key, utc_day
 from tillhouse.operators.frames import literal_rows, stacked, union_all
 from tillhouse.operators.rules import all_hold, passing, reasons
 from tillhouse.periods import Period
 from tillhouse.plans import intake
 from tillhouse.plans.dimensions import CUSTOMERS, DIMENSIONS, PRODUCTS
 from tillhouse.plans.facts import order_rules, stored_orders
-from tillhouse.schema import COUNT, DIM_CALENDAR, FACT_ORDER, ORDER, TEXT, TILL_ROWS, Table
+from tillhouse.schema import (
+    COUNT,
+    DIM_CALENDAR,
+    FACT_ORDER,
+    ORDER,
+    REJECTED_ORDER,
+    TEXT,
+    TILL_ROWS,
+    Table,
+)
 from tillhouse.sources.store import Source
 
 VALUE_RULES = ("future_date", "quantity", "tax", "invoice")
@@ -78,6 +87,41 @@ def broken_constraints(star: Source) -> DataFrame:
     return constraint_report(star, keys)
 
 
+def star_differences(store: Source, star: Source) -> DataFrame:
+    """Per month, how the written facts and rejects compare with the store, order by order.
+
+    An order is ``missing`` if the star lacks it, ``surplus`` if the star has it more often than the
+    store, and ``stale`` if invoice, time, quantity or tax differ. Only digests are shuffled.
+    """
+    places = {ORDER: store, FACT_ORDER: star, REJECTED_ORDER: star}
+    counts = {"orders": ORDER, "facts": FACT_ORDER, "rejects": REJECTED_ORDER}
+    copies = union_all(
+        place.read(table).select(
+            "order_id",
+            month_key(utc_day()).alias("month"),
+            F.xxhash64("invoice", "dt", "quantity", "tax").alias("digest"),
+            *(F.lit(table is counted).alias(name) for name, counted in counts.items()),
+        )
+        for table, place in places.items()
+        if place.exists(table)
+    )
+    return (
+        copies.groupBy("order_id")
+        .agg(
+            F.min("month").alias("month"),
+            F.expr("min(digest) != max(digest) AS differs"),
+            *(F.count_if(name).alias(name) for name in counts),
+        )
+        .groupBy("month")
+        .agg(
+            *(F.sum(name).alias(name) for name in counts),
+            F.expr("count_if(facts + rejects < orders) AS missing"),
+            F.expr("count_if(facts + rejects > orders) AS surplus"),
+            F.count_if("differs").alias("stale"),
+        )
+    )
+
+
 def conservation(till_rows: DataFrame, store: Source, run_date: date) -> DataFrame:
     """The rows and units that each input sends to each output, once ``check_balance`` accepts them.
 

@@ -3,21 +3,23 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.audits.constraints import key_report, orphans
+from tillhouse.audits.constraints import key_report
 from tillhouse.functions.times import during, utc_day
 from tillhouse.operators.frames import literal_rows, union_all
 from tillhouse.operators.joins import join_alike
+from tillhouse.operators.references import find_parents
+from tillhouse.operators.rules import all_hold
 from tillhouse.periods import Period
 from tillhouse.schema import (
     BRANCH,
+    COUNT,
     CUSTOMER,
-    INCOMPLETE_ROWS,
     LOOKUPS,
     NORMALIZED_TABLES,
     ORDER,
     PRODUCT,
+    QUARANTINES,
     TEXT,
-    UNDATED_ROWS,
 )
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Source
@@ -39,36 +41,36 @@ def repeated_keys(store: Source) -> DataFrame:
 
 def load_health(store: Source, quarantine: Source) -> DataFrame:
     """Per output of a load, its rows; for the store's tables also their ids and their orphans."""
-    quarantines = (INCOMPLETE_ROWS, UNDATED_ROWS)
-    findings = [(table, quarantine.read(table), ["1 AS size"]) for table in quarantines]
+    counts = {table: quarantine.read(table).selectExpr("1 AS count") for table in QUARANTINES}
     for table in NORMALIZED_TABLES:
-        findings.append((table, store.read(table), ["1 AS size", f"{table.id} AS id"]))
-        if table.references:
-            findings.append((table, orphans(store, table), ["1 AS orphan"]))
-    labelled = (rows.selectExpr(f"'{of.name}' AS table_name", *cells) for of, rows, cells in findings)
-    outputs = [(table.name, bool(table.key)) for table in (*quarantines, *NORMALIZED_TABLES)]
-    listed = literal_rows(store.spark, {"table_name": TEXT, "keyed": "boolean"}, outputs)
+        parents = {parent: store.read(parent) for parent in table.parents}
+        rows, rules = find_parents(store.read(table), table, parents)
+        counts[table] = rows.select(
+            F.lit(1).alias("count"), F.col(table.id).alias("id"), (~all_hold(rules)).alias("orphan")
+        )
+    labelled = (rows.withColumn("table_name", F.lit(table.name)) for table, rows in counts.items())
+    outputs = [(table.name, bool(table.key), 0) for table in counts]
+    types = {"table_name": TEXT, "keyed": "boolean", "count": COUNT}
     return (
-        union_all([*labelled, listed])
+        union_all([*labelled, literal_rows(store.spark, types, outputs)])
         .groupBy("table_name")
         .agg(
-            F.count("size").alias("row_count"),
+            F.sum("count").alias("row_count"),
             F.when(F.max("keyed"), F.count_distinct("id")).alias("distinct_ids"),
-            F.when(F.max("keyed"), F.count("orphan")).alias("dangling"),
+            F.when(F.max("keyed"), F.count_if("orphan")).alias("dangling"),
         )
     )
 
 
 def invoice_reuse(orders: DataFrame) -> DataFrame:
-    """The invoices of several orders: a ``repeat`` if all are one sale loaded again, else a ``clash``.
+    """The invoices of several orders: a ``repeat`` if all are the same sale, else a ``clash``.
 
     The invoices alone are counted first, so only the few reused ones are compared in full.
     """
     reused = orders.groupBy("invoice").count().where("count > 1").select("invoice")
-    sale_columns = [name for name in ORDER.columns if name != ORDER.id]
     return (
         join_alike(orders, materialize(reused), ["invoice"], "left_semi")
-        .groupBy(*sale_columns)
+        .groupBy(*ORDER.value_columns)
         .agg(F.count("*").alias("copies"))
         .groupBy("invoice")
         .agg(
@@ -85,7 +87,7 @@ def invoice_reuse(orders: DataFrame) -> DataFrame:
 def days_without_orders(store: Source, period: Period) -> DataFrame:
     """Per stored branch, each longest run of days in the period on which it has no order.
 
-    A run ends before a day with orders, or before the day after the period, which stands in for one.
+    A run ends before a day with orders; the day after the period counts as such a day.
     """
     branches = store.read(BRANCH).select("branch_id", "branch")
     trading_days = (

@@ -15,18 +15,11 @@ from tillhouse.periods import HOLIDAYS, TRADING_PERIOD, Period
 from tillhouse.plans import deliveries, history, maintenance, sequences
 from tillhouse.plans.handover import hand_over
 from tillhouse.plans.normalize import load_files
+from tillhouse.plans.repair import reload_quarantine
 from tillhouse.plans.star import add_sales, replay_rejects, restate_orders
 from tillhouse.plans.warehouse import Warehouse, build_star
 from tillhouse.reports.dashboards import DASHBOARD_PANELS, refresh_panels
-from tillhouse.schema import (
-    INCOMPLETE_ROWS,
-    NORMALIZED_TABLES,
-    ORDER,
-    STAR_TABLES,
-    TILL_ROWS,
-    UNDATED_ROWS,
-    Table,
-)
+from tillhouse.schema import NORMALIZED_TABLES, QUARANTINES, STAR_TABLES, TILL_ROWS, Table
 from tillhouse.session import open_session
 from tillhouse.sources.database import SETTINGS_PREFIX, DatabaseSettings, DatabaseStore
 from tillhouse.sources.folders import DataFolder, FolderStore
@@ -40,8 +33,7 @@ DATABASE = "database"
 
 _STORE_TABLES = (*NORMALIZED_TABLES, sequences.KEY_SEQUENCES, deliveries.ORDER_CORRECTIONS)
 _ALL_TABLES = (
-    INCOMPLETE_ROWS,
-    UNDATED_ROWS,
+    *QUARANTINES,
     *_STORE_TABLES,
     *STAR_TABLES,
     DASHBOARD_PANELS,
@@ -146,8 +138,8 @@ def merge(spark: SparkSession, rows: str, quarantine: str, store: str, load: str
 
 
 def repair(spark: SparkSession, quarantine: str, store: str, load: str) -> None:
-    """Load the quarantined rows whose missing city or tax can be derived."""
-    print(deliveries.reload_quarantine(_store(spark, store), FolderStore(spark, quarantine), load))
+    """Load the quarantined rows whose city, tax, date or time can be repaired."""
+    print(reload_quarantine(_store(spark, store), FolderStore(spark, quarantine), load))
 
 
 def advance_sequences(spark: SparkSession, store: str) -> None:
@@ -196,6 +188,12 @@ def merge_products(spark: SparkSession, folder: str) -> None:
     print(f"{changed.count()} orders changed their product id")
 
 
+def remove_doubles(spark: SparkSession, store: str, star: str) -> None:
+    """Delete the orders that repeat another under a new id, from the store and the star."""
+    removed = maintenance.remove_double_loads(_store(spark, store), _star(spark, star))
+    print(f"{removed.count()} orders were removed")
+
+
 def purge(spark: SparkSession, folder: str) -> None:
     """Delete the branches, customers, products and payment types without orders."""
     usage = maintenance.purge_unused_parents(FolderStore(spark, folder))
@@ -219,8 +217,8 @@ def query(
 ) -> None:
     """Run an audit, report, estimate or model, or try a job out on a copy of the data."""
     given = {key: value for key, value in (("run_date", run_date), ("period", period)) if value}
-    for option in given.keys() - inspect.signature(QUERIES[name]).parameters.keys():
-        raise ConfigurationError(f"{name} takes no --{_dashed(option)}")
+    if unknown := given.keys() - inspect.signature(QUERIES[name]).parameters.keys():
+        raise ConfigurationError(f"{name} takes no --{_dashed(min(unknown))}")
     _deliver(QUERIES[name](spark, data, **given), output)
 
 
@@ -245,6 +243,7 @@ COMMANDS = (
     refresh_dashboards,
     restate,
     merge_products,
+    remove_doubles,
     purge,
     compact_tables,
     stream,
@@ -279,8 +278,12 @@ def _parser() -> argparse.ArgumentParser:
         options = commands.add_parser(_dashed(command.__name__), help=summary, description=summary)
         options.set_defaults(command=command)
         for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
-            required = parameter.default is parameter.empty
-            options.add_argument(f"--{_dashed(name)}", required=required, **_OPTIONS[name])
+            options.add_argument(
+                f"--{_dashed(name)}",
+                required=parameter.default is parameter.empty,
+                default=argparse.SUPPRESS,
+                **_OPTIONS[name],
+            )
     commands.add_parser("list-queries", help="List the queries.").set_defaults(command=None)
     return parser
 

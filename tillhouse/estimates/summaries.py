@@ -15,7 +15,13 @@ from tillhouse.sources.store import Source
 
 DISTINCT_SKETCHES = Table(
     "summary.distinct_sketches",
-    {"branch_id": ID, "month": "int", "order_count": COUNT, "invoices": "binary", "products": "binary"},
+    {
+        "branch_id": ID,
+        "month": "int",
+        "order_count": COUNT,
+        "invoices": "binary",
+        "products": "binary",
+    },
 )
 INVOICE_FILTER = Table("summary.invoice_filter", FILTER_TYPES, key=("block",))
 
@@ -64,7 +70,8 @@ def total_quantiles(
 ) -> DataFrame:
     """Per product line, quantiles of the sale total whose rank is off by at most that share."""
     shares = [percent / 100 for percent in percents]
-    quantiles = F.percentile_approx(F.col("total").cast("double"), shares, math.ceil(1 / rank_error))
+    accuracy = math.ceil(1 / rank_error)
+    quantiles = F.percentile_approx(F.col("total").cast("double"), shares, accuracy)
     estimates = F.explode(F.map_from_arrays(F.lit(list(percents)), "quantiles"))
     return (
         sales.groupBy("productline_id")

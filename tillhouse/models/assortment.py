@@ -14,7 +14,10 @@ _LIMIT_COLUMNS = (
 
 
 def branch_segments(orders: DataFrame, products: DataFrame, segments: int = 4) -> DataFrame:
-    """Cluster the branches by their profile: the share of their orders in each product line."""
+    """Cluster the branches by their profile: the share of their orders in each product line.
+
+    A profile is collected from counts, so it holds one number per line however large the branch.
+    """
     counts = materialize(
         orders.join(products, "product_id").groupBy("branch_id", "productline_id").count()
     )
@@ -24,7 +27,7 @@ def branch_segments(orders: DataFrame, products: DataFrame, segments: int = 4) -
         counts.groupBy("branch_id")
         .agg(
             F.sum("count").alias("order_count"),
-            F.map_from_entries(F.collect_list(F.struct("productline_id", "count"))).alias("per_line"),
+            F.expr("map_from_entries(collect_list(struct(productline_id, count))) AS per_line"),
         )
         .withColumn("lines", all_lines)
         .selectExpr("branch_id", "order_count", f"{profile} AS profile")

@@ -35,7 +35,7 @@ class _Fit(NamedTuple):
 
 
 def expected_orders(orders: DataFrame, period: Period) -> DataFrame:
-    """Per branch and day with orders, the count ``expected`` from the two factors, and its ``ratio``.
+    """Per branch and day with orders, the count ``expected`` from both factors, and the ``ratio``.
 
     Expected counts add up to the real ones for every branch and every day. A day without orders
     counts as closed and takes no part.

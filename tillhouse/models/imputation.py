@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import iso_weekday, utc_day, utc_hour
 from tillhouse.plans.dimensions import HIGHEST_RATING, LOWEST_RATING
-from tillhouse.schema import CUSTOMER, ID, ORDER, PRODUCT
+from tillhouse.schema import CUSTOMER, ORDER, PRODUCT
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.store import Source
 

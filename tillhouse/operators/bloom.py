@@ -15,7 +15,7 @@ _VALUES_PER_BLOCK = 14
 
 
 def build_filter(rows: DataFrame, column: str) -> DataFrame:
-    """The filter of the column's values, sized for their number; blocks without bits are left out."""
+    """The filter of the column's values, sized for their number; empty blocks are left out."""
     distinct_values = rows.agg(F.approx_count_distinct(column)).first()[0]
     block_count = distinct_values // _VALUES_PER_BLOCK + 1
     block, masks = _bits(column, block_count)
@@ -40,6 +40,7 @@ def probe_filter(rows: DataFrame, column: str, blocks: DataFrame, result: str) -
 
 def _bits(column: str, block_count: int) -> tuple[str, dict[str, str]]:
     """SQL for a value's block and its two bits in each word, from two independent hashes."""
-    picks = [f"shiftleft(1L, int(shiftright(xxhash64({column}, 1), {6 * n}) & 63))" for n in range(8)]
+    second_hash = f"xxhash64({column}, 1)"
+    picks = [f"shiftleft(1L, int(shiftright({second_hash}, {6 * n}) & 63))" for n in range(8)]
     masks = {word: f"({picks[2 * n]} | {picks[2 * n + 1]})" for n, word in enumerate(WORDS)}
     return f"pmod(xxhash64({column}), {block_count})", masks

@@ -72,7 +72,8 @@ def _means(assigned: DataFrame, column: str, k: int) -> np.ndarray:
 def _best_start(
     vectors: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
 ) -> np.ndarray:
-    starts = (_settle(vectors, weights, _spread(vectors, weights, k, random)) for _ in range(_STARTS))
+    draws = (_spread(vectors, weights, k, random) for _ in range(_STARTS))
+    starts = (_settle(vectors, weights, centres) for centres in draws)
     return min(starts, key=lambda centres: weights @ _squares(vectors, centres).min(axis=1))
 
 

@@ -13,7 +13,7 @@ Rules = Mapping[str, Column]
 
 def all_hold(rules: Rules) -> Column:
     """Whether the row passes every rule; never null."""
-    return F.coalesce(reduce(and_, rules.values()), F.lit(False))
+    return F.coalesce(reduce(and_, rules.values(), F.lit(True)), F.lit(False))
 
 
 def reasons(rules: Rules) -> Column:

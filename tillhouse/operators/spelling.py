@@ -13,9 +13,9 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     Two texts end up connected exactly if a chain of single insertions, deletions or replacements of
     a code point leads from one to the other.
 
-    Each text lists its patterns: itself with a gap in place of one code point, or between two. Texts
-    are one edit apart exactly if they share a pattern, so it is enough to link each to the lowest
-    node of the pattern. Patterns travel as digests, which keeps long texts cheap to shuffle.
+    Each text lists its patterns: itself with a gap in place of one code point, or between two.
+    Texts are one edit apart exactly if they share a pattern, so it is enough to link each to the
+    pattern's lowest node. Patterns travel as digests, which keeps long texts cheap to shuffle.
     """
     pattern = "concat(gap, ':', substring(text, 1, gap), substring(text, gap + width + 1))"
     patterns = materialize(

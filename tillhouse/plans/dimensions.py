@@ -20,7 +20,7 @@ LOWEST_RATING, HIGHEST_RATING = 1, 10
 
 @dataclass(frozen=True, eq=False)
 class Dimension:
-    """How a parent of the orders becomes a dimension, and which of its rows are rejected instead."""
+    """How a parent of the orders becomes a dimension, and which of its rows are rejected."""
 
     name: str
     source: Table

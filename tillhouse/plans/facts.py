@@ -65,6 +65,7 @@ def resolve_orders(orders: DataFrame, members: Members) -> DataFrame:
     for dimension, rows in members.items():
         source_id = dimension.source.id
         if dimension is PRODUCTS:
+            # Products can be too many to broadcast, and a best seller must not land in one task.
             orders = join_alike(orders, rows, [source_id], "left")
         else:
             orders = orders.join(rows, source_id, "left")

@@ -3,20 +3,19 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import STANDARD_TAX
 from tillhouse.functions.text import all_present, missing_names
 from tillhouse.functions.times import sale_timestamp
 from tillhouse.operators.joins import join_alike
-from tillhouse.operators.numbering import Numbering, number_parts
+from tillhouse.operators.numbering import Numbering, number_parts, number_rows
 from tillhouse.operators.parallel import run_together
-from tillhouse.plans.views import with_names
-from tillhouse.schema import AMOUNT, BRANCH, INCOMPLETE_ROWS, KEPT_COLUMNS, UNDATED_ROWS, Table
+from tillhouse.schema import INCOMPLETE_ROWS, KEPT_COLUMNS, UNDATED_ROWS, Table
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.store import Source, Store
+from tillhouse.sources.store import Store
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +35,13 @@ class Delivery:
         return self.orders.rows.unionByName(self.undated.rows)
 
 
+class Screened(NamedTuple):
+    """The till rows that have all their values, and the others."""
+
+    complete: DataFrame
+    incomplete: DataFrame
+
+
 def is_complete() -> Column:
     """Whether a till row has all the values the warehouse keeps. Empty text is a value."""
     return all_present(KEPT_COLUMNS)
@@ -66,6 +72,11 @@ def storable_rows(rows: DataFrame) -> DataFrame:
     return dated_rows(complete_rows(rows))
 
 
+def undated_rows(rows: DataFrame) -> DataFrame:
+    """The complete rows that ``storable_rows`` leaves out."""
+    return complete_rows(rows).where(F.isnull(sale_timestamp()))
+
+
 def with_outcome(rows: DataFrame) -> DataFrame:
     """Add ``dt`` and the ``outcome`` that a load gives each row."""
     outcome = F.when(~is_complete(), INCOMPLETE).when(F.isnull("dt"), UNDATED).otherwise(LOADED)
@@ -86,6 +97,14 @@ def set_aside(quarantine: Store, table: Table, unstorable: Numbering, load: str)
         quarantine.append(table, explained, load)
 
 
+def screen_rows(rows: DataFrame, quarantine: Store, load: str) -> Screened:
+    """Report and quarantine the rows that lack a value, and pass on the complete ones."""
+    rows = rows.select(*KEPT_COLUMNS)
+    incomplete = number_rows(incomplete_rows(rows))
+    set_aside(quarantine, INCOMPLETE_ROWS, incomplete, load)
+    return Screened(complete_rows(rows), incomplete.rows)
+
+
 def set_aside_unstorable(quarantine: Store, delivery: Delivery, load: str) -> None:
     """Fill both quarantines with the delivery's rows that cannot become orders."""
     run_together(
@@ -107,31 +126,3 @@ def drop_resent(rows: DataFrame) -> DataFrame:
         .where("first_at < last_at")
     )
     return join_alike(rows, resent, KEPT_COLUMNS, "left_anti", also="received_at > first_at")
-
-
-def fill_gaps(incomplete: DataFrame, store: Source) -> DataFrame:
-    """Fill in a missing city from the stored branch and a missing tax from the standard rate.
-
-    ``repaired`` names what was filled. A branch stored under several cities settles nothing.
-    """
-    cities = (
-        with_names(store, BRANCH)
-        .groupBy("branch")
-        .agg(F.expr("IF(min(city) = max(city), min(city), NULL) AS known_city"))
-    )
-    gaps = ("city", "tax")
-    filled = (f"IF({name} IS NULL AND known_{name} IS NOT NULL, '{name}', NULL)" for name in gaps)
-    return (
-        incomplete.join(cities, "branch", "left")
-        .withColumn("known_tax", F.expr(f"try_cast({STANDARD_TAX} AS {AMOUNT})"))
-        .withColumn("repaired", F.expr(f"concat_ws(',', {', '.join(filled)})"))
-        .withColumns({name: F.coalesce(name, f"known_{name}") for name in gaps})
-        .select(*KEPT_COLUMNS, "repaired")
-    )
-
-
-def repair_quarantine(incomplete: DataFrame, store: Source, quarantine: Store) -> DataFrame:
-    """Return the rows that ``fill_gaps`` completes, and make the others the new quarantine."""
-    attempted = materialize(fill_gaps(incomplete, store))
-    quarantine.replace(INCOMPLETE_ROWS, incomplete_rows(attempted))
-    return complete_rows(attempted)

@@ -17,7 +17,7 @@ from tillhouse.sources.store import Source, Store
 
 
 class _Values(NamedTuple):
-    """The distinct natural keys that some rows have for one table; stored ones have their ``id``."""
+    """The distinct natural keys that rows have for one table; stored ones have their ``id``."""
 
     stored: Numbering
     new: Numbering

@@ -6,23 +6,35 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import stacked, union_all
 from tillhouse.operators.joins import join_alike
 from tillhouse.operators.parallel import map_together
-from tillhouse.schema import ORDER, PRODUCT, Table
+from tillhouse.schema import FACT_ORDER, ORDER, PRODUCT, REJECTED_ORDER, Table
 from tillhouse.sources.folders import FolderStore
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.store import Source
+from tillhouse.sources.store import Source, Store
 
 
-def duplicate_products(products: DataFrame) -> DataFrame:
-    """Each ``old_product_id`` that shares its line and price with a lower ``new_product_id``."""
-    values = ["productline_id", "unitprice"]
-    survivors = (
-        products.groupBy(*values)
-        .agg(F.min("product_id").alias("new_product_id"), F.count("*").alias("ids"))
-        .where("ids > 1")
-    )
-    return join_alike(products, survivors, values, also="product_id > new_product_id").selectExpr(
-        "product_id AS old_product_id", "new_product_id"
+def later_copies(rows: DataFrame, table: Table) -> DataFrame:
+    """The rows that equal one with a lower id in all other columns, and that row's ``kept_id``."""
+    repeated = (
+        rows.groupBy(*table.value_columns)
+        .agg(F.min(table.id).alias("kept_id"), F.count("*").alias("copies"))
+        .where("copies > 1")
+        .drop("copies")
     )
+    is_later = f"{table.id} > kept_id"
+    return join_alike(rows, materialize(repeated), table.value_columns, also=is_later)
+
+
+def remove_double_loads(store: Store, star: Store) -> DataFrame:
+    """Keep each sale that is stored under several order ids once, and return the orders removed.
+
+    They leave the star first: after a stop, the store still tells the next run which they were.
+    """
+    doubles = materialize(later_copies(store.read(ORDER), ORDER))
+    if not doubles.isEmpty():
+        for table in filter(star.exists, (FACT_ORDER, REJECTED_ORDER)):
+            star.delete(table, doubles)
+        store.delete(ORDER, doubles)
+    return doubles.withColumnRenamed("kept_id", "kept_order_id")
 
 
 def merge_duplicate_products(store: FolderStore) -> DataFrame:
@@ -31,7 +43,8 @@ def merge_duplicate_products(store: FolderStore) -> DataFrame:
     The orders move first, so none is ever without its product, even if the job stops halfway.
     """
     orders, products = store.read(ORDER), store.read(PRODUCT)
-    moves = materialize(duplicate_products(products))
+    copies = later_copies(products, PRODUCT).select("product_id", "kept_id")
+    moves = materialize(copies.toDF("old_product_id", "new_product_id"))
     is_moved = F.expr("product_id = old_product_id")
     if not moves.isEmpty():
         product_id = F.coalesce("new_product_id", "product_id")

@@ -45,23 +45,29 @@ def load_files(path: str, store: Store, quarantine: Store, load: str | None = No
     with scratch_scope(store.spark):
         with reporting_unreadable(path):
             delivery = stage_delivery(rows)
-        return _load(delivery, store, quarantine, load, stop_before_orders=False)
+        return _load(delivery, store, quarantine, load)
 
 
-def load_rows(
-    rows: DataFrame, store: Store, quarantine: Store, load: str, stop_before_orders: bool = False
-) -> LoadReport:
+def load_rows(rows: DataFrame, store: Store, quarantine: Store, load: str) -> LoadReport:
     """Make every complete till row with a valid time an order, and quarantine the others.
 
     The parent tables take the values of all complete rows, dated or not. No value rule applies yet
     and repeats stay. The orders are written last and finish the load: until then, running it again
-    under the same name writes only what is missing. ``stop_before_orders`` ends the run at that
-    point, so that new branches and products can be looked over before sales refer to them.
+    under the same name writes only what is missing.
     """
     if is_finished(store, load):
         return LoadReport(load)
     with scratch_scope(store.spark):
-        return _load(stage_delivery(rows), store, quarantine, load, stop_before_orders)
+        return _load(stage_delivery(rows), store, quarantine, load)
+
+
+def start_load(rows: DataFrame, store: Store, quarantine: Store, load: str) -> None:
+    """Write all of a load but its orders; ``load_rows`` under the same name finishes it.
+
+    New branches and products can so be looked over before any sale refers to them.
+    """
+    with scratch_scope(store.spark):
+        _write_all_but_orders(stage_delivery(rows), store, quarantine, load)
 
 
 def is_finished(store: Store, load: str) -> bool:
@@ -71,15 +77,18 @@ def is_finished(store: Store, load: str) -> bool:
     return finished
 
 
-def _load(
-    delivery: Delivery, store: Store, quarantine: Store, load: str, stop_before_orders: bool
-) -> LoadReport:
+def _load(delivery: Delivery, store: Store, quarantine: Store, load: str) -> LoadReport:
+    store.append(ORDER, _write_all_but_orders(delivery, store, quarantine, load), load)
+    return LoadReport.of(load, delivery, delivery.orders.count)
+
+
+def _write_all_but_orders(
+    delivery: Delivery, store: Store, quarantine: Store, load: str
+) -> DataFrame:
+    """Write the quarantines and the parent tables, and return the orders with their ids."""
     _, orders = run_together(
         store.spark,
         lambda: set_aside_unstorable(quarantine, delivery, load),
         lambda: key_orders(store, delivery.orders, load, parent_rows=delivery.complete),
     )
-    if stop_before_orders:
-        return LoadReport.of(load, delivery, new_orders=0)
-    store.append(ORDER, orders, load)
-    return LoadReport.of(load, delivery, delivery.orders.count)
+    return orders

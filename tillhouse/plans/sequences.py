@@ -22,7 +22,7 @@ KEY_SEQUENCES = Table(
 
 
 class Reservation(NamedTuple):
-    """A table's latest reservation: ``load`` may use the ids from ``first_id`` up to ``next_id``."""
+    """A table's latest reservation: ``load`` owns the ids from ``first_id`` up to ``next_id``."""
 
     load: str | None
     first_id: int

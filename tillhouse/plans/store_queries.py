@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from tillhouse.audits.store import load_health
 from tillhouse.functions.times import date_key, utc_day
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.numbering import number_rows
-from tillhouse.operators.parallel import map_together
-from tillhouse.plans import deliveries, intake, maintenance
+from tillhouse.operators.parallel import map_together, run_together
+from tillhouse.plans import deliveries, intake, maintenance, repair
 from tillhouse.plans.handover import hand_over
 from tillhouse.plans.keying import add_parents
-from tillhouse.plans.normalize import load_files, load_rows
+from tillhouse.plans.normalize import load_files, load_rows, start_load
 from tillhouse.plans.sequences import advance_sequences, reservations
 from tillhouse.plans.views import ORDER_VALUES, order_details, with_names
 from tillhouse.schema import (
@@ -26,6 +25,7 @@ from tillhouse.schema import (
     NORMALIZED_TABLES,
     ORDER,
     PRODUCT,
+    QUARANTINES,
     TILL_ROWS,
     UNDATED_ROWS,
     Table,
@@ -45,10 +45,8 @@ def extract_till_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that lack a value, after saving them as CSV for analysis."""
-    rows = _till_rows(spark, data_dir).select(*KEPT_COLUMNS)
-    incomplete = number_rows(intake.incomplete_rows(rows))
-    intake.set_aside(FolderStore.new(spark, "quarantine"), INCOMPLETE_ROWS, incomplete, _LOAD)
-    return incomplete.rows
+    quarantine = FolderStore.new(spark, "quarantine")
+    return intake.screen_rows(_till_rows(spark, data_dir), quarantine, _LOAD).incomplete
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +70,7 @@ def quarantine_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         intake.set_aside_unstorable(quarantine, delivery, _LOAD)
     return union_all(
         quarantine.read(table).select(F.lit(table.name).alias("quarantine"), *KEPT_COLUMNS)
-        for table in (INCOMPLETE_ROWS, UNDATED_ROWS)
+        for table in QUARANTINES
     )
 
 
@@ -85,14 +83,26 @@ def repair_quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incomplete rows that a derived city or tax makes whole."""
     data = DataFolder(spark, data_dir)
     incomplete = intake.incomplete_rows(data.read(TILL_ROWS))
-    return intake.repair_quarantine(incomplete, data, FolderStore.new(spark, "quarantine"))
+    return repair.repair_quarantine(incomplete, data, FolderStore.new(spark, "quarantine"))
+
+
+def repair_sale_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows quarantined for their date or time whose ``dt`` another known form gives."""
+    undated = intake.undated_rows(_till_rows(spark, data_dir))
+    sent = undated.selectExpr("*", "sale_date AS sent_date", "sale_time AS sent_time")
+    repaired = intake.dated_rows(repair.standardize_times(sent))
+    return repaired.select("invoice", "sent_date", "sent_time", "dt")
 
 
 def reload_repaired_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the incomplete rows, load those that can be repaired, and return their orders."""
-    store = _store_copy(spark, data_dir)
-    store.append(INCOMPLETE_ROWS, intake.incomplete_rows(_till_rows(spark, data_dir)))
-    deliveries.reload_quarantine(store, store, _LOAD)
+    """Fill both quarantines, load the rows that can be repaired, and return their orders."""
+    rows, store = _till_rows(spark, data_dir), _store_copy(spark, data_dir)
+    run_together(
+        spark,
+        lambda: store.append(INCOMPLETE_ROWS, intake.incomplete_rows(rows)),
+        lambda: store.append(UNDATED_ROWS, intake.undated_rows(rows)),
+    )
+    repair.reload_quarantine(store, store, _LOAD)
     return order_details(store, store.read_load(ORDER, _LOAD)).select("order_id", *ORDER_VALUES)
 
 
@@ -131,7 +141,7 @@ def load_normalized_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a load before its orders, restart it, and report the state of its eleven outputs."""
     rows, stopped = _till_rows(spark, data_dir), FolderStore.new(spark, "store")
-    load_rows(rows, stopped, stopped, _LOAD, stop_before_orders=True)
+    start_load(rows, stopped, stopped, _LOAD)
     restarted = FolderStore(spark, stopped.root)
     load_rows(rows, restarted, restarted, _LOAD)
     return load_health(restarted, restarted)
@@ -180,6 +190,13 @@ def cascade_product_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.merge_duplicate_products(_store_copy(spark, data_dir))
 
 
+def remove_double_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete the orders that repeat another under a new id, and return them."""
+    store = _store_copy(spark, data_dir)
+    removed = maintenance.remove_double_loads(store, store)
+    return removed.select("order_id", "kept_order_id", "invoice", "dt", "quantity", "tax")
+
+
 def purge_unreferenced_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the parents without orders, and return what became of each parent row."""
     return maintenance.purge_unused_parents(_store_copy(spark, data_dir))

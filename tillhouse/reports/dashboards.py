@@ -38,7 +38,7 @@ _MARKET = ("city", "branch", "productline", "paymenttype", "customertype", "gend
 
 
 def refresh_panels(star: Source, marts: Store, months: Sequence[int] | None = None) -> None:
-    """Recompute the panels of all months, or of the given ones (yyyyMM) without reading the rest."""
+    """Recompute the panels of all months, or of some (yyyyMM) without reading the others."""
     facts = fact_details(star)
     if months is None:
         marts.replace(DASHBOARD_PANELS, panels(facts))

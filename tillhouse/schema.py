@@ -44,6 +44,11 @@ class Table:
     def columns(self) -> list[str]:
         return list(self.types)
 
+    @property
+    def value_columns(self) -> list[str]:
+        """The columns outside the key."""
+        return [name for name in self.types if name not in self.key]
+
     @property
     def id(self) -> str:
         """The name of a single-column key."""
@@ -117,6 +122,7 @@ TILL_LINES = Table(
 
 INCOMPLETE_ROWS = Table("quarantine.nulls", KEPT_TYPES | {"missing": TEXT}, file_format="csv")
 UNDATED_ROWS = Table("quarantine.bad_dt", KEPT_TYPES, file_format="csv")
+QUARANTINES = (INCOMPLETE_ROWS, UNDATED_ROWS)
 
 
 def _lookup(name: str) -> Table:

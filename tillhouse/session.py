@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 # The jobs give the same results without these; they only make them faster.
 TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

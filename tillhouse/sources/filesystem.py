@@ -1,5 +1,6 @@
 """Looking at folders on any file system that the Spark session can reach."""
 
+from collections.abc import Sequence
 from functools import lru_cache
 
 from pyspark import SparkContext
@@ -18,12 +19,17 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder; none if the folder does not exist."""
+def list_names(spark: SparkSession, folder: str, known: Sequence[str] = ()) -> list[str]:
+    """The names directly inside a folder; none if the folder does not exist.
+
+    Each name costs several calls to the JVM, so none is fetched if the names that are ``known`` to
+    be there are as many as the folder has.
+    """
     file_system, path = resolve(spark, folder)
-    if not file_system.exists(path):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(path)]
+    entries = file_system.listStatus(path) if file_system.exists(path) else []
+    if len(entries) == len(known):
+        return list(known)
+    return [entry.getPath().getName() for entry in entries]
 
 
 @lru_cache(maxsize=1)

@@ -99,6 +99,7 @@ class FolderStore:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.base = base
+        self._known_names: dict[str, list[str]] = {}
         self._known_finished: set[str] = set()
 
     @classmethod
@@ -150,9 +151,9 @@ class FolderStore:
     def replace(self, table: Table, rows: DataFrame, load: str | None = None) -> None:
         self._write(table, rows, "replace", load)
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a table that many loads have filled as one part with files of even size."""
-        if len(self._live_parts(table)) > 1:
+    def compact(self, table: Table, most_parts: int = 1) -> None:
+        """Rewrite a table that has more than so many parts as one, with files of even size."""
+        if len(self._live_parts(table)) > most_parts:
             layout = (*table.partition_by, *table.sort_by)
             self.replace(table, self.read(table).hint("rebalance", *layout))
 
@@ -177,6 +178,7 @@ class FolderStore:
             .partitionBy(*table.partition_by)
             .save(f"{self.location(table)}/{name}")
         )
+        self._known_names[table.name] = list({*self._known_names[table.name], name})
 
     def _changed(
         self, table: Table, layers: list[DataFrame], changes: list[_Part]
@@ -210,7 +212,9 @@ class FolderStore:
 
     def _parts(self, table: Table) -> list[_Part]:
         location = self.location(table)
-        matches = map(_PART_NAME.fullmatch, filesystem.list_names(self.spark, location))
+        names = filesystem.list_names(self.spark, location, self._known_names.get(table.name, ()))
+        self._known_names[table.name] = names
+        matches = map(_PART_NAME.fullmatch, names)
         parts = (_Part(int(m[1]), m[2], m[3], f"{location}/{m[0]}") for m in matches if m)
         return sorted(parts, key=lambda part: part.number)
 

@@ -14,6 +14,9 @@ from tillhouse.sources.till_files import watch_till_files
 # The most input for one batch. A backlog is worked off in several batches.
 BATCH_BYTES = 256 * 2**30
 
+# How many batches' changes the readers of a table may have to lay over each other.
+MOST_PARTS = 200
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -21,13 +24,14 @@ class StreamJob:
 
     ``prepare`` works row by row on the stream itself, where its columns and filters reach the file
     scan. ``write`` takes the store, a batch of prepared rows and the batch's load name, which it
-    must pass on to all its writes.
+    must pass on to all its writes. ``updates`` is the table, if any, whose rows it keeps changing.
     """
 
     name: str
     source: Table | None
     prepare: Callable[[DataFrame], DataFrame]
     write: Callable[[FolderStore, DataFrame, str], object]
+    updates: Table | None = None
 
 
 def start(
@@ -36,6 +40,7 @@ def start(
     store: FolderStore,
     interval: str | None = None,
     batch_bytes: int = BATCH_BYTES,
+    most_parts: int = MOST_PARTS,
 ) -> StreamingQuery:
     """Feed the files at ``arrivals`` to the job, every ``interval`` or else until all are done.
 
@@ -46,6 +51,8 @@ def start(
     def write_batch(batch: DataFrame, number: int) -> None:
         with scratch_scope(store.spark):
             job.write(store, batch, f"{job.name}-{number}")
+        if job.updates:
+            store.compact(job.updates, most_parts)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

@@ -32,7 +32,7 @@ def track_sessions() -> StreamJob:
     def prepare(orders: DataFrame) -> DataFrame:
         return orders.select("branch_id", "dt", "quantity")
 
-    return StreamJob("sessions", ORDER, prepare, update_sessions)
+    return StreamJob("sessions", ORDER, prepare, update_sessions, updates=TRADING_SESSIONS)
 
 
 def current_sessions(store: Source) -> DataFrame:

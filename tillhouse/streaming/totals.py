@@ -70,7 +70,7 @@ def upsert_sales() -> StreamJob:
     def write(store: Store, versions: DataFrame, load: str) -> None:
         merge_batch(store, LATEST_SALES, versions, combine, load)
 
-    return StreamJob("latest-sales", TILL_ROWS, prepare, write)
+    return StreamJob("latest-sales", TILL_ROWS, prepare, write, updates=LATEST_SALES)
 
 
 def track_hourly_revenue() -> StreamJob:
@@ -104,7 +104,7 @@ def track_hourly_revenue() -> StreamJob:
     def write(store: Store, sales: DataFrame, load: str) -> None:
         merge_batch(store, HOURLY_REVENUE, sales, combine, load)
 
-    return StreamJob("hourly-revenue", TILL_ROWS, prepare, write)
+    return StreamJob("hourly-revenue", TILL_ROWS, prepare, write, updates=HOURLY_REVENUE)
 
 
 def watch_quality() -> StreamJob:
@@ -136,7 +136,7 @@ def watch_quality() -> StreamJob:
         )
         merge_batch(store, QUALITY_ALERTS, periods, combine, load)
 
-    return StreamJob("quality-alerts", TILL_ROWS, prepare, write)
+    return StreamJob("quality-alerts", TILL_ROWS, prepare, write, updates=QUALITY_ALERTS)
 
 
 def _day_of(timestamp: str) -> Column:
