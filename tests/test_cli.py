@@ -8,7 +8,7 @@ import pytest
 from tests.support import arrow_table, rows_of, settings, till_row, write_till_file
 from tillhouse.catalog import QUERIES
 from tillhouse.cli import main
-from tillhouse.plans.history import DAILY_TOTALS
+from tillhouse.plans.history import BRANCH_VERSIONS, DAILY_TOTALS
 from tillhouse.reports.dashboards import DASHBOARD_PANELS
 from tillhouse.schema import FACT_ORDER, ORDER, REJECTED_ORDER, TILL_ROWS
 from tillhouse.streaming.totals import LATEST_SALES
@@ -76,12 +76,14 @@ def test_commands_on_typed_rows(run, store, files, tmp_path):
         f"load-store --files {files} --quarantine {home} --store {home}",
         f"merge --rows {rows} --quarantine {home} --store {home} --load february",
         f"restate --rows {rows} --folder {home} --batch 1",
+        f"track-branches --rows {rows} --folder {home}",
         f"stream --job latest-sales --arrivals {rows} --folder {home}",
     ):
         assert run(line) == 0
 
     assert rows_of(store.read(ORDER), "quantity") == [(2,), (2,), (4,)]
     assert rows_of(store.read(DAILY_TOTALS), "units") == [(6,)]
+    assert rows_of(store.read(BRANCH_VERSIONS), "branch", "city") == [("North", "Aston")]
     assert rows_of(store.read(LATEST_SALES), "quantity", "deliveries") == [(4, 2)]
 
 

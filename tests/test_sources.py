@@ -9,7 +9,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from tests.support import frame, order, rows_of, settings, till_row, write_data_folder
+from tests.support import AS_IF_LARGE, frame, order, rows_of, settings, till_row, write_data_folder
 from tillhouse.errors import ConfigurationError, InputError
 from tillhouse.schema import (
     BRANCH,
@@ -60,13 +60,23 @@ def test_missing_input_is_reported(spark, tmp_path):
         DataFolder(spark, str(tmp_path)).read(ORDER)
 
 
+def test_archived_lines_are_restored_unchanged(spark, tmp_path):
+    # Made-up lines with what a CSV writer would usually quote, escape or trim.
+    texts = ['"a,b",c', 'a"b', " padded ", "#1", "back\\slash\\", '""', "\0a", "null", "🛒"]
+    lines = [(7, number, text) for number, text in enumerate(["old header", *texts], start=1)]
+    restore_till_files(frame(spark, TILL_LINES, lines).coalesce(1), str(tmp_path / "out"))
+
+    (written,) = (tmp_path / "out").glob("part-*")
+    assert written.read_bytes().decode() == "\n".join([TILL_HEADER, *texts, ""])
+
+
 def test_a_long_archived_file_is_restored_in_headed_pieces(spark, tmp_path):
-    lines = [(7, number, f"{number},North") for number in range(1, 26)]
-    restore_till_files(frame(spark, TILL_LINES, lines), str(tmp_path / "out"), piece_lines=10)
+    lines = spark.range(1, 26, 1, 3).selectExpr("7 AS file_id", "id AS line_no", "string(id) line")
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1"} | AS_IF_LARGE):
+        restore_till_files(lines, str(tmp_path / "out"), by_file=True)
 
-    pieces = sorted((tmp_path / "out").rglob("part-*"))
-    headers = [piece.read_text().splitlines()[0] for piece in pieces]
-    assert headers == ["1,North", TILL_HEADER, TILL_HEADER]
+    pieces = (tmp_path / "out" / "file_id=7").glob("part-*")
+    assert [piece.read_text().splitlines()[0] for piece in pieces] == [TILL_HEADER] * 3
     invoices = rows_of(read_till_files(spark, str(tmp_path / "out")), "invoice")
     assert invoices == sorted((str(number),) for number in range(2, 26))
 

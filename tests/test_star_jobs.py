@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import Crash, CrashingStore, frame, order, rows_of
+from tests.support import AS_IF_LARGE, Crash, CrashingStore, frame, order, rows_of, settings
 from tillhouse.audits.star import check_balance, star_differences
 from tillhouse.errors import ConservationError, InputError
 from tillhouse.operators.frames import literal_rows
@@ -13,7 +13,14 @@ from tillhouse.periods import CLOSING_DATE, Period
 from tillhouse.plans.calendar import calendar_days, load_calendar
 from tillhouse.plans.dimensions import load_dimensions
 from tillhouse.plans.maintenance import remove_double_loads
-from tillhouse.plans.star import add_sales, load_orders, load_star, replay_rejects, restate_orders
+from tillhouse.plans.star import (
+    add_sales,
+    fact_details,
+    load_orders,
+    load_star,
+    replay_rejects,
+    restate_orders,
+)
 from tillhouse.plans.warehouse import build_star
 from tillhouse.reports.dashboards import DASHBOARD_PANELS, refresh_panels
 from tillhouse.schema import (
@@ -114,6 +121,21 @@ def test_adding_a_month_changes_no_row_and_adds_nothing_twice(awkward_store, sto
     assert next(facts) == next(facts)
 
 
+def test_keys_given_in_many_tasks_and_two_loads_find_their_rows(
+    spark, awkward_store, store, whole_star
+):
+    with settings(spark, AS_IF_LARGE):
+        add_sales(awkward_store, store, CLOSING_DATE, before=date(1970, 1, 1))
+        first_keys = rows_of(store.read(DIM_PRODUCT), "id")
+        add_sales(awkward_store, store, CLOSING_DATE)
+
+    all_keys = rows_of(store.read(DIM_PRODUCT), "id")
+    assert first_keys and first_keys != all_keys and first_keys == all_keys[: len(first_keys)]
+    source_ids = (ORDER.id, *ORDER.references)
+    found, expected = (rows_of(fact_details(star), *source_ids) for star in (store, whole_star))
+    assert found == expected
+
+
 def test_replayed_rejects_give_the_star_of_a_single_later_run(awkward_store, store, whole_star):
     load_star(awkward_store, store, MARCH)
     with pytest.raises(Crash):

@@ -16,7 +16,7 @@ from tillhouse.plans import deliveries, history, maintenance, sequences
 from tillhouse.plans.handover import hand_over
 from tillhouse.plans.normalize import load_files
 from tillhouse.plans.repair import reload_quarantine
-from tillhouse.plans.star import add_sales, replay_rejects, restate_orders
+from tillhouse.plans.star import add_sales, replay_rejects, restate_orders, today
 from tillhouse.plans.warehouse import Warehouse, build_star
 from tillhouse.reports.dashboards import DASHBOARD_PANELS, refresh_panels
 from tillhouse.schema import NORMALIZED_TABLES, QUARANTINES, STAR_TABLES, TILL_ROWS, Table
@@ -38,6 +38,7 @@ _ALL_TABLES = (
     *STAR_TABLES,
     DASHBOARD_PANELS,
     history.DAILY_TOTALS,
+    history.BRANCH_VERSIONS,
     loads.CLEAN_ARRIVALS,
     loads.INCOMPLETE_ARRIVALS,
     loads.FIRST_COPIES,
@@ -182,6 +183,12 @@ def restate(spark: SparkSession, rows: str, folder: str, batch: int) -> None:
     history.restate_daily_totals(FolderStore(spark, folder), _till_rows(spark, rows), batch)
 
 
+def track_branches(spark: SparkSession, rows: str, folder: str, run_date=None) -> None:
+    """Rebuild the versioned branch dimension from all till rows."""
+    versions = history.branch_versions(_till_rows(spark, rows), run_date or today())
+    FolderStore(spark, folder).replace(history.BRANCH_VERSIONS, versions)
+
+
 def merge_products(spark: SparkSession, folder: str) -> None:
     """Keep each product under one id, and change the orders to match."""
     changed = maintenance.merge_duplicate_products(FolderStore(spark, folder))
@@ -242,6 +249,7 @@ COMMANDS = (
     correct_star,
     refresh_dashboards,
     restate,
+    track_branches,
     merge_products,
     remove_doubles,
     purge,

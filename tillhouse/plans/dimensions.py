@@ -7,12 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import schema
-from tillhouse.operators.numbering import number_rows
 from tillhouse.operators.parallel import map_together, run_together
 from tillhouse.operators.rules import Rules, failing, passing
 from tillhouse.plans.views import with_names
 from tillhouse.schema import Table
-from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.store import Source, Store
 
 LOWEST_RATING, HIGHEST_RATING = 1, 10
@@ -77,15 +75,18 @@ def load_dimension(source: Source, star: Store, dimension: Dimension) -> None:
 
 
 def add_members(star: Store, dimension: Dimension, rows: DataFrame) -> None:
-    """Append the rows that the dimension lacks, under surrogate ids above all that it has."""
-    table = dimension.table
+    """Append the rows that the dimension lacks, under surrogate ids above all that it has.
+
+    The unique source id alone decides a row's task and its place there, so a retried task gives it
+    the same id. Ids have gaps between tasks. Facts take them only from the written table.
+    """
+    table, source_id = dimension.table, dimension.source.id
     first_id = 0
     if star.exists(table):
         first_id = star.read(table).selectExpr("coalesce(max(id) + 1, 0)").first()[0]
-    with scratch_scope(star.spark):
-        new = number_rows(_absent(rows, star, table, dimension), order_by=[dimension.source.id])
-        if new.count or not star.exists(table):
-            star.append(table, new.with_ids("id", first_id))
+    new = _absent(rows, star, table, dimension)
+    placed = new.repartition(source_id).sortWithinPartitions(source_id)
+    star.append(table, placed.withColumn("id", first_id + F.monotonically_increasing_id()))
 
 
 def _absent(rows: DataFrame, star: Store, table: Table, dimension: Dimension) -> DataFrame:

@@ -7,8 +7,13 @@ from pyspark.sql import SparkSession
 
 # The jobs give the same results without these; they only make them faster.
 TUNING = {
+    # Split a hot key's join even if that takes another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spare the orders a sort when each task's share of the products is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A load runs more distinct pieces of generated code than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Unlike the default type, this one lets a filter on time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -66,10 +66,10 @@ class DataFolder:
             return f"{self.root}/{table.flat_name}.{{parquet}}"
         return ScratchTable.write(self.read(table)).folder
 
-    def till_files(self) -> str:
+    def till_files(self, by_file: bool = False) -> str:
         """Restore the archived till lines as CSV files, and return the new folder with them."""
         folder = new_folder(self.spark, "till-files")
-        restore_till_files(self.read(TILL_LINES), folder)
+        restore_till_files(self.read(TILL_LINES), folder, by_file)
         return folder
 
     def _location(self, table: Table) -> str:

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import InputError
@@ -21,7 +21,13 @@ _CSV_OPTIONS = {
     "recursiveFileLookup": True,
 }
 _READ_FAILURES = ("PATH_NOT_FOUND", "FAILED_READ_FILE")
-_SHORTEST_PIECE, _LONGEST_PIECE = 1_000, 1_000_000
+
+# No line holds a line break. With that as the only special character, lines are written unchanged.
+_VERBATIM_OPTIONS = {
+    **dict.fromkeys(("sep", "quote", "escape", "comment"), "\r"),
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def read_till_files(spark: SparkSession, path: str) -> DataFrame:
@@ -62,37 +68,30 @@ def watch_till_files(spark: SparkSession, folder: str, batch_bytes: int) -> Data
     return reader.csv(folder).select(*_typed_cells(), source_file)
 
 
-def restore_till_files(lines: DataFrame, folder: str, piece_lines: int | None = None) -> None:
-    """Write archived lines back out as CSV files, under ``folder/piece=FILEID_NUMBER``.
+def restore_till_files(lines: DataFrame, folder: str, by_file: bool = False) -> None:
+    """Write archived data lines back out as CSV files, each under the standard header.
 
-    A long file comes back in pieces, so that no task has to write all of it. A piece that does not
-    start with a header gets the standard one.
+    Every task writes the lines that it has, so nothing is shuffled. ``by_file`` instead gathers
+    them in a subfolder per archived file, where a long file comes back in pieces.
     """
-    number = f"(line_no - 1) DIV {piece_lines or _even_piece_lines(lines)}"
-    piece = Window.partitionBy("piece").orderBy("line_no")
     # CSV readers skip a line of tabs or other control characters as blank; quoted, it stays a cell.
-    only_controls = F.col("line").rlike(r"\A[\x00-\x20]+\z") & ~is_blank("line")
+    only_controls = F.col("line").rlike(r"\A[\x00-\x20]+\z")
     line = F.when(only_controls, F.format_string('"%s"', "line")).otherwise(F.col("line"))
-    is_header = (F.col("line_no") == 1) & ~is_blank("line")
-    added_header = F.when((F.row_number().over(piece) == 1) & ~is_header, F.lit(TILL_HEADER))
+    subfolders = ["file_id"] if by_file else []
+    data_lines = lines.where((F.col("line_no") != 1) & ~is_blank("line"))
+    if by_file:
+        data_lines = data_lines.hint("rebalance", *subfolders)
     (
-        lines.withColumn("piece", F.expr(f"concat(string(file_id), '_', string({number}))"))
-        .select("piece", F.concat_ws("\n", added_header, line).alias("text"))
-        .write.partitionBy("piece")
-        .option("maxRecordsPerFile", 0)
-        .text(folder)
+        data_lines.select(*subfolders, line.alias(TILL_HEADER))
+        .write.partitionBy(*subfolders)
+        .options(**_VERBATIM_OPTIONS)
+        .csv(folder, header=True)
     )
 
 
 def restored_file_id(path: str) -> Column:
-    """The archive's id of a file that ``restore_till_files`` wrote."""
-    return F.regexp_extract(path, r"/piece=(-?\d+)_[^/]+/[^/]+\z", 1).try_cast("bigint")
-
-
-def _even_piece_lines(lines: DataFrame) -> int:
-    """A length at which every core gets a few pieces, even if one file has most of the lines."""
-    pieces = 2 * lines.sparkSession.sparkContext.defaultParallelism
-    return min(max(lines.count() // pieces, _SHORTEST_PIECE), _LONGEST_PIECE)
+    """The archive's id of a file that ``restore_till_files`` wrote ``by_file``."""
+    return F.regexp_extract(path, r"/file_id=(-?\d+)/[^/]+\z", 1).try_cast("bigint")
 
 
 def _typed_cells() -> list[Column | str]:

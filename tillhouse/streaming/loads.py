@@ -56,6 +56,8 @@ def drop_repeats() -> StreamJob:
     """Append the till rows that equal no earlier row in all kept columns, however long ago.
 
     Copies share their day of sale, 0 if they have no valid one, so only those days are searched.
+    They are searched for the batch's rows, not the other way round, so that a small batch is the
+    side to be broadcast and the stored rows stay where they are.
     """
 
     def prepare(rows: DataFrame) -> DataFrame:
@@ -66,7 +68,8 @@ def drop_repeats() -> StreamJob:
         arrivals = rows.distinct()
         if store.exists(FIRST_COPIES):
             arrivals = materialize(arrivals)
-            seen = on_same_days(store.read(FIRST_COPIES), arrivals, F.col("date_key"))
+            nearby = on_same_days(store.read(FIRST_COPIES), arrivals, F.col("date_key"))
+            seen = join_alike(nearby, arrivals, FIRST_COPIES.columns, "left_semi")
             arrivals = join_alike(arrivals, seen, FIRST_COPIES.columns, "left_anti")
         store.append(FIRST_COPIES, arrivals, load)
 

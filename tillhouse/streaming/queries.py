@@ -22,18 +22,19 @@ from tillhouse.streaming import loads, runner, sessions, totals
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per till file, the rows that the stream wrote to the clean table and to quarantine."""
     store = _streamed(spark, data_dir, loads.ingest_files())
-    written = [
-        store.read(loads.CLEAN_ARRIVALS).selectExpr("source_file", "true AS clean", "quantity"),
-        store.read(loads.INCOMPLETE_ARRIVALS).selectExpr("source_file", "false AS clean"),
+    clean, quarantined = (
+        store.read(table).groupBy("source_file")
+        for table in (loads.CLEAN_ARRIVALS, loads.INCOMPLETE_ARRIVALS)
+    )
+    counts = [
+        clean.agg(F.count("*").alias("clean_rows"), F.sum("quantity").alias("units")),
+        quarantined.agg(F.count("*").alias("quarantined_rows")),
     ]
+    measures = ("clean_rows", "quarantined_rows", "units")
     return (
-        union_all(written)
+        union_all(counts)
         .groupBy(restored_file_id("source_file").alias("file_id"))
-        .agg(
-            F.count_if("clean").alias("clean_rows"),
-            F.expr("count_if(NOT clean) AS quarantined_rows"),
-            F.zeroifnull(F.sum("quantity")).alias("units"),
-        )
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in measures))
     )
 
 
@@ -96,5 +97,5 @@ def _streamed(spark: SparkSession, data_dir: str, job: runner.StreamJob) -> Fold
 
 
 def _catch_up(data: DataFolder, job: runner.StreamJob, store: FolderStore) -> None:
-    arrivals = data.parquet_files(job.source) if job.source else data.till_files()
+    arrivals = data.parquet_files(job.source) if job.source else data.till_files(by_file=True)
     runner.start(job, arrivals, store).awaitTermination()
