@@ -11,6 +11,7 @@ from tillhouse.cli import main
 from tillhouse.plans.history import BRANCH_VERSIONS, DAILY_TOTALS
 from tillhouse.reports.dashboards import DASHBOARD_PANELS
 from tillhouse.schema import FACT_ORDER, ORDER, REJECTED_ORDER, TILL_ROWS
+from tillhouse.session import open_session
 from tillhouse.streaming.totals import LATEST_SALES
 
 SALES = [till_row(), till_row(sale_date="12/30/2018"), till_row(invoice="VOID"), till_row(tax=None)]
@@ -112,6 +113,11 @@ def test_a_query_refuses_an_option_that_it_has_no_use_for(run, empty_data, caplo
     assert "takes no --run-date" in caplog.text
 
 
+def test_a_session_keeps_the_settings_that_it_was_given(spark):
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        assert open_session().conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list-queries"]) == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

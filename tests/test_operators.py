@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import AS_IF_LARGE, frame, rows_of, settings, till_row
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.days import split_at
+from tillhouse.operators.days import on_same_days, split_at
 from tillhouse.operators.frames import literal_rows
 from tillhouse.operators.joins import subtract_rows
 from tillhouse.operators.numbering import number_parts, number_rows
@@ -86,6 +86,11 @@ def test_batches_start_at_midnight_and_lose_no_row(spark):
     assert [batch.count() for batch in batches] == [1, 1, 2]
 
 
+@pytest.mark.parametrize(("days", "kept"), [(0, 0), (3, 3), (6000, 9000)])
+def test_stored_rows_are_narrowed_to_the_arrivals_days_unless_these_are_many(spark, days, kept):
+    assert on_same_days(spark.range(9000), spark.range(days), F.col("id")).count() == kept
+
+
 def test_components_of_a_shuffled_chain_a_hub_and_a_cycle(spark):
     chain = random.Random(0).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *((199, n) for n in range(100, 199))]

@@ -19,6 +19,7 @@ from tests.support import (
     till_row,
     write_till_file,
 )
+from tillhouse.errors import InputError
 from tillhouse.periods import CLOSING_DATE
 from tillhouse.plans.dimensions import load_dimensions
 from tillhouse.plans.history import DAILY_TOTALS, restate_daily_totals
@@ -149,6 +150,23 @@ def test_till_files_are_loaded_once_as_they_arrive(store, tmp_path):
     assert rows_of(store.read(loads.INCOMPLETE_ARRIVALS), "missing") == [("city",)]
 
 
+def test_till_files_stream_straight_into_the_store(store, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name, rows in (("first", [till_row()]), ("second", [till_row(), till_row(branch="East")])):
+        write_till_file(landing / f"{name}.csv", rows)
+        run_file_by_file(loads.load_files(), str(landing), store)
+
+    orders = order_details(store, store.read(ORDER))
+    assert rows_of(orders, "branch_id", "branch") == [(0, "North"), (0, "North"), (1, "East")]
+
+
+def test_facts_are_not_streamed_into_a_star_without_dimensions(spark, store):
+    with pytest.raises(InputError):
+        loads.load_facts().write(store, frame(spark, ORDER, [order(1)]), "batch")
+    assert not store.exists(REJECTED_ORDER)
+
+
 def test_a_late_order_unites_two_sessions_across_midnight(spark, store):
     midnight, gap = datetime(2019, 1, 6), timedelta(minutes=30)
     apart = midnight + 2 * gap + timedelta(microseconds=1)

@@ -54,6 +54,7 @@ _STREAMS = {
         loads.ingest_files(),
         loads.drop_repeats(),
         loads.normalize_rows(),
+        loads.load_files(),
         loads.load_facts(),
         totals.upsert_sales(),
         totals.track_hourly_revenue(),

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import midnight
 from tillhouse.periods import Period
 
+_MOST_LISTED_DAYS = 5000
+
 
 def date_series(spark: SparkSession, period: Period) -> DataFrame:
     """One row per ``date`` of the period."""
@@ -38,13 +40,16 @@ def fill_days(
 def on_same_days(stored: DataFrame, arrivals: DataFrame, day: Column) -> DataFrame:
     """The stored rows of the days that the arrivals touch; ``day`` is a whole number, never null.
 
-    The days become a plain filter, so a table sorted by them is read only in part. Their number is
-    bounded by the calendar, whatever the number of rows.
+    The days become a plain filter, so a table sorted by them is read only in part. If they are too
+    many to list, all stored rows are returned.
     """
-    days = ", ".join(str(number) for (number,) in arrivals.select(day).distinct().collect())
+    days = arrivals.select(day).distinct().take(_MOST_LISTED_DAYS + 1)
     if not days:
         return stored.limit(0)
-    return stored.withColumn("_day", day).where(f"_day IN ({days})").drop("_day")
+    if len(days) > _MOST_LISTED_DAYS:
+        return stored
+    listed = ", ".join(str(number) for (number,) in days)
+    return stored.withColumn("_day", day).where(f"_day IN ({listed})").drop("_day")
 
 
 def split_at(rows: DataFrame, timestamp: str, days: Sequence[date]) -> list[DataFrame]:

@@ -1,21 +1,29 @@
-"""A Spark session with the settings that suit the warehouse's jobs."""
+"""A Spark session with the settings that suit the warehouse's jobs.
+
+The jobs give the same results in any session; these settings only make them faster.
+"""
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# The jobs give the same results without these; they only make them faster.
-TUNING = {
+# Settings that Spark reads only when it starts.
+_AT_START = {
+    # A load runs more distinct pieces of generated code than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+# Settings that give way to those of the cluster, of ``spark-submit`` and of the caller.
+_DEFAULTS = {
     # Split a hot key's join even if that takes another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spare the orders a sort when each task's share of the products is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # A load runs more distinct pieces of generated code than Spark keeps by default.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     # Unlike the default type, this one lets a filter on time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
 }
 
 
@@ -23,7 +31,9 @@ def open_session(
     app_name: str = "tillhouse", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Master, memory and partition counts are left to ``spark-submit``."""
-    conf = SparkConf().setAll([*TUNING.items(), *(settings or {}).items()])
-    conf.setIfMissing("spark.sql.session.timeZone", "UTC")
-    conf.setIfMissing("spark.ui.enabled", "false")
-    return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map={**_AT_START, **(settings or {})})
+    spark = builder.getOrCreate()
+    for name, value in _DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

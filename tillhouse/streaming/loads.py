@@ -1,15 +1,18 @@
 """Stream jobs that pass rows on: into the clean table, the store or the star."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.errors import InputError
 from tillhouse.functions.times import date_key, utc_day
 from tillhouse.operators.days import on_same_days
 from tillhouse.operators.frames import literal_rows
 from tillhouse.operators.joins import join_alike
 from tillhouse.operators.parallel import run_together
+from tillhouse.plans.dimensions import DIMENSIONS
 from tillhouse.plans.intake import complete_rows, incomplete_rows, with_sale_time
 from tillhouse.plans.normalize import load_rows
 from tillhouse.plans.star import load_orders, today
@@ -85,6 +88,11 @@ def normalize_rows() -> StreamJob:
     return StreamJob("normalize", TILL_ROWS, lambda rows: rows.select(*KEPT_COLUMNS), write)
 
 
+def load_files() -> StreamJob:
+    """As ``normalize_rows``, but straight from arriving till files."""
+    return replace(normalize_rows(), name="load-files", source=None)
+
+
 def load_facts(run_date: date | None = None) -> StreamJob:
     """Make arriving orders facts or rejects, against the dimensions that the star has.
 
@@ -93,6 +101,8 @@ def load_facts(run_date: date | None = None) -> StreamJob:
     """
 
     def write(star: FolderStore, orders: DataFrame, load: str) -> None:
+        if not all(star.exists(dimension.table) for dimension in DIMENSIONS):
+            raise InputError(f"{star.root} lacks a dimension, so every order would be rejected")
         load_orders(star, orders, run_date or _first_tried(star, load), load)
 
     return StreamJob("facts", ORDER, ORDER.conform, write)
