@@ -21,7 +21,7 @@ from tests.support import (
     till_row,
     write_data_folder,
 )
-from tillhouse.audits.branches import spelling_groups
+from tillhouse.audits.names import spelling_groups
 from tillhouse.functions.times import during
 from tillhouse.models import imputation, queries
 from tillhouse.models.assortment import quantity_limits
