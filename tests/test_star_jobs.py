@@ -121,6 +121,13 @@ def test_adding_a_month_changes_no_row_and_adds_nothing_twice(awkward_store, sto
     assert next(facts) == next(facts)
 
 
+def test_surrogate_ids_do_not_depend_on_partitioning(spark, awkward_store, store, whole_star):
+    awkward_store.replace(PRODUCT, awkward_store.read(PRODUCT).repartition(3))
+    with settings(spark, AS_IF_LARGE):
+        load_dimensions(awkward_store, store)
+    assert_same_tables(store, whole_star, DIM_PRODUCT)
+
+
 def test_keys_given_in_many_tasks_and_two_loads_find_their_rows(
     spark, awkward_store, store, whole_star
 ):
