@@ -21,6 +21,7 @@ from tillhouse.errors import ConfigurationError
 from tillhouse.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope_folder", default=None)
 
@@ -88,6 +89,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     return ScratchTable.write(rows).read()
 
 
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """As ``materialize``, for a large table whose files should go as soon as the block ends."""
+    table = ScratchTable.write(rows)
+    try:
+        yield table.read()
+    finally:
+        file_system, path = filesystem.resolve(table.spark, table.folder)
+        file_system.delete(path, True)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, free each action's shuffle files when it ends, instead of some time later."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def file_number() -> Column:
     """For a row read from a ``ScratchTable``, the number of the task that wrote it."""
     return F.expr("int(substring_index(substring_index(_metadata.file_name, '-', 2), '-', -1))")
