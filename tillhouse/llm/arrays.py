@@ -25,3 +25,8 @@ def spanning_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
+
+
+def sum_rows(groups: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
+    """For each group number below ``count``, the sum of its rows."""
+    return np.column_stack([np.bincount(groups, column, count) for column in rows.T])

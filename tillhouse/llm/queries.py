@@ -11,13 +11,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import ConfigurationError
-from tillhouse.llm import byte_pairs, mixing, secret_scan, simhash, word_pieces
+from tillhouse.llm import (
+    byte_pairs,
+    embedding_dedup,
+    mixing,
+    multi_index,
+    passages,
+    personal_data,
+    secret_scan,
+    simhash,
+    toxicity,
+    word_pieces,
+)
 from tillhouse.llm.spans import listing
 
 SOURCE_WEIGHTS = (1, 2, 3)
 BYTE_PAIR_FILE = "byte_bpe_50k.json"
 WORD_PIECE_FILE = "piece_bpe_32k.model"
 
+_IS_HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -30,6 +43,12 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def search_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings, by cosine, of each one whose id is divisible by 50."""
+    rows = read_table(spark, data_dir, "embeddings")
+    return multi_index.nearest_neighbours(rows, rows.where("vec_id % 50 = 0"), count=5)
+
+
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the credentials of each known form, and all spans that look like secrets."""
     found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"))
@@ -50,6 +69,22 @@ def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the ``held_out`` fifth."""
+    docs = read_table(spark, data_dir, "documents")
+    return toxicity.score_texts(docs, toxicity_model(docs, data_dir)).select(
+        "doc_id",
+        F.expr(_IS_HELD_OUT).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    return toxicity.train(docs, labels.where(f"NOT {_IS_HELD_OUT}"))
+
+
 def count_word_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of greedy word pieces, of words and of unknown words."""
     vocabulary = word_pieces.read_vocabulary(vocabulary_path(WORD_PIECE_FILE))
@@ -57,6 +92,31 @@ def count_word_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_tokens", "n_words", "n_unknown")
 
 
+def group_near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.9, its group, and whether it is the group's first."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), 0.9)
+
+
+def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that an earlier one nearly has too."""
+    cut = passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return cut.select(
+        "doc_id",
+        (F.col("removed_words") > 0).alias("has_repeats"),
+        "removed_words",
+        F.array_distinct("passages.source_id").alias("source_doc_ids"),
+        "passages",
+        "text",
+    )
+
+
+def scan_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the personal data in each standard form, and all spans that would be redacted."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, personal_data.Detector.default(spark))
+    return _span_report(found, "personal_data", personal_data.KINDS, lambda span: span["is_certain"])
+
+
 def round_trip_byte_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of its ids and of their decoding."""
     tokenizer = byte_pairs.BytePairTokenizer.from_file(vocabulary_path(BYTE_PAIR_FILE))

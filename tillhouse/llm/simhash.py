@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillhouse.llm.arrays import spanning_links
+from tillhouse.llm.groups import with_component_ids
 from tillhouse.llm.workers import as_bytes, map_texts, ship_library
-from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import join_alike
 from tillhouse.sources.scratch import materialize
@@ -91,11 +91,7 @@ def near_duplicate_groups(
     rows = materialize(docs.select(F.col(id_column).alias("id"), fingerprint.alias("node")))
     nodes = materialize(rows.groupBy("node").agg(F.min("id").alias("id")))
     links = hamming_links(nodes.select("node"), max_distance, bucket_limit)
-
-    placed = nodes.join(connected_components(links), "node", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "node"))
-    lowest = placed.groupBy("component").agg(F.min("id").alias("component_id"))
-    named = join_alike(placed, lowest, ["component"]).select("node", "component_id")
+    named = with_component_ids(nodes, links).drop("id")
     return join_alike(rows, named, ["node"]).toDF(id_column, "fingerprint", "component_id")
 
 

@@ -67,6 +67,11 @@ def even_slices(texts: pa.Array) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)]))
 
 
+def row_slices(batches: Iterator[pa.RecordBatch], most_rows: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(start, most_rows) for start in range(0, len(batch), most_rows))
+
+
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """The texts in UTF-8, where ``split`` and ``lower`` heed only ASCII."""
     return texts.cast(pa.large_binary()).to_pylist()
