@@ -29,6 +29,9 @@ _MOST_TOKENS = 1024
 _ODD = 0x9E3779B97F4A7C15
 _LOW_HALF = 2**32 - 1
 
+# The golden ratio's share of 2^32, whose multiples spread out evenly.
+_SCRAMBLE = 0x9E3779B1
+
 
 @dataclass(frozen=True)
 class PassageRule:
@@ -101,7 +104,8 @@ def compact_windows(
     sizes = np.array([len(tokens) for tokens in texts])
     starts = np.cumsum(sizes) - sizes
     tokens = np.concatenate([*texts, np.zeros(1, np.uint64)])
-    scrambled = np.append(ranges(np.zeros_like(sizes), sizes), 0).view(np.uint64) * _ODD & _LOW_HALF
+    places = np.append(ranges(np.zeros_like(sizes), sizes), 0)
+    scrambled = places.view(np.uint64) * _SCRAMBLE & _LOW_HALF
     for function in range(rule.hashes):
         hashes = tokens * (xxh3_64_intdigest(bytes([function])) | 1)
         keys = hashes & _LOW_HALF << 32 | scrambled
@@ -109,7 +113,7 @@ def compact_windows(
         while (is_wide := bounds[:, 1] - bounds[:, 0] >= rule.tokens).any():
             owners, bounds = owners[is_wide], bounds[is_wide]
             lowest = np.minimum.reduceat(keys[: bounds[-1, 1] + 1], bounds.ravel())[::2]
-            centres = (lowest * pow(_ODD, -1, 2**32) & _LOW_HALF).view(np.int64)
+            centres = (lowest * pow(_SCRAMBLE, -1, 2**32) & _LOW_HALF).view(np.int64)
             left, right = bounds.T - starts[owners]
             first = np.maximum(left, centres - rule.tokens + 1)
             last = np.minimum(centres, right - rule.tokens)
