@@ -36,11 +36,16 @@ CLASSES = (
 
 # Candidates that match one of these in full are harmless.
 ALLOW_LIST = (
-    r"[0-9]+",  # plain numbers
-    r"(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?![a-z0-9])|[/_+-]++(?:v?[0-9]{1,4}+(?![A-Za-z0-9]))?)++",  # names
-    r"(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}",  # UUIDs
-    r"sha(?:1|256|384|512)-.*",  # integrity digests of web pages and lock files
-    r"(?i).*(?:example|placeholder|changeme|redacted|abcdefghij|0123456789).*",  # samples
+    # Plain numbers.
+    r"[0-9]+",
+    # Words, and names and paths that are made of words.
+    r"(?:[A-Za-z][a-z]++|[A-Z]{2,}+(?![a-z0-9])|[/_+-]++(?:v?[0-9]{1,4}+(?![A-Za-z0-9]))?)++",
+    # UUIDs.
+    r"(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}",
+    # The integrity digests of web pages and lock files.
+    r"sha(?:1|256|384|512)-.*",
+    # Sample values and lists of an alphabet.
+    r"(?i).*(?:example|placeholder|changeme|redacted|abcdefghij|0123456789).*",
 )
 
 # The forms that count as secrets whatever their entropy, and what a match must also end in.
