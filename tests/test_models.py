@@ -196,11 +196,11 @@ def test_every_branch_is_in_the_segment_with_the_nearest_centre(spark, any_data)
 
 
 @pytest.mark.parametrize(("distinct_points", "copies"), [(2, 3), (8, 1), (60, 1)])
-def test_clusters_settle_also_beyond_the_sample(spark, distinct_points, copies):
+def test_clusters_settle_near_the_best_split(spark, distinct_points, copies):
     points = np.random.default_rng(0).random((distinct_points, 3)).repeat(copies, axis=0)
     types = {"n": "int", "point": "array<double>"}
     source = literal_rows(spark, types, list(enumerate(points.tolist())))
-    result = cluster(source, "point", 4, sample_size=10)
+    result = cluster(source, "point", 4)
     _, labels, distances = zip(*rows_of(result, "n", "cluster", "distance"))
 
     assert_settled(points, np.array(labels), distances)
@@ -210,6 +210,15 @@ def test_clusters_settle_also_beyond_the_sample(spark, distinct_points, copies):
         assert squared_error(points, np.array(labels)) <= 1.2 * best + 1e-12
 
 
+def test_three_distinct_points_among_many_similar_ones_get_their_own_clusters(spark):
+    noise = ", ".join(f"pmod(xxhash64(id, {axis}), 1000) / 2e5" for axis in range(3))
+    point = f"transform(array({noise}), (x, axis) -> x + IF(axis = id, 1, 0)) AS point"
+    points = spark.range(20_003).selectExpr("id", point)
+    rows = rows_of(cluster(points, "point", 4), "id", "cluster")
+    labels = [label for _, label in rows]
+    assert len(set(labels[:4])) == 4 and len(set(labels[3:])) == 1
+
+
 def test_quantity_limits_equal_those_of_clipping_every_order(spark, any_data):
     per_line = f"SELECT productline_id, list(quantity) {WITH_PRODUCT} WHERE quantity > 0 GROUP BY 1"
     expected = []

@@ -1,11 +1,14 @@
 """k-means that runs until no point would change its cluster.
 
-The result of k-means hangs on where it starts, and MLlib starts once. Here many starts are tried on
-a bounded sample, which costs no pass over the points. Lloyd's algorithm then runs on all points
-from the best of them.
+The result of k-means hangs on where it starts, and MLlib starts once. Here many starts are drawn
+from all points and improved side by side, so that they share each pass. The cheapest then goes on
+alone. Tasks reduce their points to a row per start and cluster, and only centres are collected.
 """
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -13,35 +16,24 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import ConvergenceError
 from tillhouse.functions.arrays import number_array, squared_distance
+from tillhouse.sources.scratch import temporary_table
 
 _STARTS = 48
+_SHARED_PASSES = 5
 _TOLERANCE = 1e-12
 _MAX_PASSES = 1000
 
 
-def cluster(
-    points: DataFrame, column: str, k: int, seed: int = 0, sample_size: int = 2000
-) -> DataFrame:
+def cluster(points: DataFrame, column: str, k: int, seed: int = 0) -> DataFrame:
     """Add each point's ``cluster``, from 0, and its ``distance`` from that cluster's mean.
 
     ``column`` holds arrays of one length. All ``k`` clusters are used if that many points differ.
-    The points are read once per pass, so they should be a written table.
     """
-    sample = (
-        points.groupBy(column).count().orderBy(F.xxhash64(column, F.lit(seed))).take(sample_size)
-    )
-    if not sample:
-        return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
-    vectors, weights = (np.array(values, dtype=float) for values in zip(*sample))
-    centres = _best_start(vectors, weights, min(k, len(sample)), np.random.default_rng(seed))
-
-    for _ in range(_MAX_PASSES):
-        assigned = _assign(points, column, centres)
-        moved = _means(assigned, column, len(centres))
-        if np.abs(moved - centres).max() <= _TOLERANCE:
-            return assigned
-        centres = moved
-    raise ConvergenceError(f"the clusters did not settle in {_MAX_PASSES} passes")
+    with temporary_table(points.groupBy(F.col(column).alias("point")).count()) as distinct:
+        k = min(k, distinct.count())
+        if not k:
+            return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
+        return _assign(points, column, _settle(distinct, _best_start(distinct, k, seed)))
 
 
 def _assign(points: DataFrame, column: str, centres: np.ndarray) -> DataFrame:
@@ -54,51 +46,93 @@ def _assign(points: DataFrame, column: str, centres: np.ndarray) -> DataFrame:
     )
 
 
-def _means(assigned: DataFrame, column: str, k: int) -> np.ndarray:
-    """Each cluster's mean. A cluster without points moves to the point that is served worst."""
-    found = (
-        assigned.groupBy("cluster")
-        .agg(
-            Summarizer.mean(array_to_vector(F.col(column))).alias("mean"),
-            F.max(F.struct("distance", column)).alias("farthest"),
-        )
-        .collect()
-    )
-    means = {row.cluster: row.mean.toArray() for row in found}
-    _, worst_served = max(row.farthest for row in found)
-    return np.array([means.get(number, worst_served) for number in range(k)])
+def _best_start(points: DataFrame, k: int, seed: int) -> np.ndarray:
+    starts = [[] for _ in range(_STARTS)]
+    for number in range(k):
+        for start, point in _draw(points, np.array(starts), (seed, number)):
+            starts[start].append(point)
+    for _ in range(_SHARED_PASSES):
+        starts, costs = _move(points, np.array(starts))
+    return starts[costs.argmin()]
+
+
+def _settle(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+    for _ in range(_MAX_PASSES):
+        (moved,), _ = _move(points, centres[None])
+        if np.abs(moved - centres).max() <= _TOLERANCE:
+            return centres
+        centres = moved
+    raise ConvergenceError(f"the clusters did not settle in {_MAX_PASSES} passes")
+
 
+def _draw(points: DataFrame, starts: np.ndarray, seed: tuple[int, ...]) -> list:
+    """k-means++: a next centre per start, with odds that grow with the distance from its others.
 
-def _best_start(
-    vectors: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    draws = (_spread(vectors, weights, k, random) for _ in range(_STARTS))
-    starts = (_settle(vectors, weights, centres) for centres in draws)
-    return min(starts, key=lambda centres: weights @ _squares(vectors, centres).min(axis=1))
+    Every point waits for a random time, the shorter the better its odds, and the first is drawn.
+    """
+    salts = np.random.default_rng(seed).integers(2**64, size=len(starts), dtype=np.uint64) | 1
 
+    def first(start: int, vectors: np.ndarray, batch: pa.RecordBatch) -> Iterator[dict]:
+        squares = [((vectors - centre) ** 2).sum(axis=1) for centre in starts[start]]
+        odds = batch["count"].to_numpy() * (np.min(squares, axis=0) if squares else 1)
+        luck = (batch["hash"].to_numpy().view(np.uint64) * salts[start] >> 12) + 0.5
+        speeds = odds / -np.log(luck / 2**52)
+        yield {"start": start, "speed": speeds.max(), "point": vectors[speeds.argmax()]}
 
-def _spread(
-    vectors: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """k-means++: draw each centre with odds that grow with the distance from those drawn before."""
-    chosen, odds = [], weights
-    for _ in range(k):
-        chosen.append(random.choice(len(vectors), p=odds / odds.sum()))
-        odds = weights * _squares(vectors, vectors[chosen]).min(axis=1)
-    return vectors[chosen]
+    hashed = points.withColumn("hash", F.xxhash64("point"))
+    firsts = _per_start(hashed, len(starts), first, "start long, speed double, point array<double>")
+    return firsts.groupBy("start").agg(F.max_by("point", "speed")).collect()
 
 
-def _settle(vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    labels = None
-    for _ in range(_MAX_PASSES):
-        previous, labels = labels, _squares(vectors, centres).argmin(axis=1)
-        if np.array_equal(labels, previous):
-            break
+def _move(points: DataFrame, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each start's cluster means and its cost. An empty cluster moves to the point served worst."""
+
+    def summarize(start: int, vectors: np.ndarray, batch: pa.RecordBatch) -> Iterator[dict]:
+        squares = np.array([((vectors - centre) ** 2).sum(axis=1) for centre in starts[start]])
+        labels, counts = squares.argmin(axis=0), batch["count"].to_numpy()
         for label in np.unique(labels):
             members = labels == label
-            centres[label] = np.average(vectors[members], axis=0, weights=weights[members])
-    return centres
+            own = squares[label, members]
+            yield {
+                "start": start,
+                "cluster": label,
+                "size": counts[members].sum(),
+                "mean": np.average(vectors[members], axis=0, weights=counts[members]),
+                "cost": own @ counts[members],
+                "square": own.max(),
+                "point": vectors[members][own.argmax()],
+            }
+
+    schema = (
+        "start long, cluster long, size long, mean array<double>, cost double,"
+        " square double, point array<double>"
+    )
+    found = (
+        _per_start(points, len(starts), summarize, schema)
+        .groupBy("start", "cluster")
+        .agg(
+            Summarizer.mean(array_to_vector(F.col("mean")), F.col("size")).alias("mean"),
+            F.sum("cost").alias("cost"),
+            F.max(F.struct("square", "point")).alias("farthest"),
+        )
+        .collect()
+    )
+    moved, costs = np.empty_like(starts), np.zeros(len(starts))
+    for row in sorted(found, key=lambda row: row.farthest):
+        moved[row.start] = row.farthest.point
+    for row in found:
+        moved[row.start, row.cluster] = row.mean.toArray()
+        costs[row.start] += row.cost
+    return moved, costs
+
+
+def _per_start(points: DataFrame, starts: int, reduce: Callable, schema: str) -> DataFrame:
+    """The rows that ``reduce`` makes of each batch of points for each start."""
 
+    def reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = batch["point"].flatten().to_numpy().reshape(len(batch), -1)
+            rows = [row for start in range(starts) for row in reduce(start, vectors, batch)]
+            yield pa.RecordBatch.from_pylist(rows)
 
-def _squares(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((vectors[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+    return points.mapInArrow(reduce_batches, schema)
