@@ -1,4 +1,5 @@
 import gzip
+from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -9,7 +10,16 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, frame, order, rows_of, settings, till_row, write_data_folder
+from tests.support import (
+    AS_IF_LARGE,
+    frame,
+    order,
+    plan_of,
+    rows_of,
+    settings,
+    till_row,
+    write_data_folder,
+)
 from tillhouse.errors import ConfigurationError, InputError
 from tillhouse.schema import (
     BRANCH,
@@ -21,10 +31,11 @@ from tillhouse.schema import (
     UNDATED_ROWS,
     Table,
 )
-from tillhouse.sources.database import DatabaseSettings
+from tillhouse.sources.database import DatabaseSettings, DatabaseStore
 from tillhouse.sources.folders import DataFolder, FolderStore
 from tillhouse.sources.scratch import materialize, new_folder, scratch_scope
 from tillhouse.sources.till_files import delivery_name, read_till_files, restore_till_files
+from tillhouse.streaming import loads, runner
 
 
 @pytest.fixture(params=["store", "database"])
@@ -53,6 +64,30 @@ def test_a_bad_cell_is_null_and_leaves_its_line_alone(spark, tmp_path):
     ]
 
 
+def test_only_the_first_line_and_lines_of_spaces_are_skipped_in_batch_and_stream(
+    spark, store, tmp_path
+):
+    # Made-up files with a blank first line, a lone tab, very wide lines and a second header.
+    files = {
+        "blank.csv": ["", "first sale", "\t", "  ", "", "wide" + ",x" * 300_000],
+        "again.csv": [TILL_HEADER, TILL_HEADER, '"quoted, wide"' + ',""' * 300_000],
+        "long.csv": ["0", *map(str, range(12_000))],
+        "empty.csv": [],
+    }
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name, lines in files.items():
+        (landing / name).write_text("\n".join(lines))
+    invoices = ["first sale", "\t", "wide", "Invoice ID", "quoted, wide", *map(str, range(12_000))]
+    expected = sorted((invoice,) for invoice in invoices)
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "25k"}):
+        assert rows_of(read_till_files(spark, str(landing)), "invoice") == expected
+    runner.start(loads.ingest_files(), str(landing), store).awaitTermination()
+    assert rows_of(store.read(loads.INCOMPLETE_ARRIVALS), "invoice") == expected
+    assert "Exchange" not in plan_of(read_till_files(spark, str(landing)))
+
+
 def test_missing_input_is_reported(spark, tmp_path):
     with pytest.raises(InputError, match="absent"):
         read_till_files(spark, str(tmp_path / "absent"))
@@ -194,6 +229,17 @@ def test_database_settings_come_from_the_session_and_stay_out_of_logs(spark):
     assert "made-up" not in repr(found)
 
 
+def test_the_configured_driver_class_makes_the_connection(spark, database):
+    def connect(class_name: str) -> None:
+        chosen = replace(database.settings, properties={"driver": class_name})
+        DatabaseStore(spark, chosen).create_tables([CITY])
+
+    with pytest.raises(ConfigurationError, match="org.example.Absent"):
+        connect("org.example.Absent")
+    connect("org.apache.derby.iapi.jdbc.AutoloadedDriver")
+    assert database.read(CITY).isEmpty()
+
+
 def test_a_scope_removes_only_its_own_scratch_files(spark):
     outside = materialize(spark.range(3))
     with scratch_scope(spark):

@@ -37,7 +37,7 @@ class DatabaseSettings:
         """Read the settings ``spark.tillhouse.jdbc.*``.
 
         Those other than ``url``, ``connections`` and ``batchRows``, such as ``user`` and
-        ``password``, become properties of every connection.
+        ``password``, become properties of every connection. ``driver`` names the JDBC class.
         """
         settings = {
             name.removeprefix(SETTINGS_PREFIX): value
@@ -64,7 +64,9 @@ class DatabaseStore:
         self.spark = spark
         self.settings = settings
 
-    def create_tables(self, tables: Sequence[Table]) -> None:
+    def create_tables(
+        self, tables: Sequence[Table], without_nulls: Sequence[Table] = NORMALIZED_TABLES
+    ) -> None:
         """Create those of the tables that are missing; parents must come before their children."""
         with self._transaction() as connection:
             catalog = connection.getMetaData()
@@ -73,7 +75,7 @@ class DatabaseStore:
                 if not _has_row(catalog.getSchemas(None, layer)):
                     _update(connection, f'CREATE SCHEMA "{layer}"')
                 if not _is_created(connection, table):
-                    _update(connection, table_definition(table))
+                    _update(connection, table_definition(table, table in without_nulls))
 
     def exists(self, table: Table) -> bool:
         with self._transaction() as connection:
@@ -208,9 +210,9 @@ def configured_or_embedded_database(spark: SparkSession) -> Iterator[DatabaseSto
                 raise
 
 
-def table_definition(table: Table) -> str:
-    """``CREATE TABLE`` with primary and foreign keys; the normalised store allows no nulls."""
-    required = table.columns if table in NORMALIZED_TABLES else (*table.key, *table.references)
+def table_definition(table: Table, without_nulls: bool) -> str:
+    """``CREATE TABLE`` with primary and foreign keys, which never allow nulls."""
+    required = table.columns if without_nulls else (*table.key, *table.references)
     clauses = [
         f'"{name}" {_database_type(sql_type)}' + (" NOT NULL" if name in required else "")
         for name, sql_type in table.types.items()
@@ -240,7 +242,23 @@ def _connect(spark: SparkSession, url: str, properties: Mapping[str, str]):
     java_properties = spark._jvm.java.util.Properties()
     for name, value in properties.items():
         java_properties.setProperty(name, value)
-    return spark._jvm.java.sql.DriverManager.getConnection(url, java_properties)
+    if "driver" not in properties:
+        return spark._jvm.java.sql.DriverManager.getConnection(url, java_properties)
+    connection = _load_driver(spark, properties["driver"]).connect(url, java_properties)
+    if connection is None:
+        raise ConfigurationError(f"{properties['driver']} does not accept the database's address")
+    return connection
+
+
+def _load_driver(spark: SparkSession, class_name: str):
+    """Unlike ``DriverManager``, the session's class loader also sees what ``--jars`` has added."""
+    loader = spark._jvm.java.lang.Thread.currentThread().getContextClassLoader()
+    try:
+        return loader.loadClass(class_name).newInstance()
+    except Py4JJavaError as error:
+        raise ConfigurationError(
+            f"cannot load {class_name}; check {SETTINGS_PREFIX}driver and the class path"
+        ) from error
 
 
 @contextmanager

@@ -3,6 +3,8 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,19 +14,19 @@ from tillhouse.errors import InputError
 from tillhouse.functions.text import is_blank, strict_number
 from tillhouse.schema import KEPT_TYPES, TEXT, TILL_HEADER, TILL_TYPES
 
-_CELLS = ", ".join(f"{name} string" for name in TILL_TYPES)
-_CSV_OPTIONS = {
-    "header": True,
-    "mode": "PERMISSIVE",
-    "escape": '"',
-    "maxColumns": 250_000,
-    "recursiveFileLookup": True,
-}
+# Unless told so, a stream skips the files that are a week older than the newest it has seen.
+ANY_FILE_AGE = {"maxFileAge": "3650000d"}
+
+# A comma and the cell after it. Quotes count only around a whole cell, and are left out.
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
+_CELL = f',(?:"(?={_QUOTED_TEXT}"(?![^,])))?+((?<="){_QUOTED_TEXT}|[^,]*+)'
+
 _READ_FAILURES = ("PATH_NOT_FOUND", "FAILED_READ_FILE")
 
 # No line holds a line break. With that as the only special character, lines are written unchanged.
 _VERBATIM_OPTIONS = {
     **dict.fromkeys(("sep", "quote", "escape", "comment"), "\r"),
+    "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -33,12 +35,17 @@ _VERBATIM_OPTIONS = {
 def read_till_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per data line, with the kept columns in their declared types.
 
-    Cells count by position, whatever the header says. A cell that is empty, absent or not of its
-    type becomes null and leaves the others alone; surplus cells and blank lines are ignored.
+    A file's first line is its header, whatever it holds, and cells count by position. A cell that
+    is empty, absent or not of its type becomes null and leaves the others alone. Surplus cells and
+    lines of nothing but spaces are ignored.
     """
+    return read_with_source_files(spark, path).drop("source_file")
+
+
+def read_with_source_files(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of ``read_till_files``, each with the ``source_file`` it came in."""
     with reporting_unreadable(path):
-        cells = spark.read.schema(_CELLS).options(**_CSV_OPTIONS).csv(path)
-    return cells.select(*_typed_cells())
+        return _till_rows(spark.read.text(path, recursiveFileLookup=True))
 
 
 def delivery_name(spark: SparkSession, path: str) -> str:
@@ -62,10 +69,9 @@ def reporting_unreadable(path: str) -> Iterator[None]:
 
 
 def watch_till_files(spark: SparkSession, folder: str, batch_bytes: int) -> DataFrame:
-    """The rows of ``read_till_files`` as a stream, each with the ``source_file`` it came in."""
-    reader = spark.readStream.schema(_CELLS).options(maxBytesPerTrigger=batch_bytes, **_CSV_OPTIONS)
-    source_file = F.col("_metadata.file_path").alias("source_file")
-    return reader.csv(folder).select(*_typed_cells(), source_file)
+    """The rows of ``read_with_source_files`` as a stream."""
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, **ANY_FILE_AGE)
+    return _till_rows(reader.text(folder, recursiveFileLookup=True))
 
 
 def restore_till_files(lines: DataFrame, folder: str, by_file: bool = False) -> None:
@@ -74,15 +80,12 @@ def restore_till_files(lines: DataFrame, folder: str, by_file: bool = False) ->
     Every task writes the lines that it has, so nothing is shuffled. ``by_file`` instead gathers
     them in a subfolder per archived file, where a long file comes back in pieces.
     """
-    # CSV readers skip a line of tabs or other control characters as blank; quoted, it stays a cell.
-    only_controls = F.col("line").rlike(r"\A[\x00-\x20]+\z")
-    line = F.when(only_controls, F.format_string('"%s"', "line")).otherwise(F.col("line"))
     subfolders = ["file_id"] if by_file else []
-    data_lines = lines.where((F.col("line_no") != 1) & ~is_blank("line"))
+    data_lines = lines.where("line_no != 1")
     if by_file:
         data_lines = data_lines.hint("rebalance", *subfolders)
     (
-        data_lines.select(*subfolders, line.alias(TILL_HEADER))
+        data_lines.select(*subfolders, F.col("line").alias(TILL_HEADER))
         .write.partitionBy(*subfolders)
         .options(**_VERBATIM_OPTIONS)
         .csv(folder, header=True)
@@ -94,8 +97,47 @@ def restored_file_id(path: str) -> Column:
     return F.regexp_extract(path, r"/file_id=(-?\d+)/[^/]+\z", 1).try_cast("bigint")
 
 
-def _typed_cells() -> list[Column | str]:
-    return [
-        name if sql_type == TEXT else strict_number(name, sql_type).alias(name)
-        for name, sql_type in KEPT_TYPES.items()
-    ]
+def _till_rows(lines: DataFrame) -> DataFrame:
+    """Split lines of text. Spark's CSV reader would skip some lines and fail on very wide ones."""
+    cells = f"""IF(
+        contains(line, '"'),
+        regexp_extract_all(',' || line, r'{_CELL}', 1),
+        split(line, ',', {len(TILL_TYPES) + 1}))"""
+    named = (f"nullif(get(cells, {place}), '') AS {name}" for place, name in enumerate(TILL_TYPES))
+    return (
+        lines.select(
+            F.make_valid_utf8("value").alias("line"),
+            F.col("_metadata.file_path").alias("source_file"),
+            _is_first_line().alias("is_header"),
+        )
+        .where(~F.col("is_header") & ~is_blank("line"))
+        # Filters cannot move below a generator, so a line is split once and not again for each.
+        .selectExpr("source_file", f"explode(array({cells})) AS cells")
+        .selectExpr("source_file", *named)
+        .select(*(_typed(*column) for column in KEPT_TYPES.items()), "source_file")
+    )
+
+
+def _is_first_line() -> Column:
+    """Whether a scanned line opens its file; no built-in function can tell without a shuffle.
+
+    A task reads its pieces of files in order. Python sees one number per line, which names the file
+    if the piece is its first, and marks where that number changes.
+    """
+
+    @F.arrow_udf("boolean")
+    def changes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = 0
+        for batch in batches:
+            files = np.append(previous, batch.to_numpy())
+            yield pa.array((files[1:] != files[:-1]) & (files[1:] != 0))
+            previous = files[-1]
+
+    file = "IF(_metadata.file_block_start = 0, xxhash64(_metadata.file_path) | 1, 0)"
+    return changes.asNondeterministic()(F.expr(file))
+
+
+def _typed(name: str, sql_type: str) -> Column:
+    if sql_type == TEXT:
+        return F.expr(f"""replace({name}, '""', '"') AS {name}""")
+    return strict_number(name, sql_type).alias(name)
