@@ -2,7 +2,7 @@
 
 import csv
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
@@ -12,7 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tillhouse.definitions import sql_definition
 from tillhouse.schema import (
@@ -33,6 +33,8 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+_ROWS_MOVED = {"Exchange": "shuffleRecordsWritten", "BroadcastExchange": "numOutputRows"}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -173,6 +175,42 @@ def plan_of(rows: DataFrame) -> str:
     return describe(rows._jdf.queryExecution(), "formatted")
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute the rows, and count all that their plan shuffles or broadcasts on the way."""
+
+    def moved(step) -> int:
+        name = step.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return moved(step.executedPlan())
+        if name.endswith("QueryStage"):
+            return moved(step.plan())
+        metric = _ROWS_MOVED.get(name)
+        children = step.children()
+        below = sum(moved(children.apply(number)) for number in range(children.size()))
+        return below + (step.metrics().apply(metric).value() if metric else 0)
+
+    rows.collect()
+    return moved(rows._jdf.queryExecution().executedPlan())
+
+
+@contextmanager
+def watching_writes(look: Callable[[DataFrame], object]) -> Iterator[list]:
+    """Gather what ``look`` says about each frame that is written as Parquet or to a table."""
+    seen = []
+
+    def watched(write: Callable) -> Callable:
+        def looking_first(writer: DataFrameWriter, *arguments, **options):
+            seen.append(look(writer._df))
+            return write(writer, *arguments, **options)
+
+        return looking_first
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("save", "parquet"):
+            patch.setattr(DataFrameWriter, name, watched(getattr(DataFrameWriter, name)))
+        yield seen
+
+
 def files_under(folder: str) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 

@@ -86,9 +86,10 @@ def test_batches_start_at_midnight_and_lose_no_row(spark):
     assert [batch.count() for batch in batches] == [1, 1, 2]
 
 
-@pytest.mark.parametrize(("days", "kept"), [(0, 0), (3, 3), (6000, 9000)])
-def test_stored_rows_are_narrowed_to_the_arrivals_days_unless_these_are_many(spark, days, kept):
-    assert on_same_days(spark.range(9000), spark.range(days), F.col("id")).count() == kept
+@pytest.mark.parametrize("days", [0, 3, 6000])
+def test_stored_rows_are_narrowed_to_the_arrivals_days_however_many(spark, days):
+    nearby = on_same_days(spark.range(20_000), spark.range(0, 3 * days, 3), "id")
+    assert rows_of(nearby) == [(3 * day,) for day in range(days)]
 
 
 def test_components_of_a_shuffled_chain_a_hub_and_a_cycle(spark):

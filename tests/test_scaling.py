@@ -1,19 +1,35 @@
 """What keeps the jobs fast on large data: pushdown, pruning, and no task with a whole hot key."""
 
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, frame, order, plan_of, rows_of, settings
+from tests.support import (
+    AS_IF_LARGE,
+    frame,
+    order,
+    plan_of,
+    rows_of,
+    settings,
+    shuffled_rows,
+    till_row,
+    watching_writes,
+)
 from tillhouse.catalog import QUERIES
 from tillhouse.operators.joins import join_alike
+from tillhouse.operators.numbering import number_rows
 from tillhouse.periods import CLOSING_DATE
+from tillhouse.plans.deliveries import append_new_sales, stored_orders_near
 from tillhouse.plans.dimensions import PRODUCTS
 from tillhouse.plans.facts import accepted_members, resolve_orders, valid_sales
+from tillhouse.plans.intake import storable_rows
+from tillhouse.plans.keying import key_orders
 from tillhouse.plans.star import fact_details, load_star, pending_orders
-from tillhouse.schema import ORDER, PRODUCT
+from tillhouse.schema import DIM_PRODUCT, FACT_ORDER, ORDER, PRODUCT, TILL_ROWS
 from tillhouse.sources.scratch import materialize
+from tillhouse.streaming.sessions import current_sessions, update_sessions
 
 ROWS = 60_000
 
@@ -23,6 +39,7 @@ AS_IF_SKEWED = AS_IF_LARGE | {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
 }
+ONLY_TINY_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "3k"}
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +69,52 @@ def test_a_best_selling_product_is_spread_over_tasks(spark, store, hot_orders):
         assert largest_task(resolve_orders(hot_orders, members)) < ROWS / 4
 
 
+def test_a_best_seller_is_spread_while_orders_get_their_ids(spark, store, hot_orders):
+    values = {name: F.lit(value) for name, value in till_row().items() if name != "received_at"}
+    price = F.col("product_id").cast("decimal(20,2)")
+    rows = number_rows(hot_orders.withColumns(values | {"unitprice": price}).drop("product_id"))
+    with settings(spark, AS_IF_SKEWED | ONLY_TINY_BROADCASTS):
+        assert largest_task(key_orders(store, rows, "load")) < ROWS / 4
+
+
+def test_a_best_seller_is_spread_when_facts_are_read_with_their_details(spark, store, hot_orders):
+    facts = hot_orders.withColumnRenamed("product_id", "product_key")
+    others = {name: F.lit(0) for name in FACT_ORDER.columns if name not in facts.columns}
+    store.append(FACT_ORDER, facts.withColumns(others))
+    products = [(n, n, "Tea", Decimal(n)) for n in range(1000)]
+    store.append(DIM_PRODUCT, frame(spark, DIM_PRODUCT, products))
+    with settings(spark, AS_IF_SKEWED):
+        assert largest_task(fact_details(store)) < ROWS / 4
+
+
+def test_a_delivery_with_stray_years_reads_only_its_days(spark, awkward_store):
+    days = ("1/1/2000", "1/5/2019", "1/6/2019", "3/1/2091")
+    sales = storable_rows(frame(spark, TILL_ROWS, [till_row(sale_date=day) for day in days]))
+    plan = plan_of(stored_orders_near(awkward_store, sales)).splitlines()
+    (pushed,) = (line for line in plan if line.startswith("PushedFilters"))
+    assert pushed.count("And(GreaterThanOrEqual(dt,") == pushed.count("LessThan(dt,") == 3
+
+
+def test_a_small_delivery_is_staged_once_and_moves_no_stored_products(spark, awkward_store):
+    products = spark.range(100, ROWS).selectExpr("id", "0", "id").toDF(*PRODUCT.columns)
+    awkward_store.append(PRODUCT, products)
+    delivery = frame(spark, TILL_ROWS, [till_row(invoice="new"), till_row(tax=None)])
+    with watching_writes(lambda rows: (rows.columns, shuffled_rows(rows))) as writes:
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+            assert append_new_sales(delivery, awkward_store, awkward_store, "load").new_orders == 1
+    assert sum({"sale_date", "dt"} <= set(columns) for columns, _ in writes) == 1
+    assert sum(moved for _, moved in writes) < 1000
+
+
+def test_a_small_batch_moves_no_stored_sessions(spark, store):
+    hours = "timestamp_seconds(id * 3600) AS dt"
+    update_sessions(store, spark.range(ROWS).selectExpr("0L branch_id", hours, "1 quantity"), "old")
+    late = frame(spark, ORDER, [order(0, dt=datetime(1971, 1, 1, 0, 30))])
+    with watching_writes(shuffled_rows) as moved:
+        update_sessions(store, late, "late")
+    assert sum(moved) < 20 and current_sessions(store).count() == ROWS - 1
+
+
 def test_a_hot_key_is_spread_when_joined_to_its_own_totals(spark, hot_orders):
     totals = hot_orders.groupBy("product_id").count().where("count > 0")
     with settings(spark, AS_IF_SKEWED):

@@ -4,8 +4,10 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import AS_IF_LARGE, Crash, CrashingStore, frame, order, rows_of, settings
+from tillhouse.audits.queries import audit_star_constraints, audit_written_star
 from tillhouse.audits.star import check_balance, star_differences
 from tillhouse.errors import ConservationError, InputError
 from tillhouse.operators.frames import literal_rows
@@ -33,6 +35,7 @@ from tillhouse.schema import (
     STAR_TABLES,
 )
 from tillhouse.sources.folders import DataFolder, FolderStore
+from tillhouse.streaming.loads import load_facts
 
 MARCH = date(2019, 3, 1)
 
@@ -171,6 +174,42 @@ def test_adding_sales_leaves_rejected_orders_to_the_replay(spark, awkward_store,
     assert (store.read(FACT_ORDER).count(), store.read(REJECTED_ORDER).count()) == (0, 1)
 
 
+@pytest.mark.parametrize("job", ["replay", "add", "restate", "stream"])
+def test_a_later_fact_beyond_the_calendar_gets_its_day(spark, awkward_store, store, job):
+    sale, next_day = frame(spark, ORDER, [order(1, dt=datetime(2019, 4, 2, 9))]), date(2019, 4, 3)
+    awkward_store.replace(ORDER, sale)
+    load_calendar(store)
+    load_dimensions(awkward_store, store)
+    if job == "replay":
+        load_orders(store, sale, date(2019, 4, 2))
+    {
+        "replay": lambda: replay_rejects(store, next_day),
+        "add": lambda: add_sales(awkward_store, store, next_day),
+        "restate": lambda: restate_orders(awkward_store, store, sale, next_day),
+        "stream": lambda: load_facts(next_day).write(store, sale, "batch"),
+    }[job]()
+    assert rows_of(store.read(FACT_ORDER), "date_key") == [(20190402,)]
+    assert rows_of(store.read(DIM_CALENDAR), "id")[89:] == [(20190331,), (20190401,), (20190402,)]
+
+
+def test_the_audits_find_faults_planted_in_a_written_star(spark, awkward_store, store):
+    awkward_store.replace(ORDER, frame(spark, ORDER, [order(1), order(2)]))
+    build_star(awkward_store, store, CLOSING_DATE)
+    faults = {"product_key": F.lit(-1), "date_key": F.lit(0), "invoice": F.lit("x" * 251)}
+    planted = store.read(FACT_ORDER).withColumns(faults | {"tax": F.lit(None)})
+    store.append(FACT_ORDER, planted)
+
+    broken_keys = audit_written_star(spark, store.root).where("violations > 0")
+    orphans = dict(rows_of(broken_keys, "column_name", "violations"))
+    assert orphans == {"date_key": 2, "product_key": 2}
+    broken = audit_star_constraints(spark, store.root).where("violations > 0")
+    assert [row[1:] for row in rows_of(broken) if row[0] == FACT_ORDER.flat_name] == [
+        ("not_null", "tax", 2),
+        ("unique", "order_id", 2),
+        ("width", "invoice", 2),
+    ]
+
+
 def test_differences_between_store_and_star_show_and_can_be_mended(spark, awkward_store, store):
     def differences() -> list[tuple]:
         return rows_of(star_differences(awkward_store, store), "missing", "surplus", "stale")

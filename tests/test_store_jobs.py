@@ -34,10 +34,13 @@ from tillhouse.schema import (
     NORMALIZED_TABLES,
     ORDER,
     PRODUCT,
+    QUARANTINES,
+    RELEASED_ROWS,
     TILL_ROWS,
     UNDATED_ROWS,
 )
 
+OUTPUTS = (*QUARANTINES, *NORMALIZED_TABLES)
 DELIVERY = [
     till_row(),
     till_row(),
@@ -156,7 +159,7 @@ def test_an_append_continues_the_ids_and_adds_nothing_the_second_time(awkward_st
         assert rows_of(store.read(table)) == rows_of(base.read(table)) + added
 
     assert append_new_sales(base.read(TILL_ROWS), store, store, "again").new_orders == 0
-    assert all(store.read_load(table, "again").isEmpty() for table in NORMALIZED_TABLES)
+    assert all(store.read_load(table, "again").isEmpty() for table in OUTPUTS)
 
 
 def test_a_merge_keeps_ids_survives_a_stop_and_changes_nothing_the_second_time(awkward_store):
@@ -171,9 +174,9 @@ def test_a_merge_keeps_ids_survives_a_stop_and_changes_nothing_the_second_time(a
     assert stored_ids == rows_of(base.read(ORDER), *all_ids)
     assert rows_of(orphans(store, ORDER), ORDER.id) == rows_of(orphans(base, ORDER), ORDER.id)
 
-    merged = rows_of(store.read(ORDER))
+    merged = [rows_of(store.read(table)) for table in OUTPUTS]
     merge_corrections(base.read(TILL_ROWS), store, store, "again")
-    assert rows_of(store.read(ORDER)) == merged
+    assert [rows_of(store.read(table)) for table in OUTPUTS] == merged
     assert set(rows_of(store.read(ORDER_CORRECTIONS), "load")) == {("first",)}
 
 
@@ -248,6 +251,30 @@ def test_a_stopped_repair_loses_no_row_that_was_quarantined_meanwhile(spark, sto
     assert still_incomplete == [("later", "tax"), ("unrated", "city,rating")]
 
 
+def test_a_repair_accounts_for_every_row_once_however_often_it_was_sent(spark, store):
+    delivery = [
+        till_row(),
+        *[till_row(invoice="twice", tax=None)] * 2,
+        till_row(sale_date="2019-01-05"),
+        till_row(city=None, quantity=3),
+        till_row(invoice="unrated", rating=None),
+    ]
+    rows = frame(spark, TILL_ROWS, delivery)
+    for load in ("first", "resent"):
+        append_new_sales(rows, store, store, load)
+    report = repair.reload_quarantine(store, store, "repair")
+    append_new_sales(rows, store, store, "resent-after-the-repair")
+
+    assert report == LoadReport("repair", new_orders=2, known_sales=2, differing_sales=1)
+    assert rows_of(store.read(ORDER), "invoice") == [("100-10-1000",), ("twice",), ("twice",)]
+    assert [store.read(table).count() for table in QUARANTINES] == [1, 0]
+    assert rows_of(store.read(RELEASED_ROWS), "outcome", "city", "quantity") == [
+        ("already stored", "Aston", 2),
+        ("differs from stored", None, 3),
+        *[("loaded", "Aston", 2)] * 2,
+    ]
+
+
 def test_a_handover_sends_or_withholds_every_row_once(awkward_store, database, store):
     database.create_tables(NORMALIZED_TABLES)
     for _ in range(2):

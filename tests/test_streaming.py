@@ -1,6 +1,8 @@
 """Stream jobs give the same tables in any arrival order, and across stops at the worst moments."""
 
+import os
 import random
+import time
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 
@@ -11,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support import (
     Crash,
     CrashingStore,
+    arrow_table,
     assert_same_rows,
     defined_result,
     frame,
@@ -85,14 +88,36 @@ def test_a_written_but_unconfirmed_batch_counts_once(awkward_data, store, tmp_pa
     assert_same_rows(result(store), defined_result(awkward_data, name))
 
 
-def test_a_stream_compacts_the_table_that_it_updates(spark, awkward_data, store, tmp_path):
-    arrivals = deliver_shuffled(awkward_data, TILL_ROWS, tmp_path / "landing")
-    job = totals.upsert_sales()
-    runner.start(job, arrivals, store, batch_bytes=1, most_parts=2).awaitTermination()
+def test_a_stream_compacts_only_the_days_that_changed(store, tmp_path):
+    landing, job = tmp_path / "landing", totals.upsert_sales()
+    landing.mkdir()
+    for number, days in enumerate([(5, 6, 7), (6,), (6, 7), (6,), (8,), (7,)]):
+        rows = [till_row(sale_date=f"1/{day}/2019") for day in days]
+        pq.write_table(arrow_table(TILL_ROWS, rows), landing / f"{number}.parquet")
+        os.utime(landing / f"{number}.parquet", (number + 1, number + 1))
+    runner.start(job, str(landing), store, batch_bytes=1, most_parts=1).awaitTermination()
 
     sales = store.read(totals.LATEST_SALES)
-    assert_same_rows(sales, defined_result(awkward_data, "stream_upsert_sales"))
-    assert spark.read.parquet(*sales.inputFiles()).count() == sales.count()
+    deliveries = [(20190105, 1), (20190106, 4), (20190107, 3), (20190108, 1)]
+    assert rows_of(sales, "date_key", "deliveries") == deliveries
+    rewritten = [path.split("/")[-2] for path in sales.inputFiles() if "-days/" in path]
+    assert sorted(rewritten) == [f"date_key=2019010{day}" for day in (6, 7, 8)]
+
+
+@pytest.mark.parametrize("job", [loads.ingest_files(), totals.upsert_sales()])
+def test_a_file_dated_a_year_back_counts_once(store, tmp_path, job):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name, age_in_days in (("new", 0), ("old", 365), ("older", 400)):
+        if job.source:
+            pq.write_table(arrow_table(TILL_ROWS, [till_row(invoice=name)]), landing / name)
+        else:
+            write_till_file(landing / name, [till_row(invoice=name)])
+        os.utime(landing / name, (time.time() - age_in_days * 86400,) * 2)
+        run_file_by_file(job, str(landing), store)
+
+    invoices = rows_of(store.read(job.updates or loads.CLEAN_ARRIVALS), "invoice")
+    assert invoices == [("new",), ("old",), ("older",)]
 
 
 def test_a_table_kept_as_a_folder_of_files_can_be_streamed(spark, awkward_data, tmp_path):
@@ -172,7 +197,7 @@ def test_a_late_order_unites_two_sessions_across_midnight(spark, store):
     apart = midnight + 2 * gap + timedelta(microseconds=1)
     batches = {"early": [midnight - gap, midnight + gap, apart], "late": [midnight]}
     for load, times in batches.items():
-        orders = frame(spark, ORDER, [order(0, dt=time) for time in times])
+        orders = frame(spark, ORDER, [order(0, dt=dt) for dt in times])
         sessions.update_sessions(store, orders, load)
 
     united = (0, midnight - gap, midnight + gap, 3, 6)

@@ -3,13 +3,16 @@
 from collections.abc import Sequence
 from datetime import date
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
-from tillhouse.functions.times import midnight
+from tillhouse.functions.times import DAY_SECONDS, midnight, time_slot
 from tillhouse.periods import Period
 
-_MOST_LISTED_DAYS = 5000
+# How many ranges a file scan is asked to test.
+_SCAN_RANGES = 32
 
 
 def date_series(spark: SparkSession, period: Period) -> DataFrame:
@@ -37,19 +40,35 @@ def fill_days(
     )
 
 
-def on_same_days(stored: DataFrame, arrivals: DataFrame, day: Column) -> DataFrame:
-    """The stored rows of the days that the arrivals touch; ``day`` is a whole number, never null.
+def on_same_days(stored: DataFrame, arrivals: DataFrame, column: str) -> DataFrame:
+    """The stored rows of the days that the arrivals touch; the column is a time or a day's number.
 
-    The days become a plain filter, so a table sorted by them is read only in part. If they are too
-    many to list, all stored rows are returned.
+    Plain ranges of the column reach the file scan, so a table sorted by it is read only in part.
     """
-    days = arrivals.select(day).distinct().take(_MOST_LISTED_DAYS + 1)
+    is_time = isinstance(stored.schema[column].dataType, TimestampType)
+    day = time_slot(column, DAY_SECONDS) if is_time else F.col(column)
+    days = distinct_days(arrivals, day)
     if not days:
         return stored.limit(0)
-    if len(days) > _MOST_LISTED_DAYS:
-        return stored
-    listed = ", ".join(str(number) for (number,) in days)
-    return stored.withColumn("_day", day).where(f"_day IN ({listed})").drop("_day")
+    start_of = (lambda number: f"timestamp_seconds({number * DAY_SECONDS})") if is_time else str
+    bounds = (map(start_of, each) for each in day_ranges(days))
+    ranges = (f"{column} >= {first} AND {column} < {end}" for first, end in bounds)
+    nearby = stored.where(" OR ".join(ranges)).withColumn("_day", day)
+    return nearby.where(f"_day IN ({', '.join(map(str, days))})").drop("_day")
+
+
+def distinct_days(rows: DataFrame, day: Column) -> list[int]:
+    """The rows' day numbers in order. The calendar bounds them, however many rows there are."""
+    return sorted(rows.select(day).distinct().toArrow().column(0).drop_null().to_pylist())
+
+
+def day_ranges(days: Sequence[int]) -> list[tuple[int, int]]:
+    """A few ranges (first, end) that hold the sorted days and skip the widest gaps between them."""
+    gaps = np.diff(days)
+    cuts = sorted(place for place in np.argsort(-gaps)[: _SCAN_RANGES - 1] if gaps[place] > 1)
+    firsts = [*days[:1], *(days[place + 1] for place in cuts)]
+    lasts = [*(days[place] for place in cuts), *days[-1:]]
+    return [(first, last + 1) for first, last in zip(firsts, lasts)]
 
 
 def split_at(rows: DataFrame, timestamp: str, days: Sequence[date]) -> list[DataFrame]:

@@ -3,7 +3,6 @@
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.operators.days import on_same_days
 from tillhouse.operators.joins import join_alike
@@ -31,11 +30,11 @@ def merge_batch(
     """
     if store.has_load(table, load):
         return
+    if not store.exists(table):
+        store.append(table, combine(batch), load)
+        return
     with scratch_scope(store.spark):
-        changes = combine(batch)
-        if store.exists(table):
-            changes = materialize(changes)
-            nearby = on_same_days(store.read(table), changes, F.col("date_key"))
-            touched = join_alike(nearby, changes.select(*table.key), table.key, "left_semi")
-            changes = combine(touched.unionByName(changes))
-        store.upsert(table, changes, load)
+        changes = materialize(combine(batch))
+        nearby = on_same_days(store.read(table), changes, "date_key")
+        touched = join_alike(nearby, changes.select(*table.key), table.key, "left_semi")
+        store.upsert(table, combine(touched.unionByName(changes)), load)

@@ -62,21 +62,12 @@ def number_parts(
 def _number(
     rows: DataFrame, part_column: str | None, order_by: Sequence[Column | str]
 ) -> Mapping[str | None, Numbering]:
-    """Parts that fit one file each are in order once their task has sorted them.
-
-    Only larger ones need a distributed sort, which then samples the files instead of computing the
-    rows a second time.
-    """
     parts = [part_column] if part_column else []
-    table = ScratchTable.write(
-        rows.sortWithinPartitions(*parts, *order_by) if order_by else rows, part_column
-    )
+    table = ScratchTable.write(rows.orderBy(*parts, *order_by) if order_by else rows, part_column)
     written = table.read()
     per_file = written.groupBy(part_column or F.lit(None).cast("string"), file_number()).count()
     sizes = defaultdict(dict)
     for part, number, size in per_file.collect():
         sizes[part][number] = size
-    if order_by and any(len(files) > 1 for files in sizes.values()):
-        return _number(written.orderBy(*parts, *order_by), part_column, ())
     numberings = {part: Numbering(table, part, files) for part, files in sizes.items()}
     return defaultdict(lambda: Numbering(table, None, {}), numberings)

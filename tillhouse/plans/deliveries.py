@@ -3,19 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import DAY_SECONDS, time_slot
 from tillhouse.operators.days import on_same_days
-from tillhouse.operators.joins import subtract_rows
-from tillhouse.operators.numbering import Numbering, number_parts, number_rows
+from tillhouse.operators.numbering import Numbering, number_parts
 from tillhouse.operators.parallel import run_together
 from tillhouse.operators.ranking import first_per_group
-from tillhouse.plans.intake import set_aside_unstorable, stage_delivery
+from tillhouse.plans.intake import set_aside_unless_resent, stage_delivery, with_sale_time
 from tillhouse.plans.keying import key_orders
 from tillhouse.plans.normalize import LoadReport, is_finished
 from tillhouse.plans.views import ORDER_VALUES
 from tillhouse.schema import AMOUNT, ID, ORDER, TEXT, Table
 from tillhouse.sources.scratch import materialize, scratch_scope
-from tillhouse.sources.store import Store
+from tillhouse.sources.store import Source, Store
 
 # Invoice numbers get reused, so it takes the time as well to name a sale.
 SALE_KEY = ["invoice", "dt"]
@@ -41,21 +39,21 @@ def append_new_sales(rows: DataFrame, store: Store, quarantine: Store, load: str
     """Add the sales that the store lacks as orders; stored rows and ids stay as they are.
 
     Known values keep their ids, and new ones continue the key sequences. Sales that the store has
-    are skipped, so a delivery that comes again adds no order, even under another load name.
+    are skipped, and so are rows that were quarantined before. A delivery that comes again thus adds
+    nothing, even under another load name.
     """
     if is_finished(store, load):
         return LoadReport(load)
     with scratch_scope(store.spark):
-        delivery = stage_delivery(rows)
-        sales = delivery.orders.rows
-        stored_sales = _stored_orders_near(store, sales).select(*SALE_KEY)
+        stored = stored_orders_near(store, with_sale_time(rows))
+        delivery = stage_delivery(rows, known_sales=stored.select(*SALE_KEY).distinct())
         _, new_orders = run_together(
             store.spark,
-            lambda: set_aside_unstorable(quarantine, delivery, load),
-            lambda: number_rows(subtract_rows(sales, stored_sales)),
+            lambda: set_aside_unless_resent(quarantine, delivery, load),
+            lambda: key_orders(store, delivery.orders, load),
         )
-        store.append(ORDER, key_orders(store, new_orders, load), load)
-    return LoadReport.of(load, delivery, new_orders.count)
+        store.append(ORDER, new_orders, load)
+    return LoadReport.of(load, delivery, delivery.orders.count)
 
 
 def merge_corrections(rows: DataFrame, store: Store, quarantine: Store, load: str) -> LoadReport:
@@ -68,10 +66,10 @@ def merge_corrections(rows: DataFrame, store: Store, quarantine: Store, load: st
         return LoadReport(load)
     with scratch_scope(store.spark):
         delivery = stage_delivery(rows, ["received_at"])
-        stored = _stored_orders_near(store, delivery.orders.rows)
+        stored = stored_orders_near(store, delivery.orders.rows)
         _, (resent, unknown) = run_together(
             store.spark,
-            lambda: set_aside_unstorable(quarantine, delivery, load),
+            lambda: set_aside_unless_resent(quarantine, delivery, load),
             lambda: _resent_and_unknown(stored, delivery.orders.rows),
         )
         changes, inserted = run_together(
@@ -92,9 +90,9 @@ def latest_versions(sales: DataFrame) -> DataFrame:
     return first_per_group(sales, SALE_KEY, preference).select(*ORDER_VALUES)
 
 
-def _stored_orders_near(store: Store, sales: DataFrame) -> DataFrame:
+def stored_orders_near(store: Source, sales: DataFrame) -> DataFrame:
     """The stored orders that could match the sales; the rest of history stays out of the joins."""
-    return on_same_days(store.read(ORDER), sales, time_slot("dt", DAY_SECONDS))
+    return on_same_days(store.read(ORDER), sales, "dt")
 
 
 def _resent_and_unknown(stored: DataFrame, sales: DataFrame) -> tuple[Numbering, Numbering]:

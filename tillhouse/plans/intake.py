@@ -10,25 +10,27 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import all_present, missing_names
 from tillhouse.functions.times import sale_timestamp
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import join_alike
 from tillhouse.operators.numbering import Numbering, number_parts, number_rows
 from tillhouse.operators.parallel import run_together
-from tillhouse.schema import INCOMPLETE_ROWS, KEPT_COLUMNS, UNDATED_ROWS, Table
+from tillhouse.schema import INCOMPLETE_ROWS, KEPT_COLUMNS, RELEASED_ROWS, UNDATED_ROWS, Table
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-INCOMPLETE, UNDATED, LOADED = "incomplete", "bad_dt", "loaded"
+INCOMPLETE, UNDATED, LOADED, KNOWN = "incomplete", "bad_dt", "loaded", "known"
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """A delivery after parsing. Each row is in exactly one of its three parts."""
+    """A delivery after parsing. Each row is in exactly one of its four parts."""
 
     incomplete: Numbering
     undated: Numbering
     orders: Numbering
+    known: Numbering
 
     @property
     def complete(self) -> DataFrame:
@@ -83,10 +85,21 @@ def with_outcome(rows: DataFrame) -> DataFrame:
     return with_sale_time(rows).withColumn("outcome", outcome)
 
 
-def stage_delivery(rows: DataFrame, extra_columns: Sequence[str] = ()) -> Delivery:
-    """Parse the rows once into scratch files, so that later steps read only what they need."""
-    parts = number_parts(with_outcome(rows.select(*KEPT_COLUMNS, *extra_columns)), "outcome")
-    return Delivery(parts[INCOMPLETE], parts[UNDATED], parts[LOADED])
+def stage_delivery(
+    rows: DataFrame, extra_columns: Sequence[str] = (), known_sales: DataFrame | None = None
+) -> Delivery:
+    """Parse the rows once into scratch files, so that later steps read only what they need.
+
+    Storable rows that match one of the distinct ``known_sales`` in all its columns are no orders.
+    """
+    rows = with_outcome(rows.select(*KEPT_COLUMNS, *extra_columns))
+    if known_sales is not None:
+        marked = known_sales.withColumn("is_known", F.lit(True))
+        outcome = F.expr(f"IF(is_known AND outcome = '{LOADED}', '{KNOWN}', outcome)")
+        rows = join_alike(rows, marked, known_sales.columns, "left")
+        rows = rows.withColumn("outcome", outcome).drop("is_known")
+    parts = number_parts(rows, "outcome")
+    return Delivery(parts[INCOMPLETE], parts[UNDATED], parts[LOADED], parts[KNOWN])
 
 
 def set_aside(quarantine: Store, table: Table, unstorable: Numbering, load: str) -> None:
@@ -114,6 +127,28 @@ def set_aside_unstorable(quarantine: Store, delivery: Delivery, load: str) -> No
     )
 
 
+def set_aside_unless_resent(quarantine: Store, delivery: Delivery, load: str) -> None:
+    """As ``set_aside_unstorable``, without the rows that are or once were in the quarantine.
+
+    Repeats within the delivery stay.
+    """
+
+    def add_new(table: Table, unstorable: Numbering) -> None:
+        places = list(filter(quarantine.exists, (table, RELEASED_ROWS)))
+        if places and unstorable.count:
+            earlier = union_all(quarantine.read(each).select(*KEPT_COLUMNS) for each in places)
+            sent = unstorable.rows.select(*KEPT_COLUMNS).distinct()
+            resent = join_alike(earlier, sent, KEPT_COLUMNS, "left_semi").distinct()
+            unstorable = number_rows(join_alike(unstorable.rows, resent, KEPT_COLUMNS, "left_anti"))
+        set_aside(quarantine, table, unstorable, load)
+
+    run_together(
+        quarantine.spark,
+        lambda: add_new(INCOMPLETE_ROWS, delivery.incomplete),
+        lambda: add_new(UNDATED_ROWS, delivery.undated),
+    )
+
+
 def drop_resent(rows: DataFrame) -> DataFrame:
     """Remove the rows that equal one received earlier in all kept columns, nulls included.
 

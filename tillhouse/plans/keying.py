@@ -8,18 +8,20 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import InputError
 from tillhouse.operators.frames import stacked, union_all
+from tillhouse.operators.joins import join_alike
 from tillhouse.operators.numbering import Numbering, number_parts
 from tillhouse.operators.parallel import map_together, run_together
 from tillhouse.plans.sequences import current_sequences, reserve_ids
 from tillhouse.plans.views import with_names
-from tillhouse.schema import ID, ORDER, ORDER_JOIN_SEQUENCE, Table
+from tillhouse.schema import ORDER, ORDER_JOIN_SEQUENCE, Table
+from tillhouse.sources.scratch import ScratchTable, materialize
 from tillhouse.sources.store import Source, Store
 
 
 class _Values(NamedTuple):
     """The distinct natural keys that rows have for one table; stored ones have their ``id``."""
 
-    stored: Numbering
+    stored: DataFrame | None
     new: Numbering
 
 
@@ -63,8 +65,8 @@ def _add_values(
     new = {table: found.new.with_ids(table.id, first_ids[table]) for table, found in values.items()}
     ids = dict(new)
     for table, found in values.items():
-        if found.stored.count:
-            ids[table] = new[table].unionByName(found.stored.rows.withColumn(table.id, F.col("id")))
+        if found.stored is not None:
+            ids[table] = new[table].unionByName(found.stored.withColumnRenamed("id", table.id))
 
     def write(table: Table) -> None:
         store.append(table, _with_ids(new[table], table.parents, ids), load)
@@ -75,45 +77,41 @@ def _add_values(
 
 
 def _match(store: Source, rows: DataFrame, tables: Sequence[Table]) -> dict[Table, _Values]:
-    """Find the stored and the new values of all tables and their lookups in one query.
+    """Find the stored and the new values of all tables and their lookups together.
 
-    Every value is tagged with its table, so that all are matched in the same shuffle. A value
-    stored under several ids takes the lowest. New values are numbered in their order, which makes
-    their ids the same in every run.
+    Every value is tagged with its table, so that all share the same shuffles. Stored rows are
+    searched for the delivered values, so a small batch is the side that moves. A value stored under
+    several ids takes the lowest. Only new values are sorted, which makes their ids the same in
+    every run.
     """
     everything = _with_lookups(tables)
     names = [name for table in tables for name in table.natural_key]
+    key = ["owner", *names]
     # Lookups have so few values that they can share one scan even in combination.
     scans = [[table] for table in tables if table.parents]
     scans.append([table for table in tables if not table.parents])
-    wanted = [_delivered_values(rows, together) for together in scans if together]
-    stored = [_stored_values(store, table) for table in everything if store.exists(table)]
-    matched = (
-        union_all([*wanted, *stored])
-        .groupBy("owner", *names)
-        .agg(F.min("id").alias("id"), F.expr("bool_or(id IS NULL) AS is_wanted"))
-        .where("is_wanted")
-        .selectExpr("concat(owner, IF(id IS NULL, '_new', '_stored')) AS part", *names, "id")
-    )
-    parts = number_parts(matched, "part", order_by=names)
-    return {
-        table: _Values(parts[f"{table.flat_name}_stored"], parts[f"{table.flat_name}_new"])
-        for table in everything
-    }
+    wanted = union_all(_delivered_values(rows, each) for each in scans if each).distinct()
+
+    known = {}
+    if filled := list(filter(store.exists, everything)):
+        wanted = materialize(wanted)
+        stored = union_all(_stored_values(store, table) for table in filled)
+        found = join_alike(stored, wanted, key).groupBy(*key).agg(F.min("id").alias("id"))
+        written = ScratchTable.write(found, "owner")
+        known = {owner: written.read(owner) for owner in written.parts()}
+        wanted = join_alike(wanted, written.read(), key, "left_anti")
+    new = number_parts(wanted, "owner", order_by=names)
+    return {each: _Values(known.get(each.flat_name), new[each.flat_name]) for each in everything}
 
 
 def _delivered_values(rows: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """The rows' values for the tables; those of a lookup follow from its child's distinct ones."""
     names = [name for table in tables for name in table.natural_key]
     readings = [
-        (
-            f"'{table.flat_name}'",
-            *(name if name in table.natural_key else "NULL" for name in names),
-            f"CAST(NULL AS {ID})",
-        )
+        (f"'{table.flat_name}'", *(name if name in table.natural_key else "NULL" for name in names))
         for table in _with_lookups(tables)
     ]
-    return stacked(rows.select(*names).distinct(), ["owner", *names, "id"], readings)
+    return stacked(rows.select(*names).distinct(), ["owner", *names], readings)
 
 
 def _stored_values(store: Source, table: Table) -> DataFrame:

@@ -20,16 +20,23 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadReport:
-    """Where a load's rows went. All counts are 0 if the load had finished before."""
+    """Where a load's rows went. All counts are 0 if the load had finished before.
+
+    ``known_sales`` were skipped because the store has their invoice and time. A repair also counts
+    the ``differing_sales`` among them, whose other values are not the stored ones.
+    """
 
     load: str
     incomplete_rows: int = 0
     undated_rows: int = 0
     new_orders: int = 0
+    known_sales: int = 0
+    differing_sales: int = 0
 
     @classmethod
     def of(cls, load: str, delivery: Delivery, new_orders: int) -> LoadReport:
-        return cls(load, delivery.incomplete.count, delivery.undated.count, new_orders)
+        unstorable = delivery.incomplete.count, delivery.undated.count
+        return cls(load, *unstorable, new_orders, delivery.known.count)
 
 
 def load_files(path: str, store: Store, quarantine: Store, load: str | None = None) -> LoadReport:

@@ -1,18 +1,19 @@
 """Recovering quarantined rows: values that follow from others, and times written in other forms."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import STANDARD_TAX
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import subtract_rows
+from tillhouse.operators.joins import join_alike, subtract_rows
 from tillhouse.operators.parallel import map_together
-from tillhouse.plans.deliveries import append_new_sales
-from tillhouse.plans.intake import complete_rows, incomplete_rows, storable_rows
-from tillhouse.plans.normalize import LoadReport
-from tillhouse.plans.views import with_names
+from tillhouse.plans.deliveries import SALE_KEY, append_new_sales, stored_orders_near
+from tillhouse.plans.intake import complete_rows, incomplete_rows, storable_rows, with_sale_time
+from tillhouse.plans.normalize import LoadReport, is_finished
+from tillhouse.plans.views import ORDER_VALUES, order_details, with_names
 from tillhouse.schema import (
     AMOUNT,
     BRANCH,
@@ -20,6 +21,8 @@ from tillhouse.schema import (
     KEPT_COLUMNS,
     KEPT_TYPES,
     QUARANTINES,
+    RELEASED_ROWS,
+    TEXT,
     Table,
 )
 from tillhouse.sources.scratch import materialize, scratch_scope
@@ -39,9 +42,14 @@ _TIME_REWRITES = {
 # The columns that a repair may change, and where it keeps what they were.
 _ORIGINALS = {name: f"original_{name}" for name in ("city", "tax", "sale_date", "sale_time")}
 
+# What can become of a repaired row.
+LOADED, ALREADY_STORED, DIFFERS = "loaded", "already stored", "differs from stored"
+
 _REPAIRS = Table(
     "quarantine.repairs",
-    KEPT_TYPES | {original: KEPT_TYPES[name] for name, original in _ORIGINALS.items()},
+    KEPT_TYPES
+    | {"outcome": TEXT}
+    | {original: KEPT_TYPES[name] for name, original in _ORIGINALS.items()},
 )
 
 
@@ -89,27 +97,49 @@ def repair_quarantine(incomplete: DataFrame, store: Source, quarantine: Store) -
 def reload_quarantine(store: Store, quarantine: Store, load: str) -> LoadReport:
     """Load the rows of both quarantines that can be repaired, and leave the others unchanged.
 
+    Every row that leaves is kept in ``RELEASED_ROWS`` with its outcome. It is not loaded if the
+    store has its invoice and time, and the outcome then says whether the other values agree.
+
     The repairs are written down first, because their load adds branches, after which they could
     turn out differently. Rows leave the quarantine last, so a stop at any point loses none.
     """
     rows = union_all(quarantine.read(table).select(*KEPT_COLUMNS) for table in QUARANTINES)
     rows = rows.withColumns({original: F.col(name) for name, original in _ORIGINALS.items()})
-    quarantine.replace(_REPAIRS, storable_rows(standardize_times(fill_gaps(rows, store))), load)
+    repairs = storable_rows(standardize_times(fill_gaps(rows, store)))
+    quarantine.replace(_REPAIRS, repairs.withColumn("outcome", F.lit(None)), load)
 
-    repaired = quarantine.read(_REPAIRS)
-    report = append_new_sales(repaired, store, quarantine, load)
+    report = LoadReport(load)
+    if not is_finished(store, load):
+        quarantine.replace(_REPAIRS, _with_outcomes(quarantine.read(_REPAIRS), store))
+        repaired = quarantine.read(_REPAIRS)
+        differing = repaired.where(F.col("outcome") == DIFFERS).count()
+        report = append_new_sales(repaired, store, quarantine, load)
+        report = replace(report, differing_sales=differing)
 
     as_quarantined = (f"{_ORIGINALS.get(name, name)} AS {name}" for name in KEPT_COLUMNS)
-    loaded = repaired.selectExpr(*as_quarantined)
+    released = quarantine.read(_REPAIRS).selectExpr(*as_quarantined, "outcome")
+    quarantine.append(RELEASED_ROWS, released, load)
 
     def release(table: Table) -> None:
-        quarantine.replace(table, subtract_rows(quarantine.read(table), loaded), load)
+        remaining = subtract_rows(quarantine.read(table), released.drop("outcome"))
+        quarantine.replace(table, remaining, load)
 
     with scratch_scope(store.spark):
         map_together(store.spark, release, filter(quarantine.exists, QUARANTINES))
     return report
 
 
+def _with_outcomes(repairs: DataFrame, store: Source) -> DataFrame:
+    sales = with_sale_time(repairs)
+    nearby = stored_orders_near(store, sales)
+    stored = order_details(store, nearby.join(sales.select(*SALE_KEY).distinct(), SALE_KEY))
+    for flag, columns in (("is_known", SALE_KEY), ("is_same", ORDER_VALUES)):
+        marked = stored.select(*columns).distinct().withColumn(flag, F.lit(True))
+        sales = join_alike(sales, marked, columns, "left")
+    outcome = F.when(F.col("is_same"), ALREADY_STORED).when(F.col("is_known"), DIFFERS)
+    return sales.withColumn("outcome", outcome.otherwise(LOADED))
+
+
 def _rewritten(column: str, rewrites: Mapping[str, str]) -> Column:
     text = F.trim(column)
     for form, standard in rewrites.items():

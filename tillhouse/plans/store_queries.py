@@ -10,11 +10,13 @@ from tillhouse.audits.store import load_health
 from tillhouse.functions.times import date_key, utc_day
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.parallel import map_together, run_together
+from tillhouse.periods import CLOSING_DATE
 from tillhouse.plans import deliveries, intake, maintenance, repair
 from tillhouse.plans.handover import hand_over
 from tillhouse.plans.keying import add_parents
 from tillhouse.plans.normalize import load_files, load_rows, start_load
 from tillhouse.plans.sequences import advance_sequences, reservations
+from tillhouse.plans.star import load_star
 from tillhouse.plans.views import ORDER_VALUES, order_details, with_names
 from tillhouse.schema import (
     BRANCH,
@@ -191,8 +193,9 @@ def cascade_product_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_double_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete the orders that repeat another under a new id, and return them."""
+    """Delete the orders that repeat another under a new id, from the store and its star."""
     store = _store_copy(spark, data_dir)
+    load_star(store, store, CLOSING_DATE)
     removed = maintenance.remove_double_loads(store, store)
     return removed.select("order_id", "kept_order_id", "invoice", "dt", "quantity", "tax")
 

@@ -124,6 +124,9 @@ INCOMPLETE_ROWS = Table("quarantine.nulls", KEPT_TYPES | {"missing": TEXT}, file
 UNDATED_ROWS = Table("quarantine.bad_dt", KEPT_TYPES, file_format="csv")
 QUARANTINES = (INCOMPLETE_ROWS, UNDATED_ROWS)
 
+# The rows that repairs took out of the quarantines, as they were there, and what became of each.
+RELEASED_ROWS = Table("quarantine.released", KEPT_TYPES | {"outcome": TEXT})
+
 
 def _lookup(name: str) -> Table:
     return Table(
@@ -177,6 +180,7 @@ ORDER = Table(
         "product_id": PRODUCT,
         "paymenttype_id": PAYMENTTYPE,
     },
+    sort_by=("dt",),
 )
 
 LOOKUPS = (CITY, GENDER, CUSTOMERTYPE, PRODUCTLINE, PAYMENTTYPE)
@@ -261,6 +265,8 @@ REJECTED_ORDER = Table(
     key=("order_id",),
 )
 
+REJECT_TABLES = (REJECTED_CUSTOMER, REJECTED_PRODUCT, REJECTED_ORDER)
+
 # Parents come before their children.
 STAR_TABLES = (
     DIM_CALENDAR,
@@ -269,7 +275,5 @@ STAR_TABLES = (
     DIM_PRODUCT,
     DIM_PAYMENTTYPE,
     FACT_ORDER,
-    REJECTED_CUSTOMER,
-    REJECTED_PRODUCT,
-    REJECTED_ORDER,
+    *REJECT_TABLES,
 )

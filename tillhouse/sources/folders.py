@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import InputError
+from tillhouse.operators.days import on_same_days
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import join_alike
 from tillhouse.operators.ranking import first_per_group
@@ -34,7 +36,8 @@ _READ_OPTIONS = {
 }
 
 _LOAD_NAME = re.compile(r"[A-Za-z0-9_.-]+")
-_PART_NAME = re.compile(rf"part=(\d+)-(append|upsert|delete|replace)(?:-({_LOAD_NAME.pattern}))?")
+_MODES = "append|upsert|delete|replace|days"
+_PART_NAME = re.compile(rf"part=(\d+)-({_MODES})(?:-({_LOAD_NAME.pattern}))?")
 
 
 class DataFolder:
@@ -129,7 +132,9 @@ class FolderStore:
             layers.append(self.base.read(table))
         if added := _of_mode(parts, "append", "replace"):
             layers.append(self._scan(table, added))
-        if changes := _of_mode(parts, "upsert", "delete"):
+        if rewrites := _of_mode(parts, "days"):
+            layers = self._with_rewritten_days(table, layers, rewrites)
+        if changes := _open_upserts(parts) + _of_mode(parts, "delete"):
             layers = self._changed(table, layers, changes)
         return union_all(layers).drop("part") if layers else table.empty(self.spark)
 
@@ -157,6 +162,15 @@ class FolderStore:
             layout = (*table.partition_by, *table.sort_by)
             self.replace(table, self.read(table).hint("rebalance", *layout))
 
+    def compact_changed_days(self, table: Table, most_parts: int = 0) -> None:
+        """After over so many upserts, rewrite just their days; the key must hold ``date_key``."""
+        changes = _open_upserts(self._live_parts(table))
+        if len(changes) > most_parts:
+            changed_keys = self._scan(table.keys_only(), changes)
+            rows = on_same_days(self.read(table), changed_keys, "date_key")
+            by_day = replace(table, partition_by=("date_key",))
+            self._write(by_day, rows.hint("rebalance", "date_key"), "days", None)
+
     def _write(self, table: Table, rows: DataFrame, mode: str, load: str | None) -> None:
         if mode in ("upsert", "delete") and not table.key:
             raise ValueError(f"{table.name} has no key to match rows by")
@@ -180,6 +194,26 @@ class FolderStore:
         )
         self._known_names[table.name] = list({*self._known_names[table.name], name})
 
+    def _with_rewritten_days(
+        self, table: Table, layers: list[DataFrame], rewrites: list[_Part]
+    ) -> list[DataFrame]:
+        """Each rewritten day from its latest folder, in place of the rows that it had before."""
+        latest = {
+            name.removeprefix("date_key="): part._replace(folder=f"{part.folder}/{name}")
+            for part in rewrites
+            for name in filesystem.list_names(self.spark, part.folder)
+            if name.startswith("date_key=")
+        }
+        if not latest:
+            return layers
+        parts = ", ".join(f"{day}, '{part.number:09d}'" for day, part in latest.items())
+        marked = (rows.selectExpr("*", f"map({parts})[date_key] AS changed_in") for rows in layers)
+        kept = (
+            rows.where(f"changed_in IS NULL OR NOT {_is_older(rows) or 'true'}").drop("changed_in")
+            for rows in marked
+        )
+        return [*kept, self._scan(table, list(latest.values())).select(*table.columns, "part")]
+
     def _changed(
         self, table: Table, layers: list[DataFrame], changes: list[_Part]
     ) -> list[DataFrame]:
@@ -239,6 +273,12 @@ def _of_mode(parts: list[_Part], *modes: str) -> list[_Part]:
     return [part for part in parts if part.mode in modes]
 
 
+def _open_upserts(parts: list[_Part]) -> list[_Part]:
+    """The upserts that no rewritten days have taken in yet."""
+    since = max((part.number for part in _of_mode(parts, "days")), default=0)
+    return [part for part in _of_mode(parts, "upsert") if part.number > since]
+
+
 def _is_older(rows: DataFrame) -> str | None:
     """SQL for whether a row was written before a change. Rows of the base always were."""
     return "part < changed_in" if "part" in rows.columns else None

@@ -79,6 +79,11 @@ class ScratchTable:
         reader = self.spark.read.schema(StructType(fields))
         return reader.parquet(f"{self.folder}/{self.part_column}={part}")
 
+    def parts(self) -> list[str]:
+        prefix = f"{self.part_column}="
+        names = filesystem.list_names(self.spark, self.folder)
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
     def empty_part(self) -> DataFrame:
         names = [name for name in self.schema.names if name != self.part_column]
         return self.read().select(*names).limit(0)
@@ -102,7 +107,7 @@ def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within the block, free each action's shuffle files when it ends, instead of some time later."""
+    """Within the block, free each action's shuffle files as it ends, and not some time later."""
     before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:

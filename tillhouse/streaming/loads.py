@@ -15,7 +15,7 @@ from tillhouse.operators.parallel import run_together
 from tillhouse.plans.dimensions import DIMENSIONS
 from tillhouse.plans.intake import complete_rows, incomplete_rows, with_sale_time
 from tillhouse.plans.normalize import load_rows
-from tillhouse.plans.star import load_orders, today
+from tillhouse.plans.star import cover_facts, load_orders, today
 from tillhouse.schema import (
     INCOMPLETE_ROWS,
     KEPT_COLUMNS,
@@ -71,7 +71,7 @@ def drop_repeats() -> StreamJob:
         arrivals = rows.distinct()
         if store.exists(FIRST_COPIES):
             arrivals = materialize(arrivals)
-            nearby = on_same_days(store.read(FIRST_COPIES), arrivals, F.col("date_key"))
+            nearby = on_same_days(store.read(FIRST_COPIES), arrivals, "date_key")
             seen = join_alike(nearby, arrivals, FIRST_COPIES.columns, "left_semi")
             arrivals = join_alike(arrivals, seen, FIRST_COPIES.columns, "left_anti")
         store.append(FIRST_COPIES, arrivals, load)
@@ -97,13 +97,16 @@ def load_facts(run_date: date | None = None) -> StreamJob:
     """Make arriving orders facts or rejects, against the dimensions that the star has.
 
     Without a run date, a batch is judged on the day it is first tried. That day is stored, so that
-    a batch which is finished after midnight cannot put an order into both tables.
+    a batch which is finished after midnight cannot put an order into both tables. If the star has a
+    calendar, that grows with the facts.
     """
 
     def write(star: FolderStore, orders: DataFrame, load: str) -> None:
         if not all(star.exists(dimension.table) for dimension in DIMENSIONS):
             raise InputError(f"{star.root} lacks a dimension, so every order would be rejected")
-        load_orders(star, orders, run_date or _first_tried(star, load), load)
+        day = run_date or _first_tried(star, load)
+        cover_facts(star, orders, day)
+        load_orders(star, orders, day, load)
 
     return StreamJob("facts", ORDER, ORDER.conform, write)
 

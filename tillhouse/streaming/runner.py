@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.schema import Table
 from tillhouse.sources.folders import FolderStore
 from tillhouse.sources.scratch import scratch_scope
-from tillhouse.sources.till_files import watch_till_files
+from tillhouse.sources.till_files import ANY_FILE_AGE, watch_till_files
 
 # The most input for one batch. A backlog is worked off in several batches.
 BATCH_BYTES = 256 * 2**30
@@ -52,7 +52,7 @@ def start(
         with scratch_scope(store.spark):
             job.write(store, batch, f"{job.name}-{number}")
         if job.updates:
-            store.compact(job.updates, most_parts)
+            store.compact_changed_days(job.updates, most_parts)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
@@ -67,5 +67,5 @@ def start(
 def _watch(spark: SparkSession, table: Table | None, path: str, batch_bytes: int) -> DataFrame:
     if table is None:
         return watch_till_files(spark, path, batch_bytes)
-    reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(path)
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, **ANY_FILE_AGE)
+    return reader.schema(table.schema).parquet(path)

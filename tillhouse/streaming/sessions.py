@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import time_slot
+from tillhouse.functions.times import DAY_SECONDS, date_key, time_slot, utc_day
+from tillhouse.operators.days import day_ranges, distinct_days
 from tillhouse.operators.frames import union_all
-from tillhouse.schema import COUNT, ID, ORDER, Table
+from tillhouse.operators.joins import join_alike
+from tillhouse.operators.merge import merged_table
+from tillhouse.schema import COUNT, ID, ORDER
+from tillhouse.sources.scratch import temporary_table
 from tillhouse.sources.store import Source, Store
 from tillhouse.streaming.runner import StreamJob
 
 # A session that a late order united with an earlier one stays behind as a row without orders.
-TRADING_SESSIONS = Table(
+TRADING_SESSIONS = merged_table(
     "mart.trading_sessions",
     {
         "branch_id": ID,
@@ -36,7 +40,7 @@ def track_sessions() -> StreamJob:
 
 
 def current_sessions(store: Source) -> DataFrame:
-    return store.read(TRADING_SESSIONS).where("order_count > 0")
+    return store.read(TRADING_SESSIONS).where("order_count > 0").drop("date_key")
 
 
 def update_sessions(store: Store, orders: DataFrame, load: str) -> None:
@@ -54,14 +58,28 @@ def update_sessions(store: Store, orders: DataFrame, load: str) -> None:
             F.sum("quantity").alias("units"),
         )
         .drop("slot")
+        .withColumn("is_new", F.lit(True))
     )
-    pieces = union_all(
-        [
-            slots.withColumn("is_new", F.lit(True)),
-            current_sessions(store).withColumn("is_new", F.lit(False)),
-        ]
+    if not store.exists(TRADING_SESSIONS):
+        store.append(TRADING_SESSIONS, _unite(slots), load)
+        return
+    with temporary_table(slots) as new:
+        stored = _sessions_near(store, new).withColumn("is_new", F.lit(False))
+        store.upsert(TRADING_SESSIONS, _unite(union_all([new, stored])), load)
+
+
+def _sessions_near(store: Source, slots: DataFrame) -> DataFrame:
+    """The stored sessions within the gap of a slot of their branch; no others are shuffled."""
+    ranges = (
+        f"last_dt >= timestamp_seconds({first * DAY_SECONDS - GAP_SECONDS})"
+        f" AND first_dt < timestamp_seconds({end * DAY_SECONDS + GAP_SECONDS})"
+        for first, end in day_ranges(distinct_days(slots, time_slot("first_dt", DAY_SECONDS)))
     )
-    store.upsert(TRADING_SESSIONS, _unite(pieces), load)
+    nearby = current_sessions(store).where(" OR ".join(ranges) or "false")
+    gap = f"INTERVAL {GAP_SECONDS} SECONDS"
+    reach = slots.selectExpr("branch_id", f"first_dt - {gap} AS since", f"last_dt + {gap} AS until")
+    overlaps = "last_dt >= since AND first_dt <= until"
+    return join_alike(nearby, reach, ["branch_id"], "left_semi", overlaps)
 
 
 def _unite(pieces: DataFrame) -> DataFrame:
@@ -83,4 +101,5 @@ def _unite(pieces: DataFrame) -> DataFrame:
             }
         )
         .where("changed AND (opens OR NOT is_new)")
+        .withColumn("date_key", date_key(utc_day("first_dt")))
     )
