@@ -1,6 +1,6 @@
 """Audits of what the tills deliver, before any of it is loaded."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import AMOUNT_LIMIT, GROSS, NET, PRICE_LIMIT, STANDARD_TAX
@@ -83,6 +83,11 @@ def stated_totals(rows: DataFrame) -> DataFrame:
     )
 
 
+def has_right_header() -> Column:
+    """Whether an archived line is the first of its file and the standard header."""
+    return (F.col("line_no") == 1) & F.col("line").isin(TILL_HEADER, _BYTE_ORDER_MARK + TILL_HEADER)
+
+
 def file_shapes(lines: DataFrame) -> DataFrame:
     """Per archived file: is the header right, and how many lines are blank, misshapen or resent?
 
@@ -91,13 +96,12 @@ def file_shapes(lines: DataFrame) -> DataFrame:
     """
     is_header = F.col("line_no") == 1
     is_data = ~is_header & ~is_blank("line")
-    right_header = F.col("line").isin(TILL_HEADER, _BYTE_ORDER_MARK + TILL_HEADER)
     surplus_cells = F.when(is_data, cell_count("line") - len(TILL_TYPES))
     shapes = (
         lines.withColumn("surplus_cells", surplus_cells)
         .groupBy("file_id")
         .agg(
-            F.bool_or(is_header & right_header).alias("header_ok"),
+            F.bool_or(has_right_header()).alias("header_ok"),
             F.count_if(is_data).alias("data_lines"),
             F.count_if(~is_header & ~is_data).alias("blank_lines"),
             F.expr("count_if(surplus_cells < 0) AS short_lines"),

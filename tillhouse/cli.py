@@ -13,13 +13,22 @@ from tillhouse.catalog import QUERIES
 from tillhouse.errors import ConfigurationError, WarehouseError
 from tillhouse.periods import HOLIDAYS, TRADING_PERIOD, Period
 from tillhouse.plans import deliveries, history, maintenance, sequences
-from tillhouse.plans.handover import hand_over
+from tillhouse.plans.handover import hand_over, publish_star
 from tillhouse.plans.normalize import load_files
 from tillhouse.plans.repair import reload_quarantine
 from tillhouse.plans.star import add_sales, replay_rejects, restate_orders, today
 from tillhouse.plans.warehouse import Warehouse, build_star
+from tillhouse.plans.withdrawal import withdraw_files
 from tillhouse.reports.dashboards import DASHBOARD_PANELS, refresh_panels
-from tillhouse.schema import NORMALIZED_TABLES, QUARANTINES, STAR_TABLES, TILL_ROWS, Table
+from tillhouse.schema import (
+    FACT_ORDER,
+    NORMALIZED_TABLES,
+    QUARANTINES,
+    RELEASED_ROWS,
+    STAR_TABLES,
+    TILL_ROWS,
+    Table,
+)
 from tillhouse.session import open_session
 from tillhouse.sources.database import SETTINGS_PREFIX, DatabaseSettings, DatabaseStore
 from tillhouse.sources.folders import DataFolder, FolderStore
@@ -34,6 +43,7 @@ DATABASE = "database"
 _STORE_TABLES = (*NORMALIZED_TABLES, sequences.KEY_SEQUENCES, deliveries.ORDER_CORRECTIONS)
 _ALL_TABLES = (
     *QUARANTINES,
+    RELEASED_ROWS,
     *_STORE_TABLES,
     *STAR_TABLES,
     DASHBOARD_PANELS,
@@ -126,6 +136,21 @@ def run(
     warehouse.summary().orderBy("table_name").show(truncate=False)
 
 
+def nightly(
+    spark: SparkSession, files: str, quarantine: str, store: str, star: str, run_date=None
+) -> None:
+    """Append till files to the store, and bring the star and its calendar up to date."""
+    warehouse = Warehouse(FolderStore(spark, quarantine), _store(spark, store), _star(spark, star))
+    rows, load = read_till_files(spark, files), delivery_name(spark, files)
+    print(warehouse.run_nightly(rows, load, run_date))
+
+
+def withdraw(spark: SparkSession, files: str, quarantine: str, store: str, star: str) -> None:
+    """Take all that run or load-store brought with some till files back out."""
+    warehouse = Warehouse(FolderStore(spark, quarantine), _store(spark, store), _star(spark, star))
+    withdraw_files(warehouse, files)
+
+
 def append(spark: SparkSession, files: str, quarantine: str, store: str, load=None) -> None:
     """Add the sales of till files that the store does not have yet."""
     rows, load = read_till_files(spark, files), load or delivery_name(spark, files)
@@ -155,6 +180,13 @@ def export_store(spark: SparkSession, data: str, quarantine: str, load: str) ->
     hand_over(source, _store(spark, DATABASE), withheld, load)
 
 
+def export_star(spark: SparkSession, data: str, quarantine: str, load: str) -> None:
+    """Append a star to the database, withholding the rows that lack a name and their facts."""
+    database = DatabaseStore(spark, DatabaseSettings.from_session(spark))
+    database.create_tables(STAR_TABLES, without_nulls=(FACT_ORDER, *FACT_ORDER.parents))
+    publish_star(DataFolder(spark, data), database, FolderStore(spark, quarantine), load)
+
+
 def refresh_star(
     spark: SparkSession, store: str, star: str, since=None, before=None, run_date=None
 ) -> None:
@@ -240,11 +272,14 @@ COMMANDS = (
     load_store,
     load_star,
     run,
+    nightly,
+    withdraw,
     append,
     merge,
     repair,
     advance_sequences,
     export_store,
+    export_star,
     refresh_star,
     retry_rejects,
     correct_star,

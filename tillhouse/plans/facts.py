@@ -10,7 +10,8 @@ from tillhouse.functions.money import AMOUNT_LIMIT, GROSS, NET
 from tillhouse.functions.times import date_key, midnight, utc_day
 from tillhouse.operators.joins import join_alike
 from tillhouse.operators.rules import Rules, passing
-from tillhouse.plans.dimensions import DIMENSIONS, PRODUCTS, Dimension
+from tillhouse.plans.dimensions import CUSTOMERS, DIMENSIONS, PRODUCTS, Dimension
+from tillhouse.plans.intake import storable_rows
 from tillhouse.schema import AMOUNT, ORDER, PRICE
 from tillhouse.sources.store import Source
 
@@ -85,3 +86,10 @@ def stored_orders(store: Source) -> DataFrame:
 def valid_sales(store: Source, run_date: date) -> DataFrame:
     """The orders of a normalised store that a star load on this date would make facts."""
     return passing(stored_orders(store), order_rules(run_date))
+
+
+def sound_till_rows(rows: DataFrame, run_date: date) -> DataFrame:
+    """The till rows that both loads together would make facts, with their ``dt``."""
+    references = {dimension.name for dimension in DIMENSIONS}
+    rules = {name: rule for name, rule in order_rules(run_date).items() if name not in references}
+    return passing(storable_rows(rows), rules | PRODUCTS.rules() | CUSTOMERS.rules())

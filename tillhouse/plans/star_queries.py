@@ -3,15 +3,17 @@
 The folder is only read. Each query writes to a new store in the session's shared folder.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.audits.delivery import has_right_header
 from tillhouse.functions.money import money_sum
 from tillhouse.functions.times import date_key, utc_day
 from tillhouse.operators.days import split_at
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.parallel import map_together
 from tillhouse.operators.rules import failing
 from tillhouse.periods import CLOSING_DATE, TRADING_PERIOD
 from tillhouse.plans import calendar, deliveries, history
@@ -24,18 +26,24 @@ from tillhouse.plans.dimensions import (
     load_dimension,
 )
 from tillhouse.plans.facts import order_rules, stored_orders
+from tillhouse.plans.handover import publish_star, withheld_table
 from tillhouse.plans.star import add_sales, fact_details, load_star, replay_rejects, restate_orders
-from tillhouse.plans.warehouse import Warehouse
+from tillhouse.plans.warehouse import Warehouse, build_star, table_summary
+from tillhouse.plans.withdrawal import withdraw_files
 from tillhouse.schema import (
     DIM_CALENDAR,
     DIM_PRODUCT,
     FACT_ORDER,
     ORDER,
     REJECTED_ORDER,
+    STAR_TABLES,
+    TILL_LINES,
     TILL_ROWS,
 )
+from tillhouse.sources.database import configured_or_embedded_database
 from tillhouse.sources.folders import DataFolder, FolderStore
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, new_folder
+from tillhouse.sources.till_files import restore_till_files
 
 _MEASURES = ("dt", "invoice", "unitprice", "quantity", "salesprice", "tax", "total")
 _ATTRIBUTES = ("branch", "city", "gender", "customertype", "rating", "productline", "paymenttype")
@@ -54,10 +62,80 @@ def run_warehouse_end_to_end(
     spark: SparkSession, data_dir: str, run_date: date = CLOSING_DATE
 ) -> DataFrame:
     """Take the till files all the way to the star, and report what each output holds."""
-    places = (FolderStore.new(spark, purpose) for purpose in ("quarantine", "store", "star"))
-    warehouse = Warehouse(*places)
-    warehouse.run(DataFolder(spark, data_dir).till_files(), run_date)
-    return warehouse.summary()
+    return _loaded_warehouse(DataFolder(spark, data_dir), run_date).summary()
+
+
+def withdraw_loaded_files(
+    spark: SparkSession, data_dir: str, run_date: date = CLOSING_DATE
+) -> DataFrame:
+    """Load all till files, withdraw those with a wrong header, and compare each output."""
+    data = DataFolder(spark, data_dir)
+    warehouse, lines = _loaded_warehouse(data, run_date), data.read(TILL_LINES)
+    before = warehouse.summary().toDF("table_name", "rows_before", "revenue_before")
+
+    faulty_files = new_folder(spark, "till-files")
+    sound = lines.where(has_right_header()).select("file_id")
+    restore_till_files(lines.join(sound, "file_id", "left_anti"), faulty_files)
+    withdraw_files(warehouse, faulty_files)
+    after = warehouse.summary().toDF("table_name", "rows_after", "revenue_after")
+    return before.join(after, "table_name").select(
+        "table_name", "rows_before", "rows_after", "revenue_before", "revenue_after"
+    )
+
+
+def run_nightly_load(
+    spark: SparkSession, data_dir: str, run_date: date = CLOSING_DATE + timedelta(days=1)
+) -> DataFrame:
+    """Carry the delivery into the star of the day before, and count per day what that did."""
+    data = DataFolder(spark, data_dir)
+    store, star = FolderStore.copy_of(data, "store"), FolderStore.new(spark, "star")
+    build_star(store, star, run_date - timedelta(days=1))
+    old_facts = star.read(FACT_ORDER)
+    Warehouse(store, store, star).run_nightly(data.read(TILL_ROWS), "delivery", run_date)
+
+    new_orders = store.read_load(ORDER, "delivery").selectExpr("order_id", "true AS is_new")
+    facts = star.read(FACT_ORDER).join(new_orders, "order_id", "left")
+    rejects = star.read(REJECTED_ORDER).select(date_key(utc_day()).alias("date_key"))
+    states = [
+        star.read(DIM_CALENDAR).selectExpr("id AS date_key", "true AS is_day"),
+        old_facts.selectExpr("date_key", "true AS was_fact"),
+        facts.selectExpr("date_key", "true AS is_fact", "is_new", "total"),
+        rejects.selectExpr("date_key", "true AS is_rejected"),
+    ]
+    return (
+        union_all(states)
+        .groupBy("date_key")
+        .agg(
+            (F.count("is_day") > 0).alias("in_calendar"),
+            F.count("was_fact").alias("old_facts"),
+            (F.count("is_fact") - F.count("was_fact") - F.count("is_new")).alias("promoted"),
+            F.count("is_new").alias("new_facts"),
+            F.count("is_rejected").alias("rejected"),
+            money_sum("total").alias("revenue"),
+        )
+    )
+
+
+def publish_star_to_database(
+    spark: SparkSession, data_dir: str, run_date: date = CLOSING_DATE
+) -> DataFrame:
+    """Send the star to a database with enforced constraints, and count what arrived there."""
+    star, arrived = FolderStore.new(spark, "star"), FolderStore.new(spark, "read-back")
+    with configured_or_embedded_database(spark) as database:
+        database.create_tables(STAR_TABLES, without_nulls=(FACT_ORDER, *FACT_ORDER.parents))
+        build_star(DataFolder(spark, data_dir), star, run_date, extend_calendar=True)
+        publish_star(star, database, withheld=star, load="star")
+        map_together(spark, lambda table: arrived.append(table, database.read(table)), STAR_TABLES)
+
+    withheld = union_all(
+        star.read(withheld_table(table)).select(F.lit(table.name).alias("table_name"))
+        for table in STAR_TABLES
+    )
+    return (
+        table_summary(dict.fromkeys(STAR_TABLES, arrived))
+        .join(withheld.groupBy("table_name").count(), "table_name", "left")
+        .select("table_name", "row_count", F.zeroifnull("count").alias("withheld"), "revenue")
+    )
 
 
 def dim_branch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,6 +293,13 @@ def city_sales_as_of(
     return history.sales_by_city(DataFolder(spark, data_dir).read(TILL_ROWS), versions, run_date)
 
 
+def _loaded_warehouse(data: DataFolder, run_date: date) -> Warehouse:
+    places = (FolderStore.new(data.spark, purpose) for purpose in ("quarantine", "store", "star"))
+    warehouse = Warehouse(*places)
+    warehouse.run(data.till_files(), run_date)
+    return warehouse
+
+
 def _star_with(spark: SparkSession, data_dir: str, dimension: Dimension) -> FolderStore:
     star = FolderStore.new(spark, "star")
     load_dimension(DataFolder(spark, data_dir), star, dimension)

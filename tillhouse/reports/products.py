@@ -1,18 +1,23 @@
-"""What sells: product lines over time, best sellers and ABC classes."""
+"""What sells: product lines over time, best sellers, ABC classes and margins."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import money_sum, ratio
-from tillhouse.functions.times import iso_year
+from tillhouse.functions.money import NET, money_sum, ratio
+from tillhouse.functions.times import iso_year, month_key, utc_day
 from tillhouse.operators.ranking import first_per_group, running_totals
+from tillhouse.plans.facts import sound_till_rows
 from tillhouse.reports.measures import revenue
-from tillhouse.schema import AMOUNT_SUM
+from tillhouse.schema import AMOUNT, AMOUNT_SUM
 from tillhouse.sources.scratch import materialize
 
 # The percentage of all revenue up to which products belong to each class; the rest are class C.
 CLASS_LIMITS = {"A": 80, "B": 95}
 
+_READABLE_COST = r"\A[0-9]{1,16}(\.[0-9]{1,4})?\z"
+
 
 def weekly_growth(sales: DataFrame) -> DataFrame:
     """Each product line's revenue per ISO week, against the week before and the other lines."""
@@ -79,3 +84,26 @@ def abc_classes(sales: DataFrame) -> DataFrame:
         ratio("running_revenue", "all_revenue").alias("cumulative_share"),
         F.expr(f"CASE {classes} ELSE 'C' END AS abc_class"),
     )
+
+
+def monthly_margins(till_rows: DataFrame, run_date: date) -> DataFrame:
+    """Each product line's monthly gross income, over the sales whose till gave a readable cost.
+
+    The warehouse does not keep the cost of goods, so this reads the till rows themselves.
+    """
+    cost = F.when(F.col("cogs").rlike(_READABLE_COST), F.col("cogs").cast(AMOUNT))
+    # A difference of two full-width decimals would lose a place.
+    income = F.expr("CAST(net AS decimal(37,4)) - CAST(cost AS decimal(37,4))")
+    return (
+        sound_till_rows(till_rows, run_date)
+        .withColumn("cost", cost)
+        .groupBy("productline", month_key(utc_day()).alias("month"))
+        .agg(
+            F.count("*").alias("sale_count"),
+            F.count("cost").alias("costed"),
+            money_sum(f"IF(cost IS NULL, NULL, {NET})").alias("net"),
+            money_sum("cost").alias("cost"),
+        )
+        .withColumn("gross_income", income)
+        .withColumn("margin", ratio("gross_income", "net"))
+    )

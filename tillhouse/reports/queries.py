@@ -8,7 +8,7 @@ from tillhouse.periods import CLOSING_DATE, TRADING_PERIOD, Period
 from tillhouse.plans.facts import valid_sales
 from tillhouse.plans.warehouse import star_of
 from tillhouse.reports import customers, dashboards, products, revenue, trade
-from tillhouse.schema import CITY, CUSTOMERTYPE, GENDER, ORDER, PRODUCTLINE
+from tillhouse.schema import CITY, CUSTOMERTYPE, GENDER, ORDER, PRODUCTLINE, TILL_ROWS
 from tillhouse.sources.folders import DataFolder, FolderStore
 
 
@@ -81,6 +81,13 @@ def product_abc_classes(
     return products.abc_classes(valid_sales(DataFolder(spark, data_dir), run_date))
 
 
+def productline_margins(
+    spark: SparkSession, data_dir: str, run_date: date = CLOSING_DATE
+) -> DataFrame:
+    """Each product line's monthly gross income and margin, from the tills' cost of goods."""
+    return products.monthly_margins(DataFolder(spark, data_dir).read(TILL_ROWS), run_date)
+
+
 def customer_segment_cube(
     spark: SparkSession, data_dir: str, run_date: date = CLOSING_DATE
 ) -> DataFrame:
