@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_same_rows, defined_result, plan_of
+from tests.support import assert_same_rows, defined_result, watching_writes
 from tillhouse.catalog import QUERIES
 from tillhouse.definitions import defined_names
 from tillhouse.operators.parallel import map_together
@@ -10,11 +10,15 @@ from tillhouse.operators.parallel import map_together
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def unscalable_steps(rows) -> list[str]:
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    return [step for step in UNSCALABLE_STEPS if step in plan]
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() & defined_names()))
 def test_query_matches_its_definition(spark, name, sample_data, awkward_data, empty_data):
     def compare(data_dir: str) -> None:
         query = QUERIES[name](spark, data_dir)
-        plan = plan_of(query)
         result, expected = query.toArrow(), defined_result(data_dir, name)
 
         assert_same_rows(result, expected)
@@ -22,6 +26,8 @@ def test_query_matches_its_definition(spark, name, sample_data, awkward_data, em
         assert all(each.endswith("_id") and not result[each].null_count for each in open_columns)
         if "order_id" in open_columns:
             assert len(result["order_id"].unique()) == result.num_rows
-        assert not [step for step in UNSCALABLE_STEPS if step in plan]
+        assert not unscalable_steps(query)
 
-    map_together(spark, compare, (sample_data, awkward_data, empty_data))
+    with watching_writes(unscalable_steps) as in_writes:
+        map_together(spark, compare, (sample_data, awkward_data, empty_data))
+    assert not any(in_writes)
