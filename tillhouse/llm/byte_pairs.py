@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import ConfigurationError
 from tillhouse.llm.characters import character_class
-from tillhouse.llm.workers import WordCache, map_texts, ship_library
+from tillhouse.llm.workers import WordCache, map_texts, prepare_workers
 
 _NONE = -1
 _NEVER = 2**62
@@ -184,7 +184,7 @@ def decode(rows: DataFrame, tokenizer: BytePairTokenizer, ids: str = "ids") -> D
     Null and unknown ids spell nothing, so a null list gives the empty text. Bytes that are not
     UTF-8 become U+FFFD.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
 
     @F.arrow_udf("string")

@@ -17,7 +17,6 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 from xxhash import xxh3_64_intdigest
 
 from tillhouse.llm.arrays import ranges
@@ -26,6 +25,7 @@ from tillhouse.llm.arrays import ranges
 MOST_HASHES = 16
 _MOST_TOKENS = 1024
 
+_PASSAGES_AT_ONCE = 1024
 _ODD = 0x9E3779B97F4A7C15
 _LOW_HALF = 2**32 - 1
 
@@ -83,6 +83,22 @@ class Windows(NamedTuple):
         return np.repeat(np.arange(len(counts)), counts), ranges(self.first, counts)
 
 
+class Pieces(NamedTuple):
+    """Runs of passages, starting at ``first`` and before ``end``, each with a window's index."""
+
+    first: np.ndarray
+    end: np.ndarray
+    window: np.ndarray
+
+    def joined(self, *keys: np.ndarray) -> Pieces:
+        """One piece for those that follow each other and whose windows have the same keys."""
+        is_cut = np.ones(len(self.first) + 1, bool)
+        is_cut[1:-1] = self.first[1:] != self.end[:-1]
+        for key in keys:
+            is_cut[1:-1] |= np.diff(key[self.window]) != 0
+        return Pieces(self.first[is_cut[:-1]], self.end[is_cut[1:]], self.window[is_cut[:-1]])
+
+
 def shingle_hashes(text: bytes, size: int) -> np.ndarray:
     """A hash of the ``size`` words from each word on."""
     words = np.fromiter(map(xxh3_64_intdigest, text.split()), np.uint64)
@@ -123,58 +139,83 @@ def compact_windows(
             owners = np.repeat(owners, 2)
 
 
-def join_intervals(own: Windows, other: Windows, rule: PassageRule) -> tuple[np.ndarray, np.ndarray]:
-    """From two texts' windows, paired by min-hash, the starts of passages that share enough of them.
+def join_intervals(groups: np.ndarray, own: Windows, other: Windows, rule: PassageRule) -> Pieces:
+    """The own passages that share enough min-hashes with one other passage, and a window of theirs.
 
-    A pair of windows is a rectangle of starts in both texts. Each own passage is given the other
-    passage that lies in the most rectangles with it.
+    The windows come in pairs of one min-hash, and a group holds the pairs of two texts. A pair is a
+    rectangle of starts in both texts. Among those that overlap on the own side, the most that also
+    overlap on the other side do so where one of them begins.
     """
-    pairs, starts = own.passages()
-    starts, columns = np.unique(starts, return_inverse=True)
-    covering = np.full((rule.hashes, len(starts)), -1)
-    covering[own.function[pairs], columns] = pairs
-    low, high = np.append(other.first, 0)[covering], np.append(other.last, -1)[covering]
-    facing = np.minimum(np.maximum(starts + (other.centre - own.centre)[covering], low), high)
-    hits = sum((first <= facing) & (facing <= last) for first, last in zip(low, high))
+    first, end, covering = _overlay(groups, own, rule)
+    lows, highs = np.append(other.first, -1)[covering], np.append(other.last, -2)[covering]
+    hits = sum((low <= lows) & (lows <= high) for low, high in zip(lows, highs))
     enough = np.flatnonzero(hits.max(axis=0) >= rule.least_hits)
-    return starts[enough], facing[hits.argmax(axis=0)[enough], enough]
+    return Pieces(first[enough], end[enough], covering[hits.argmax(axis=0)[enough], enough])
 
 
-def fully_matched(own: Windows, rule: PassageRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where passages lie in a window of every function: the first function's window, and the words."""
-    owners, starts = own.passages()
-    is_full = (np.bincount(starts)[starts] == rule.hashes) & (own.function[owners] == 0)
-    windows, firsts, counts = np.unique(owners[is_full], return_index=True, return_counts=True)
-    return windows, starts[is_full][firsts], starts[is_full][firsts + counts - 1] + rule.words
+def fully_matched(groups: np.ndarray, own: Windows, rule: PassageRule) -> Pieces:
+    """The passages that lie in a window of every function, and their window of the first."""
+    first, end, covering = _overlay(groups, own, rule)
+    is_full = (covering >= 0).all(axis=0)
+    return Pieces(first[is_full], end[is_full], covering[0, is_full])
 
 
-def similar_stretches(own: np.ndarray, other: np.ndarray, rule: PassageRule) -> np.ndarray:
-    """Compare equally long tokens passage by passage; return the own words, as rows (start, end).
+def similar_stretches(
+    own: np.ndarray, other: np.ndarray, starts: np.ndarray, facing: np.ndarray, rule: PassageRule
+) -> np.ndarray:
+    """The own words, as rows (start, end), of the passages that are similar to those they face.
 
-    Each similar passage is trimmed to shared shingles at both ends, so the words beside a repeat
-    stay.
+    Each is trimmed to shared shingles at both ends, so the words beside a repeat stay.
     """
-    if np.array_equal(own, other):
-        return np.array([[0, len(own) + rule.shingle_words - 1]])
-    _, numbers = np.unique(np.concatenate([own, other]), return_inverse=True)
-    own, other = numbers.astype(np.int32).reshape(2, -1)
-    left, right = (sliding_window_view(tokens, rule.tokens) for tokens in (own, other))
-    either = _count_distinct(np.hstack([left, right]))
-    both = _count_distinct(left) + _count_distinct(right) - either
-    starts = np.flatnonzero((both / either >= rule.similarity) & (both > 0))
-    shared = np.flatnonzero(np.isin(own, other))
-    first = shared[np.searchsorted(shared, starts)]
-    last = shared[np.searchsorted(shared, starts + rule.tokens) - 1]
-    return np.column_stack([first, last + rule.shingle_words])
+    is_equal = passage_hashes(own, starts, rule) == passage_hashes(other, facing, rule)
+    stretches = [starts[is_equal, None] + [0, rule.words]]
+    starts, facing, steps = starts[~is_equal], facing[~is_equal], np.arange(rule.tokens)
+    for first in range(0, len(starts), _PASSAGES_AT_ONCE):
+        part = slice(first, first + _PASSAGES_AT_ONCE)
+        left, right = own[starts[part, None] + steps], other[facing[part, None] + steps]
+        is_similar = _jaccard(left, right) >= rule.similarity
+        similar, left, right = starts[part][is_similar], left[is_similar], right[is_similar]
+        before, after = _unshared(left, right), _unshared(left[:, ::-1], right)
+        stretches.append(np.column_stack([similar + before, similar + rule.words - after]))
+    return np.concatenate(stretches)
 
 
 def unite(stretches: np.ndarray) -> np.ndarray:
     """Rows (start, end) with those that overlap or touch made one."""
-    starts, ends = np.sort(stretches, axis=0).T
+    starts, ends = np.sort(stretches, axis=0, kind="stable").T
     gaps = np.flatnonzero(starts[1:] > ends[:-1])
     return np.column_stack([np.append(starts[:1], starts[gaps + 1]), np.append(ends[gaps], ends[-1:])])
 
 
-def _count_distinct(rows: np.ndarray) -> np.ndarray:
-    ordered = np.sort(rows, axis=1)
-    return 1 + np.count_nonzero(ordered[:, 1:] != ordered[:, :-1], axis=1)
+def passage_hashes(tokens: np.ndarray, starts: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """For each passage, a hash that is the same for all with the same tokens."""
+    first = starts.min()
+    totals = np.append(np.uint64(0), tokens[first : starts.max() + rule.tokens]).cumsum()
+    return totals[starts - first + rule.tokens] - totals[starts - first]
+
+
+def _overlay(groups: np.ndarray, windows: Windows, rule: PassageRule) -> tuple[np.ndarray, ...]:
+    """Cut each group's starts where a window begins or ends; list each piece's window per function."""
+    bounds = (groups << 32) + np.stack([windows.first, windows.last + 1])
+    cuts, (opens, closes) = np.unique(bounds, return_inverse=True)
+    owners = np.repeat(np.arange(len(groups)), closes - opens)
+    covering = np.full((rule.hashes, len(cuts) - 1), -1, np.int32)
+    covering[windows.function[owners], ranges(opens, closes - opens)] = owners
+    return cuts[:-1] & _LOW_HALF, cuts[1:] & _LOW_HALF, covering
+
+
+def _jaccard(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Row by row. With its side in its lowest bit, a token of both sides sorts into a step of 1."""
+    steps = np.diff(np.sort(np.hstack([left << 2, right << 2 | 1]), axis=1), axis=1)
+    return (steps == 1).sum(axis=1) / (1 + (steps > 1).sum(axis=1))
+
+
+def _unshared(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many tokens each left row has before the first that its right row has too."""
+    counts, rows = np.zeros(len(left), np.int64), np.arange(len(left))
+    for column in left.T:
+        rows = rows[(right[rows] != column[rows, None]).all(axis=1)]
+        if not len(rows):
+            break
+        counts[rows] += 1
+    return counts

@@ -20,7 +20,7 @@ from tillhouse.llm.arrays import spanning_links
 from tillhouse.llm.binary_codes import Quantizer
 from tillhouse.llm.groups import with_component_ids
 from tillhouse.llm.vectors import as_matrix, commonest_dimension, cosines, unit_rows, usable_vectors
-from tillhouse.llm.workers import ship_library
+from tillhouse.llm.workers import prepare_workers
 from tillhouse.operators.joins import join_alike
 from tillhouse.sources.scratch import materialize
 
@@ -121,7 +121,7 @@ def near_duplicate_vectors(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     rows = rows.select(F.col(id_column).alias("id"), F.col(vector).alias("vector"))
     dimension = commonest_dimension(rows)
     nodes = materialize(

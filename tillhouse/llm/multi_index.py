@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import sum_rows
 from tillhouse.llm.vectors import as_matrix, commonest_dimension, cosines, unit_rows, usable_vectors
-from tillhouse.llm.workers import row_slices, ship_library
+from tillhouse.llm.workers import prepare_workers, row_slices
 from tillhouse.operators.joins import join_alike
 from tillhouse.operators.ranking import first_per_group
 from tillhouse.sources.scratch import materialize
@@ -117,7 +117,7 @@ def nearest_neighbours(
     if rows.isEmpty() or not len(trial_queries):
         found = spark.createDataFrame(_SCORES.empty_table())
     else:
-        ship_library(spark)
+        prepare_workers(spark)
         entries, layout = _build(rows, settings)
         budget = _candidates_needed(entries, layout, trial_queries, count, settings)
         found = _search(entries, layout, queries, budget, count, settings)

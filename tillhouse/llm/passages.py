@@ -10,14 +10,16 @@
    repeat is ever missed.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.llm.arrays import ranges
 from tillhouse.llm.compact_windows import (
     MOST_HASHES,
     PassageRule,
@@ -25,27 +27,28 @@ from tillhouse.llm.compact_windows import (
     compact_windows,
     fully_matched,
     join_intervals,
+    passage_hashes,
     shingle_hashes,
     similar_stretches,
     unite,
 )
 from tillhouse.llm.spans import let, outermost
 from tillhouse.llm.words import SPACE, WORD, words
-from tillhouse.llm.workers import as_bytes, even_slices, ship_library
+from tillhouse.llm.workers import as_bytes, prepare_workers
 from tillhouse.operators.joins import join_alike
 from tillhouse.sources.scratch import materialize, releasing_shuffles, temporary_table
 
-# An excerpt holds the passages that start in one block of this many words.
+# An excerpt holds all passages whose min-hash lies in one block of this many words.
 _BLOCK = 256
 
 _WINDOWS = ("doc", "min_hash", "window")
 _PASSAGES = ("doc", "source", "start", "end")
 _DIGESTS = ("doc", "start", "digest")
 
-# A lead is a stretch of words to check: against a source from ``source_start`` on, or, if it has
-# none, by the group of its ``min_hash``.
-_LEADS = ("doc", "start", "end", "source", "source_start", "min_hash")
-_NO_SOURCE = -1
+# A lead is a stretch of words to check: against the excerpt of a source's block, from the word
+# ``facing`` on, or else against the whole group of its ``min_hash``.
+_LEADS = ("doc", "start", "end", "source", "block", "facing", "min_hash")
+_NO_BLOCK = -1
 
 
 def remove_repeated_passages(
@@ -84,12 +87,12 @@ def find_repeated_passages(
     rows are one document. Rows take no part if their id is null or comes with different texts.
     Other columns are ignored, and an empty table gives no rows.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     with releasing_shuffles(docs.sparkSession):
         texts = _identified_texts(docs, id_column, text)
         shared = _shared_windows(texts, rule)
         leads = materialize(_apply(_pairs_by_document(shared, rule), _find_leads, _LEADS, rule))
-        has_source = F.col("source_start") != _NO_SOURCE
+        has_source = F.col("block") != _NO_BLOCK
         verified = _verified(texts, leads.where(has_source), rule)
         doubtful = _uncovered(leads.where(~has_source), verified).select("min_hash").distinct()
         equal = _equal_passages(texts, join_alike(shared, doubtful, ["min_hash"], "left_semi"), rule)
@@ -131,22 +134,26 @@ def _pairs_by_document(shared: DataFrame, rule: PassageRule) -> DataFrame:
 
 
 def _verified(texts: DataFrame, leads: DataFrame, rule: PassageRule) -> DataFrame:
-    leads = leads.withColumn("block", F.expr(f"int(source_start DIV {_BLOCK})"))
     wanted = leads.groupBy("source").agg(F.collect_set("block").alias("blocks"))
 
     def excerpts_of(all_words: Column) -> Column:
         def excerpt(block: Column) -> Column:
-            part = F.slice(all_words, block * _BLOCK + 1, _BLOCK + rule.words - 1)
+            first = F.greatest(block * _BLOCK - rule.tokens, F.lit(0)).cast("int")
+            part = F.slice(all_words, first + 1, rule.tokens + _BLOCK + rule.words)
             return F.struct(block.alias("block"), F.array_join(part, " ").alias("excerpt"))
 
         return F.transform("blocks", excerpt)
 
     sources = texts.withColumnRenamed("doc", "source").join(wanted, "source")
     excerpts = sources.select("source", F.inline_outer(let(words(F.col("text")), excerpts_of)))
-    lead = F.struct("start", "end", "source", "source_start", "excerpt")
-    by_doc = leads.join(excerpts, ["source", "block"]).groupBy("doc")
-    with temporary_table(by_doc.agg(F.collect_list(lead).alias("leads"))) as fetched:
-        return materialize(_apply(texts.join(fetched, "doc"), _verify, _PASSAGES, rule))
+    fetched = (
+        leads.groupBy("doc", "source", "block")
+        .agg(F.flatten(F.collect_list(F.array("start", "end", "facing"))).alias("leads"))
+        .join(excerpts, ["source", "block"])
+        .groupBy("doc")
+        .agg(F.collect_list(F.struct("source", "excerpt", "leads")).alias("blocks"))
+    )
+    return materialize(_apply(texts.join(fetched, "doc"), _verify, _PASSAGES, rule))
 
 
 def _uncovered(leads: DataFrame, passages: DataFrame) -> DataFrame:
@@ -193,15 +200,13 @@ def _without(text: Column, passages: Column) -> Column:
     return let(pieces, lambda bound: let(outermost(passages), lambda ordered: cut(bound, ordered)))
 
 
-def _apply(rows: DataFrame, step, columns: tuple[str, ...], rule: PassageRule) -> DataFrame:
+def _apply(rows: DataFrame, step: Callable, columns: tuple[str, ...], rule: PassageRule) -> DataFrame:
     """Run a step that turns a batch into blocks of whole numbers, each a value or array per column."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in even_slices(batch["text"]) if "text" in batch.schema.names else [slice(None)]:
-                blocks = [np.broadcast_arrays(*block) for block in step(batch[part], rule)]
-                if blocks:
-                    yield pa.record_batch([np.concatenate(each) for each in zip(*blocks)], list(columns))
+            if blocks := [np.broadcast_arrays(*block) for block in step(batch, rule)]:
+                yield pa.record_batch(list(map(np.concatenate, zip(*blocks))), list(columns))
 
     return rows.mapInArrow(run, ", ".join(f"{name} bigint" for name in columns))
 
@@ -214,41 +219,50 @@ def _find_windows(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple]:
 
 
 def _find_leads(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple]:
-    fields = np.array([field.to_numpy() for field in batch["pairs"].flatten().flatten()])
-    ends = np.cumsum(batch["pairs"].value_lengths().to_numpy())
-    for doc, pairs in zip(batch["doc"].to_pylist(), np.hsplit(fields, ends[:-1])):
-        min_hashes, windows, sources, source_windows = pairs[:, pairs[2].argsort()]
-        if len(windows) >= rule.hashes:
-            matched, start, end = fully_matched(Windows.unpack(windows), rule)
-            yield doc, start, end, doc, _NO_SOURCE, min_hashes[matched]
-
-        for source, first, count in zip(*np.unique(sources, return_index=True, return_counts=True)):
-            if count < rule.least_hits:
-                continue
-            sides = (Windows.unpack(each[first : first + count]) for each in (windows, source_windows))
-            starts, facing = join_intervals(*sides, rule)
-            # Passages that follow each other on both sides, and within one excerpt, make one lead.
-            follows = (np.diff(starts, prepend=-2) == 1) & (np.diff(facing, prepend=-2) == 1)
-            opening = np.flatnonzero(~follows | (facing % _BLOCK == 0))
-            lengths = np.diff(opening, append=len(starts)) + rule.words - 1
-            yield doc, starts[opening], starts[opening] + lengths, source, facing[opening], 0
+    fields = (field.to_numpy() for field in batch["pairs"].flatten().flatten())
+    min_hashes, windows, sources, source_windows = fields
+    own, other = Windows.unpack(windows), Windows.unpack(source_windows)
+    rows = batch["pairs"].value_parent_indices().to_numpy()
+    docs = batch["doc"].to_numpy()[rows]
+
+    first, end, at = fully_matched(rows, own, rule).joined(rows, min_hashes)
+    yield docs[at], first, end + rule.words - 1, 0, _NO_BLOCK, 0, min_hashes[at]
+
+    couples = np.unique_inverse(np.unique_inverse(sources)[1] * len(batch) + rows)[1]
+    blocks = other.centre // _BLOCK
+    shifts = other.centre - own.centre - np.maximum(blocks * _BLOCK - rule.tokens, 0)
+    first, end, at = join_intervals(couples, own, other, rule).joined(couples, blocks, shifts)
+    yield docs[at], first, end + rule.words - 1, sources[at], blocks[at], first + shifts[at], 0
 
 
 def _verify(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple]:
-    for row, text in zip(batch.select(["doc", "leads"]).to_pylist(), as_bytes(batch["text"])):
-        tokens, by_source = shingle_hashes(text, rule.shingle_words), defaultdict(list)
-        for lead in row["leads"]:
-            own = tokens[lead["start"] : lead["end"] - rule.shingle_words + 1]
-            excerpt = shingle_hashes(lead["excerpt"].encode(), rule.shingle_words)
-            other = excerpt[lead["source_start"] % _BLOCK :][: len(own)]
-            by_source[lead["source"]].append(lead["start"] + similar_stretches(own, other, rule))
-        for source, stretches in by_source.items():
-            start, end = unite(np.concatenate(stretches)).T
+    fields = (field.to_numpy(zero_copy_only=False) for field in batch["blocks"].flatten().flatten())
+    blocks, counts = zip(*fields), batch["blocks"].value_lengths().to_numpy()
+    for doc, text, count in zip(batch["doc"].to_numpy(), as_bytes(batch["text"]), counts):
+        tokens = shingle_hashes(text, rule.shingle_words)
+        for source, own in groupby(sorted(islice(blocks, count), key=itemgetter(0)), itemgetter(0)):
+            start, end = unite(similar_stretches(tokens, *_line_up(own, rule), rule)).T
             is_long = end - start >= rule.words
-            yield row["doc"], source, start[is_long], end[is_long]
+            yield doc, source, start[is_long], end[is_long]
+
+
+def _line_up(blocks: Iterator[tuple], rule: PassageRule) -> tuple[np.ndarray, ...]:
+    """One source's excerpts as a row of tokens, the own passages, and the place that each faces."""
+    _, excerpts, numbers = zip(*blocks)
+    tokens = [shingle_hashes(excerpt.encode(), rule.shingle_words) for excerpt in excerpts]
+    edges = np.cumsum([0, *map(len, tokens)])
+    starts, ends, facing = np.concatenate(numbers).reshape(-1, 3).T
+    counts = ends - starts - rule.words + 1
+    homes = np.arange(len(tokens)).repeat([len(each) // 3 for each in numbers]).repeat(counts)
+    # A passage that would reach over an end of the source faces its first or last one.
+    places = edges[homes] + np.maximum(ranges(facing, counts), 0)
+    places = np.minimum(places, edges[homes + 1] - rule.tokens)
+    return np.concatenate(tokens), ranges(starts, counts), places
 
 
 def _digest_passages(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple]:
-    for row, text in zip(batch.select(["doc", "windows"]).to_pylist(), as_bytes(batch["text"])):
-        _, starts = Windows.unpack(np.array(row["windows"])).passages()
-        yield row["doc"], starts, shingle_hashes(text, rule.words)[starts].view(np.int64)
+    windows = batch["windows"].to_numpy(zero_copy_only=False)
+    for doc, text, packed in zip(batch["doc"].to_numpy(), as_bytes(batch["text"]), windows):
+        _, starts = Windows.unpack(packed).passages()
+        digests = passage_hashes(shingle_hashes(text, rule.shingle_words), starts, rule)
+        yield doc, starts, digests.view(np.int64)

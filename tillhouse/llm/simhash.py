@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 
 from tillhouse.llm.arrays import spanning_links
 from tillhouse.llm.groups import with_component_ids
-from tillhouse.llm.workers import as_bytes, map_texts, ship_library
+from tillhouse.llm.workers import as_bytes, map_texts, prepare_workers
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import join_alike
 from tillhouse.sources.scratch import materialize
@@ -130,7 +130,7 @@ def hamming_links(nodes: DataFrame, max_distance: int, bucket_limit: int = 1024)
             f"the distance must be below {ring.segments}, "
             f"and the bucket limit at least {_LEAST_BUCKET_LIMIT}"
         )
-    ship_library(nodes.sparkSession)
+    prepare_workers(nodes.sparkSession)
     links = []
     members = nodes.selectExpr("node", "node AS value", "0L AS bucket")
     while True:

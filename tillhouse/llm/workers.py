@@ -4,12 +4,9 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import pairwise
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,13 +15,17 @@ from tillhouse.sources.scratch import new_folder
 
 _LIBRARY = Path(__file__).parents[1]
 
-# How much text a function gets at once. A longer text comes whole.
-SLICE_BYTES = 2 * 2**20
+# How much a Python function gets at once, unless the session says otherwise. The functions need
+# some dozen times their input's memory, for which Spark's own default is too large.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2 * 2**20
 
 
 @lru_cache(maxsize=1)
-def ship_library(spark: SparkSession) -> None:
-    """Send the library's code to the executors, so that it need not be installed there."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Keep Arrow batches small, and send the library to the executors, which need not have it."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w") as archive:
         for module in _LIBRARY.rglob("*.py"):
@@ -43,28 +44,20 @@ def ship_library(spark: SparkSession) -> None:
 def map_texts(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array], sql_type: str, text: str
 ) -> Column:
-    """A column of what ``compute`` gives for each text of an array; it never sees a null.
+    """A column of what ``compute`` gives for each text of an array.
 
-    ``compute`` is broadcast with the model that it belongs to, so a worker unpacks that only once.
+    It gets a null as the empty text, and U+FFFD for bytes that are not UTF-8. It is broadcast with
+    the model that it belongs to, so a worker unpacks that only once.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(compute)
 
     @F.arrow_udf(sql_type)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for part in even_slices(texts):
-                yield shared.value(texts[part])
+        return map(shared.value, batches)
 
     # Otherwise Spark would compute the column a second time for a filter on it.
-    return computed.asNondeterministic()(F.coalesce(text, F.lit("")))
-
-
-def even_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut an array of texts after about every ``SLICE_BYTES``."""
-    sizes = pc.binary_length(texts).to_numpy()
-    _, starts = np.unique((np.cumsum(sizes) - sizes) // SLICE_BYTES, return_index=True)
-    return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)]))
+    return computed.asNondeterministic()(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 
 
 def row_slices(batches: Iterator[pa.RecordBatch], most_rows: int) -> Iterator[pa.RecordBatch]:
@@ -74,7 +67,7 @@ def row_slices(batches: Iterator[pa.RecordBatch], most_rows: int) -> Iterator[pa
 
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """The texts in UTF-8, where ``split`` and ``lower`` heed only ASCII."""
-    return texts.cast(pa.large_binary()).to_pylist()
+    return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
 
 class WordCache(dict):
@@ -89,7 +82,7 @@ class WordCache(dict):
         self.most_bytes = most_bytes
         self.used_bytes = 0
 
-    def __missing__(self, word: str):
+    def __missing__(self, word: bytes):
         if self.used_bytes > self.most_bytes:
             self.clear()
             self.used_bytes = 0
