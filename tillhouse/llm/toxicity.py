@@ -20,6 +20,7 @@ from tillhouse.llm.arrays import ranges, sigmoid
 from tillhouse.llm.recurrent import Adam, Pass, initial_weights
 from tillhouse.llm.word_inputs import Bags, Embedding, Parts, Words, weigh_parts
 from tillhouse.llm.workers import map_texts
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.ranking import first_per_group
 
 THRESHOLD = 0.5
@@ -167,8 +168,11 @@ def train(
         .selectExpr("id", "verdict = 1 AS is_toxic")
         .join(texts.select("id").distinct(), "id")
     )
-    luck = [F.xxhash64(F.lit(settings.seed), "id"), "id"]
-    chosen = first_per_group(labelled, ["is_toxic"], luck, settings.sample_rows)
+    shuffled = labelled.withColumn("place", F.xxhash64(F.lit(settings.seed), "id"))
+    chosen = union_all(
+        shuffled.where(F.col("is_toxic") == value).orderBy("place").limit(settings.sample_rows)
+        for value in (True, False)
+    )
     so_far = Window.partitionBy("is_toxic").orderBy("place", "text")
     # At most twice ``sample_rows`` ids are broadcast, which spares all other texts a shuffle.
     sample = (
