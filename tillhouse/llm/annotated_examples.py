@@ -8,8 +8,7 @@ from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase, digits
 
 # In a form, 9 is a digit, 8 one from 2 to 9, x a hex digit, A a capital, w a word, b a number up to
-# 255, y a year, m a month, d a day and t a top-level domain. "=" keeps the rest of the form as it is
-# up to the next "=".
+# 255, y a year, m a month, d a day and t a top-level domain. Text between two "=" stays as it is.
 _FILLERS: dict[str, Callable[[random.Random], object]] = {
     "9": lambda draw: draw.choice(digits),
     "8": lambda draw: draw.choice(digits[2:]),
@@ -31,7 +30,8 @@ _PERSONAL = {
         "write to|email:|mail me:|contact|correo|courriel",
     ),
     "ip": (
-        "b.b.b.b|b.b.b.b|b[.]b[.]b[.]b|b.b.b[.]b|2001:xxx:xxxx:xxxx:xxxx:xx:xxxx:xxxx|2a0x:xxxx::xxx:x",
+        "b.b.b.b|b.b.b.b|b[.]b[.]b[.]b|b.b.b[.]b|2001:xxx:xxxx:xxxx:xxxx:xx:xxxx:xxxx"
+        "|2a0x:xxxx::xxx:x",
         "from host|ip|client|server|logged in from address",
     ),
     "card": (
@@ -80,7 +80,8 @@ def _example(draw: random.Random) -> Example:
         value = _filled(draw, forms)
         if kind:
             spans.append({"kind": kind, "start": len(text), "end": len(text) + len(value)})
-        text += (_with_check_digit(value) if kind == "card" else value) + _filled(draw, " | |, |. w w ")
+        text += _with_check_digit(value) if kind == "card" else value
+        text += _filled(draw, " | |, |. w w ")
     return text + _filled(draw, "|w|w w w."), spans
 
 

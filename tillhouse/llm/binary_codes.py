@@ -5,7 +5,8 @@ product of the vector with the unit vector that the code spells. Dividing by tha
 code's inner product with any other vector an unbiased estimate of the true one. The other vector
 may be rounded to four bits per component, if that is done at random and so without bias.
 
-See Gao and Long, "RaBitQ: Quantizing High-Dimensional Vectors with a Theoretical Error Bound" (2024).
+See Gao and Long, "RaBitQ: Quantizing High-Dimensional Vectors with a Theoretical Error Bound for
+Approximate Nearest Neighbor Search" (2024).
 """
 
 import math
@@ -33,7 +34,7 @@ class Codes:
         return inner_products(self.corrected, self.rounded, coded, other)
 
     def deviations(self, coded: np.ndarray, other_steps: np.ndarray, cosine: float) -> np.ndarray:
-        """A bound on the standard deviation of estimates whose true value is at least ``cosine``."""
+        """A bound on the standard deviation of estimates whose true value is ``cosine`` or more."""
         factors = self.factors[coded]
         of_code = np.maximum(1 - factors**2, 0) * (1 - cosine**2) / (self.bits - 1)
         return np.sqrt(of_code + other_steps**2 / 4) / factors
@@ -46,9 +47,8 @@ class Quantizer:
         bits = math.ceil(dimension / 64) * 64
         self.rotation = random_rotation(bits, random)[:dimension]
         self.dither = random.random(bits)
-        self.record = np.dtype(
-            [("signs", "u1", bits // 8), ("levels", "u1", bits // 2), ("factor", "f4"), ("step", "f4")]
-        )
+        fields = [("signs", "u1", bits // 8), ("levels", "u1", bits // 2)]
+        self.record = np.dtype([*fields, ("factor", "f4"), ("step", "f4")])
 
     def pack(self, units: np.ndarray) -> pa.Array:
         rotated = units @ self.rotation

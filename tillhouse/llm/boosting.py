@@ -39,7 +39,7 @@ class BoostedTrees:
         cls, features: np.ndarray, labels: np.ndarray, count: int, depth: int, rate: float = 0.3
     ) -> BoostedTrees:
         """Fit to whole-number features; each tree takes a Newton step on the logistic loss."""
-        questions = [(i, int(limit)) for i, column in enumerate(features.T) for limit in set(column)]
+        questions = [(i, int(x)) for i, column in enumerate(features.T) for x in np.unique(column)]
         answers = np.array([features[:, i] <= limit for i, limit in questions], np.float32).T
 
         def grow(rows: np.ndarray, slopes: np.ndarray, levels: int) -> Split | float:

@@ -48,10 +48,10 @@ class PassageRule:
     least_hits: int = 2
 
     def __post_init__(self):
-        if not (0 < self.tokens <= _MOST_TOKENS and 0 < self.least_hits <= self.hashes <= MOST_HASHES):
-            raise ValueError(
-                f"a passage has 1 to {_MOST_TOKENS} shingles and at most {MOST_HASHES} min-hashes"
-            )
+        if not 0 < self.tokens <= _MOST_TOKENS:
+            raise ValueError(f"a passage must have 1 to {_MOST_TOKENS} shingles")
+        if not 0 < self.least_hits <= self.hashes <= MOST_HASHES:
+            raise ValueError(f"the hits must be among at most {MOST_HASHES} hashes")
 
     @property
     def tokens(self) -> int:
@@ -183,8 +183,9 @@ def similar_stretches(
 def unite(stretches: np.ndarray) -> np.ndarray:
     """Rows (start, end) with those that overlap or touch made one."""
     starts, ends = np.sort(stretches, axis=0, kind="stable").T
-    gaps = np.flatnonzero(starts[1:] > ends[:-1])
-    return np.column_stack([np.append(starts[:1], starts[gaps + 1]), np.append(ends[gaps], ends[-1:])])
+    is_gap = np.ones(len(starts) + 1, bool)
+    is_gap[1:-1] = starts[1:] > ends[:-1]
+    return np.column_stack([starts[is_gap[:-1]], ends[is_gap[1:]]])
 
 
 def passage_hashes(tokens: np.ndarray, starts: np.ndarray, rule: PassageRule) -> np.ndarray:
@@ -195,7 +196,7 @@ def passage_hashes(tokens: np.ndarray, starts: np.ndarray, rule: PassageRule) ->
 
 
 def _overlay(groups: np.ndarray, windows: Windows, rule: PassageRule) -> tuple[np.ndarray, ...]:
-    """Cut each group's starts where a window begins or ends; list each piece's window per function."""
+    """Cut each group's starts at the ends of its windows; find each piece's window per function."""
     bounds = (groups << 32) + np.stack([windows.first, windows.last + 1])
     cuts, (opens, closes) = np.unique(bounds, return_inverse=True)
     owners = np.repeat(np.arange(len(groups)), closes - opens)

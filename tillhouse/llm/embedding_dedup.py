@@ -1,9 +1,9 @@
-"""Near-duplicate embeddings, compared as binary codes and recomputed only where a bound allows a link.
+"""Near-duplicate embeddings, compared as binary codes and recomputed only where in doubt.
 
 Equal vectors become one node first. Nodes meet in buckets, by the sides of random planes that they
 lie on, and a large bucket is cut into tiles. Only codes travel there. A pair is dismissed if the
 upper confidence bound of its estimate stays below the threshold; the vectors of the other pairs are
-fetched, and their exact cosine decides. A tile returns counts and a spanning forest, never its pairs.
+fetched, and their exact cosine decides. A tile returns counts and a spanning forest, not its pairs.
 """
 
 import math
@@ -176,7 +176,7 @@ def _tiles(coded: DataFrame, masks: np.ndarray, block_rows: int) -> DataFrame:
 
 
 def _bands_needed(bits: int, threshold: float, miss: float) -> int:
-    """How many bands of ``bits`` planes bring a pair at the threshold together, but for ``miss``."""
+    """How many bands of ``bits`` planes miss a pair at the threshold with at most that chance."""
     parts = math.acos(threshold) / math.pi
     counts = range(_PLANES + 1)
     chances = [math.comb(_PLANES, n) * parts**n * (1 - parts) ** (_PLANES - n) for n in counts]

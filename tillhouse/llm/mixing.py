@@ -9,7 +9,7 @@ sorted: the outcome is one cut per source, against which each document can place
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.words import first_words, word_count
@@ -36,7 +36,7 @@ class Mix:
 
     def shares(self) -> DataFrame:
         """Per row: its id, ``size``, ``source_size``, source's ``target`` and words ``taken``."""
-        last_epoch = "CASE WHEN key < cut_key THEN size WHEN key = cut_key THEN cut_words ELSE 0 END"
+        last_epoch = "IF(key < cut_key, size, IF(key = cut_key, cut_words, 0))"
         return join_alike(self.sizes, self.cuts, ["source"]).select(
             F.col("id").alias(self.id_column),
             "size",
@@ -90,10 +90,8 @@ def plan_mix(
         weights = literal_rows(docs.sparkSession, types, list(weights.items()))
     key = F.xxhash64(F.lit(seed), id_column, text)
     keyed = docs.select(F.col(source).alias("source"), key.alias("key"), F.struct("*").alias("row"))
-    row = F.col("row")
-    sizes = materialize(
-        keyed.select("source", "key", row[id_column].alias("id"), word_count(row[text]).alias("size"))
-    )
+    measures = F.col("row")[id_column].alias("id"), word_count(F.col("row")[text]).alias("size")
+    sizes = materialize(keyed.select("source", "key", *measures))
     budgets = _budgets(sizes, weights, total_words, max_epochs)
     return Mix(keyed, sizes, materialize(_cuts(sizes, budgets)), id_column, text)
 

@@ -100,17 +100,17 @@ def nearest_neighbours(
 
     The score is the exact cosine in double precision, and ties go to the lower id. A query never
     finds a row with its own id, and gets all others if there are too few. Rows and queries take no
-    part if their id is null, or their vector is null, zero, not finite or not of the rows' commonest
-    length. Repeated rows count once, and queries that share an id share their list. Other columns
-    are ignored. Without rows or queries, the result is empty.
+    part if their id is null, or their vector is null, zero, not finite or not of the rows'
+    commonest length. Repeated rows count once, and queries that share an id share their list.
+    Other columns are ignored. Without rows or queries, the result is empty.
     """
     spark = rows.sparkSession
     columns = [F.col(id_column).cast("bigint").alias("id"), F.col(vector).alias("vector")]
     rows, queries = (each.select(*columns).dropna(subset="id") for each in (rows, queries))
     dimension = commonest_dimension(rows)
+    rows = usable_vectors(rows, dimension).distinct()
     # Equal vectors tie, so only their lowest ids can ever be ranked; one may be the query's own.
-    rows = first_per_group(usable_vectors(rows, dimension).distinct(), ["vector"], ["id"], count + 1)
-    rows = materialize(rows.drop("place"))
+    rows = materialize(first_per_group(rows, ["vector"], ["id"], count + 1).drop("place"))
     queries = materialize(usable_vectors(queries, dimension).distinct())
 
     trial_queries = _sample(queries, settings.query_sample, settings.seed)
@@ -122,11 +122,11 @@ def nearest_neighbours(
         budget = _candidates_needed(entries, layout, trial_queries, count, settings)
         found = _search(entries, layout, queries, budget, count, settings)
     best = first_per_group(found, ["query_id"], [F.desc("score"), "id"], count)
-    return best.select("query_id", "place", "id", "score").toDF("query_id", "rank", id_column, "score")
+    return best.selectExpr("query_id", "place AS rank", f"id AS `{id_column}`", "score")
 
 
 def cells_by_distance(first: np.ndarray, second: np.ndarray) -> Iterator[int]:
-    """All cells by rising ``first[i] + second[j]``; only the pairs at the frontier are on the heap."""
+    """All cells by rising ``first[i] + second[j]``; the heap holds only the frontier's pairs."""
     rows, columns = first.argsort().tolist(), second.argsort().tolist()
     down, across = first[rows].tolist(), second[columns].tolist()
     frontier = [(down[0] + across[0], 0, 0)]
@@ -159,7 +159,7 @@ def _build(rows: DataFrame, settings: Settings) -> tuple[DataFrame, _Layout]:
 def _candidates_needed(
     entries: DataFrame, layout: _Layout, queries: pa.Table, count: int, settings: Settings
 ) -> int:
-    """How many entries these queries must pass to meet the wanted share of their true neighbours."""
+    """How many entries these queries must pass to meet the wanted share of their neighbours."""
     matrix, own_ids = as_matrix(queries["vector"]), queries["id"].to_numpy()
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,7 +186,12 @@ def _candidates_needed(
 
 
 def _search(
-    entries: DataFrame, layout: _Layout, queries: DataFrame, budget: int, count: int, settings: Settings
+    entries: DataFrame,
+    layout: _Layout,
+    queries: DataFrame,
+    budget: int,
+    count: int,
+    settings: Settings,
 ) -> DataFrame:
     """Each query's best entries in each shard that it visits."""
     shared = entries.sparkSession.sparkContext.broadcast(layout)
@@ -198,6 +203,8 @@ def _search(
         return pa.array(places // known.shard_rows)
 
     schema = f"{queries.schema.toDDL()}, shard bigint, cells array<int>"
+    # A query is small but takes long, so its size in bytes says little about the tasks needed.
+    queries = queries.repartition(queries.sparkSession.sparkContext.defaultParallelism)
     visits = materialize(queries.mapInArrow(partial(_visit, shared=shared, budget=budget), schema))
     blocks = materialize(
         visits.groupBy("shard").agg(F.ceil(F.count("*") / settings.block_rows).alias("blocks"))
@@ -235,7 +242,7 @@ def _visit(
                 passed += sizes[cell]
                 if passed >= budget:
                     break
-            visits = queries.take([query] * len(wanted)).append_column("shard", pa.array(list(wanted)))
+            visits = queries.take([query] * len(wanted)).append_column("shard", list(wanted))
             yield visits.append_column("cells", pa.array(wanted.values(), pa.list_(pa.int32())))
 
 
@@ -264,7 +271,7 @@ def _best(
     ids: np.ndarray,
     count: int,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each query's best entries. ``rough`` cosines name the contenders, and exact ones rank them."""
+    """Each query's best entries. ``rough`` cosines name the contenders; exact ones rank them."""
     rough[own_ids[:, None] == ids] = -np.inf
     last = max(len(ids) - count, 0)
     bar = np.maximum(np.partition(rough, last, axis=1)[:, last, None], -1)

@@ -10,7 +10,7 @@
    repeat is ever missed.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -52,7 +52,10 @@ _NO_BLOCK = -1
 
 
 def remove_repeated_passages(
-    docs: DataFrame, rule: PassageRule = PassageRule(), id_column: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    rule: PassageRule = PassageRule(),
+    id_column: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """Cut the ``find_repeated_passages`` out of the texts; add ``passages`` and ``removed_words``.
 
@@ -77,9 +80,12 @@ def remove_repeated_passages(
 
 
 def find_repeated_passages(
-    docs: DataFrame, rule: PassageRule = PassageRule(), id_column: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    rule: PassageRule = PassageRule(),
+    id_column: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
-    """The stretches that repeat a document with a lower id: id, ``source_id``, ``start`` and ``end``.
+    """The stretches that repeat a text with a lower id: id, ``source_id``, ``start`` and ``end``.
 
     Positions count words from 0, and the end is exclusive. A stretch has at least ``rule.words``
     words, each in a passage that is similar enough to one of the source. Words compare exactly.
@@ -95,8 +101,9 @@ def find_repeated_passages(
         has_source = F.col("block") != _NO_BLOCK
         verified = _verified(texts, leads.where(has_source), rule)
         doubtful = _uncovered(leads.where(~has_source), verified).select("min_hash").distinct()
-        equal = _equal_passages(texts, join_alike(shared, doubtful, ["min_hash"], "left_semi"), rule)
-        return materialize(_united(verified.union(equal))).toDF(id_column, "source_id", "start", "end")
+        suspects = join_alike(shared, doubtful, ["min_hash"], "left_semi")
+        found = _united(verified.union(_equal_passages(texts, suspects, rule)))
+        return materialize(found).toDF(id_column, "source_id", "start", "end")
 
 
 def _identified_texts(docs: DataFrame, id_column: str, text: str) -> DataFrame:
@@ -126,7 +133,7 @@ def _pairs_by_document(shared: DataFrame, rule: PassageRule) -> DataFrame:
         join_alike(shared, earliest, ["min_hash"], also="doc > source")
         .groupBy("doc")
         .agg(
-            F.collect_list(F.struct("min_hash", "window", "source", "source_window")).alias("pairs"),
+            F.expr("collect_list(struct(min_hash, window, source, source_window)) AS pairs"),
             F.expr(f"bit_count(bit_or(shiftleft(1, int(window % {MOST_HASHES})))) AS functions"),
         )
         .where(F.col("functions") >= rule.least_hits)
@@ -158,7 +165,8 @@ def _verified(texts: DataFrame, leads: DataFrame, rule: PassageRule) -> DataFram
 
 def _uncovered(leads: DataFrame, passages: DataFrame) -> DataFrame:
     covers = passages.selectExpr("doc", "start AS cover_start", "end AS cover_end")
-    return join_alike(leads, covers, ["doc"], "left_anti", "cover_start <= start AND end <= cover_end")
+    is_within = "cover_start <= start AND end <= cover_end"
+    return join_alike(leads, covers, ["doc"], "left_anti", is_within)
 
 
 def _equal_passages(texts: DataFrame, windows: DataFrame, rule: PassageRule) -> DataFrame:
@@ -192,7 +200,8 @@ def _without(text: Column, passages: Column) -> Column:
         return let(
             F.flatten(gaps),
             lambda kept: F.struct(
-                F.array_join(kept, "").alias("text"), (F.size(pieces) - F.size(kept)).alias("removed")
+                F.array_join(kept, "").alias("text"),
+                (F.size(pieces) - F.size(kept)).alias("removed"),
             ),
         )
 
@@ -200,8 +209,8 @@ def _without(text: Column, passages: Column) -> Column:
     return let(pieces, lambda bound: let(outermost(passages), lambda ordered: cut(bound, ordered)))
 
 
-def _apply(rows: DataFrame, step: Callable, columns: tuple[str, ...], rule: PassageRule) -> DataFrame:
-    """Run a step that turns a batch into blocks of whole numbers, each a value or array per column."""
+def _apply(rows: DataFrame, step: Callable, columns: Sequence[str], rule: PassageRule) -> DataFrame:
+    """Run a step that turns a batch into blocks of rows, with a number or an array per column."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

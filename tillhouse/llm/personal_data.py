@@ -36,11 +36,12 @@ _PASSES_LUHN = f"""{_DIGITS} BETWEEN 13 AND 19 AND aggregate(
         reverse(regexp_extract_all(c.value, '[0-9]', 0)),
         (digit, i) -> IF(i % 2 = 0, int(digit), int(digit) * 2 % 10 + int(digit >= '5'))),
     0, (total, term) -> total + term) % 10 = 0"""
-_PARTS_FIT_A_BYTE = r"c.value RLIKE r'\A(?:0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]{0,2})(?:[^0-9]++|\z))++\z'"
+_BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]{0,2})"
+_PARTS_FIT_A_BYTE = rf"c.value RLIKE r'\A(?:{_BYTE}(?:[^0-9]++|\z))++\z'"
 
 
 class _Generator(NamedTuple):
-    """A pattern for candidates. It is tried only on texts that hold its ``hint``, as each match does."""
+    """A pattern for candidates, tried only on texts that hold its ``hint``, as each match does."""
 
     hint: str
     kind: str
@@ -54,6 +55,8 @@ _NAME = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++"
 _LABEL = r"[A-Za-z0-9-]++"
 _MASKED_AT = r"[\[({](?i:at)[\])}]"
 _ANY_DOT = r"(?:\.| ?[\[({](?i:dot|\.)[\])}] ?| (?i:dot) )"
+_HEX = r"[0-9A-Fa-f]{1,4}+"
+_AREA_CODE = r"(?:\+?1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-]?)"
 _GENERATORS = (
     _Generator("@", "email", rf"{_NAME}@{_LABEL}(?:\.{_LABEL})++", "true"),
     _Generator("@", "email", rf"{_NAME} ?@ ?{_LABEL}(?:{_ANY_DOT}{_LABEL})++"),
@@ -61,13 +64,13 @@ _GENERATORS = (
     _Generator(" (?i:dot) ", "email", rf"{_NAME} (?i:at) {_LABEL}(?: (?i:dot) {_LABEL})++"),
     _Generator("[0-9]", "ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _PARTS_FIT_A_BYTE),
     _Generator("[0-9]", "ip", r"(?<![0-9])[0-9]{1,3}+(?:(?:\.|\[\.\])[0-9]{1,3}+){3}"),
-    _Generator("[0-9]", "ip", r"(?i)(?<![\w:])(?=[a-f:]{0,9}[0-9])[0-9a-f]{1,4}+(?:::?[0-9a-f]{1,4}+){1,7}+"),
-    _Generator("[0-9]", "card", r"[0-9](?:[ -]?[0-9]){12,}+", f"{_DIGITS} >= 16 AND {_PASSES_LUHN}"),
-    _Generator("[0-9]", "card", r"[0-9]{13,}+"),
-    _Generator("[0-9]", "card", r"(?<![0-9-])[0-9]{4}([ .-])(?:[0-9]{6}\1[0-9]{4,5}|[0-9]{4}(?:\1[0-9]{4}){2})"),
-    _Generator("[0-9]", "phone", r"\+[0-9][ ().0-9-]+[0-9]", f"{_DIGITS} BETWEEN 8 AND 15"),
-    _Generator("[0-9]", "phone", r"(?<![0-9])(?:(?:\+?1[ .-])?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-]?))?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"),
-    _Generator("[0-9]", "phone", r"(?<![0-9])(?:\+|0)[0-9](?:[ ./-]?[0-9]){8,11}(?![0-9])"),
+    _Generator("[0-9]", "ip", rf"(?<![\w:])(?=[A-Fa-f:]{{0,9}}[0-9]){_HEX}(?:::?{_HEX}){{1,7}}+"),
+    _Generator("[0-9]", "card", r"\d(?:[ -]?\d){12,}+", f"{_DIGITS} >= 16 AND {_PASSES_LUHN}"),
+    _Generator("[0-9]", "card", r"\d{13,}+"),
+    _Generator("[0-9]", "card", r"(?<![\d-])\d{4}([ .-])(?:\d{6}\1\d{4,5}|\d{4}(?:\1\d{4}){2})"),
+    _Generator("[0-9]", "phone", r"\+\d[ ().0-9-]+\d", f"{_DIGITS} BETWEEN 8 AND 15"),
+    _Generator("[0-9]", "phone", rf"(?<!\d)(?:{_AREA_CODE})?\d{{3}}[ .-]?\d{{4}}(?!\d)"),
+    _Generator("[0-9]", "phone", r"(?<!\d)[+0]\d(?:[ ./-]?\d){8,11}(?!\d)"),
 )
 
 # Words that announce each kind, and words that announce some harmless number.
@@ -80,7 +83,12 @@ _CUES = {
 _HARMLESS_CUES = r"order|invoice|tracking|serial|\bpart|isbn|\bref|ticket|version|\bsku"
 _TOP_LEVEL_DOMAINS = "com|org|net|edu|gov|info|io|de|fr|es|uk|it|nl|ch|eu"
 
-_OWN_CUE = " ".join(f"WHEN '{k}' THEN c.before RLIKE r'(?i)(?:{cue})[^0-9]*\\z'" for k, cue in _CUES.items())
+_OWN_CUE = " ".join(
+    rf"WHEN '{kind}' THEN c.before RLIKE r'(?i)(?:{cues})\D*\z'" for kind, cues in _CUES.items()
+)
+_MARKS = {"spaces": " ", "dots": ".", "dashes": "-", "colons": ":", "brackets": r"(\[{"}
+
+# SQL for whole numbers or truth values on a candidate c. The kinds come first.
 _FEATURES = {
     **{f"is_{kind}": f"c.kind = '{kind}'" for kind in KINDS},
     "characters": "length(c.value)",
@@ -89,10 +97,7 @@ _FEATURES = {
     "first_group": "length(regexp_extract(c.value, '[0-9]+', 0))",
     "last_group": "length(regexp_extract(reverse(c.value), '[0-9]+', 0))",
     "first_character": "least(ascii(c.value), ascii('A'))",
-    **{
-        name: f"regexp_count(c.value, r'[{marks}]')"
-        for name, marks in dict(spaces=" ", dots=".", dashes="-", colons=":", brackets=r"(\[{").items()
-    },
+    **{name: f"regexp_count(c.value, r'[{marks}]')" for name, marks in _MARKS.items()},
     "passes_luhn": _PASSES_LUHN,
     "parts_fit_a_byte": _PARTS_FIT_A_BYTE,
     "ends_in_domain": rf"c.value RLIKE r'(?i)\b(?:{_TOP_LEVEL_DOMAINS})\z'",
@@ -122,7 +127,7 @@ class Detector:
         depth: int = 5,
         miss_cost: float = 2.0,
     ) -> Detector:
-        """Learn from ``text`` and all its true ``spans``, each with ``kind``, ``start`` and ``end``.
+        """Learn from ``text`` and all its true ``spans``, with ``kind``, ``start`` and ``end``.
 
         At most ``sample_rows`` candidates are collected. Those of a third of the texts are held out
         to calibrate the chances and to set the thresholds, where a miss costs as much as
@@ -130,9 +135,8 @@ class Detector:
         """
         is_true = "exists(spans, s -> s.kind = c.kind AND s.start = c.start AND s.end = c.end)"
         numbers = [f"{is_true} IS TRUE", "pmod(text_hash, 3) = 0", *_FEATURES.values()]
-        candidates = examples.select(
-            "spans", F.xxhash64("text").alias("text_hash"), F.explode(_candidates("text")).alias("c")
-        )
+        candidates = examples.select("spans", "text", F.explode(_candidates("text")).alias("c"))
+        candidates = candidates.selectExpr("spans", "xxhash64(text) AS text_hash", "c")
         sample = candidates.orderBy(F.xxhash64("text_hash", "c")).limit(sample_rows)
         rows = sample.selectExpr(*(f"int({each})" for each in numbers)).collect()
         table = np.array(rows, np.int64).reshape(-1, len(numbers))
@@ -144,8 +148,11 @@ class Detector:
         features, labels = features[held_out], labels[held_out]
         model = model.calibrated(features, labels)
         chances = model.chances(features)
-        of_kinds = zip(KINDS, features.T == 1)
-        return cls(model, {k: cheapest_threshold(chances[of], labels[of], miss_cost) for k, of in of_kinds})
+        thresholds = {
+            kind: cheapest_threshold(chances[is_kind], labels[is_kind], miss_cost)
+            for kind, is_kind in zip(KINDS, features.T == 1)
+        }
+        return cls(model, thresholds)
 
     @classmethod
     def default(cls, spark: SparkSession, examples: int = 3000) -> Detector:
@@ -165,7 +172,7 @@ def find_personal_data(docs: DataFrame, detector: Detector, text: str = "text")
 
 
 def redact_personal_data(docs: DataFrame, detector: Detector, text: str = "text") -> DataFrame:
-    """Put a mark such as ``[EMAIL]`` in place of what ``find_personal_data`` finds. Null stays null."""
+    """Put marks such as ``[EMAIL]`` where ``find_personal_data`` has spans. Null stays null."""
     redacted = replace_spans(F.col("text"), F.col("spans"), placeholder)
     row = F.col("row").withField(f"`{text}`", redacted)
     return _with_spans(docs, detector, text).select(F.inline(F.array(row)))
@@ -206,12 +213,14 @@ def _candidates(column: str) -> Column:
 
     def proposed(text: Column, generator: _Generator) -> Column:
         kind, number = F.lit(generator.kind), F.lit(_GENERATORS.index(generator))
-        found = matches(text, generator.pattern)
-        return F.transform(found, lambda c: c.withField("kind", kind).withField("generator", number))
+        return F.transform(
+            matches(text, generator.pattern),
+            lambda match: match.withField("kind", kind).withField("generator", number),
+        )
 
     def hinted(hint: str, generators: list[_Generator]) -> Column:
-        text = F.when(F.col(column).rlike(hint), F.array(column)).otherwise(F.array())
-        return F.transform(text, lambda bound: F.concat(*(proposed(bound, each) for each in generators)))
+        texts = F.when(F.col(column).rlike(hint), F.array(column)).otherwise(F.array())
+        return F.transform(texts, lambda text: F.concat(*(proposed(text, g) for g in generators)))
 
     by_hint = groupby(_GENERATORS, key=lambda generator: generator.hint)
     return F.flatten(F.concat(*(hinted(hint, list(generators)) for hint, generators in by_hint)))

@@ -70,7 +70,7 @@ def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity, by a model that has not seen the labels of the ``held_out`` fifth."""
+    """Each document's toxicity, by a model that has not seen the ``held_out`` fifth's labels."""
     docs = read_table(spark, data_dir, "documents")
     return toxicity.score_texts(docs, toxicity_model(docs, data_dir)).select(
         "doc_id",
@@ -111,10 +111,10 @@ def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the personal data in each standard form, and all spans that would be redacted."""
+    """Per document, the personal data in each standard form, and all spans to be redacted."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = personal_data.find_personal_data(docs, personal_data.Detector.default(spark))
-    return _span_report(found, "personal_data", personal_data.KINDS, lambda span: span["is_certain"])
+    return _span_report(found, "personal_data", personal_data.KINDS, lambda s: s["is_certain"])
 
 
 def round_trip_byte_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

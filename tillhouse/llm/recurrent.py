@@ -31,7 +31,7 @@ def initial_weights(input_size: int, state_size: int, random: np.random.Generato
 
 
 class Pass:
-    """The network run on ``inputs`` (time, feature, window); ``is_real`` tells words from padding."""
+    """The network run on ``inputs`` (time, feature, window), of which padding is not real."""
 
     def __init__(self, weights: Weights, inputs: np.ndarray, is_real: np.ndarray):
         self.weights = weights

@@ -72,7 +72,7 @@ def find_secrets(
 
     Each of the ``KINDS`` is searched for on its own, so their spans may overlap. An ``entropy``
     span has the ``bits`` of its best window; the allow list applies to these spans only. A null or
-    empty text has no spans. All rows stay, repeated ones too, and a column of that name is replaced.
+    empty text has none. All rows stay, repeated ones too, and a column of that name is replaced.
     """
     return docs.withColumn("secrets", _secrets(text, classes, window, allow_list))
 
@@ -138,7 +138,7 @@ def _secrets(
     any_class = _runs("".join(each.alphabet for each in classes), window)
     by_entropy = let(
         F.when(text.rlike(any_class), text).otherwise(""),
-        lambda searched: F.concat(*(_random_spans(searched, c, window, allow_list) for c in classes)),
+        lambda rest: F.concat(*(_random_spans(rest, each, window, allow_list) for each in classes)),
     )
     ordered = F.sort_array(F.concat(*by_pattern, outermost(by_entropy)))
     return F.transform(ordered, lambda span: span.dropFields("rank"))

@@ -29,6 +29,10 @@ from tillhouse.sources.scratch import materialize
 BITS = 64
 _HASH_SEED = 42
 
+# At a distance of 2 there are 2^24 keys, so chance alone fills buckets this far only with some 60
+# billion distinct fingerprints.
+BUCKET_LIMIT = 4096
+
 # The fewest fingerprints that a bucket must be allowed; a ring with that few values is never split.
 _LEAST_BUCKET_LIMIT = 2**8
 
@@ -75,7 +79,7 @@ def near_duplicate_groups(
     docs: DataFrame,
     shingle_words: int = 3,
     max_distance: int = 2,
-    bucket_limit: int = 1024,
+    bucket_limit: int = BUCKET_LIMIT,
     id_column: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -118,7 +122,9 @@ def drop_near_duplicates(
     return rows.join(kept, "id", "left_semi").dropDuplicates(["id"]).select("row.*")
 
 
-def hamming_links(nodes: DataFrame, max_distance: int, bucket_limit: int = 1024) -> DataFrame:
+def hamming_links(
+    nodes: DataFrame, max_distance: int, bucket_limit: int = BUCKET_LIMIT
+) -> DataFrame:
     """Links (``node``, ``other``) that connect distinct 64-bit numbers as all near pairs would.
 
     A bucket of over ``bucket_limit`` is not searched but split: its members differ only in their

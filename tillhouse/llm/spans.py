@@ -27,7 +27,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     def reach_back(totals: Column, power: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), power)
         return F.transform(
-            totals, lambda x, i: F.when(i < reach, x).otherwise(combine(F.get(totals, i - reach), x))
+            totals,
+            lambda x, i: F.when(i < reach, x).otherwise(combine(F.get(totals, i - reach), x)),
         )
 
     def scan(start: Column) -> Column:
@@ -40,8 +41,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 def matches(text: Column, pattern: str) -> Column:
     """The leftmost matches that do not overlap, as spans with their ``value`` and context.
 
-    ``before`` and ``after`` reach as far as ``CONTEXT`` or the next match. Spark does not tell where
-    a match lies, so the positions are summed up from the lengths of matches and gaps.
+    ``before`` and ``after`` reach as far as ``CONTEXT`` or the next match. Spark does not tell
+    where a match lies, so the positions are summed up from the lengths of matches and gaps.
     """
 
     def placed(values: Column, gaps: Column) -> Column:
@@ -71,10 +72,10 @@ def outermost(spans: Column) -> Column:
     )
 
     def reaching_further(ordered: Column) -> Column:
-        return let(
-            running(ordered["end"], F.greatest),
-            lambda ends: F.filter(ordered, lambda span, i: (i == 0) | (span["end"] > F.get(ends, i - 1))),
-        )
+        def further(ends: Column) -> Column:
+            return F.filter(ordered, lambda span, i: (i == 0) | (span["end"] > F.get(ends, i - 1)))
+
+        return let(running(ordered["end"], F.greatest), further)
 
     return let(F.sort_array(keyed)["span"], reaching_further)
 

@@ -137,7 +137,7 @@ class ToxicityModel:
     def _first_embedding(
         self, words: Words, parts: Parts, labels: np.ndarray, common: int, upward: np.ndarray
     ) -> Embedding:
-        """Choose the known parts. Each starts in the direction of a higher score, by its evidence."""
+        """Choose the known parts. Each starts towards a higher score, as far as its evidence."""
         values, frequencies, evidence = weigh_parts(words, parts, labels)
         telling = np.argsort(-np.abs(evidence), kind="stable")[: self.settings.known]
         telling = telling[np.abs(evidence[telling]) >= self.settings.least_evidence]

@@ -12,7 +12,7 @@ _NUMBERS_AT_ONCE = 2**18
 
 
 def usable_vectors(rows: DataFrame, dimension: int | None = None) -> DataFrame:
-    """The rows whose ``vector`` has a direction: not null or zero, and finite in every component."""
+    """The rows whose ``vector`` has a direction: not null or zero, and finite throughout."""
     is_finite = F.forall("vector", lambda x: F.abs(x) < math.inf)
     usable = rows.where(is_finite & F.exists("vector", lambda x: x != 0))
     return usable if dimension is None else usable.where(F.size("vector") == dimension)
@@ -37,7 +37,7 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
 
 
 def inner_products(left: np.ndarray, right: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """Of each row ``left[i]`` with ``right[j]``. Unlike a matrix product, equal rows give equal bits."""
+    """Of each ``left[i]`` with ``right[j]``. Unlike in a matrix product, equal rows tie exactly."""
     parts = 1 + len(i) * left.shape[1] // _NUMBERS_AT_ONCE
     pairs = zip(np.array_split(i, parts), np.array_split(j, parts))
     return np.concatenate([(left[a] * right[b]).sum(axis=1) for a, b in pairs])

@@ -87,7 +87,7 @@ class Embedding:
     def learn(
         self, bags: Bags, words: np.ndarray, gradients: np.ndarray, rate: float, shrinkage: float
     ) -> None:
-        """Step down the words' gradients and towards zero, so that only often needed parts count."""
+        """Step down the words' gradients and towards zero, so that rarely needed parts fade."""
         indexes, rows = bags.of(words)
         change = sum_rows(rows, gradients[indexes], len(self.vectors))
         moved = self.vectors - rate * change / max(1, np.linalg.norm(change))
