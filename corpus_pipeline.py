@@ -3,12 +3,17 @@
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns that they were given, with ``n_chars`` brought up to date where a
 text has changed. A null text passes as an empty one and stays null, and no documents give no rows.
+
+Run it as ``spark-submit corpus_pipeline.py DATA_FOLDER NEW_OUTPUT_FOLDER``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import byte_pairs, mixing, personal_data, queries, simhash, toxicity
+from tillhouse.session import open_session
 from tillhouse.sources.scratch import materialize
 
 
@@ -36,12 +41,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's token ``ids``, and tell whether decoding them gives its text again."""
-    tokenizer = byte_pairs.BytePairTokenizer.from_file(queries.vocabulary_path(queries.BYTE_PAIR_FILE))
+    vocabulary = queries.vocabulary_path(queries.BYTE_PAIR_FILE)
+    tokenizer = byte_pairs.BytePairTokenizer.from_file(vocabulary)
     return byte_pairs.encode_and_decode(docs, tokenizer).select(
         "doc_id",
         "source",
         "ids",
-        F.size("ids").cast("bigint").alias("n_tokens"),
+        *queries.token_digests(),
         F.expr("decoded = coalesce(text, '') AS round_trips"),
     )
 
@@ -63,6 +69,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the token ids as Parquet")
+    options = parser.parse_args()
+    run(open_session("corpus pipeline"), options.data).write.parquet(options.output)
+
+
 def _set_apart(docs: DataFrame) -> DataFrame:
     """What the operators read, beside the ``original`` row, whose names then cannot clash."""
     return docs.select("doc_id", "source", "text", F.struct("*").alias("original"))
@@ -74,3 +88,7 @@ def _with_new_text(rows: DataFrame) -> DataFrame:
         n_chars = "IF(text <=> original.text, original.n_chars, length(text))"
         row = row.withField("n_chars", F.expr(n_chars))
     return rows.select(F.inline(F.array(row)))
+
+
+if __name__ == "__main__":
+    main()
