@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -24,11 +24,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import ConfigurationError
-from tillhouse.llm.characters import character_class
+from tillhouse.llm.characters import Characters, character_kinds
 from tillhouse.llm.workers import WordCache, map_texts, prepare_workers
 
+# What follows the apostrophe in the contractions that are words of their own.
+_CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+
+_SPACE = 1
 _NONE = -1
-_NEVER = 2**62
+_NEVER = 2**29
+_MOST_VERDICTS = 300_000
 
 
 class Merges:
@@ -40,6 +45,7 @@ class Merges:
         self.made_at = [_NONE] * self.size
         self.halves = [(_NONE, _NONE)] * self.size
         self.ranks: dict[int, int] = {}
+        self.verdicts: dict[int, bool] = {}
         tokens = [bytes([byte]) for byte in range(256)]
         for rank, (first, second) in enumerate(merges):
             left, right, token = ids[first], ids[second], ids[first + second]
@@ -68,18 +74,20 @@ class Merges:
                 before, right = made_at[right] + 1, halves[right][0]
         return False
 
-    def encode_word(self, word: str) -> bytes:
+    def encode_word(self, word: bytes) -> bytes:
         """The word's ids as packed 32-bit numbers."""
         edges, fallback, suffixes = self.edges, self.fallback, self.suffixes
-        lengths, are_compatible = self.lengths, self.are_compatible
+        lengths, size, verdicts = self.lengths, self.size, self.verdicts
         last, state = [_NONE], 0
-        for byte in word.encode():
+        for byte in word:
             while (following := edges.get(state << 8 | byte)) is None:
                 state = fallback[state]
             state = following
-            for token in suffixes[state]:
-                previous = last[-lengths[token]]
-                if previous == _NONE or lengths[token] == 1 or are_compatible(previous, token):
+            for token, length in suffixes[state]:
+                if length == 1 or (previous := last[-length]) == _NONE:
+                    break
+                fits = verdicts.get(previous * size + token)
+                if fits or fits is None and self._judge(previous, token):
                     break
             last.append(token)
 
@@ -90,6 +98,13 @@ class Merges:
         ids.reverse()
         return ids.tobytes()
 
+    def _judge(self, left: int, right: int) -> bool:
+        """``are_compatible``, noted for next time: new words are mostly made of old pairs."""
+        if len(self.verdicts) >= _MOST_VERDICTS:
+            self.verdicts.clear()
+        fits = self.verdicts[left * self.size + right] = self.are_compatible(left, right)
+        return fits
+
     def _build_automaton(self, ids: Mapping[bytes, int]) -> None:
         """A state per prefix of a token, with the tokens that it ends in, longest first."""
         prefixes = {token[:end] for token in ids for end in range(len(token) + 1)}
@@ -103,7 +118,8 @@ class Merges:
                 suffix = suffix[1:]
             shorter = self.suffixes[states[suffix]]
             self.fallback.append(states[suffix])
-            self.suffixes.append((ids[prefix], *shorter) if prefix in ids else shorter)
+            own = ((ids[prefix], len(prefix)),) if prefix in ids else ()
+            self.suffixes.append(own + shorter)
 
 
 class BytePairTokenizer:
@@ -115,7 +131,7 @@ class BytePairTokenizer:
         merges: Sequence[tuple[bytes, bytes]],
         special_ids: Mapping[str, int],
     ):
-        self._words = _word_pattern()
+        self._kinds = character_kinds(r"\s", r"\p{L}", r"\p{N}")
         self._encoded = WordCache(Merges(ids, merges).encode_word)
         self._special = {text: array("i", [each]).tobytes() for text, each in special_ids.items()}
         longest_first = map(re.escape, sorted(special_ids, key=len, reverse=True))
@@ -138,14 +154,16 @@ class BytePairTokenizer:
         model = file["model"]
         special_ids = {token["content"]: token["id"] for token in file["added_tokens"]}
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        return cls(
-            {spelled(text): each for text, each in model["vocab"].items() if text not in special_ids},
-            [(spelled(left), spelled(right)) for left, right in pairs],
-            special_ids,
-        )
+        ids = {spelled(text): n for text, n in model["vocab"].items() if text not in special_ids}
+        return cls(ids, [(spelled(left), spelled(right)) for left, right in pairs], special_ids)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        packed = [self._encode_text(text) for text in texts.to_pylist()]
+        split = [self._special_texts.split(text) for text in texts.to_pylist()]
+        ordinary = self._encode_ordinary([part for parts in split for part in parts[::2]])
+        packed = [
+            b"".join(self._special[p] if i % 2 else next(ordinary) for i, p in enumerate(parts))
+            for parts in split
+        ]
         offsets = np.cumsum([0, *map(len, packed)]) // 4
         ids = np.frombuffer(b"".join(packed), np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
@@ -161,12 +179,13 @@ class BytePairTokenizer:
         ids = self.encode(texts)
         return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
 
-    def _encode_text(self, text: str) -> bytes:
-        parts = self._special_texts.split(text)
-        words = map(self._words.findall, parts[::2])
-        parts[::2] = (b"".join(map(self._encoded.__getitem__, each)) for each in words)
-        parts[1::2] = map(self._special.get, parts[1::2])
-        return b"".join(parts)
+    def _encode_ordinary(self, texts: list[str]) -> Iterator[bytes]:
+        characters = Characters(pa.array(texts, pa.large_string()))
+        starts = _word_starts(characters, self._kinds[characters.codes])
+        distinct, indexes, firsts = characters.cut(starts)
+        packed = pa.array(list(map(self._encoded.__getitem__, distinct)), pa.binary()).take(indexes)
+        by_text = pa.LargeListArray.from_arrays(firsts, packed)
+        return iter(pc.binary_join(by_text, b"").to_pylist())
 
 
 def encode(docs: DataFrame, tokenizer: BytePairTokenizer, text: str = "text") -> DataFrame:
@@ -175,7 +194,8 @@ def encode(docs: DataFrame, tokenizer: BytePairTokenizer, text: str = "text") ->
     Every row, repeated or not, stays as it is; only a column that is already named ``ids`` is
     replaced. A null or empty text has no ids.
     """
-    return docs.withColumn("ids", map_texts(docs.sparkSession, tokenizer.encode, "array<int>", text))
+    ids = map_texts(docs.sparkSession, tokenizer.encode, "array<int>", text)
+    return docs.withColumn("ids", ids)
 
 
 def decode(rows: DataFrame, tokenizer: BytePairTokenizer, ids: str = "ids") -> DataFrame:
@@ -199,21 +219,33 @@ def encode_and_decode(
 ) -> DataFrame:
     """As ``decode(encode(docs))``, but the ids do not travel to the JVM and back in between."""
     sql_type = "struct<ids: array<int>, decoded: string>"
-    both = docs.withColumn("ids", map_texts(docs.sparkSession, tokenizer.round_trip, sql_type, text))
-    return both.withColumns({"ids": F.col("ids.ids"), "decoded": F.col("ids.decoded")})
+    both = map_texts(docs.sparkSession, tokenizer.round_trip, sql_type, text)
+    fields = {"ids": F.col("ids.ids"), "decoded": F.col("ids.decoded")}
+    return docs.withColumn("ids", both).withColumns(fields)
 
 
-def _word_pattern() -> re.Pattern:
-    """How byte-level tokenizers cut a text into the words that they encode one by one."""
-    letter, digit, other, space, visible = map(
-        character_class, (r"\p{L}", r"\p{N}", r"[^\s\p{L}\p{N}]", r"\s", r"\S")
-    )
-    # The commonest case comes first, because a miss in one of the large classes is slow.
-    plain_word = r" ?[A-Za-z]+(?=[ ,.])"
-    return re.compile(
-        f"{plain_word}|'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{digit}+| ?{other}+"
-        f"|{space}+(?!{visible})|{space}+"
-    )
+def _word_starts(characters: Characters, kinds: np.ndarray) -> np.ndarray:
+    """Where byte-level tokenizers cut texts into the words that they encode one by one.
+
+    A word is a run of letters, of digits, of white space or of other characters. White space before
+    a word gives up its last character, and the word takes that if it is a blank. A contraction at
+    the start of a word is a word of its own.
+    """
+    codes, starts = characters.codes, characters.run_starts(kinds)
+    goes_on = np.ones(len(starts), bool)
+    goes_on[characters.text_starts] = False
+    is_last_space = (kinds == _SPACE) & starts[1:] & goes_on[1:]
+    starts[:-1] |= is_last_space
+    starts[1:] &= ~(is_last_space & (codes == ord(" ")))
+
+    apostrophes = np.flatnonzero(starts[:-1] & (codes == ord("'")))
+    for letters in _CONTRACTIONS:
+        ends = apostrophes + 1
+        for letter in letters:
+            ends = ends[goes_on[ends]]
+            ends = ends[codes[ends] == ord(letter)] + 1
+        starts[ends - len(letters)], starts[ends] = False, True
+    return starts
 
 
 def _is_plain_byte_level(file: Mapping) -> bool:

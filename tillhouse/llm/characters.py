@@ -1,29 +1,56 @@
-"""Classes of characters exactly as the ``tokenizers`` library sees them.
+"""Cutting many texts into words at once, by the kinds of their characters.
 
 Regular expression engines follow different versions of Unicode, and so disagree on thousands of
-letters. Asking the library's own engine once lets Python's faster one cut words in the same places.
+letters. The kinds are therefore taken from the engine of the ``tokenizers`` library.
 """
 
-import re
 import sys
-from functools import cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
+from tillhouse.llm.workers import as_bytes
+
 _SURROGATES = range(0xD800, 0xE000)
 _BLOCK = len(_SURROGATES)
 
 
-@cache
-def character_class(pattern: str) -> str:
-    """A class for ``re`` of all characters that match a pattern such as ``\\p{L}``."""
-    runs = Split(Regex(f"{pattern}+"), "removed", invert=True)
-    found = (run for block in _all_characters() for run, _ in runs.pre_tokenize_str(block))
-    return f"[{''.join(f'{re.escape(run[0])}-{re.escape(run[-1])}' for run in found)}]"
-
-
-@cache
-def _all_characters() -> list[str]:
-    starts = (start for start in range(0, sys.maxunicode, _BLOCK) if start not in _SURROGATES)
-    return ["".join(map(chr, range(start, start + _BLOCK))) for start in starts]
+def character_kinds(*patterns: str) -> np.ndarray:
+    """For each code point, the number from 1 of the pattern that it matches, or else 0."""
+    kinds = np.zeros(sys.maxunicode + 1, np.uint8)
+    finders = [Split(Regex(f"{pattern}+"), "removed", invert=True) for pattern in patterns]
+    for first in set(range(0, len(kinds), _BLOCK)) - {_SURROGATES.start}:
+        block = np.arange(first, first + _BLOCK, dtype="<u4").tobytes().decode("utf-32-le")
+        for kind, finder in enumerate(finders, start=1):
+            for _, (start, end) in finder.pre_tokenize_str(block):
+                kinds[first + start : first + end] = kind
+    return kinds
+
+
+class Characters:
+    """Texts as one row of ``codes``. ``text_starts`` has one entry more, the end of the last."""
+
+    def __init__(self, texts: pa.Array):
+        self._bytes = b"".join(as_bytes(texts))
+        self.codes = np.frombuffer(self._bytes.decode().encode("utf-32-le"), "<u4")
+        self.text_starts = np.append(0, np.cumsum(pc.utf8_length(texts).to_numpy()))
+
+    def run_starts(self, kinds: np.ndarray) -> np.ndarray:
+        """For each place, and for the end, whether a text or a run of one kind starts there."""
+        starts = np.zeros(len(kinds) + 1, bool)
+        starts[1:-1] = kinds[1:] != kinds[:-1]
+        starts[self.text_starts] = True
+        return starts
+
+    def cut(self, starts: np.ndarray) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+        """The distinct words in UTF-8, each word's index among them, and each text's first word."""
+        places = np.flatnonzero(starts)
+        leads = np.flatnonzero(np.frombuffer(self._bytes + b"\0", np.uint8) & 0xC0 != 0x80)
+        buffers = [None, pa.py_buffer(leads[places]), pa.py_buffer(self._bytes)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(places) - 1, buffers)
+        numbered = words.dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
+        return distinct, numbered.indices, np.searchsorted(places, self.text_starts)

@@ -8,17 +8,17 @@ are. No character is read twice.
 See Song et al., "Fast WordPiece Tokenization" (2021).
 """
 
-import re
 from collections import deque
 from collections.abc import Iterable
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.characters import character_class
+from tillhouse.llm.characters import Characters, character_kinds
 from tillhouse.llm.workers import WordCache, map_texts
 
 # What marks a piece that continues a word, and what marks the start of a word in SentencePiece.
@@ -26,16 +26,16 @@ CONTINUES = "##"
 _STARTS = "\N{LOWER ONE EIGHTH BLOCK}"
 
 # White space parts words, and each punctuation mark or ASCII symbol is a word of its own.
-_MARKS = r"!-/:-@\[-`{-~\p{P}"
+_SPACE, _MARK = 1, 2
 
 _WORD_ROOT, _CONTINUATION_ROOT, _NOWHERE = 0, 1, -1
 _UNKNOWN = 0
 
-_COUNTS = pa.struct([(name, pa.int64()) for name in ("n_tokens", "n_words", "n_unknown")])
+_COUNTS = ("n_tokens", "n_words", "n_unknown")
 
 
 class PieceAutomaton:
-    """A trie of the pieces that start a word and one of those that continue it, with failure links."""
+    """Tries of the pieces that start a word and of those that continue it, with failure links."""
 
     def __init__(self, vocabulary: Iterable[str]):
         self.children: list[dict[str, int]] = [{}, {}]
@@ -54,9 +54,9 @@ class PieceAutomaton:
                     self.failure[node], popped = self._walk(self.failure[parent], character)
                     self.pops[node] = self.pops[parent] + popped
 
-    def count_pieces(self, word: str) -> int:
+    def count_pieces(self, word: bytes) -> int:
         """The number of pieces of a word, or 0 if greedy matching gets stuck in it."""
-        node, count = self._walk(_WORD_ROOT, word)
+        node, count = self._walk(_WORD_ROOT, word.decode())
         while node not in (_CONTINUATION_ROOT, _NOWHERE):
             node, count = self.failure[node], count + self.pops[node]
         return _UNKNOWN if node == _NOWHERE else count
@@ -84,17 +84,20 @@ class PieceAutomaton:
 
 class _Counter:
     def __init__(self, vocabulary: Iterable[str]):
-        inner, visible = map(character_class, (rf"[^\s{_MARKS}]", r"\S"))
-        self._words = re.compile(f"{inner}+|{visible}")
+        self._kinds = character_kinds(r"\s", r"[!-/:-@\[-`{-~\p{P}]")
         self._pieces = WordCache(PieceAutomaton(vocabulary).count_pieces)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        return pa.array(map(self._count, texts.to_pylist()), _COUNTS)
-
-    def _count(self, text: str) -> tuple[int, int, int]:
-        pieces = list(map(self._pieces.__getitem__, self._words.findall(text)))
-        unknown = pieces.count(_UNKNOWN)
-        return sum(pieces) + unknown, len(pieces), unknown
+        characters = Characters(texts)
+        kinds = self._kinds[characters.codes]
+        starts = characters.run_starts(kinds)
+        starts[:-1] |= kinds == _MARK
+        distinct, indexes, firsts = characters.cut(starts)
+        pieces = np.fromiter(map(self._pieces.__getitem__, distinct), np.int64)[indexes.to_numpy()]
+        is_word = kinds[starts[:-1]] != _SPACE
+        per_word = (np.maximum(pieces, 1) * is_word, is_word, is_word & (pieces == _UNKNOWN))
+        per_text = [np.diff(np.append(0, np.cumsum(each))[firsts]) for each in per_word]
+        return pa.StructArray.from_arrays(per_text, _COUNTS)
 
 
 def read_vocabulary(path: str) -> list[str]:
@@ -123,8 +126,8 @@ def count_tokens(docs: DataFrame, vocabulary: Iterable[str], text: str = "text")
     length. One that the vocabulary cannot spell is unknown and counts as one token. A null or empty
     text counts 0. All rows stay, repeated ones too, and columns of those three names are replaced.
     """
-    sql_type = f"struct<{', '.join(f'{name}: bigint' for name in _COUNTS.names)}>"
+    sql_type = f"struct<{', '.join(f'{name}: bigint' for name in _COUNTS)}>"
     counts = map_texts(docs.sparkSession, _Counter(vocabulary), sql_type, text)
     return docs.withColumn("n_tokens", counts).withColumns(
-        {name: F.col("n_tokens")[name] for name in _COUNTS.names}
+        {name: F.col("n_tokens")[name] for name in _COUNTS}
     )
