@@ -51,9 +51,9 @@ def test_every_source_gives_its_exact_budget_whatever_the_partitioning(spark):
     assert sum(text != texts[doc_id] for doc_id, _, text in mixed) <= len(counts)
 
 
-def test_repeated_rows_share_a_cut_and_unweighted_sources_give_nothing(spark):
-    sources = ["web"] * 4 + ["spam", None]
-    docs = documents(spark, ["a b  c d e"] * 6, ids=[None] * 6, sources=sources)
-    mix = plan_mix(docs, {"web": 1, "spam": 0, "absent": 5}, total_words=32)
+def test_cuts_in_repeated_rows_and_a_very_long_text_and_sources_without_weight(spark):
+    sources = ["web"] * 4 + ["spam", None, "book"]
+    docs = documents(spark, ["a b  c d e"] * 6 + [" w" * 300_000], ids=[None] * 7, sources=sources)
+    mix = plan_mix(docs, {"web": 32, "spam": 0, "absent": 5, "book": 200_000}, total_words=200_032)
     mixed = Counter(rows_of(mix.documents(), "epoch", "text"))
-    assert mixed == {(1, "a b  c d e"): 4, (2, "a b  c"): 4}
+    assert mixed == {(1, "a b  c d e"): 4, (2, "a b  c"): 4, (1, " w" * 200_000): 1}
