@@ -20,6 +20,7 @@ from tests.support import (
 from tillhouse.catalog import QUERIES
 from tillhouse.operators.joins import join_alike
 from tillhouse.operators.numbering import number_rows
+from tillhouse.operators.references import find_parents
 from tillhouse.periods import CLOSING_DATE
 from tillhouse.plans.deliveries import append_new_sales, stored_orders_near
 from tillhouse.plans.dimensions import PRODUCTS
@@ -27,6 +28,7 @@ from tillhouse.plans.facts import accepted_members, resolve_orders, valid_sales
 from tillhouse.plans.intake import storable_rows
 from tillhouse.plans.keying import key_orders
 from tillhouse.plans.star import fact_details, load_star, pending_orders
+from tillhouse.plans.views import order_details
 from tillhouse.schema import DIM_PRODUCT, FACT_ORDER, ORDER, PRODUCT, TILL_ROWS
 from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.sessions import current_sessions, update_sessions
@@ -69,6 +71,15 @@ def test_a_best_selling_product_is_spread_over_tasks(spark, store, hot_orders):
         assert largest_task(resolve_orders(hot_orders, members)) < ROWS / 4
 
 
+def test_a_best_seller_is_spread_when_orders_find_their_parents(spark, store, hot_orders):
+    store.append(PRODUCT, frame(spark, PRODUCT, [(n, 0, Decimal(n)) for n in range(1000)]))
+    others = {name: F.lit(0) for name in ORDER.references if name != "product_id"}
+    orders, parents = hot_orders.withColumns(others), {t: store.read(t) for t in ORDER.parents}
+    with settings(spark, AS_IF_SKEWED):
+        assert largest_task(order_details(store, orders)) < ROWS / 4
+        assert largest_task(find_parents(orders, ORDER, parents)[0]) < ROWS / 4
+
+
 def test_a_best_seller_is_spread_while_orders_get_their_ids(spark, store, hot_orders):
     values = {name: F.lit(value) for name, value in till_row().items() if name != "received_at"}
     price = F.col("product_id").cast("decimal(20,2)")
