@@ -95,7 +95,7 @@ def _match(store: Source, rows: DataFrame, tables: Sequence[Table]) -> dict[Tabl
     known = {}
     if filled := list(filter(store.exists, everything)):
         wanted = materialize(wanted)
-        stored = union_all(_stored_values(store, table) for table in filled)
+        stored = union_all([wanted.limit(0), *(_stored_values(store, table) for table in filled)])
         found = join_alike(stored, wanted, key).groupBy(*key).agg(F.min("id").alias("id"))
         written = ScratchTable.write(found, "owner")
         known = {owner: written.read(owner) for owner in written.parts()}
