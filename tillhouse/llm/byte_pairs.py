@@ -15,6 +15,7 @@ import json
 import re
 from array import array
 from collections.abc import Iterator, Mapping, Sequence
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -132,7 +133,7 @@ class BytePairTokenizer:
         special_ids: Mapping[str, int],
     ):
         self._kinds = character_kinds(r"\s", r"\p{L}", r"\p{N}")
-        self._encoded = WordCache(Merges(ids, merges).encode_word)
+        self._ids, self._merges = ids, merges
         self._special = {text: array("i", [each]).tobytes() for text, each in special_ids.items()}
         longest_first = map(re.escape, sorted(special_ids, key=len, reverse=True))
         self._special_texts = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
@@ -179,6 +180,11 @@ class BytePairTokenizer:
         ids = self.encode(texts)
         return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
 
+    @cached_property
+    def _encoded(self) -> WordCache:
+        """Built where it is first used, because it is many times the size of the vocabulary."""
+        return WordCache(Merges(self._ids, self._merges).encode_word)
+
     def _encode_ordinary(self, texts: list[str]) -> Iterator[bytes]:
         characters = Characters(pa.array(texts, pa.large_string()))
         starts = _word_starts(characters, self._kinds[characters.codes])

@@ -9,6 +9,7 @@ each text's worst window. The model is fitted on a bounded sample, and then scor
 from __future__ import annotations
 
 import math
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import ranges, sigmoid
 from tillhouse.llm.recurrent import Adam, Pass, initial_weights
 from tillhouse.llm.word_inputs import Bags, Embedding, Parts, Words, weigh_parts
-from tillhouse.llm.workers import map_texts
+from tillhouse.llm.workers import map_texts, prepare_workers
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.ranking import first_per_group
 
@@ -182,11 +183,18 @@ def train(
         .transform(first_per_group, ["is_toxic"], ["place", "text"], settings.sample_rows)
         .withColumn("bytes", F.sum(F.octet_length("text")).over(so_far))
         .where(F.col("bytes") <= settings.sample_bytes)
-        .toArrow()
-        .sort_by([("is_toxic", "ascending"), ("place", "ascending")])
     )
-    is_toxic = sample["is_toxic"].to_numpy()
-    return ToxicityModel(sample["text"].combine_chunks(), is_toxic, settings)
+
+    # The bounded sample is fitted in a task, which keeps it out of the submitting process.
+    def fit(examples: pa.Table) -> pa.Table:
+        examples = examples.sort_by([(name, "ascending") for name in ("is_toxic", "place", "text")])
+        texts, is_toxic = examples["text"].combine_chunks(), examples["is_toxic"].to_numpy()
+        return pa.table({"model": [pickle.dumps(ToxicityModel(texts, is_toxic, settings))]})
+
+    prepare_workers(docs.sparkSession)
+    if fitted := sample.groupBy().applyInArrow(fit, "model binary").collect():
+        return pickle.loads(fitted[0].model)
+    return ToxicityModel(pa.array([], pa.string()), np.zeros(0, bool), settings)
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
