@@ -76,7 +76,7 @@ class WordCache(dict):
     _BYTES_PER_ENTRY = 140
     _BYTES_PER_CHARACTER = 4
 
-    def __init__(self, compute: Callable, most_bytes: int = 128 * 2**20):
+    def __init__(self, compute: Callable, most_bytes: int = 64 * 2**20):
         super().__init__()
         self.compute = compute
         self.most_bytes = most_bytes
