@@ -118,8 +118,12 @@ def drop_near_duplicates(
     )
     rows = docs.select(identity.alias("id"), F.col(text).alias("text"), F.struct("*").alias("row"))
     groups = near_duplicate_groups(rows, shingle_words, max_distance, id_column="id")
-    kept = materialize(groups.where("id = component_id").select("id"))
-    return rows.join(kept, "id", "left_semi").dropDuplicates(["id"]).select("row.*")
+    kept = materialize(groups.where("id = component_id").groupBy("id").count())
+    chosen = rows.join(kept.where("count = 1"), "id", "left_semi")
+    # Only repeated rows need a second shuffle, to drop all but one.
+    if not (repeated := kept.where("count > 1")).isEmpty():
+        chosen = chosen.union(rows.join(repeated, "id", "left_semi").dropDuplicates(["id"]))
+    return chosen.select("row.*")
 
 
 def hamming_links(
