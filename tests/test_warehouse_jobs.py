@@ -17,6 +17,7 @@ from tests.support import (
     write_till_file,
 )
 from tests.test_worked_examples import ORDERS, TABLES, A, B, sale
+from tillhouse.operators.parallel import map_together
 from tillhouse.plans import star_queries
 from tillhouse.plans.normalize import load_files
 from tillhouse.plans.warehouse import Warehouse, build_star
@@ -123,6 +124,17 @@ def test_publishing_withholds_rows_without_a_name_and_their_facts(spark, tmp_pat
     ]
 
 
+def test_empty_tables_give_reports_of_zeros(spark, empty_data):
+    queries = (
+        star_queries.run_nightly_load,
+        star_queries.withdraw_loaded_files,
+        star_queries.publish_star_to_database,
+    )
+    reports = map_together(spark, lambda query: rows_of(query(spark, empty_data)), queries)
+    assert list(map(len, reports)) == [89, 20, 9]
+    assert not any(row[-1] for report in reports for row in report)
+
+
 def test_a_database_can_be_told_to_refuse_nulls(spark, database):
     database.create_tables([DIM_BRANCH], without_nulls=FACT_ORDER.parents)
     with pytest.raises(Py4JJavaError, match="NULL"):

@@ -45,7 +45,8 @@ def append_new_sales(rows: DataFrame, store: Store, quarantine: Store, load: str
     if is_finished(store, load):
         return LoadReport(load)
     with scratch_scope(store.spark):
-        stored = stored_orders_near(store, with_sale_time(rows))
+        days = with_sale_time(rows.selectExpr("sale_date", "'00:00' AS sale_time"))
+        stored = stored_orders_near(store, days)
         delivery = stage_delivery(rows, known_sales=stored.select(*SALE_KEY).distinct())
         _, new_orders = run_together(
             store.spark,
