@@ -44,8 +44,9 @@ def examples() -> list[str]:
 @pytest.fixture(scope="module")
 def model(spark, examples) -> ToxicityModel:
     rows = [(number, int(number % 4 == 0)) for number in range(240)]
-    odd = [(None, 1), (1, None), (0, 1), (2, 1), (999, 1)]
-    return train(documents(spark, examples + ODD_TEXTS), labels_of(spark, rows + odd), QUICK)
+    odd = [(None, 1), (1, None), (0, 1), (2, 1), (999, 1), (240, 1), (241, 0)]
+    docs = documents(spark, [*examples, "long " * (QUICK.sample_bytes // 4), *ODD_TEXTS])
+    return train(docs, labels_of(spark, rows + odd), QUICK)
 
 
 def test_gradients_equal_finite_differences():

@@ -35,6 +35,8 @@ class Settings:
     """The bounds of the sample, the size of the network and the course of its training.
 
     Of each label, the sample has at most ``sample_rows`` whole texts and ``sample_bytes`` in all.
+    A text of over a tenth of that would crowd out the others, and is not learnt from.
+
     The network knows at most ``known`` words and as many n-grams, those with the most evidence
     about the label, and the ``common`` commonest words as their context. In training, the share
     ``swapped`` of the words is replaced at random, so that it does not rely on a single one.
@@ -178,6 +180,7 @@ def train(
     # At most twice ``sample_rows`` ids are broadcast, which spares all other texts a shuffle.
     sample = (
         texts.join(F.broadcast(chosen), "id")
+        .where(F.octet_length("text") <= settings.sample_bytes // 10)
         .groupBy("is_toxic", "text")
         .agg(F.min("place").alias("place"))
         .transform(first_per_group, ["is_toxic"], ["place", "text"], settings.sample_rows)
