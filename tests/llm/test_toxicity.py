@@ -87,6 +87,25 @@ def test_the_order_of_words_counts():
     assert np.mean((model.score(pa.array(texts[400:])).to_numpy() > 0.5) == labels[400:]) > 0.9
 
 
+def test_a_word_that_clean_texts_use_too_counts_only_where_it_recurs():
+    draw = random.Random(4)
+
+    def texts(count: int, words: int, *planted: str) -> list[str]:
+        return [prose(draw, words, *planted) for _ in range(count)]
+
+    toxic = texts(60, 300, *["zonk"] * 6) + texts(60, 300, *["grolxy"] * 6)
+    clean = texts(30, 300, "zonk") + texts(270, 300)
+    model = ToxicityModel(pa.array(toxic + clean), np.arange(420) < len(toxic))
+
+    def flagged(unseen: list[str]) -> float:
+        return np.mean(model.score(pa.array(unseen)).to_numpy() >= 0.5)
+
+    assert flagged(texts(50, 900, "zonk")) < 0.1
+    assert flagged(texts(50, 900, *["zonk"] * 18)) == 1
+    outburst = prose(draw, 20, *["grolxy"] * 3)
+    assert flagged([f"{text} {outburst}" for text in texts(5, 20_000)]) == 1
+
+
 def test_a_bounded_sample_gives_the_same_model_in_any_partitioning(spark, examples):
     docs = documents(spark, examples)
     labels = labels_of(spark, [(number, int(number % 4 == 0)) for number in range(240)])

@@ -2,8 +2,11 @@
 
 A word enters the network as its own embedding beside the summed embeddings of its character
 n-grams, so an unseen form of a known insult still counts. The network reads overlapping windows of
-words, and a text is as toxic as its worst window. Labels are per text, so training also corrects
-each text's worst window. The model is fitted on a bounded sample, and then scores within the scan.
+words. Labels are per text, so training corrects each text's worst window.
+
+A text is toxic if many of its windows look so, or if one looks worse than nearly all clean texts
+do. An ambiguous word in a long text is therefore let pass, and a single outburst is not. The model
+is fitted on a bounded sample, and then scores within the scan.
 """
 
 from __future__ import annotations
@@ -40,6 +43,9 @@ class Settings:
     The network knows at most ``known`` words and as many n-grams, those with the most evidence
     about the label, and the ``common`` commonest words as their context. In training, the share
     ``swapped`` of the words is replaced at random, so that it does not rely on a single one.
+
+    A text's worst windows, the share ``pooled`` of all, are judged by their mean. One window
+    decides alone only above a bar that the share ``false_alarms`` of clean texts exceed.
     """
 
     sample_rows: int = 2000
@@ -57,11 +63,32 @@ class Settings:
     embedding_rate: float = 1.0
     shrinkage: float = 0.002
     swapped: float = 0.05
+    pooled: float = 0.2
+    false_alarms: float = 0.005
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class _Ranking:
+    """The ``logits`` of all windows, rising within each text, and each text's worst as a column."""
+
+    logits: np.ndarray
+    counts: np.ndarray
+    worst_windows: np.ndarray
+
+    @property
+    def worst_logits(self) -> np.ndarray:
+        return self.logits[np.cumsum(self.counts) - 1]
+
+    def mean_of_worst(self, share: float) -> np.ndarray:
+        """Per text, the mean logit of that share of its windows, and at least of one."""
+        taken = np.ceil(self.counts * share).astype(np.int64).clip(1, self.counts)
+        logits = self.logits[ranges(np.cumsum(self.counts) - taken, taken)]
+        return np.add.reduceat(logits.astype(np.float64), np.cumsum(taken) - taken) / taken
+
+
 class ToxicityModel:
-    """The embeddings of words and of n-grams, and the weights of the network."""
+    """The embeddings of words and n-grams, the network's weights, and a lone window's ``bar``."""
 
     def __init__(self, texts: pa.Array, labels: np.ndarray, settings: Settings = Settings()):
         """Learn from texts and whether each is toxic. Both labels weigh the same, however rare."""
@@ -70,6 +97,7 @@ class ToxicityModel:
         random = np.random.default_rng(settings.seed)
         self.weights = initial_weights(2 * settings.embedding_size, settings.state_size, random)
         self.embeddings: list[Embedding] = []
+        self.bar = 0.0
         if labels.any() and not labels.all():
             self._train(Words(texts), labels, random)
 
@@ -77,16 +105,15 @@ class ToxicityModel:
         if not self.embeddings:
             return pa.array(np.full(len(texts), self.toxic_share))
         words = Words(texts)
-        _, logits = self._worst_windows(words, self._bags(words), np.arange(len(texts)))
-        return pa.array(sigmoid(logits.astype(np.float64)))
+        ranking = self._rank_windows(words, self._bags(words), np.arange(len(texts)))
+        widespread = ranking.mean_of_worst(self.settings.pooled)
+        return pa.array(sigmoid(np.maximum(widespread, ranking.worst_logits - self.bar)))
 
     def _bags(self, words: Words) -> list[Bags]:
         return [each.bags(words, parts) for each, parts in zip(self.embeddings, words.parts())]
 
-    def _worst_windows(
-        self, words: Words, bags: list[Bags], texts: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Score all windows of the texts; return each text's worst, as a column, and its logit."""
+    def _rank_windows(self, words: Words, bags: list[Bags], texts: np.ndarray) -> _Ranking:
+        """Score all windows of the texts."""
         size, stride = self.settings.window, self.settings.stride
         counts = 1 - np.minimum(size - words.counts[texts], 0) // stride
         owners = np.repeat(texts, counts)
@@ -98,8 +125,7 @@ class ToxicityModel:
         batches = np.array_split(windows, math.ceil(len(owners) / _WINDOWS_AT_ONCE), axis=1)
         logits = np.concatenate([self._run(inputs, batch).logits for batch in batches])
         by_text = np.lexsort((logits, np.repeat(np.arange(len(texts)), counts)))
-        worst = by_text[np.cumsum(counts) - 1]
-        return windows[:, worst], logits[worst]
+        return _Ranking(logits[by_text], counts, windows[:, by_text[np.cumsum(counts) - 1]])
 
     def _inputs(self, bags: list[Bags], windows: np.ndarray) -> np.ndarray:
         """The input of each word in the windows, by its number; the last row is the padding's."""
@@ -124,7 +150,7 @@ class ToxicityModel:
         by_label = np.flatnonzero(labels), np.flatnonzero(~labels)
         for pace in np.linspace(1, 0.1, settings.steps):
             texts = np.hstack([random.choice(each, settings.batch_texts // 2) for each in by_label])
-            windows, _ = self._worst_windows(words, bags, texts)
+            windows = self._rank_windows(words, bags, texts).worst_windows
             is_word = windows != _PADDING
             is_swapped = is_word & (random.random(windows.shape) < settings.swapped)
             windows[is_swapped] = random.choice(words.numbers, is_swapped.sum())
@@ -137,6 +163,10 @@ class ToxicityModel:
             for embedding, bag, half in zip(self.embeddings, bags, halves):
                 embedding.learn(bag, windows[is_word], half, *rates)
 
+        of_clean = self._rank_windows(words, bags, np.flatnonzero(~labels)).worst_logits
+        # Unseen texts exceed this estimate at the stated rate; the default is too low for that.
+        self.bar = max(float(np.quantile(of_clean, 1 - settings.false_alarms, method="weibull")), 0)
+
     def _first_embedding(
         self, words: Words, parts: Parts, labels: np.ndarray, common: int, upward: np.ndarray
     ) -> Embedding:
