@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import time
 from dataclasses import replace
 from datetime import date, datetime, timedelta
@@ -104,6 +105,66 @@ def test_a_stream_compacts_only_the_days_that_changed(store, tmp_path):
     assert sorted(rewritten) == [f"date_key=2019010{day}" for day in (6, 7, 8)]
 
 
+def folders_read(rows) -> list[str]:
+    """The kind of each numbered folder that the rows come from, in the order of writing."""
+    found = {re.search(r"/part=(\d+)-([a-z]+)", path).groups() for path in rows.inputFiles()}
+    return [mode for _, mode in sorted(found)]
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (loads.ingest_files(), loads.CLEAN_ARRIVALS),
+        (loads.drop_repeats(), loads.FIRST_COPIES),
+        (loads.normalize_rows(), ORDER),
+    ],
+)
+def test_a_stream_gathers_its_appended_batches_and_rewrites_each_once(store, tmp_path, job, table):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name in "abcde":
+        if job.source:
+            pq.write_table(arrow_table(TILL_ROWS, [till_row(invoice=name)]), landing / name)
+        else:
+            write_till_file(landing / name, [till_row(invoice=name)])
+    runner.start(job, str(landing), store, batch_bytes=1, most_parts=1).awaitTermination()
+
+    assert rows_of(store.read(table), "invoice") == [(name,) for name in "abcde"]
+    assert folders_read(store.read(table)) == ["gather", "gather", "append"]
+
+
+def test_gathering_keeps_changes_and_finished_loads_and_survives_a_stop(spark, store):
+    def append(*ids: int) -> None:
+        for number in ids:
+            store.append(ORDER, frame(spark, ORDER, [order(number)]), f"load-{number}")
+
+    append(1, 2)
+    store.delete(ORDER, frame(spark, ORDER, [order(1), order(3)]))
+    append(3, 4)
+    os.makedirs(f"{store.location(ORDER)}/part=000000006-gather/_temporary")
+    assert rows_of(store.read(ORDER), "order_id") == [(2,), (3,), (4,)]
+
+    store.gather_appends(ORDER)
+    append(3, 4)
+    store.upsert(ORDER, frame(spark, ORDER, [order(4, quantity=9)]))
+    assert rows_of(store.read(ORDER), "order_id", "quantity") == [(2, 2), (3, 2), (4, 9)]
+    assert folders_read(store.read(ORDER)) == ["append", "append", "delete", "gather", "upsert"]
+
+
+def test_gathered_facts_and_rejects_are_those_of_one_load(
+    awkward_data, awkward_store, store, tmp_path
+):
+    load_dimensions(awkward_store, store)
+    job = loads.load_facts(CLOSING_DATE)
+    arrivals = deliver_shuffled(awkward_data, ORDER, tmp_path / "landing")
+    runner.start(job, arrivals, store, batch_bytes=1, most_parts=2).awaitTermination()
+
+    sales = defined_result(awkward_data, "valid_sales").select(["order_id", "total"])
+    assert_same_rows(store.read(FACT_ORDER), sales)
+    assert_same_rows(store.read(REJECTED_ORDER), defined_result(awkward_data, "rejected_orders"))
+    assert folders_read(store.read(FACT_ORDER)) == ["gather"]
+
+
 @pytest.mark.parametrize("job", [loads.ingest_files(), totals.upsert_sales()])
 def test_a_file_dated_a_year_back_counts_once(store, tmp_path, job):
     landing = tmp_path / "landing"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import replace
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +37,7 @@ _READ_OPTIONS = {
 }
 
 _LOAD_NAME = re.compile(r"[A-Za-z0-9_.-]+")
-_MODES = "append|upsert|delete|replace|days"
+_MODES = "append|upsert|delete|replace|days|gather"
 _PART_NAME = re.compile(rf"part=(\d+)-({_MODES})(?:-({_LOAD_NAME.pattern}))?")
 
 
@@ -130,7 +131,7 @@ class FolderStore:
         layers = []
         if self._in_base(table) and not _of_mode(parts, "replace"):
             layers.append(self.base.read(table))
-        if added := _of_mode(parts, "append", "replace"):
+        if added := _of_mode(parts, "append", "gather", "replace"):
             layers.append(self._scan(table, added))
         if rewrites := _of_mode(parts, "days"):
             layers = self._with_rewritten_days(table, layers, rewrites)
@@ -159,8 +160,13 @@ class FolderStore:
     def compact(self, table: Table, most_parts: int = 1) -> None:
         """Rewrite a table that has more than so many parts as one, with files of even size."""
         if len(self._live_parts(table)) > most_parts:
-            layout = (*table.partition_by, *table.sort_by)
-            self.replace(table, self.read(table).hint("rebalance", *layout))
+            self.replace(table, _in_even_files(table, self.read(table)))
+
+    def gather_appends(self, table: Table, most_parts: int = 1) -> None:
+        """If a table ends in over so many appends, rewrite just these as one part."""
+        appends = _last_appends(self._live_parts(table))
+        if len(appends) > most_parts:
+            self._write(table, _in_even_files(table, self._scan(table, appends)), "gather", None)
 
     def compact_changed_days(self, table: Table, most_parts: int = 0) -> None:
         """After over so many upserts, rewrite just their days; the key must hold ``date_key``."""
@@ -263,16 +269,30 @@ class FolderStore:
         return True
 
     def _live_parts(self, table: Table) -> list[_Part]:
-        """The last finished replacement and all that was appended since."""
-        parts = self._finished_parts(table)
-        start = max((part.number for part in parts if part.mode == "replace"), default=0)
-        return [part for part in parts if part.number >= start]
+        """The last finished replacement and all parts since, less the appends gathered in one."""
+        live = []
+        for part in self._finished_parts(table):
+            if part.mode == "replace":
+                live.clear()
+            elif part.mode == "gather":
+                del live[len(live) - len(_last_appends(live)) :]
+            live.append(part)
+        return live
 
 
 def _of_mode(parts: list[_Part], *modes: str) -> list[_Part]:
     return [part for part in parts if part.mode in modes]
 
 
+def _last_appends(parts: list[_Part]) -> list[_Part]:
+    """The appends that no other kind of write has followed."""
+    return list(takewhile(lambda part: part.mode == "append", reversed(parts)))
+
+
+def _in_even_files(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance", *table.partition_by, *table.sort_by)
+
+
 def _open_upserts(parts: list[_Part]) -> list[_Part]:
     """The upserts that no rewritten days have taken in yet."""
     since = max((part.number for part in _of_mode(parts, "days")), default=0)

@@ -17,12 +17,16 @@ from tillhouse.plans.intake import complete_rows, incomplete_rows, with_sale_tim
 from tillhouse.plans.normalize import load_rows
 from tillhouse.plans.star import cover_facts, load_orders, today
 from tillhouse.schema import (
+    FACT_ORDER,
     INCOMPLETE_ROWS,
     KEPT_COLUMNS,
     KEPT_TYPES,
+    NORMALIZED_TABLES,
     ORDER,
+    REJECTED_ORDER,
     TEXT,
     TILL_ROWS,
+    UNDATED_ROWS,
     Table,
 )
 from tillhouse.sources.folders import FolderStore
@@ -52,7 +56,8 @@ def ingest_files() -> StreamJob:
         finally:
             rows.unpersist()
 
-    return StreamJob("ingest-files", None, CLEAN_ARRIVALS.conform, write)
+    outputs = (CLEAN_ARRIVALS, INCOMPLETE_ARRIVALS)
+    return StreamJob("ingest-files", None, CLEAN_ARRIVALS.conform, write, appends=outputs)
 
 
 def drop_repeats() -> StreamJob:
@@ -76,16 +81,20 @@ def drop_repeats() -> StreamJob:
             arrivals = join_alike(arrivals, seen, FIRST_COPIES.columns, "left_anti")
         store.append(FIRST_COPIES, arrivals, load)
 
-    return StreamJob("drop-repeats", TILL_ROWS, prepare, write)
+    return StreamJob("drop-repeats", TILL_ROWS, prepare, write, appends=(FIRST_COPIES,))
 
 
 def normalize_rows() -> StreamJob:
     """Load arriving till rows into the normalised store, which also holds their quarantines."""
 
+    def prepare(rows: DataFrame) -> DataFrame:
+        return rows.select(*KEPT_COLUMNS)
+
     def write(store: FolderStore, rows: DataFrame, load: str) -> None:
         load_rows(rows, store, store, load)
 
-    return StreamJob("normalize", TILL_ROWS, lambda rows: rows.select(*KEPT_COLUMNS), write)
+    outputs = (*NORMALIZED_TABLES, INCOMPLETE_ROWS, UNDATED_ROWS)
+    return StreamJob("normalize", TILL_ROWS, prepare, write, appends=outputs)
 
 
 def load_files() -> StreamJob:
@@ -108,7 +117,7 @@ def load_facts(run_date: date | None = None) -> StreamJob:
         cover_facts(star, orders, day)
         load_orders(star, orders, day, load)
 
-    return StreamJob("facts", ORDER, ORDER.conform, write)
+    return StreamJob("facts", ORDER, ORDER.conform, write, appends=(FACT_ORDER, REJECTED_ORDER))
 
 
 def _first_tried(star: FolderStore, load: str) -> date:

@@ -14,7 +14,7 @@ from tillhouse.sources.till_files import ANY_FILE_AGE, watch_till_files
 # The most input for one batch. A backlog is worked off in several batches.
 BATCH_BYTES = 256 * 2**30
 
-# How many batches' changes the readers of a table may have to lay over each other.
+# How many single batches the readers of a table may have to open or lay over each other.
 MOST_PARTS = 200
 
 
@@ -24,7 +24,8 @@ class StreamJob:
 
     ``prepare`` works row by row on the stream itself, where its columns and filters reach the file
     scan. ``write`` takes the store, a batch of prepared rows and the batch's load name, which it
-    must pass on to all its writes. ``updates`` is the table, if any, whose rows it keeps changing.
+    must pass on to all its writes. ``updates`` is the table, if any, whose rows it keeps changing,
+    and ``appends`` are the tables to which it only adds.
     """
 
     name: str
@@ -32,6 +33,7 @@ class StreamJob:
     prepare: Callable[[DataFrame], DataFrame]
     write: Callable[[FolderStore, DataFrame, str], object]
     updates: Table | None = None
+    appends: tuple[Table, ...] = ()
 
 
 def start(
@@ -53,6 +55,8 @@ def start(
             job.write(store, batch, f"{job.name}-{number}")
         if job.updates:
             store.compact_changed_days(job.updates, most_parts)
+        for table in job.appends:
+            store.gather_appends(table, most_parts)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
