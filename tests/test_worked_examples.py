@@ -316,6 +316,20 @@ EXAMPLES = {
         ],
         count=9,
     ),
+    "refresh_dashboards": Example(
+        f"month int, panel string, label string, sale_count long, units long, revenue {SUM},"
+        " revenue_share double, mean_total double, mean_rating double",
+        [
+            (201901, "overview", "all", 5, 8, 95, 1.0, 19.0, 36 / 5),
+            (201901, "branch", "North", 2, 5, 60, 60 / 95, 30.0, 6.0),
+            (201901, "city", "(unknown)", 3, 3, 35, 35 / 95, 35 / 3, 8.0),
+            (201901, "day", "2019-01-12", 2, 2, 20, 20 / 95, 10.0, 8.0),
+            (201901, "hour", "09", 2, 4, 45, 45 / 95, 22.5, 8.0),
+            (201901, "paymenttype", "card", 2, 3, 45, 45 / 95, 22.5, 6.0),
+            (201903, "weekday", "7", 1, 1, 5, 1.0, 5.0, 8.0),
+        ],
+        count=24 + 11,
+    ),
 }
 
 
@@ -335,3 +349,21 @@ def test_query_gives_the_result_worked_out_by_hand(spark, tiny_chain, name):
     rows = rows_of(result)
     assert len(rows) == (example.count or len(example.rows))
     assert rounded(example.rows) <= rounded(rows)
+
+
+def test_spellings_group_along_chains_and_ties_go_to_the_lowest_code_point(spark, tmp_path):
+    names = ["North", "North", " NORTH ", "Nort", "Nor", "east", "East", "West", None]
+    tables = {schema.TILL_ROWS: [till_row(branch=name) for name in names]}
+    result = QUERIES["group_branch_spellings"](spark, write_data_folder(tmp_path, tables))
+    assert result.schema.simpleString() == (
+        "struct<branch:string,row_count:bigint,canonical:string,group_size:bigint>"
+    )
+    assert rows_of(result) == [
+        (" NORTH ", 1, "North", 4),
+        ("East", 1, "East", 2),
+        ("Nor", 1, "North", 4),
+        ("Nort", 1, "North", 4),
+        ("North", 2, "North", 4),
+        ("West", 1, "West", 1),
+        ("east", 1, "East", 2),
+    ]
