@@ -79,7 +79,8 @@ def test_estimates_are_unbiased_and_within_their_bounds(cosine):
     assert 0.7 < np.std(np.divide(errors, deviations)) < 1.1
 
 
-def test_links_and_groups_equal_those_of_all_pairs_also_in_tiled_buckets(spark):
+@pytest.mark.parametrize("bands_at_once", [5, 100])
+def test_links_and_groups_equal_those_of_all_pairs_also_in_tiled_buckets(spark, bands_at_once):
     draw = np.random.default_rng(0)
     loners = draw.normal(size=(300, 48))
     twins = loners[:100] + 0.48 * draw.normal(size=(100, 48))
@@ -89,7 +90,7 @@ def test_links_and_groups_equal_those_of_all_pairs_also_in_tiled_buckets(spark):
     vectors += [*unusable(48), *unusable(48)]
     rows = embeddings(spark, vectors, ids=draw.permutation(len(vectors)).tolist())
 
-    small = embedding_dedup.Settings(bucket_rows=64, block_rows=60)
+    small = embedding_dedup.Settings(bucket_rows=64, block_rows=60, bands_at_once=bands_at_once)
     found = embedding_dedup.near_duplicate_vectors(rows, 0.9, small)
     with duckdb.connect() as database:
         database.register("embeddings", rows.select("vec_id", "embedding").toArrow())

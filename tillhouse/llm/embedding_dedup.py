@@ -21,8 +21,9 @@ from tillhouse.llm.binary_codes import Quantizer
 from tillhouse.llm.groups import with_component_ids
 from tillhouse.llm.vectors import as_matrix, commonest_dimension, cosines, unit_rows, usable_vectors
 from tillhouse.llm.workers import prepare_workers
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import join_alike
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, releasing_shuffles
 
 _PLANES = 256
 _TILE = ("band", "bucket", "low", "high")
@@ -35,12 +36,15 @@ class Settings:
     A pair right at the threshold shares no bucket with the chance ``miss``; nearer pairs are missed
     far more rarely. A bound lies ``confidence`` standard deviations above its estimate. Buckets
     hold about ``bucket_rows`` at any size of table, and a tile two blocks of about ``block_rows``.
+    A larger table needs more bands; they are shuffled ``bands_at_once``, so the disk that a row
+    takes does not grow with the table.
     """
 
     miss: float = 1e-4
     confidence: float = 4.5
     bucket_rows: int = 512
     block_rows: int = 1024
+    bands_at_once: int = 8
     seed: int = 0
 
 
@@ -131,7 +135,8 @@ def near_duplicate_vectors(
         .withColumn("node", F.monotonically_increasing_id())
     )
     screen = _Screen(dimension, nodes.count(), threshold, settings)
-    links = materialize(_links(nodes, screen, settings.block_rows))
+    with releasing_shuffles(rows.sparkSession):
+        links = materialize(_links(nodes, screen, settings))
 
     totals = links.groupBy("node").agg(F.sum("links").alias("links"))
     described = with_component_ids(nodes, links).join(totals, "node", "left").drop("id")
@@ -144,15 +149,21 @@ def near_duplicate_vectors(
     )
 
 
-def _links(nodes: DataFrame, screen: _Screen, block_rows: int) -> DataFrame:
+def _links(nodes: DataFrame, screen: _Screen, settings: Settings) -> DataFrame:
     @F.arrow_udf("struct<code: binary, sides: array<bigint>>")
     def describe(vectors: pa.Array) -> pa.Array:
         return screen.describe(vectors)
 
     coded = materialize(nodes.select("node", describe("vector").alias("it")).select("node", "it.*"))
-    tiles = _tiles(coded, screen.masks, block_rows)
-    needed = tiles.groupBy(*_TILE).applyInArrow(lambda tile: screen.shortlist(tile), tiles.schema)
-    fetched = materialize(needed).join(nodes.drop("id"), "node").groupBy(*_TILE)
+
+    def shortlisted(first_band: int) -> DataFrame:
+        masks = screen.masks[first_band : first_band + settings.bands_at_once]
+        tiles = _tiles(coded, masks, settings.block_rows)
+        grouped = tiles.withColumn("band", F.col("band") + first_band).groupBy(*_TILE)
+        return materialize(grouped.applyInArrow(lambda tile: screen.shortlist(tile), tiles.schema))
+
+    needed = union_all(map(shortlisted, range(0, len(screen.masks), settings.bands_at_once)))
+    fetched = needed.join(nodes.drop("id"), "node").groupBy(*_TILE)
     return fetched.applyInArrow(lambda tile: screen.link(tile), "node long, other long, links long")
 
 
