@@ -119,7 +119,7 @@ def test_toxicity_is_told_on_held_out_documents(spark, large_data):
         assert predicted == (score >= 0.5)
     outcomes = [(labels[doc], guess) for doc, held, _, guess in rows if held and doc in labels]
     truth, guesses = np.array(outcomes).T
-    assert guesses[truth == 1].mean() > 0.85 and guesses[truth == 0].mean() < 0.04
+    assert guesses[truth == 1].mean() > 0.85 and guesses[truth == 0].mean() < 0.02
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):

@@ -45,7 +45,8 @@ class Settings:
     ``swapped`` of the words is replaced at random, so that it does not rely on a single one.
 
     A text's worst windows, the share ``pooled`` of all, are judged by their mean. One window
-    decides alone only above a bar that the share ``false_alarms`` of clean texts exceed.
+    decides alone only above a bar: ``headroom`` times the logit that the share ``false_alarms`` of
+    the clean examples exceed. Training has lowered just their logits, so unseen texts reach higher.
     """
 
     sample_rows: int = 2000
@@ -65,6 +66,7 @@ class Settings:
     swapped: float = 0.05
     pooled: float = 0.2
     false_alarms: float = 0.005
+    headroom: float = 1.25
     seed: int = 0
 
 
@@ -164,8 +166,8 @@ class ToxicityModel:
                 embedding.learn(bag, windows[is_word], half, *rates)
 
         of_clean = self._rank_windows(words, bags, np.flatnonzero(~labels)).worst_logits
-        # Unseen texts exceed this estimate at the stated rate; the default is too low for that.
-        self.bar = max(float(np.quantile(of_clean, 1 - settings.false_alarms, method="weibull")), 0)
+        reached = np.quantile(of_clean, 1 - settings.false_alarms, method="weibull")
+        self.bar = settings.headroom * max(float(reached), 0.0)
 
     def _first_embedding(
         self, words: Words, parts: Parts, labels: np.ndarray, common: int, upward: np.ndarray
