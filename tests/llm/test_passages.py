@@ -1,4 +1,5 @@
 import random
+from itertools import combinations, product
 
 import pytest
 
@@ -22,6 +23,36 @@ def exactly_repeated_words(texts: dict[int, str | None], size: int = 50) -> set[
     return repeated
 
 
+def nearly_repeated_words(texts: list[str], least_hits: int = 0) -> set[tuple[int, int]]:
+    """The (id, word) to cut if all passages that share so many min-hashes are compared."""
+    rule, min_hashes, repeated = PassageRule(), {}, set()
+    tokens = [shingle_hashes(text.encode(), 5) for text in texts]
+    for owners, hashes, windows in compact_windows(tokens, rule):
+        for window, start in zip(*windows.passages()):
+            min_hashes.setdefault((owners[window], start), set()).add(hashes[window])
+    shingles = [own.tolist() for own in tokens]
+    sets = [list(map(set, runs(own, rule.tokens))) for own in shingles]
+    for source, doc in combinations(range(len(texts)), 2):
+        if set(shingles[doc]).isdisjoint(shingles[source]):
+            continue
+        words = set()
+        for (start, own), (facing, other) in product(enumerate(sets[doc]), enumerate(sets[source])):
+            hits, both = len(min_hashes[doc, start] & min_hashes[source, facing]), len(own & other)
+            if hits >= least_hits and both / (len(own) + len(other) - both) >= 0.8:
+                shared = [at for at in range(start, start + 46) if shingles[doc][at] in other]
+                words.update(range(shared[0], shared[-1] + 5))
+        for run in runs(sorted(words), 50):
+            if run[-1] - run[0] == 49:
+                repeated |= {(doc, word) for word in run}
+    return repeated
+
+
+def words_found(spark, texts: list[str]) -> set[tuple[int, int]]:
+    with settings(spark, AS_IF_LARGE):
+        found = rows_of(find_repeated_passages(documents(spark, texts)))
+    return {(doc, word) for doc, _, start, end in found for word in range(start, end)}
+
+
 def test_each_passage_is_in_one_window_per_hash_and_windows_are_few():
     draw, rule = random.Random(0), PassageRule()
     texts = [" ".join(made_up_words(draw, 3000)), "", "a " * 3000, "too short", "a b c " * 17]
@@ -99,6 +130,38 @@ def test_no_exact_repeat_hides_behind_earlier_texts_with_parts_of_it(spark):
         assert source < doc and " ".join(texts[doc].split()[start:end]) in texts[source]
 
 
+def test_no_near_repeat_hides_behind_few_or_many_texts_with_parts_of_it(spark):
+    # The passages, their quotes and their edits are made up for the test.
+    draw, texts = random.Random(3), []
+    for quotes in (1, 1, 1, 1, 100):
+        words = made_up_words(draw, 80)
+        for start in (0, 12, 23, 34, 45) * quotes:
+            texts.append(" ".join([*made_up_words(draw, 15), *words[start : start + 35]]))
+        texts += [" ".join(words), " ".join([*words[:40], "changed", *words[41:]])]
+
+    expected = nearly_repeated_words(texts)
+    assert words_found(spark, texts) == expected and len(expected) == 5 * 80
+
+
+def test_variants_of_a_passage_are_cut_as_if_all_were_compared(spark):
+    # The passages and their corrupted variants are made up for the test.
+    draw, texts = random.Random(4), []
+    for number in range(6):
+        words = made_up_words(draw, 120)
+        if number % 2:
+            words[50:68] = words[50:53] * 6
+        for _ in range(14):
+            variant = words[draw.randrange(30) : draw.randint(70, 120)]
+            for _ in range(draw.randrange(4)):
+                at = draw.randrange(len(variant))
+                variant[at : at + draw.randrange(3)] = made_up_words(draw, draw.randrange(2))
+            texts.append(" ".join([*made_up_words(draw, 8), *variant, *made_up_words(draw, 8)]))
+
+    least = nearly_repeated_words(texts, PassageRule().least_hits)
+    assert least <= words_found(spark, texts) <= nearly_repeated_words(texts)
+    assert least > exactly_repeated_words(dict(enumerate(texts)))
+
+
 def test_impossible_rules_are_refused():
     for options in ({"words": 4}, {"words": 2000}, {"hashes": 17}, {"least_hits": 6}):
         with pytest.raises(ValueError):

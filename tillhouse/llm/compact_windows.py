@@ -160,6 +160,15 @@ def fully_matched(groups: np.ndarray, own: Windows, rule: PassageRule) -> Pieces
     return Pieces(first[is_full], end[is_full], covering[0, is_full])
 
 
+def partly_matched(groups: np.ndarray, own: Windows, rule: PassageRule) -> Pieces:
+    """The passages that lie in enough windows, once for each that can be the first of its hits."""
+    first, end, covering = _overlay(groups, own, rule)
+    is_hit = covering >= 0
+    hits_left = is_hit[::-1].cumsum(axis=0, dtype=np.int8)[::-1]
+    functions, pieces = np.nonzero(is_hit & (hits_left >= rule.least_hits))
+    return Pieces(first[pieces], end[pieces], covering[functions, pieces])
+
+
 def similar_stretches(
     own: np.ndarray, other: np.ndarray, starts: np.ndarray, facing: np.ndarray, rule: PassageRule
 ) -> np.ndarray:

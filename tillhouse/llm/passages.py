@@ -8,9 +8,13 @@
 5. The earliest window of a group may belong to a text that has only a part of the passage. Where
    that leaves a passage in doubt, all passages of the group are compared for equality. So no exact
    repeat is ever missed.
+6. A passage that shares enough min-hashes and still keeps words is compared with the other distinct
+   texts of its groups (``near_passages.py``): a few at first, then ever more, until it is cut or no
+   text is left that could match.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -18,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.llm.arrays import ranges
 from tillhouse.llm.compact_windows import (
@@ -27,11 +32,19 @@ from tillhouse.llm.compact_windows import (
     compact_windows,
     fully_matched,
     join_intervals,
+    partly_matched,
     passage_hashes,
     shingle_hashes,
     similar_stretches,
     unite,
 )
+from tillhouse.llm.near_passages import (
+    choose_probes,
+    held_tokens,
+    places_in,
+    repeated_stretches,
+    within,
+)
 from tillhouse.llm.spans import let, outermost
 from tillhouse.llm.words import SPACE, WORD, words
 from tillhouse.llm.workers import as_bytes, prepare_workers
@@ -44,11 +57,23 @@ _BLOCK = 256
 _WINDOWS = ("doc", "min_hash", "window")
 _PASSAGES = ("doc", "source", "start", "end")
 _DIGESTS = ("doc", "start", "digest")
+_TOKENS = ("doc", "token", "size")
 
 # A lead is a stretch of words to check: against the excerpt of a source's block, from the word
-# ``facing`` on, or else against the whole group of its ``min_hash``.
+# ``facing`` on, or else against the whole group of its ``min_hash``, for equal or near passages.
 _LEADS = ("doc", "start", "end", "source", "block", "facing", "min_hash")
-_NO_BLOCK = -1
+_ANY_EQUAL, _ANY_NEAR = -1, -2
+
+# A doubt is a text's tokens from ``first`` on, its probes, and the most holders that one has.
+_DOUBTS = pa.schema(
+    dict.fromkeys(("doc", "first", "holders"), pa.int64())
+    | dict.fromkeys(("tokens", "is_cut"), pa.binary())
+    | dict.fromkeys(("token", "size"), pa.list_(pa.int64()))
+)
+
+# About how many holders of a probe are tried first, and how many times more in each further pass.
+_FIRST_HOLDERS = 8
+_WIDENING = 32
 
 
 def remove_repeated_passages(
@@ -98,11 +123,11 @@ def find_repeated_passages(
         texts = _identified_texts(docs, id_column, text)
         shared = _shared_windows(texts, rule)
         leads = materialize(_apply(_pairs_by_document(shared, rule), _find_leads, _LEADS, rule))
-        has_source = F.col("block") != _NO_BLOCK
-        verified = _verified(texts, leads.where(has_source), rule)
-        doubtful = _uncovered(leads.where(~has_source), verified).select("min_hash").distinct()
-        suspects = join_alike(shared, doubtful, ["min_hash"], "left_semi")
-        found = _united(verified.union(_equal_passages(texts, suspects, rule)))
+        verified = _verified(texts, leads.where("block >= 0"), rule)
+        suspects = _suspects(shared, leads.where(F.col("block") == _ANY_EQUAL), verified)
+        found = materialize(_united(verified.union(_equal_passages(texts, suspects, rule))))
+        suspects = _suspects(shared, leads.where(F.col("block") == _ANY_NEAR), found)
+        found = _united(_with_near_passages(texts, suspects, found, rule))
         return materialize(found).toDF(id_column, "source_id", "start", "end")
 
 
@@ -169,15 +194,79 @@ def _uncovered(leads: DataFrame, passages: DataFrame) -> DataFrame:
     return join_alike(leads, covers, ["doc"], "left_anti", is_within)
 
 
-def _equal_passages(texts: DataFrame, windows: DataFrame, rule: PassageRule) -> DataFrame:
+def _suspects(shared: DataFrame, leads: DataFrame, passages: DataFrame) -> DataFrame:
+    """Each document's ``windows`` in the groups of the leads that the passages do not cover."""
+    doubtful = _uncovered(leads, passages).select("min_hash").distinct()
+    windows = join_alike(shared, doubtful, ["min_hash"], "left_semi")
+    return windows.groupBy("doc").agg(F.collect_list("window").alias("windows"))
+
+
+def _equal_passages(texts: DataFrame, suspects: DataFrame, rule: PassageRule) -> DataFrame:
     """The passages of these windows that an earlier document has word for word."""
-    by_doc = windows.groupBy("doc").agg(F.collect_list("window").alias("windows"))
-    digests = materialize(_apply(texts.join(by_doc, "doc"), _digest_passages, _DIGESTS, rule))
+    digests = materialize(_apply(texts.join(suspects, "doc"), _digest_passages, _DIGESTS, rule))
     earliest = digests.groupBy("digest").agg(F.min("doc").alias("source"))
     repeats = join_alike(digests, earliest, ["digest"], also="doc > source")
     return repeats.withColumn("end", F.col("start") + rule.words).select(*_PASSAGES)
 
 
+def _with_near_passages(
+    texts: DataFrame, suspects: DataFrame, found: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """Add what any earlier suspect nearly has to ``found``, which must hold all exact repeats."""
+    held = _shared_tokens(texts, suspects, rule)
+    known = (
+        held.where("doc > earliest")
+        .groupBy("doc")
+        .agg(F.expr("collect_list(struct(token, holders, smallest)) AS known"), F.min("size"))
+        .where(F.size("known") / F.col("min(size)") >= rule.similarity)
+    )
+    pending = materialize(texts.join(known.select("doc", "known"), "doc"))
+    # A hash gives each holder a turn below their number, without sorting a group in one task.
+    turn = F.pmod(F.xxhash64("doc"), F.lit(2**32)) / 2**32 * F.col("holders")
+    tried = _FIRST_HOLDERS
+    while True:
+        cuts = found.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
+        rows = pending.join(cuts, "doc", "left").withColumn("cuts", F.coalesce("cuts", F.array()))
+        doubts = materialize(
+            rows.mapInArrow(partial(_find_doubts, rule=rule), from_arrow_schema(_DOUBTS))
+        )
+        if doubts.isEmpty():
+            return found
+        found = found.union(_matched(texts, doubts, held.where(turn < tried), rule))
+        unfinished = doubts.where(F.col("holders") > tried).select("doc")
+        if unfinished.isEmpty():
+            return found
+        pending = materialize(pending.join(unfinished, "doc", "left_semi"))
+        tried *= _WIDENING
+
+
+def _shared_tokens(texts: DataFrame, suspects: DataFrame, rule: PassageRule) -> DataFrame:
+    """The tokens that the windows of several distinct texts hold; a row per token and text."""
+    distinct = texts.groupBy(F.sha2("text", 256)).agg(F.min("doc").alias("doc")).select("doc")
+    holders = texts.join(suspects.join(distinct, "doc", "left_semi"), "doc")
+    with temporary_table(_apply(holders, _list_tokens, _TOKENS, rule)) as tokens:
+        counts = tokens.groupBy("token").agg(
+            F.count("*").alias("holders"),
+            F.min("doc").alias("earliest"),
+            F.min("size").alias("smallest"),
+        )
+        return materialize(join_alike(tokens, materialize(counts.where("holders > 1")), ["token"]))
+
+
+def _matched(texts: DataFrame, doubts: DataFrame, held: DataFrame, rule: PassageRule) -> DataFrame:
+    """The new stretches that the doubts share with the earlier texts that hold their probes."""
+    probes = doubts.select("doc", "first", F.inline(F.arrays_zip("token", "size")))
+    holders = held.select("token", "size", F.col("doc").alias("source"))
+    met = join_alike(probes, holders, ["token", "size"], also="doc > source")
+    couples = materialize(met.select("doc", "first", "source").distinct())
+    wanted = materialize(couples.select("source").distinct())
+    sources = texts.withColumnRenamed("doc", "source").join(wanted, "source", "left_semi")
+    own = join_alike(couples, doubts.select("doc", "first", "tokens", "is_cut"), ["doc", "first"])
+    matches = _apply(join_alike(own, sources, ["source"]), _compare, _PASSAGES, rule)
+    earliest = matches.groupBy("doc", "start", "end").agg(F.min("source").alias("source"))
+    return materialize(earliest.select(*_PASSAGES))
+
+
 def _united(passages: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("doc", "source").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -235,7 +324,10 @@ def _find_leads(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple]:
     docs = batch["doc"].to_numpy()[rows]
 
     first, end, at = fully_matched(rows, own, rule).joined(rows, min_hashes)
-    yield docs[at], first, end + rule.words - 1, 0, _NO_BLOCK, 0, min_hashes[at]
+    yield docs[at], first, end + rule.words - 1, 0, _ANY_EQUAL, 0, min_hashes[at]
+
+    first, end, at = partly_matched(rows, own, rule).joined(rows, min_hashes)
+    yield docs[at], first, end + rule.words - 1, 0, _ANY_NEAR, 0, min_hashes[at]
 
     couples = np.unique_inverse(np.unique_inverse(sources)[1] * len(batch) + rows)[1]
     blocks = other.centre // _BLOCK
@@ -275,3 +367,48 @@ def _digest_passages(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple
         _, starts = Windows.unpack(packed).passages()
         digests = passage_hashes(shingle_hashes(text, rule.shingle_words), starts, rule)
         yield doc, starts, digests.view(np.int64)
+
+
+def _list_tokens(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple]:
+    windows = batch["windows"].to_numpy(zero_copy_only=False)
+    for doc, text, packed in zip(batch["doc"].to_numpy(), as_bytes(batch["text"]), windows):
+        tokens = shingle_hashes(text, rule.shingle_words).view(np.int64)
+        yield doc, *held_tokens(tokens, Windows.unpack(packed), rule)
+
+
+def _find_doubts(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = zip(batch["doc"].to_numpy(), as_bytes(batch["text"]), batch["known"], batch["cuts"])
+        if doubts := [doubt for row in rows for doubt in _doubts_of(*row, rule)]:
+            yield pa.record_batch(list(map(list, zip(*doubts))), schema=_DOUBTS)
+
+
+def _doubts_of(
+    doc: int, text: bytes, known: pa.ListScalar, cuts: pa.ListScalar, rule: PassageRule
+) -> Iterator[tuple]:
+    tokens = shingle_hashes(text, rule.shingle_words).view(np.int64)
+    values, *counts = (field.to_numpy() for field in known.values.flatten())
+    order = values.argsort()
+    places = places_in(values[order], tokens)
+    holders, smallest = (np.append(count[order], 0)[places] for count in counts)
+    overhang = rule.shingle_words - 1
+    is_cut = within(*(field.to_numpy() for field in cuts.values.flatten()), len(tokens) + overhang)
+    compared, largest = choose_probes(tokens, holders, is_cut, rule)
+    for start, end in compared:
+        at = start + np.flatnonzero(largest[start:end] >= np.maximum(smallest[start:end], 1))
+        if len(at):
+            sizes = largest[at] - smallest[at] + 1
+            excerpt = tokens[start:end].tobytes(), is_cut[start : end + overhang].tobytes()
+            probes = tokens[at].repeat(sizes), ranges(smallest[at], sizes)
+            yield doc, start, holders[at].max(), *excerpt, *probes
+
+
+def _compare(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple]:
+    numbers = (batch[name].to_numpy() for name in ("doc", "first", "source"))
+    contents = (as_bytes(batch[name]) for name in ("tokens", "is_cut", "text"))
+    for text, couples in groupby(zip(*numbers, *contents), itemgetter(-1)):
+        other = shingle_hashes(text, rule.shingle_words)
+        for doc, first, source, tokens, is_cut, _ in couples:
+            for start, end in repeated_stretches(np.frombuffer(tokens, np.uint64), other, rule):
+                if end - start >= rule.words and not all(is_cut[start:end]):
+                    yield doc, source, [first + start], [first + end]
