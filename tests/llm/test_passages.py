@@ -5,8 +5,15 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, ascii_words, documents, made_up_words
 from tests.support import AS_IF_LARGE, rows_of, settings
-from tillhouse.llm.compact_windows import PassageRule, Windows, compact_windows, shingle_hashes
+from tillhouse.llm.compact_windows import (
+    PassageRule,
+    Windows,
+    compact_windows,
+    quick_shingle_hashes,
+    shingle_hashes,
+)
 from tillhouse.llm.passages import find_repeated_passages, remove_repeated_passages
+from tillhouse.operators.joins import join_alike
 
 
 def runs(words: list[str], size: int) -> list[tuple]:
@@ -76,6 +83,17 @@ def test_each_passage_is_in_one_window_per_hash_and_windows_are_few():
     assert window_count < 2.3 * rule.hashes * sum(map(len, tokens)) / rule.tokens
 
 
+def test_both_kinds_of_hashes_tell_the_same_shingles_apart():
+    words = [f"{'a' * length}{last}" for length in range(80) for last in ("a", "b", "\0", "é")]
+    texts = [(text or "").encode() for text in (" ".join(words), *ODD_TEXTS, "\n\t".join(words))]
+    for size in (1, 5):
+        pairs = set()
+        for text, quick in zip(texts, quick_shingle_hashes(texts, size), strict=True):
+            pairs.update(zip(shingle_hashes(text, size), quick, strict=True))
+        assert len(pairs) == len(dict(pairs)) == len({quick for _, quick in pairs})
+    assert [len(tokens) for tokens in quick_shingle_hashes([b"", b" "], 5)] == [0, 0]
+
+
 def test_exact_and_near_repeats_go_and_all_else_stays(spark):
     draw = random.Random(1)
 
@@ -162,6 +180,29 @@ def test_variants_of_a_passage_are_cut_as_if_all_were_compared(spark):
     assert least > exactly_repeated_words(dict(enumerate(texts)))
 
 
+def test_near_copies_that_keep_some_words_do_not_all_meet_each_other(spark, monkeypatch):
+    # The text and its corrupted copies are made up for the test. Their first 49 words are one too
+    # few to be cut, except through an edit that a copy shares with the one before it.
+    words, texts, met = made_up_words(random.Random(5), 150), [], []
+    for number in range(200):
+        copy = [*words[:49], f"own{number}", f"shared{number // 2}", *words[51:]]
+        if number % 2 == 0:
+            copy[9] = f"early{number}"
+        texts.append(" ".join(copy))
+
+    def counting_join(left, right, keys, *args, **options):
+        joined = join_alike(left, right, keys, *args, **options)
+        if "size" in keys:
+            met.append(joined.count())
+        return joined
+
+    monkeypatch.setattr("tillhouse.llm.passages.join_alike", counting_join)
+    expected = {(doc, word) for doc in range(1, 200) for word in range(10 if doc % 2 else 51, 150)}
+    assert {(doc, word) for doc, word in expected if doc < 4} == nearly_repeated_words(texts[:4])
+    assert words_found(spark, texts) == expected
+    assert 0 < sum(met) <= len(texts)
+
+
 def test_impossible_rules_are_refused():
     for options in ({"words": 4}, {"words": 2000}, {"hashes": 17}, {"least_hits": 6}):
         with pytest.raises(ValueError):

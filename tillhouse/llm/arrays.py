@@ -8,6 +8,22 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
 
 
+def places_in(values: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Each token's index in the sorted values, or the index after the last if it is not there."""
+    places = values.searchsorted(tokens)
+    return np.where(values.take(places, mode="clip") == tokens, places, len(values))
+
+
+def mixed(numbers: np.ndarray) -> np.ndarray:
+    """The SplitMix64 hash of each 64-bit number, signed if the numbers are."""
+    bits = numbers.view(np.uint64) + 0x9E3779B97F4A7C15
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        bits ^= bits >> shift
+        bits *= factor
+    bits ^= bits >> 31
+    return bits.view(numbers.dtype)
+
+
 def spanning_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """At most one link per node, to the lowest that it can reach, in place of the given links."""
     nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)

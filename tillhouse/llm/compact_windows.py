@@ -14,18 +14,21 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from xxhash import xxh3_64_intdigest
 
-from tillhouse.llm.arrays import ranges
+from tillhouse.llm.arrays import mixed, ranges
 
 # A packed window has its hash function in the lowest bits.
 MOST_HASHES = 16
 _MOST_TOKENS = 1024
 
 _PASSAGES_AT_ONCE = 1024
+_LONG_WORD_BYTES = 64
 _ODD = 0x9E3779B97F4A7C15
 _LOW_HALF = 2**32 - 1
 
@@ -101,12 +104,33 @@ class Pieces(NamedTuple):
 
 def shingle_hashes(text: bytes, size: int) -> np.ndarray:
     """A hash of the ``size`` words from each word on."""
-    words = np.fromiter(map(xxh3_64_intdigest, text.split()), np.uint64)
-    hashes = words[: max(len(words) - size + 1, 0)].copy()
-    for offset in range(1, size):
-        hashes *= _ODD
-        hashes += words[offset : offset + len(hashes)]
-    return hashes
+    return _shingled(np.fromiter(map(xxh3_64_intdigest, text.split()), np.uint64), size)
+
+
+def quick_shingle_hashes(texts: Sequence[bytes], size: int) -> list[np.ndarray]:
+    """Other hashes of the same shingles, to compare texts by; all words are hashed at once."""
+    joined = b" ".join([b"", *texts, b" " * 8])
+    codes = np.frombuffer(joined, np.uint8)
+    is_space = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
+    bounds = np.flatnonzero(is_space[1:] != is_space[:-1])
+    starts, lengths = bounds[::2] + 1, bounds[1::2] - bounds[::2]
+    eight_bytes = sliding_window_view(codes, 8).view("<u8")[:, 0]
+    masks = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+
+    words = mixed(lengths.view(np.uint64))
+    words = mixed(words + (eight_bytes[starts] & masks.take(lengths, mode="clip")))
+    longer = np.flatnonzero(lengths > 8)
+    for offset in range(8, _LONG_WORD_BYTES, 8):
+        left = lengths[longer] - offset
+        piece = eight_bytes[starts[longer] + offset] & masks.take(left, mode="clip")
+        words[longer] = mixed(words[longer] + piece)
+        longer = longer[left > 8]
+    for word in longer:
+        words[word] = xxh3_64_intdigest(joined[starts[word] : starts[word] + lengths[word]])
+
+    hashes = _shingled(words, size)
+    edges = starts.searchsorted(np.cumsum([0, *(len(text) + 1 for text in texts)])).tolist()
+    return [hashes[first : max(end - size + 1, first)] for first, end in pairwise(edges)]
 
 
 def compact_windows(
@@ -171,22 +195,22 @@ def partly_matched(groups: np.ndarray, own: Windows, rule: PassageRule) -> Piece
 
 def similar_stretches(
     own: np.ndarray, other: np.ndarray, starts: np.ndarray, facing: np.ndarray, rule: PassageRule
-) -> np.ndarray:
-    """The own words, as rows (start, end), of the passages that are similar to those they face.
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which passages are similar to those they face, and their words as rows (start, end).
 
     Each is trimmed to shared shingles at both ends, so the words beside a repeat stay.
     """
-    is_equal = passage_hashes(own, starts, rule) == passage_hashes(other, facing, rule)
-    stretches = [starts[is_equal, None] + [0, rule.words]]
-    starts, facing, steps = starts[~is_equal], facing[~is_equal], np.arange(rule.tokens)
-    for first in range(0, len(starts), _PASSAGES_AT_ONCE):
-        part = slice(first, first + _PASSAGES_AT_ONCE)
-        left, right = own[starts[part, None] + steps], other[facing[part, None] + steps]
-        is_similar = _jaccard(left, right) >= rule.similarity
-        similar, left, right = starts[part][is_similar], left[is_similar], right[is_similar]
-        before, after = _unshared(left, right), _unshared(left[:, ::-1], right)
-        stretches.append(np.column_stack([similar + before, similar + rule.words - after]))
-    return np.concatenate(stretches)
+    is_similar = passage_hashes(own, starts, rule) == passage_hashes(other, facing, rule)
+    stretches, unequal = np.column_stack([starts, starts + rule.words]), np.flatnonzero(~is_similar)
+    own, other = (sliding_window_view(tokens, rule.tokens) for tokens in (own, other))
+    for first in range(0, len(unequal), _PASSAGES_AT_ONCE):
+        part = unequal[first : first + _PASSAGES_AT_ONCE]
+        left, right = own[starts[part]], other[facing[part]]
+        is_similar[part] = is_near = _jaccard(left, right) >= rule.similarity
+        part, left, right = part[is_near], left[is_near], right[is_near]
+        stretches[part, 0] += _unshared(left, right)
+        stretches[part, 1] -= _unshared(left[:, ::-1], right[:, ::-1])
+    return is_similar, stretches.compress(is_similar, axis=0)
 
 
 def unite(stretches: np.ndarray) -> np.ndarray:
@@ -204,6 +228,14 @@ def passage_hashes(tokens: np.ndarray, starts: np.ndarray, rule: PassageRule) ->
     return totals[starts - first + rule.tokens] - totals[starts - first]
 
 
+def _shingled(words: np.ndarray, size: int) -> np.ndarray:
+    hashes = words[: max(len(words) - size + 1, 0)].copy()
+    for offset in range(1, size):
+        hashes *= _ODD
+        hashes += words[offset : offset + len(hashes)]
+    return hashes
+
+
 def _overlay(groups: np.ndarray, windows: Windows, rule: PassageRule) -> tuple[np.ndarray, ...]:
     """Cut each group's starts at the ends of its windows; find each piece's window per function."""
     bounds = (groups << 32) + np.stack([windows.first, windows.last + 1])
@@ -222,7 +254,7 @@ def _jaccard(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _unshared(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """How many tokens each left row has before the first that its right row has too."""
-    counts, rows = np.zeros(len(left), np.int64), np.arange(len(left))
+    counts, rows = np.zeros(len(left), np.int64), np.flatnonzero(left[:, 0] != right[:, 0])
     for column in left.T:
         rows = rows[(right[rows] != column[rows, None]).all(axis=1)]
         if not len(rows):

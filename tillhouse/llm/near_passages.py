@@ -2,19 +2,33 @@
 
 A passage names *probes*: tokens of which a text must hold one to get any more of its words cut.
 They are as rare as that allows, so texts that only have a common line in common are not compared.
+Words that would stay even if one text had all the known tokens need no probes at all.
 The *size* of a passage is the number of its distinct tokens.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from tillhouse.llm.arrays import places_in
 from tillhouse.llm.compact_windows import PassageRule, Windows, unite
 
 _PASSAGES_AT_ONCE = 256
 _ROUNDING = 1e-9
 
+# The powers of this number are tried as the line between rare and common tokens.
+_RARITY_STEP = 8
+
+
+class Known(NamedTuple):
+    """Per token: the texts with it (0 if none is earlier), their smallest size, and their hash."""
+
+    holders: np.ndarray
+    smallest: np.ndarray
+    company: np.ndarray
+
 
 def within(starts: np.ndarray, ends: np.ndarray, count: int) -> np.ndarray:
     """For each of so many places, whether it is in one of the ranges."""
@@ -25,7 +39,10 @@ def within(starts: np.ndarray, ends: np.ndarray, count: int) -> np.ndarray:
 def held_tokens(tokens: np.ndarray, windows: Windows, rule: PassageRule) -> tuple[np.ndarray, ...]:
     """The distinct tokens of the windows' passages, each with the size of its smallest passage."""
     is_held = within(windows.first, windows.last + rule.tokens, len(tokens))
-    sizes = _distinct(tokens, is_held, rule)
+    held = np.sort(tokens[is_held])
+    if (held[1:] != held[:-1]).all():
+        return held, np.full(len(held), rule.tokens)
+    sizes = _distinct(_openings(tokens, rule), True, rule)
     sizes[~within(windows.first, windows.last + 1, len(sizes))] = rule.tokens
     held, numbers = np.unique_inverse(tokens[is_held])
     smallest = np.full(len(held), rule.tokens)
@@ -37,55 +54,71 @@ def held_tokens(tokens: np.ndarray, windows: Windows, rule: PassageRule) -> tupl
 
 
 def choose_probes(
-    tokens: np.ndarray, holders: np.ndarray, is_cut: np.ndarray, rule: PassageRule
+    tokens: np.ndarray, known: Known, is_cut: np.ndarray, rule: PassageRule
 ) -> tuple[np.ndarray, np.ndarray]:
     """The tokens to compare, as rows (start, end), and per token the largest size to probe for.
 
-    ``holders`` counts the texts with each token, and is 0 if none is earlier. ``is_cut`` marks the
-    words that go already. Each passage takes, of four sets that a match cannot avoid, the one with
-    the fewest holders: its tokens up to its last kept word, those from its first kept word on, its
-    rarest tokens, or its surroundings less a run that is too short to be cut by itself.
+    ``is_cut`` marks the words that go already. Among many near copies, the common tokens alone
+    often cannot get any more cut. Then all rare ones are probed, and the crowd is never met.
     """
-    sizes, kept = _distinct(tokens, True, rule), np.flatnonzero(~is_cut)
-    starts = np.flatnonzero(_distinct(tokens, holders > 0, rule) / sizes >= rule.similarity)
-    starts = starts[kept.searchsorted(starts) < kept.searchsorted(starts + rule.words)]
-    totals, cuts = np.append(0, holders.cumsum()), np.append(0, is_cut.cumsum())
-    largest, compared = np.zeros(len(tokens), np.int64), [np.empty((0, 2), np.int64)]
-    for first in _in_parts(starts):
-        end, short = first + rule.tokens, rule.tokens - 1
-        head = np.minimum(kept[kept.searchsorted(first + rule.words) - 1] + 1, end)
-        tail = np.maximum(kept[kept.searchsorted(first)] - rule.shingle_words + 1, first)
-        # Within these bounds lie the passages that can make a trimmed match long enough.
-        low = np.maximum(first - 2 * rule.words, 0)
-        high = np.minimum(end + 2 * rule.words, len(tokens))
-        runs = (first[:, None] + np.arange(-short, short + 1)).clip(0, len(tokens) - short)
-        run = runs[np.arange(len(first)), (totals[runs + short] - totals[runs]).argmax(axis=1)]
-        sets = [[(first, head)], [(tail, end)], [(low, run), (run + short, high)]]
-        costs = [sum(totals[b] - totals[a] for a, b in spans) for spans in sets]
-        # The holders of passages that go already have not been looked for.
-        costs[-1] = np.where(cuts[low] == cuts[high], costs[-1], np.inf)
-        places, allowed = _rarest_first(tokens, holders, first, rule)
-        costs.append((holders[places] * (allowed >= sizes[first, None])).sum(axis=1))
+    opens = _openings(tokens, rule)
+    sizes = _distinct(opens, True, rule)
+
+    def prospects(holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return _prospects(opens, sizes, np.where(holders > 0, known.smallest, 0), is_cut, rule)
+
+    def crowds(probes: np.ndarray) -> np.ndarray:
+        at = np.flatnonzero(probes >= np.maximum(known.smallest, 1))
+        return known.holders[at[np.unique(known.company[at], return_index=True)[1]]]
+
+    starts, kept = prospects(known.holders)
+    if not len(starts):
+        return np.empty((0, 2), np.int64), np.zeros(len(tokens), np.int64)
+    compared = unite(np.column_stack(_surroundings(starts, len(tokens), rule)))
+    is_nearby = within(*compared.T, len(tokens)) & (known.holders > 0)
+    best = _unavoidable(tokens, known.holders, sizes, starts, kept, rule)
+    rare = _RARITY_STEP
+    while rare < crowds(best).max(initial=0):
+        common = np.where(known.holders > rare, known.holders, 0)
+        probes = _unavoidable(tokens, common, sizes, *prospects(common), rule)
+        probes[is_nearby & (common == 0)] = rule.tokens
+        best = min(best, probes, key=lambda choice: crowds(choice).sum())
+        rare *= _RARITY_STEP
+    return compared, best
 
-        best = np.argmin(costs, axis=0)
-        np.maximum.at(largest, places[best == len(sets)], allowed[best == len(sets)])
-        for number, spans in enumerate(sets):
-            for span in spans:
-                for a, b in unite(np.column_stack(span)[best == number]):
-                    largest[a:b] = rule.tokens
-        compared.append(np.column_stack([low, high]))
-    return unite(np.concatenate(compared)), np.where(holders > 0, largest, 0)
 
+def new_stretches(
+    own: np.ndarray, is_cut: np.ndarray, other: np.ndarray, rule: PassageRule
+) -> list[tuple[int, int]]:
+    """The stretches (start, end) that the other text nearly has, and that cut a kept word."""
+    shared = np.flatnonzero(_is_among(other, own))
+    if not len(shared):
+        return []
+    other = other[max(shared[0] - rule.tokens, 0) : shared[-1] + rule.tokens]
+    opens, is_shared = _openings(own, rule), _is_among(own, other)
+    sizes = _distinct(opens, True, rule)
+    # The few passages with kept words go first, since most texts already fail on these.
+    starts, _ = _prospects(opens, sizes, is_shared.astype(np.int64), is_cut, rule)
+    if all(is_cut[a:b].all() for a, b in _repeated_stretches(own, starts, sizes, other, rule)):
+        return []
+    starts = np.flatnonzero(_distinct(opens, is_shared, rule) / sizes >= rule.similarity)
+    stretches = _repeated_stretches(own, starts, sizes, other, rule)
+    return [(a, b) for a, b in stretches if b - a >= rule.words and not is_cut[a:b].all()]
 
-def repeated_stretches(own: np.ndarray, other: np.ndarray, rule: PassageRule) -> np.ndarray:
-    """As ``similar_stretches``, but united, and with each own passage facing all the others."""
+
+def _repeated_stretches(
+    own: np.ndarray, starts: np.ndarray, sizes: np.ndarray, other: np.ndarray, rule: PassageRule
+) -> np.ndarray:
+    """As ``similar_stretches``, but united, and with each given passage facing all the others."""
     stretches, steps = [np.empty((0, 2), np.int64)], np.arange(rule.tokens)
-    starts, sizes = _mostly_among(own, other, rule)
+    if not len(starts):
+        return stretches[0]
+    other_opens = _openings(other, rule)
     for first in _in_parts(starts):
         values, left = np.unique_inverse(own[first[:, None] + steps])
         has_left = _as_sets(left, len(values))
         is_shared = np.zeros(has_left.shape, bool)
-        other_starts, other_sizes = _mostly_among(other, values, rule)
+        other_starts, other_sizes = _mostly_among(other, other_opens, values, rule)
         for facing in _in_parts(other_starts):
             has_right = _as_sets(places_in(values, other[facing[:, None] + steps]), len(values))
             both = (has_left @ has_right.T).astype(np.int64)
@@ -98,10 +131,81 @@ def repeated_stretches(own: np.ndarray, other: np.ndarray, rule: PassageRule) ->
     return unite(np.concatenate(stretches))
 
 
-def places_in(values: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """Each token's index in the sorted values, or the index after the last if it is not there."""
-    places = values.searchsorted(tokens)
-    return np.where(values.take(places, mode="clip") == tokens, places, len(values))
+def _prospects(
+    opens: np.ndarray,
+    sizes: np.ndarray,
+    smallest: np.ndarray,
+    is_cut: np.ndarray,
+    rule: PassageRule,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The passages, and their kept words, that the best conceivable other text would get cut.
+
+    That text has each token in passages no smaller than ``smallest``, or lacks it if that is 0.
+    """
+    shared, kept = np.flatnonzero(smallest), np.flatnonzero(~is_cut)
+    both = _distinct(opens, smallest > 0, rule)
+    starts = _holding(np.flatnonzero((both > 0) & (both / sizes >= rule.similarity)), kept, rule)
+    if not len(starts):
+        return starts, kept[:0]
+    is_viable = np.zeros(len(starts), bool)
+    for size in np.flatnonzero(np.bincount(smallest[shared])):
+        both = _distinct(opens, (smallest > 0) & (smallest <= size), rule)[starts]
+        is_viable |= both / (sizes[starts] + np.maximum(size - both, 0)) >= rule.similarity
+    starts = starts[is_viable]
+    first = shared[shared.searchsorted(starts)]
+    end = shared[shared.searchsorted(starts + rule.tokens) - 1] + rule.shingle_words
+    is_covered = within(first, end, len(is_cut))
+    runs = (~is_covered).cumsum()
+    kept = kept[is_covered[kept]]
+    kept = kept[np.bincount(runs[is_covered])[runs[kept]] >= rule.words]
+    return _holding(starts, kept, rule), kept
+
+
+def _holding(starts: np.ndarray, words: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """The starts of those passages that have one of the words."""
+    return starts[words.searchsorted(starts) < words.searchsorted(starts + rule.words)]
+
+
+def _surroundings(starts: np.ndarray, count: int, rule: PassageRule) -> tuple[np.ndarray, ...]:
+    """Within these bounds lie the passages that can make a trimmed match long enough."""
+    reach = 2 * rule.words
+    return np.maximum(starts - reach, 0), np.minimum(starts + rule.tokens + reach, count)
+
+
+def _unavoidable(
+    tokens: np.ndarray,
+    holders: np.ndarray,
+    sizes: np.ndarray,
+    starts: np.ndarray,
+    kept: np.ndarray,
+    rule: PassageRule,
+) -> np.ndarray:
+    """Per token the largest size to probe for, so that no match of these passages is missed.
+
+    Each passage takes, of four sets that a match cannot avoid, the one with the fewest holders: its
+    tokens up to its last kept word, those from its first kept word on, its rarest tokens, or its
+    surroundings less a run that is too short to be cut by itself.
+    """
+    totals, largest = np.append(0, holders.cumsum()), np.zeros(len(tokens), np.int64)
+    for first in _in_parts(starts):
+        end, short = first + rule.tokens, rule.tokens - 1
+        head = np.minimum(kept[kept.searchsorted(first + rule.words) - 1] + 1, end)
+        tail = np.maximum(kept[kept.searchsorted(first)] - rule.shingle_words + 1, first)
+        low, high = _surroundings(first, len(tokens), rule)
+        runs = (first[:, None] + np.arange(-short, short + 1)).clip(0, len(tokens) - short)
+        run = runs[np.arange(len(first)), (totals[runs + short] - totals[runs]).argmax(axis=1)]
+        sets = [[(first, head)], [(tail, end)], [(low, run), (run + short, high)]]
+        costs = [sum(totals[b] - totals[a] for a, b in spans) for spans in sets]
+        places, allowed = _rarest_first(tokens, holders, first, rule)
+        costs.append((holders[places] * (allowed >= sizes[first, None])).sum(axis=1))
+
+        best = np.argmin(costs, axis=0)
+        np.maximum.at(largest, places[best == len(sets)], allowed[best == len(sets)])
+        for number, spans in enumerate(sets):
+            for span in spans:
+                for a, b in unite(np.column_stack(span)[best == number]):
+                    largest[a:b] = rule.tokens
+    return np.where(holders > 0, largest, 0)
 
 
 def _rarest_first(
@@ -118,24 +222,36 @@ def _rarest_first(
 
 
 def _mostly_among(
-    tokens: np.ndarray, others: np.ndarray, rule: PassageRule
+    tokens: np.ndarray, opens: np.ndarray, others: np.ndarray, rule: PassageRule
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The starts of the passages with enough of the other tokens to be similar, and all sizes."""
-    sizes = _distinct(tokens, True, rule)
-    shared = _distinct(tokens, places_in(np.sort(others), tokens) < len(others), rule)
-    return np.flatnonzero(shared / sizes >= rule.similarity), sizes
+    """The starts of the passages with enough of the other tokens to be similar, and all sizes.
 
+    A passage is left out if it has just the tokens of the one before it, as in repetitive text.
+    """
+    sizes = _distinct(opens, True, rule)
+    is_wanted = _distinct(opens, _is_among(tokens, others), rule) / sizes >= rule.similarity
+    is_wanted[1:] &= (opens[rule.tokens :] == np.arange(1, len(sizes))) | (sizes[1:] != sizes[:-1])
+    return np.flatnonzero(is_wanted), sizes
 
-def _distinct(tokens: np.ndarray, counts: np.ndarray | bool, rule: PassageRule) -> np.ndarray:
-    """For each passage, how many distinct tokens it has among those that count."""
-    places = np.flatnonzero(np.broadcast_to(counts, tokens.shape))
-    places = places[tokens[places].argsort(kind="stable")]
-    opens = np.maximum(places - rule.tokens + 1, 0)
+
+def _is_among(tokens: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return places_in(np.sort(others), tokens) < len(others)
+
+
+def _openings(tokens: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """For each place, the first passage that has it and does not have its token before it."""
+    places = tokens.argsort(kind="stable")
     again = np.flatnonzero(np.diff(tokens[places]) == 0)
-    opens[again + 1] = np.maximum(opens[again + 1], places[again] + 1)
-    size = len(tokens) + 1
-    steps = np.bincount(opens, minlength=size) - np.bincount(places + 1, minlength=size)
-    return steps.cumsum()[: size - rule.tokens]
+    opens = np.zeros(len(tokens), np.int64)
+    opens[places[again + 1]] = places[again] + 1
+    return np.maximum(opens, np.arange(len(tokens)) - rule.tokens + 1)
+
+
+def _distinct(opens: np.ndarray, counts: np.ndarray | bool, rule: PassageRule) -> np.ndarray:
+    """For each passage, how many distinct tokens it has among those that count."""
+    steps = np.bincount(opens if counts is True else opens[counts], minlength=len(opens) + 1)
+    steps[1:] -= counts
+    return steps.cumsum()[: len(steps) - rule.tokens]
 
 
 def _as_sets(numbers: np.ndarray, count: int) -> np.ndarray:

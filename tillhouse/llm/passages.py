@@ -11,12 +11,13 @@
 6. A passage that shares enough min-hashes and still keeps words is compared with the other distinct
    texts of its groups (``near_passages.py``): a few at first, then ever more, until it is cut or no
    text is left that could match.
+
+Windows, passages and tokens are all grouped by their hashes in the same way (``tallies.py``).
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import groupby, islice
-from operator import itemgetter
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,40 +25,43 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillhouse.llm.arrays import ranges
+from tillhouse.llm.arrays import places_in, ranges
 from tillhouse.llm.compact_windows import (
-    MOST_HASHES,
     PassageRule,
+    Pieces,
     Windows,
     compact_windows,
     fully_matched,
     join_intervals,
     partly_matched,
     passage_hashes,
+    quick_shingle_hashes,
     shingle_hashes,
     similar_stretches,
     unite,
 )
-from tillhouse.llm.near_passages import (
-    choose_probes,
-    held_tokens,
-    places_in,
-    repeated_stretches,
-    within,
-)
+from tillhouse.llm.near_passages import Known, choose_probes, held_tokens, new_stretches, within
 from tillhouse.llm.spans import let, outermost
+from tillhouse.llm.tallies import Columns, tally
 from tillhouse.llm.words import SPACE, WORD, words
 from tillhouse.llm.workers import as_bytes, prepare_workers
 from tillhouse.operators.joins import join_alike
-from tillhouse.sources.scratch import materialize, releasing_shuffles, temporary_table
+from tillhouse.sources.scratch import materialize, releasing_shuffles
 
 # An excerpt holds all passages whose min-hash lies in one block of this many words.
 _BLOCK = 256
 
-_WINDOWS = ("doc", "min_hash", "window")
+_NUMBERS = pa.list_(pa.int64())
 _PASSAGES = ("doc", "source", "start", "end")
-_DIGESTS = ("doc", "start", "digest")
-_TOKENS = ("doc", "token", "size")
+
+# A text's windows whose min-hash is repeated, each with the earliest window of its group.
+_PAIRED = ("min_hash", "window", "source", "source_window")
+_PAIRS = pa.schema({"doc": pa.int64()} | dict.fromkeys(_PAIRED, _NUMBERS))
+
+# A company stands for all tokens that the same texts hold, in passages of the same sizes. A text
+# has its companies and, if they could fill a passage, the tokens ``known`` from earlier texts.
+_HELD = ("company", "size", "holders")
+_TOKENS = pa.schema({"doc": pa.int64(), "known": pa.binary()} | dict.fromkeys(_HELD, _NUMBERS))
 
 # A lead is a stretch of words to check: against the excerpt of a source's block, from the word
 # ``facing`` on, or else against the whole group of its ``min_hash``, for equal or near passages.
@@ -65,10 +69,11 @@ _LEADS = ("doc", "start", "end", "source", "block", "facing", "min_hash")
 _ANY_EQUAL, _ANY_NEAR = -1, -2
 
 # A doubt is a text's tokens from ``first`` on, its probes, and the most holders that one has.
+# If a pass will not try them all, one doubt of the text also keeps what the next pass starts from.
 _DOUBTS = pa.schema(
     dict.fromkeys(("doc", "first", "holders"), pa.int64())
-    | dict.fromkeys(("tokens", "is_cut"), pa.binary())
-    | dict.fromkeys(("token", "size"), pa.list_(pa.int64()))
+    | dict.fromkeys(("text", "known", "tokens", "is_cut"), pa.binary())
+    | dict.fromkeys(("company", "size"), _NUMBERS)
 )
 
 # About how many holders of a probe are tried first, and how many times more in each further pass.
@@ -121,12 +126,15 @@ def find_repeated_passages(
     prepare_workers(docs.sparkSession)
     with releasing_shuffles(docs.sparkSession):
         texts = _identified_texts(docs, id_column, text)
-        shared = _shared_windows(texts, rule)
-        leads = materialize(_apply(_pairs_by_document(shared, rule), _find_leads, _LEADS, rule))
+        windows = partial(_list_windows, rule=rule)
+        pairs = tally(texts, windows, _pair_windows, _PAIRS, ["earliest_value"])
+        shared = pairs.select("doc", F.inline(F.arrays_zip("min_hash", "window")))
+        leads = materialize(_apply(pairs, _find_leads, _LEADS, rule))
         verified = _verified(texts, leads.where("block >= 0"), rule)
         suspects = _suspects(shared, leads.where(F.col("block") == _ANY_EQUAL), verified)
         found = materialize(_united(verified.union(_equal_passages(texts, suspects, rule))))
-        suspects = _suspects(shared, leads.where(F.col("block") == _ANY_NEAR), found)
+        # A passage that goes already can make a match of the kept words beside it long enough.
+        suspects = _suspects(shared, leads.where(F.col("block") == _ANY_NEAR), _cores(found, rule))
         found = _united(_with_near_passages(texts, suspects, found, rule))
         return materialize(found).toDF(id_column, "source_id", "start", "end")
 
@@ -143,28 +151,6 @@ def _identified_texts(docs: DataFrame, id_column: str, text: str) -> DataFrame:
     return single.union(join_alike(versions, agreeing, ["doc"], "left_semi")).dropna()
 
 
-def _shared_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """The windows whose min-hash occurs more than once."""
-    with temporary_table(_apply(texts, _find_windows, _WINDOWS, rule)) as windows:
-        repeated = materialize(windows.groupBy("min_hash").count().where("count > 1").drop("count"))
-        return materialize(windows.join(repeated, "min_hash", "left_semi"))
-
-
-def _pairs_by_document(shared: DataFrame, rule: PassageRule) -> DataFrame:
-    """Each document's windows, paired with the earliest of their groups; a list per document."""
-    first = F.min(F.struct(F.col("doc").alias("source"), F.col("window").alias("source_window")))
-    earliest = shared.groupBy("min_hash").agg(first.alias("first")).select("min_hash", "first.*")
-    return (
-        join_alike(shared, earliest, ["min_hash"], also="doc > source")
-        .groupBy("doc")
-        .agg(
-            F.expr("collect_list(struct(min_hash, window, source, source_window)) AS pairs"),
-            F.expr(f"bit_count(bit_or(shiftleft(1, int(window % {MOST_HASHES})))) AS functions"),
-        )
-        .where(F.col("functions") >= rule.least_hits)
-    )
-
-
 def _verified(texts: DataFrame, leads: DataFrame, rule: PassageRule) -> DataFrame:
     wanted = leads.groupBy("source").agg(F.collect_set("block").alias("blocks"))
 
@@ -188,6 +174,13 @@ def _verified(texts: DataFrame, leads: DataFrame, rule: PassageRule) -> DataFram
     return materialize(_apply(texts.join(fetched, "doc"), _verify, _PASSAGES, rule))
 
 
+def _cores(passages: DataFrame, rule: PassageRule) -> DataFrame:
+    """The stretches less the words that one passage can hold together with a word outside them."""
+    start, end, margin = F.col("start"), F.col("end"), rule.words - 1
+    first = F.when(start > 0, start + margin).otherwise(start)
+    return passages.withColumns({"start": first, "end": end - margin}).where("start < end")
+
+
 def _uncovered(leads: DataFrame, passages: DataFrame) -> DataFrame:
     covers = passages.selectExpr("doc", "start AS cover_start", "end AS cover_end")
     is_within = "cover_start <= start AND end <= cover_end"
@@ -203,61 +196,49 @@ def _suspects(shared: DataFrame, leads: DataFrame, passages: DataFrame) -> DataF
 
 def _equal_passages(texts: DataFrame, suspects: DataFrame, rule: PassageRule) -> DataFrame:
     """The passages of these windows that an earlier document has word for word."""
-    digests = materialize(_apply(texts.join(suspects, "doc"), _digest_passages, _DIGESTS, rule))
-    earliest = digests.groupBy("digest").agg(F.min("doc").alias("source"))
-    repeats = join_alike(digests, earliest, ["digest"], also="doc > source")
-    return repeats.withColumn("end", F.col("start") + rule.words).select(*_PASSAGES)
+    schema = pa.schema(dict.fromkeys(_PASSAGES, pa.int64()))
+    digests = partial(_list_digests, rule=rule)
+    return tally(texts.join(suspects, "doc"), digests, partial(_equal_runs, rule=rule), schema)
 
 
 def _with_near_passages(
     texts: DataFrame, suspects: DataFrame, found: DataFrame, rule: PassageRule
 ) -> DataFrame:
     """Add what any earlier suspect nearly has to ``found``, which must hold all exact repeats."""
-    held = _shared_tokens(texts, suspects, rule)
-    known = (
-        held.where("doc > earliest")
-        .groupBy("doc")
-        .agg(F.expr("collect_list(struct(token, holders, smallest)) AS known"), F.min("size"))
-        .where(F.size("known") / F.col("min(size)") >= rule.similarity)
-    )
-    pending = materialize(texts.join(known.select("doc", "known"), "doc"))
+    shared = _shared_tokens(texts, suspects, rule)
+    held = shared.select("doc", F.inline(F.arrays_zip(*_HELD)))
+    pending = texts.join(shared.select("doc", "known").dropna(), "doc")
     # A hash gives each holder a turn below their number, without sorting a group in one task.
     turn = F.pmod(F.xxhash64("doc"), F.lit(2**32)) / 2**32 * F.col("holders")
     tried = _FIRST_HOLDERS
     while True:
         cuts = found.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
         rows = pending.join(cuts, "doc", "left").withColumn("cuts", F.coalesce("cuts", F.array()))
-        doubts = materialize(
-            rows.mapInArrow(partial(_find_doubts, rule=rule), from_arrow_schema(_DOUBTS))
-        )
+        find_doubts = partial(_find_doubts, tried=tried, rule=rule)
+        doubts = materialize(rows.mapInArrow(find_doubts, from_arrow_schema(_DOUBTS)))
         if doubts.isEmpty():
             return found
         found = found.union(_matched(texts, doubts, held.where(turn < tried), rule))
-        unfinished = doubts.where(F.col("holders") > tried).select("doc")
-        if unfinished.isEmpty():
+        pending = doubts.select("doc", "text", "known").dropna()
+        if pending.isEmpty():
             return found
-        pending = materialize(pending.join(unfinished, "doc", "left_semi"))
         tried *= _WIDENING
 
 
 def _shared_tokens(texts: DataFrame, suspects: DataFrame, rule: PassageRule) -> DataFrame:
-    """The tokens that the windows of several distinct texts hold; a row per token and text."""
-    distinct = texts.groupBy(F.sha2("text", 256)).agg(F.min("doc").alias("doc")).select("doc")
+    """The tokens that the windows of several distinct texts hold; a row per text."""
+    digests = [F.xxhash64(F.lit(seed), "text") for seed in range(2)]
+    distinct = texts.groupBy(*digests).agg(F.min("doc").alias("doc")).select("doc")
     holders = texts.join(suspects.join(distinct, "doc", "left_semi"), "doc")
-    with temporary_table(_apply(holders, _list_tokens, _TOKENS, rule)) as tokens:
-        counts = tokens.groupBy("token").agg(
-            F.count("*").alias("holders"),
-            F.min("doc").alias("earliest"),
-            F.min("size").alias("smallest"),
-        )
-        return materialize(join_alike(tokens, materialize(counts.where("holders > 1")), ["token"]))
+    tokens, gather = partial(_list_tokens, rule=rule), partial(_gather_tokens, rule=rule)
+    return tally(holders, tokens, gather, _TOKENS, ["smallest", "company"])
 
 
 def _matched(texts: DataFrame, doubts: DataFrame, held: DataFrame, rule: PassageRule) -> DataFrame:
     """The new stretches that the doubts share with the earlier texts that hold their probes."""
-    probes = doubts.select("doc", "first", F.inline(F.arrays_zip("token", "size")))
-    holders = held.select("token", "size", F.col("doc").alias("source"))
-    met = join_alike(probes, holders, ["token", "size"], also="doc > source")
+    probes = doubts.select("doc", "first", F.inline(F.arrays_zip("company", "size")))
+    holders = held.select("company", "size", F.col("doc").alias("source"))
+    met = join_alike(probes, holders, ["company", "size"], also="doc > source")
     couples = materialize(met.select("doc", "first", "source").distinct())
     wanted = materialize(couples.select("source").distinct())
     sources = texts.withColumnRenamed("doc", "source").join(wanted, "source", "left_semi")
@@ -309,19 +290,42 @@ def _apply(rows: DataFrame, step: Callable, columns: Sequence[str], rule: Passag
     return rows.mapInArrow(run, ", ".join(f"{name} bigint" for name in columns))
 
 
-def _find_windows(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple]:
-    docs = batch["doc"].to_numpy()
+def _tokens_of(texts: pa.Array, rule: PassageRule) -> list[np.ndarray]:
+    return quick_shingle_hashes(as_bytes(texts), rule.shingle_words)
+
+
+def _edges(docs: np.ndarray) -> np.ndarray:
+    """Where each run of one document starts, and where the last one ends."""
+    return np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1], [True]]))
+
+
+def _list_windows(batch: pa.RecordBatch, rule: PassageRule) -> list[np.ndarray]:
     tokens = [shingle_hashes(text, rule.shingle_words) for text in as_bytes(batch["text"])]
+    parts = [np.empty((0, 3), np.int64)]
     for owners, min_hashes, windows in compact_windows(tokens, rule):
-        yield docs[owners], min_hashes, windows.pack()
+        parts.append(np.column_stack([min_hashes, windows.pack(), owners]))
+    rows = np.concatenate(parts)
+    rows = rows.take(rows[:, 2].astype(np.min_scalar_type(len(batch))).argsort(kind="stable"), 0)
+    entries, edges = rows[:, :2].copy(), rows[:, 2].searchsorted(np.arange(len(batch) + 1))
+    return [entries[start:end] for start, end in pairwise(edges)]
+
+
+def _pair_windows(entries: Columns) -> list:
+    edges = _edges(entries["doc"])
+    paired = (entries[name] for name in ("hash", "value", "earliest", "earliest_value"))
+    return [entries["doc"][edges[:-1]], *(pa.ListArray.from_arrays(edges, each) for each in paired)]
 
 
 def _find_leads(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple]:
-    fields = (field.to_numpy() for field in batch["pairs"].flatten().flatten())
+    rows = batch["source"].value_parent_indices().to_numpy()
+    docs = batch["doc"].to_numpy()[rows]
+    later = np.flatnonzero(docs > batch["source"].flatten().to_numpy())
+    if not len(later):
+        return
+    rows, docs = rows[later], docs[later]
+    fields = (batch[name].flatten().to_numpy()[later] for name in _PAIRED)
     min_hashes, windows, sources, source_windows = fields
     own, other = Windows.unpack(windows), Windows.unpack(source_windows)
-    rows = batch["pairs"].value_parent_indices().to_numpy()
-    docs = batch["doc"].to_numpy()[rows]
 
     first, end, at = fully_matched(rows, own, rule).joined(rows, min_hashes)
     yield docs[at], first, end + rule.words - 1, 0, _ANY_EQUAL, 0, min_hashes[at]
@@ -337,78 +341,122 @@ def _find_leads(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple]:
 
 
 def _verify(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple]:
-    fields = (field.to_numpy(zero_copy_only=False) for field in batch["blocks"].flatten().flatten())
-    blocks, counts = zip(*fields), batch["blocks"].value_lengths().to_numpy()
-    for doc, text, count in zip(batch["doc"].to_numpy(), as_bytes(batch["text"]), counts):
-        tokens = shingle_hashes(text, rule.shingle_words)
-        for source, own in groupby(sorted(islice(blocks, count), key=itemgetter(0)), itemgetter(0)):
-            start, end = unite(similar_stretches(tokens, *_line_up(own, rule), rule)).T
-            is_long = end - start >= rule.words
-            yield doc, source, start[is_long], end[is_long]
-
-
-def _line_up(blocks: Iterator[tuple], rule: PassageRule) -> tuple[np.ndarray, ...]:
-    """One source's excerpts as a row of tokens, the own passages, and the place that each faces."""
-    _, excerpts, numbers = zip(*blocks)
-    tokens = [shingle_hashes(excerpt.encode(), rule.shingle_words) for excerpt in excerpts]
+    sources, excerpts, leads = batch["blocks"].flatten().flatten()
+    sources, rows = sources.to_numpy(), batch["blocks"].value_parent_indices().to_numpy()
+    tokens = _tokens_of(batch["text"], rule)
+    offsets = np.cumsum([0, *map(len, tokens)])[rows]
+    other, homes, starts, facing = _line_up(excerpts, leads, rule)
+    own, starts = np.concatenate(tokens), offsets[homes] + starts
+    is_similar, stretches = similar_stretches(own, other, starts, facing, rule)
+
+    # With the number of its two texts in the high bits, a stretch unites only with their others.
+    couples = np.unique_all(np.unique_inverse(sources)[1] * len(batch) + rows)
+    shifts = (couples.inverse_indices << 32) - offsets
+    united = unite(stretches + shifts[homes[is_similar], None])
+    start, end = united[united[:, 1] - united[:, 0] >= rule.words].T
+    at = couples.indices[start >> 32]
+    yield batch["doc"].to_numpy()[rows[at]], sources[at], start % 2**32, end % 2**32
+
+
+def _line_up(excerpts: pa.Array, leads: pa.Array, rule: PassageRule) -> tuple[np.ndarray, ...]:
+    """The excerpts as a row of tokens, and per own passage its excerpt, start and facing place."""
+    tokens = _tokens_of(excerpts, rule)
     edges = np.cumsum([0, *map(len, tokens)])
-    starts, ends, facing = np.concatenate(numbers).reshape(-1, 3).T
+    starts, ends, facing = leads.flatten().to_numpy().reshape(-1, 3).T
     counts = ends - starts - rule.words + 1
-    homes = np.arange(len(tokens)).repeat([len(each) // 3 for each in numbers]).repeat(counts)
+    homes = leads.value_parent_indices().to_numpy()[::3].repeat(counts)
     # A passage that would reach over an end of the source faces its first or last one.
     places = edges[homes] + np.maximum(ranges(facing, counts), 0)
     places = np.minimum(places, edges[homes + 1] - rule.tokens)
-    return np.concatenate(tokens), ranges(starts, counts), places
+    return np.concatenate(tokens), homes, ranges(starts, counts), places
 
 
-def _digest_passages(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple]:
-    windows = batch["windows"].to_numpy(zero_copy_only=False)
-    for doc, text, packed in zip(batch["doc"].to_numpy(), as_bytes(batch["text"]), windows):
-        _, starts = Windows.unpack(packed).passages()
-        digests = passage_hashes(shingle_hashes(text, rule.shingle_words), starts, rule)
-        yield doc, starts, digests.view(np.int64)
+def _list_digests(batch: pa.RecordBatch, rule: PassageRule) -> list[np.ndarray]:
+    entries, windows = [], batch["windows"].to_numpy(zero_copy_only=False)
+    for tokens, packed in zip(_tokens_of(batch["text"], rule), windows):
+        _, starts = Windows.unpack(np.sort(packed)).passages()
+        digests = passage_hashes(tokens, starts, rule).view(np.int64)
+        entries.append(np.column_stack([digests, starts]))
+    return entries
 
 
-def _list_tokens(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple]:
-    windows = batch["windows"].to_numpy(zero_copy_only=False)
-    for doc, text, packed in zip(batch["doc"].to_numpy(), as_bytes(batch["text"]), windows):
-        tokens = shingle_hashes(text, rule.shingle_words).view(np.int64)
-        yield doc, *held_tokens(tokens, Windows.unpack(packed), rule)
+def _equal_runs(entries: Columns, rule: PassageRule) -> list:
+    docs, sources, starts = (entries[name] for name in ("doc", "earliest", "value"))
+    later = np.flatnonzero(docs > sources)
+    first, end, at = Pieces(starts[later], starts[later] + 1, later).joined(docs, sources)
+    return [docs[at], sources[at], first, end + rule.words - 1]
 
 
-def _find_doubts(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
+def _list_tokens(batch: pa.RecordBatch, rule: PassageRule) -> list[np.ndarray]:
+    windows = batch["windows"].to_numpy(zero_copy_only=False)
+    return [
+        np.column_stack(held_tokens(tokens.view(np.int64), Windows.unpack(packed), rule))
+        for tokens, packed in zip(_tokens_of(batch["text"], rule), windows)
+    ]
+
+
+def _gather_tokens(entries: Columns, rule: PassageRule) -> list:
+    docs, sizes, edges = entries["doc"], entries["value"], _edges(entries["doc"])
+    later = np.flatnonzero(docs > entries["earliest"])
+    facts = np.column_stack([entries[name][later] for name in ("hash", *Known._fields)])
+    known = [None] * (len(edges) - 1)
+    for row, (start, end) in enumerate(pairwise(later.searchsorted(edges).tolist())):
+        if start < end and (end - start) / sizes[later[start:end]].min() >= rule.similarity:
+            known[row] = facts[start:end].tobytes()
+
+    rows = np.arange(len(known)).repeat(np.diff(edges))
+    _, at = np.unique(rows << 32 | np.unique_inverse(entries["company"])[1], return_index=True)
+    offsets = rows[at].searchsorted(np.arange(len(edges)))
+    held = (entries[name][at] for name in ("company", "value", "holders"))
+    return [docs[edges[:-1]], known, *(pa.ListArray.from_arrays(offsets, each) for each in held)]
+
+
+def _find_doubts(
+    batches: Iterator[pa.RecordBatch], tried: int, rule: PassageRule
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = zip(batch["doc"].to_numpy(), as_bytes(batch["text"]), batch["known"], batch["cuts"])
-        if doubts := [doubt for row in rows for doubt in _doubts_of(*row, rule)]:
+        texts, packed, doubts = as_bytes(batch["text"]), as_bytes(batch["known"]), []
+        tokens = quick_shingle_hashes(texts, rule.shingle_words)
+        rows = zip(batch["doc"].to_numpy(), tokens, packed, batch["cuts"])
+        for row, text, known in zip(rows, texts, packed):
+            for doc, first, holders, *rest in _doubts_of(*row, rule):
+                carried = None, None
+                if holders > tried:
+                    carried, text, known = (text, known), None, None
+                doubts.append((doc, first, holders, *carried, *rest))
+        if doubts:
             yield pa.record_batch(list(map(list, zip(*doubts))), schema=_DOUBTS)
 
 
 def _doubts_of(
-    doc: int, text: bytes, known: pa.ListScalar, cuts: pa.ListScalar, rule: PassageRule
+    doc: int, tokens: np.ndarray, packed: bytes, cuts: pa.ListScalar, rule: PassageRule
 ) -> Iterator[tuple]:
-    tokens = shingle_hashes(text, rule.shingle_words).view(np.int64)
-    values, *counts = (field.to_numpy() for field in known.values.flatten())
-    order = values.argsort()
-    places = places_in(values[order], tokens)
-    holders, smallest = (np.append(count[order], 0)[places] for count in counts)
-    overhang = rule.shingle_words - 1
+    tokens, overhang = tokens.view(np.int64), rule.shingle_words - 1
     is_cut = within(*(field.to_numpy() for field in cuts.values.flatten()), len(tokens) + overhang)
-    compared, largest = choose_probes(tokens, holders, is_cut, rule)
+    if is_cut.all():
+        return
+    values, *facts = np.frombuffer(packed, np.int64).reshape(-1, 1 + len(Known._fields)).T
+    places = places_in(values, tokens)
+    holders, smallest, company = known = Known(*(np.append(fact, 0)[places] for fact in facts))
+    compared, largest = choose_probes(tokens, known, is_cut, rule)
     for start, end in compared:
         at = start + np.flatnonzero(largest[start:end] >= np.maximum(smallest[start:end], 1))
         if len(at):
+            # One token speaks for its company: the one that allows the largest size.
+            at = at[(-largest[at]).argsort()]
+            at = at[np.unique(company[at], return_index=True)[1]]
             sizes = largest[at] - smallest[at] + 1
             excerpt = tokens[start:end].tobytes(), is_cut[start : end + overhang].tobytes()
-            probes = tokens[at].repeat(sizes), ranges(smallest[at], sizes)
+            probes = company[at].repeat(sizes), ranges(smallest[at], sizes)
             yield doc, start, holders[at].max(), *excerpt, *probes
 
 
 def _compare(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple]:
-    numbers = (batch[name].to_numpy() for name in ("doc", "first", "source"))
-    contents = (as_bytes(batch[name]) for name in ("tokens", "is_cut", "text"))
-    for text, couples in groupby(zip(*numbers, *contents), itemgetter(-1)):
-        other = shingle_hashes(text, rule.shingle_words)
-        for doc, first, source, tokens, is_cut, _ in couples:
-            for start, end in repeated_stretches(np.frombuffer(tokens, np.uint64), other, rule):
-                if end - start >= rule.words and not all(is_cut[start:end]):
-                    yield doc, source, [first + start], [first + end]
+    docs, firsts, sources = (batch[name].to_numpy() for name in ("doc", "first", "source"))
+    couples = zip(docs, firsts, sources, as_bytes(batch["tokens"]), as_bytes(batch["is_cut"]))
+    edges = _edges(sources)
+    for other, count in zip(_tokens_of(batch["text"].take(edges[:-1]), rule), np.diff(edges)):
+        for doc, first, source, tokens, cuts in islice(couples, count):
+            own, is_cut = np.frombuffer(tokens, np.uint64), np.frombuffer(cuts, bool)
+            for start, end in new_stretches(own, is_cut, other, rule):
+                yield doc, source, [first + start], [first + end]
