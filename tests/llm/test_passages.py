@@ -1,10 +1,14 @@
 import random
 from itertools import combinations, product
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from tests.llm.support import ODD_TEXTS, ascii_words, documents, made_up_words
 from tests.support import AS_IF_LARGE, rows_of, settings
+from tillhouse.llm import near_passages
 from tillhouse.llm.compact_windows import (
     PassageRule,
     Windows,
@@ -12,7 +16,12 @@ from tillhouse.llm.compact_windows import (
     quick_shingle_hashes,
     shingle_hashes,
 )
-from tillhouse.llm.passages import find_repeated_passages, remove_repeated_passages
+from tillhouse.llm.passages import (
+    _compare,
+    _list_windows,
+    find_repeated_passages,
+    remove_repeated_passages,
+)
 from tillhouse.operators.joins import join_alike
 
 
@@ -203,6 +212,59 @@ def test_near_copies_that_keep_some_words_do_not_all_meet_each_other(spark, monk
     assert 0 < sum(met) <= len(texts)
 
 
+def test_short_words_are_hashed_without_a_call_for_each(monkeypatch):
+    draw, rule, calls = random.Random(6), PassageRule(), []
+    texts = [" ".join(made_up_words(draw, 500)) for _ in range(4)]
+    expected = [set() for _ in texts]
+    tokens = [shingle_hashes(text.encode(), 5) for text in texts]
+    for owners, hashes, windows in compact_windows(tokens, rule):
+        for owner, *entry in zip(owners, hashes, windows.pack()):
+            expected[owner].add(tuple(entry))
+
+    def counting_hash(word: bytes) -> int:
+        calls.append(word)
+        return xxh3_64_intdigest(word)
+
+    monkeypatch.setattr("tillhouse.llm.compact_windows.xxh3_64_intdigest", counting_hash)
+    listed = _list_windows(pa.record_batch({"text": texts}), rule)
+    assert [set(map(tuple, entries)) for entries in listed] == expected
+    assert len(calls) <= rule.hashes
+
+
+def test_a_source_is_indexed_once_for_all_texts_that_meet_it(monkeypatch):
+    # The passage and its corrupted variants are made up for the test. It starts with a refrain, so
+    # its first passage repeats its own shingles.
+    draw, rule, indexed = random.Random(7), PassageRule(), []
+    words = [*made_up_words(draw, 3) * 17, *made_up_words(draw, 90)]
+    source, variants = " ".join(words), [" ".join(words[:51])]
+    for _ in range(30):
+        variant = words[draw.randrange(40) :]
+        for _ in range(draw.randrange(6)):
+            at = draw.randrange(len(variant))
+            variant[at : at + draw.randrange(3)] = made_up_words(draw, draw.randrange(3))
+        variants.append(" ".join(variant))
+    tokens = quick_shingle_hashes([variant.encode() for variant in variants], 5)
+    couples = [
+        {"doc": doc, "first": 0, "tokens": own.tobytes(), "is_cut": bytes(len(own) + 4)}
+        | {"source": -1, "text": source}
+        for doc, own in enumerate(tokens)
+    ]
+
+    def counting_openings(tokens, rule, openings=near_passages._openings) -> np.ndarray:
+        indexed.append(len(tokens))
+        return openings(tokens, rule)
+
+    monkeypatch.setattr(near_passages, "_openings", counting_openings)
+    found = _compare(pa.RecordBatch.from_pylist(couples), rule)
+    covered = {(doc, word) for doc, _, [start], [end] in found for word in range(start, end)}
+    assert covered and covered == {
+        (doc, word)
+        for doc, variant in enumerate(variants)
+        for _, word in nearly_repeated_words([source, variant])
+    }
+    assert len(indexed) <= len(variants) + 1
+
+
 def test_impossible_rules_are_refused():
     for options in ({"words": 4}, {"words": 2000}, {"hashes": 17}, {"least_hits": 6}):
         with pytest.raises(ValueError):

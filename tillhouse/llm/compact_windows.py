@@ -12,7 +12,7 @@ Memorization Evaluation" (2023).
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -21,14 +21,17 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 from xxhash import xxh3_64_intdigest
 
-from tillhouse.llm.arrays import mixed, ranges
+from tillhouse.llm.arrays import ranges
+from tillhouse.llm.word_hashes import Words, quick_hashes, xxh3_hashes
 
 # A packed window has its hash function in the lowest bits.
 MOST_HASHES = 16
 _MOST_TOKENS = 1024
 
+# The arrays for so much text stay in the processor's cache.
+_BYTES_AT_ONCE = 2**18
+
 _PASSAGES_AT_ONCE = 1024
-_LONG_WORD_BYTES = 64
 _ODD = 0x9E3779B97F4A7C15
 _LOW_HALF = 2**32 - 1
 
@@ -76,9 +79,10 @@ class Windows(NamedTuple):
 
     @classmethod
     def unpack(cls, packed: np.ndarray) -> Windows:
-        place, function = np.divmod(packed, MOST_HASHES)
-        centre, reach = np.divmod(place, _MOST_TOKENS**2)
-        return cls(function, centre - reach // _MOST_TOKENS, centre - reach % _MOST_TOKENS, centre)
+        place = packed // MOST_HASHES
+        centre, before = place // _MOST_TOKENS**2, place // _MOST_TOKENS
+        first, last = (centre - (reach & _MOST_TOKENS - 1) for reach in (before, place))
+        return cls(packed & MOST_HASHES - 1, first, last, centre)
 
     def passages(self) -> tuple[np.ndarray, np.ndarray]:
         """Every passage of every window: the window's index, and the passage's start."""
@@ -107,30 +111,14 @@ def shingle_hashes(text: bytes, size: int) -> np.ndarray:
     return _shingled(np.fromiter(map(xxh3_64_intdigest, text.split()), np.uint64), size)
 
 
+def all_shingle_hashes(texts: Sequence[bytes], size: int) -> list[np.ndarray]:
+    """The ``shingle_hashes`` of each text; all words are hashed at once."""
+    return list(_shingled_texts(texts, size, xxh3_hashes))
+
+
 def quick_shingle_hashes(texts: Sequence[bytes], size: int) -> list[np.ndarray]:
-    """Other hashes of the same shingles, to compare texts by; all words are hashed at once."""
-    joined = b" ".join([b"", *texts, b" " * 8])
-    codes = np.frombuffer(joined, np.uint8)
-    is_space = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
-    bounds = np.flatnonzero(is_space[1:] != is_space[:-1])
-    starts, lengths = bounds[::2] + 1, bounds[1::2] - bounds[::2]
-    eight_bytes = sliding_window_view(codes, 8).view("<u8")[:, 0]
-    masks = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
-
-    words = mixed(lengths.view(np.uint64))
-    words = mixed(words + (eight_bytes[starts] & masks.take(lengths, mode="clip")))
-    longer = np.flatnonzero(lengths > 8)
-    for offset in range(8, _LONG_WORD_BYTES, 8):
-        left = lengths[longer] - offset
-        piece = eight_bytes[starts[longer] + offset] & masks.take(left, mode="clip")
-        words[longer] = mixed(words[longer] + piece)
-        longer = longer[left > 8]
-    for word in longer:
-        words[word] = xxh3_64_intdigest(joined[starts[word] : starts[word] + lengths[word]])
-
-    hashes = _shingled(words, size)
-    edges = starts.searchsorted(np.cumsum([0, *(len(text) + 1 for text in texts)])).tolist()
-    return [hashes[first : max(end - size + 1, first)] for first, end in pairwise(edges)]
+    """Other and cheaper hashes of the same shingles, to compare texts by."""
+    return list(_shingled_texts(texts, size, quick_hashes))
 
 
 def compact_windows(
@@ -144,11 +132,14 @@ def compact_windows(
     sizes = np.array([len(tokens) for tokens in texts])
     starts = np.cumsum(sizes) - sizes
     tokens = np.concatenate([*texts, np.zeros(1, np.uint64)])
-    places = np.append(ranges(np.zeros_like(sizes), sizes), 0)
-    scrambled = places.view(np.uint64) * _SCRAMBLE & _LOW_HALF
+    scrambled = np.arange(sizes.max(), dtype=np.uint32) * _SCRAMBLE
+    scrambled = np.concatenate([*(scrambled[:size] for size in sizes), np.zeros(1, np.uint32)])
+    keys = np.empty_like(tokens)
     for function in range(rule.hashes):
-        hashes = tokens * (xxh3_64_intdigest(bytes([function])) | 1)
-        keys = hashes & _LOW_HALF << 32 | scrambled
+        factor = xxh3_64_intdigest(bytes([function])) | 1
+        np.multiply(tokens, factor, out=keys)
+        keys &= _LOW_HALF << 32
+        keys |= scrambled
         owners, bounds = np.arange(len(texts)), np.column_stack([starts, starts + sizes])
         while (is_wide := bounds[:, 1] - bounds[:, 0] >= rule.tokens).any():
             owners, bounds = owners[is_wide], bounds[is_wide]
@@ -158,7 +149,8 @@ def compact_windows(
             first = np.maximum(left, centres - rule.tokens + 1)
             last = np.minimum(centres, right - rule.tokens)
             roots = starts[owners] + centres
-            yield owners, hashes[roots].view(np.int64), Windows(function, first, last, centres)
+            min_hashes = (tokens[roots] * factor).view(np.int64)
+            yield owners, min_hashes, Windows(function, first, last, centres)
             bounds = np.column_stack([bounds[:, 0], roots, roots + 1, bounds[:, 1]]).reshape(-1, 2)
             owners = np.repeat(owners, 2)
 
@@ -228,6 +220,18 @@ def passage_hashes(tokens: np.ndarray, starts: np.ndarray, rule: PassageRule) ->
     return totals[starts - first + rule.tokens] - totals[starts - first]
 
 
+def _shingled_texts(
+    texts: Sequence[bytes], size: int, hash_words: Callable[[Words], np.ndarray]
+) -> Iterator[np.ndarray]:
+    offsets = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    _, firsts = np.unique(offsets[:-1] // _BYTES_AT_ONCE, return_index=True)
+    for low, high in pairwise([*firsts.tolist(), len(texts)]):
+        words = Words.of(texts[low:high])
+        hashes = _shingled(hash_words(words), size)
+        edges = words.starts.searchsorted(offsets[low : high + 1] - offsets[low]).tolist()
+        yield from (hashes[first : max(end - size + 1, first)] for first, end in pairwise(edges))
+
+
 def _shingled(words: np.ndarray, size: int) -> np.ndarray:
     hashes = words[: max(len(words) - size + 1, 0)].copy()
     for offset in range(1, size):
@@ -248,8 +252,12 @@ def _overlay(groups: np.ndarray, windows: Windows, rule: PassageRule) -> tuple[n
 
 def _jaccard(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Row by row. With its side in its lowest bit, a token of both sides sorts into a step of 1."""
-    steps = np.diff(np.sort(np.hstack([left << 2, right << 2 | 1]), axis=1), axis=1)
-    return (steps == 1).sum(axis=1) / (1 + (steps > 1).sum(axis=1))
+    merged = np.hstack([left, right])
+    merged <<= 2
+    merged[:, left.shape[1] :] |= 1
+    merged.sort(axis=1)
+    steps = np.diff(merged, axis=1)
+    return (steps == 1).sum(axis=1, dtype=np.int32) / (1 + (steps > 1).sum(axis=1, dtype=np.int32))
 
 
 def _unshared(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -6,18 +6,23 @@ Words that would stay even if one text had all the known tokens need no probes a
 The *size* of a passage is the number of its distinct tokens.
 """
 
+from __future__ import annotations
+
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tillhouse.llm.arrays import places_in
+from tillhouse.llm.arrays import places_in, ranges
 from tillhouse.llm.compact_windows import PassageRule, Windows, unite
 
 _PASSAGES_AT_ONCE = 256
 _ROUNDING = 1e-9
 
+# Each of so many passages faces all that any of them may match, so the work is their square.
+_COMPARED_AT_ONCE = 64
+
 # The powers of this number are tried as the line between rare and common tokens.
 _RARITY_STEP = 8
 
@@ -30,6 +35,25 @@ class Known(NamedTuple):
     company: np.ndarray
 
 
+class Source(NamedTuple):
+    """An earlier text, indexed once for all the texts that are compared with it.
+
+    Each place has its token's index in the sorted ``values``, and each passage its size.
+    """
+
+    values: np.ndarray
+    numbers: np.ndarray
+    opens: np.ndarray
+    sizes: np.ndarray
+    smallest: int
+
+    @classmethod
+    def of(cls, tokens: np.ndarray, rule: PassageRule) -> Source:
+        opens = _openings(tokens, rule)
+        sizes = _distinct(opens, True, rule)
+        return cls(*np.unique_inverse(tokens), opens, sizes, sizes.min(initial=rule.tokens))
+
+
 def within(starts: np.ndarray, ends: np.ndarray, count: int) -> np.ndarray:
     """For each of so many places, whether it is in one of the ranges."""
     steps = np.bincount(starts, minlength=count + 1) - np.bincount(ends, minlength=count + 1)
@@ -88,47 +112,63 @@ def choose_probes(
 
 
 def new_stretches(
-    own: np.ndarray, is_cut: np.ndarray, other: np.ndarray, rule: PassageRule
+    own: np.ndarray, is_cut: np.ndarray, source: Source, rule: PassageRule
 ) -> list[tuple[int, int]]:
-    """The stretches (start, end) that the other text nearly has, and that cut a kept word."""
-    shared = np.flatnonzero(_is_among(other, own))
-    if not len(shared):
+    """The stretches (start, end) that the source nearly has, and that cut a kept word."""
+    opens, numbers = _openings(own, rule), places_in(source.values, own)
+    is_shared = numbers < len(source.values)
+    sizes, both = _distinct(opens, True, rule), _distinct(opens, is_shared, rule)
+    # At best, one of the source's smallest passages has all the shared tokens.
+    is_viable = both / (sizes + np.maximum(source.smallest - both, 0)) >= rule.similarity
+    viable = np.flatnonzero(is_viable)
+    if not len(_holding(viable, np.flatnonzero(~is_cut), rule)):
         return []
-    other = other[max(shared[0] - rule.tokens, 0) : shared[-1] + rule.tokens]
-    opens, is_shared = _openings(own, rule), _is_among(own, other)
-    sizes = _distinct(opens, True, rule)
     # The few passages with kept words go first, since most texts already fail on these.
     starts, _ = _prospects(opens, sizes, is_shared.astype(np.int64), is_cut, rule)
-    if all(is_cut[a:b].all() for a, b in _repeated_stretches(own, starts, sizes, other, rule)):
+    found = _repeated_stretches(numbers, starts[is_viable[starts]], sizes, source, rule)
+    kept_before = np.append(0, (~is_cut).cumsum())
+    if (kept_before[found[:, 0]] == kept_before[found[:, 1]]).all():
         return []
-    starts = np.flatnonzero(_distinct(opens, is_shared, rule) / sizes >= rule.similarity)
-    stretches = _repeated_stretches(own, starts, sizes, other, rule)
+    is_viable[starts] = False
+    others = _repeated_stretches(numbers, np.flatnonzero(is_viable), sizes, source, rule)
+    stretches = unite(np.concatenate([found, others]))
     return [(a, b) for a, b in stretches if b - a >= rule.words and not is_cut[a:b].all()]
 
 
 def _repeated_stretches(
-    own: np.ndarray, starts: np.ndarray, sizes: np.ndarray, other: np.ndarray, rule: PassageRule
+    numbers: np.ndarray, starts: np.ndarray, sizes: np.ndarray, source: Source, rule: PassageRule
 ) -> np.ndarray:
-    """As ``similar_stretches``, but united, and with each given passage facing all the others."""
+    """As ``similar_stretches``, but with each given passage facing all those of the source.
+
+    The own tokens come as their ``places_in`` the source's values.
+    """
     stretches, steps = [np.empty((0, 2), np.int64)], np.arange(rule.tokens)
-    if not len(starts):
-        return stretches[0]
-    other_opens = _openings(other, rule)
-    for first in _in_parts(starts):
-        values, left = np.unique_inverse(own[first[:, None] + steps])
-        has_left = _as_sets(left, len(values))
-        is_shared = np.zeros(has_left.shape, bool)
-        other_starts, other_sizes = _mostly_among(other, other_opens, values, rule)
-        for facing in _in_parts(other_starts):
-            has_right = _as_sets(places_in(values, other[facing[:, None] + steps]), len(values))
-            both = (has_left @ has_right.T).astype(np.int64)
-            jaccard = both / (sizes[first, None] + other_sizes[facing] - both)
-            is_shared |= (jaccard >= rule.similarity).astype(np.float32) @ has_right > 0
-        is_shared = np.take_along_axis(is_shared, left, axis=1)
+    for first in _in_parts(starts, _COMPARED_AT_ONCE):
+        left = numbers[first[:, None] + steps]
+        columns, count = _renumbered(left, len(source.values))
+        left, right = columns[left], columns[source.numbers]
+        has_left = _as_sets(left, count)
+        is_shared = np.zeros((len(first), count + 1), bool)
+        for facing in _in_parts(_mostly_among(source, right < count, rule)):
+            has_right = _as_sets(right[facing[:, None] + steps], count)
+            both = (has_left @ has_right.T).astype(np.float64)
+            jaccard = both / (sizes[first, None] + source.sizes[facing] - both)
+            is_shared[:, :count] |= (jaccard >= rule.similarity).astype(np.float32) @ has_right > 0
+        is_shared = is_shared[np.arange(len(first))[:, None], left]
         before, after = is_shared.argmax(axis=1), is_shared[:, ::-1].argmax(axis=1)
         trimmed = np.column_stack([first + before, first + rule.words - after])
         stretches.append(trimmed[is_shared.any(axis=1)])
-    return unite(np.concatenate(stretches))
+    return np.concatenate(stretches)
+
+
+def _renumbered(numbers: np.ndarray, limit: int) -> tuple[np.ndarray, int]:
+    """A rank for each given number below the limit, and their count, which all others get."""
+    is_given = np.zeros(limit + 1, bool)
+    is_given[numbers] = True
+    given = np.flatnonzero(is_given[:limit])
+    ranks = np.full(limit + 1, len(given))
+    ranks[given] = np.arange(len(given))
+    return ranks, len(given)
 
 
 def _prospects(
@@ -202,9 +242,10 @@ def _unavoidable(
         best = np.argmin(costs, axis=0)
         np.maximum.at(largest, places[best == len(sets)], allowed[best == len(sets)])
         for number, spans in enumerate(sets):
-            for span in spans:
-                for a, b in unite(np.column_stack(span)[best == number]):
-                    largest[a:b] = rule.tokens
+            if (is_best := best == number).any():
+                for a, b in spans:
+                    for start, stop in unite(np.column_stack([a[is_best], b[is_best]])):
+                        largest[start:stop] = rule.tokens
     return np.where(holders > 0, largest, 0)
 
 
@@ -212,8 +253,12 @@ def _rarest_first(
     tokens: np.ndarray, holders: np.ndarray, starts: np.ndarray, rule: PassageRule
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each passage's places by rarity, and how large a match can be that lacks all rarer tokens."""
-    places = starts[:, None] + np.arange(rule.tokens)
-    places = np.take_along_axis(places, np.lexsort((tokens[places], holders[places])), axis=1)
+    # The passages overlap, so their places are ranked once and each passage only sorts its ranks.
+    added = np.minimum(np.diff(starts, prepend=-rule.tokens), rule.tokens)
+    united = ranges(starts + rule.tokens - added, added)
+    order = np.lexsort((tokens[united], holders[united]))
+    ranks = order.argsort()[added.cumsum()[:, None] + np.arange(-rule.tokens, 0)]
+    places = united[order][np.sort(ranks, axis=1)]
     is_new = np.ones(places.shape, bool)
     is_new[:, 1:] = np.diff(tokens[places]) != 0
     sizes, lacked = is_new.sum(axis=1, keepdims=True), is_new.cumsum(axis=1) - 1
@@ -221,30 +266,29 @@ def _rarest_first(
     return places, np.where(is_new & (allowed >= sizes - lacked), allowed, 0).astype(np.int64)
 
 
-def _mostly_among(
-    tokens: np.ndarray, opens: np.ndarray, others: np.ndarray, rule: PassageRule
-) -> tuple[np.ndarray, np.ndarray]:
-    """The starts of the passages with enough of the other tokens to be similar, and all sizes.
+def _mostly_among(source: Source, is_shared: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """The starts of the source's passages with enough shared tokens to be similar.
 
     A passage is left out if it has just the tokens of the one before it, as in repetitive text.
     """
-    sizes = _distinct(opens, True, rule)
-    is_wanted = _distinct(opens, _is_among(tokens, others), rule) / sizes >= rule.similarity
-    is_wanted[1:] &= (opens[rule.tokens :] == np.arange(1, len(sizes))) | (sizes[1:] != sizes[:-1])
-    return np.flatnonzero(is_wanted), sizes
-
-
-def _is_among(tokens: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return places_in(np.sort(others), tokens) < len(others)
+    opens, sizes = source.opens, source.sizes
+    starts = np.flatnonzero(_distinct(opens, is_shared, rule) / sizes >= rule.similarity)
+    differs = (opens[starts + rule.tokens - 1] == starts) | (sizes[starts] != sizes[starts - 1])
+    return starts[differs | (starts == 0)]
 
 
 def _openings(tokens: np.ndarray, rule: PassageRule) -> np.ndarray:
     """For each place, the first passage that has it and does not have its token before it."""
-    places = tokens.argsort(kind="stable")
-    again = np.flatnonzero(np.diff(tokens[places]) == 0)
-    opens = np.zeros(len(tokens), np.int64)
-    opens[places[again + 1]] = places[again] + 1
-    return np.maximum(opens, np.arange(len(tokens)) - rule.tokens + 1)
+    opens = np.arange(1 - rule.tokens, len(tokens) + 1 - rule.tokens)
+    opens[: rule.tokens] = 0
+    ordered = np.sort(tokens)
+    repeated = ordered[1:][ordered[1:] == ordered[:-1]]
+    if len(repeated):
+        places = np.flatnonzero(places_in(repeated, tokens) < len(repeated))
+        places = places[tokens[places].argsort(kind="stable")]
+        again = np.flatnonzero(np.diff(tokens[places]) == 0)
+        opens[places[again + 1]] = np.maximum(opens[places[again + 1]], places[again] + 1)
+    return opens
 
 
 def _distinct(opens: np.ndarray, counts: np.ndarray | bool, rule: PassageRule) -> np.ndarray:
@@ -257,9 +301,9 @@ def _distinct(opens: np.ndarray, counts: np.ndarray | bool, rule: PassageRule) -
 def _as_sets(numbers: np.ndarray, count: int) -> np.ndarray:
     """Per row, a 1 for each number below ``count`` that it has."""
     sets = np.zeros((len(numbers), count + 1), np.float32)
-    np.put_along_axis(sets, numbers, 1, axis=1)
+    sets.ravel()[numbers + np.arange(0, sets.size, count + 1)[:, None]] = 1
     return sets[:, :count]
 
 
-def _in_parts(starts: np.ndarray) -> Iterator[np.ndarray]:
-    return (starts[at : at + _PASSAGES_AT_ONCE] for at in range(0, len(starts), _PASSAGES_AT_ONCE))
+def _in_parts(starts: np.ndarray, size: int = _PASSAGES_AT_ONCE) -> Iterator[np.ndarray]:
+    return (starts[at : at + size] for at in range(0, len(starts), size))

@@ -30,17 +30,24 @@ from tillhouse.llm.compact_windows import (
     PassageRule,
     Pieces,
     Windows,
+    all_shingle_hashes,
     compact_windows,
     fully_matched,
     join_intervals,
     partly_matched,
     passage_hashes,
     quick_shingle_hashes,
-    shingle_hashes,
     similar_stretches,
     unite,
 )
-from tillhouse.llm.near_passages import Known, choose_probes, held_tokens, new_stretches, within
+from tillhouse.llm.near_passages import (
+    Known,
+    Source,
+    choose_probes,
+    held_tokens,
+    new_stretches,
+    within,
+)
 from tillhouse.llm.spans import let, outermost
 from tillhouse.llm.tallies import Columns, tally
 from tillhouse.llm.words import SPACE, WORD, words
@@ -54,20 +61,25 @@ _BLOCK = 256
 _NUMBERS = pa.list_(pa.int64())
 _PASSAGES = ("doc", "source", "start", "end")
 
-# A text's windows whose min-hash is repeated, each with the earliest window of its group.
-_PAIRED = ("min_hash", "window", "source", "source_window")
-_PAIRS = pa.schema({"doc": pa.int64()} | dict.fromkeys(_PAIRED, _NUMBERS))
+# A text has lists of its ``shared`` windows, whose min-hash is repeated, and of its leads. A lead
+# is a stretch of words to check: against the whole group of its ``min_hash``, for ``equal`` or
+# ``near`` passages, or ``paired`` with the excerpt of a source's block, from its word ``facing``.
+_LISTS = {
+    name: pa.list_(pa.struct(dict.fromkeys(fields, pa.int64())))
+    for name, fields in {
+        "shared": ("min_hash", "window"),
+        "equal": ("start", "end", "min_hash"),
+        "near": ("start", "end", "min_hash"),
+        "paired": ("start", "end", "source", "block", "facing"),
+    }.items()
+}
+_LEADS = pa.schema({"doc": pa.int64()} | _LISTS)
 
 # A company stands for all tokens that the same texts hold, in passages of the same sizes. A text
 # has its companies and, if they could fill a passage, the tokens ``known`` from earlier texts.
 _HELD = ("company", "size", "holders")
 _TOKENS = pa.schema({"doc": pa.int64(), "known": pa.binary()} | dict.fromkeys(_HELD, _NUMBERS))
 
-# A lead is a stretch of words to check: against the excerpt of a source's block, from the word
-# ``facing`` on, or else against the whole group of its ``min_hash``, for equal or near passages.
-_LEADS = ("doc", "start", "end", "source", "block", "facing", "min_hash")
-_ANY_EQUAL, _ANY_NEAR = -1, -2
-
 # A doubt is a text's tokens from ``first`` on, its probes, and the most holders that one has.
 # If a pass will not try them all, one doubt of the text also keeps what the next pass starts from.
 _DOUBTS = pa.schema(
@@ -127,14 +139,13 @@ def find_repeated_passages(
     with releasing_shuffles(docs.sparkSession):
         texts = _identified_texts(docs, id_column, text)
         windows = partial(_list_windows, rule=rule)
-        pairs = tally(texts, windows, _pair_windows, _PAIRS, ["earliest_value"])
-        shared = pairs.select("doc", F.inline(F.arrays_zip("min_hash", "window")))
-        leads = materialize(_apply(pairs, _find_leads, _LEADS, rule))
-        verified = _verified(texts, leads.where("block >= 0"), rule)
-        suspects = _suspects(shared, leads.where(F.col("block") == _ANY_EQUAL), verified)
+        leads = tally(texts, windows, partial(_find_leads, rule=rule), _LEADS, ["earliest_value"])
+        shared, equal, near, paired = (leads.select("doc", F.inline(name)) for name in _LISTS)
+        verified = _verified(texts, paired, rule)
+        suspects = _suspects(shared, equal, verified)
         found = materialize(_united(verified.union(_equal_passages(texts, suspects, rule))))
         # A passage that goes already can make a match of the kept words beside it long enough.
-        suspects = _suspects(shared, leads.where(F.col("block") == _ANY_NEAR), _cores(found, rule))
+        suspects = _suspects(shared, near, _cores(found, rule))
         found = _united(_with_near_passages(texts, suspects, found, rule))
         return materialize(found).toDF(id_column, "source_id", "start", "end")
 
@@ -190,7 +201,8 @@ def _uncovered(leads: DataFrame, passages: DataFrame) -> DataFrame:
 def _suspects(shared: DataFrame, leads: DataFrame, passages: DataFrame) -> DataFrame:
     """Each document's ``windows`` in the groups of the leads that the passages do not cover."""
     doubtful = _uncovered(leads, passages).select("min_hash").distinct()
-    windows = join_alike(shared, doubtful, ["min_hash"], "left_semi")
+    # Distinct hashes are narrow and spread evenly, and looking them up spares the windows a sort.
+    windows = join_alike(shared, doubtful.hint("shuffle_hash"), ["min_hash"], "left_semi")
     return windows.groupBy("doc").agg(F.collect_list("window").alias("windows"))
 
 
@@ -300,7 +312,7 @@ def _edges(docs: np.ndarray) -> np.ndarray:
 
 
 def _list_windows(batch: pa.RecordBatch, rule: PassageRule) -> list[np.ndarray]:
-    tokens = [shingle_hashes(text, rule.shingle_words) for text in as_bytes(batch["text"])]
+    tokens = all_shingle_hashes(as_bytes(batch["text"]), rule.shingle_words)
     parts = [np.empty((0, 3), np.int64)]
     for owners, min_hashes, windows in compact_windows(tokens, rule):
         parts.append(np.column_stack([min_hashes, windows.pack(), owners]))
@@ -310,34 +322,39 @@ def _list_windows(batch: pa.RecordBatch, rule: PassageRule) -> list[np.ndarray]:
     return [entries[start:end] for start, end in pairwise(edges)]
 
 
-def _pair_windows(entries: Columns) -> list:
+def _find_leads(entries: Columns, rule: PassageRule) -> list:
     edges = _edges(entries["doc"])
-    paired = (entries[name] for name in ("hash", "value", "earliest", "earliest_value"))
-    return [entries["doc"][edges[:-1]], *(pa.ListArray.from_arrays(edges, each) for each in paired)]
-
-
-def _find_leads(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple]:
-    rows = batch["source"].value_parent_indices().to_numpy()
-    docs = batch["doc"].to_numpy()[rows]
-    later = np.flatnonzero(docs > batch["source"].flatten().to_numpy())
+    docs = entries["doc"][edges[:-1]]
+    lists = {name: pa.nulls(len(docs), kind) for name, kind in _LISTS.items()}
+    owners = np.arange(len(docs)).repeat(np.diff(edges))
+    for name, rows, *fields in _leads_of(owners, entries, rule):
+        order, offsets = rows.argsort(kind="stable"), np.bincount(rows + 1, minlength=len(edges))
+        columns = [field[order] for field in fields]
+        items = pa.StructArray.from_arrays(columns, fields=list(_LISTS[name].value_type))
+        lists[name] = pa.ListArray.from_arrays(offsets.cumsum(), items)
+    return [docs, *lists.values()]
+
+
+def _leads_of(rows: np.ndarray, entries: Columns, rule: PassageRule) -> Iterator[tuple]:
+    """The name of each list, the rows that its items belong to, and their fields."""
+    yield "shared", rows, entries["hash"], entries["value"]
+
+    later = np.flatnonzero(entries["doc"] > entries["earliest"])
     if not len(later):
         return
-    rows, docs = rows[later], docs[later]
-    fields = (batch[name].flatten().to_numpy()[later] for name in _PAIRED)
-    min_hashes, windows, sources, source_windows = fields
-    own, other = Windows.unpack(windows), Windows.unpack(source_windows)
-
-    first, end, at = fully_matched(rows, own, rule).joined(rows, min_hashes)
-    yield docs[at], first, end + rule.words - 1, 0, _ANY_EQUAL, 0, min_hashes[at]
+    rows, min_hashes, sources = rows[later], entries["hash"][later], entries["earliest"][later]
+    own, other = (Windows.unpack(entries[name][later]) for name in ("value", "earliest_value"))
 
-    first, end, at = partly_matched(rows, own, rule).joined(rows, min_hashes)
-    yield docs[at], first, end + rule.words - 1, 0, _ANY_NEAR, 0, min_hashes[at]
+    for name, matched in (("equal", fully_matched), ("near", partly_matched)):
+        first, end, at = matched(rows, own, rule).joined(rows, min_hashes)
+        yield name, rows[at], first, end + rule.words - 1, min_hashes[at]
 
-    couples = np.unique_inverse(np.unique_inverse(sources)[1] * len(batch) + rows)[1]
+    couples = np.unique_inverse(np.unique_inverse(sources)[1] << 32 | rows)[1]
     blocks = other.centre // _BLOCK
     shifts = other.centre - own.centre - np.maximum(blocks * _BLOCK - rule.tokens, 0)
     first, end, at = join_intervals(couples, own, other, rule).joined(couples, blocks, shifts)
-    yield docs[at], first, end + rule.words - 1, sources[at], blocks[at], first + shifts[at], 0
+    facing = first + shifts[at]
+    yield "paired", rows[at], first, end + rule.words - 1, sources[at], blocks[at], facing
 
 
 def _verify(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple]:
@@ -455,7 +472,8 @@ def _compare(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple]:
     docs, firsts, sources = (batch[name].to_numpy() for name in ("doc", "first", "source"))
     couples = zip(docs, firsts, sources, as_bytes(batch["tokens"]), as_bytes(batch["is_cut"]))
     edges = _edges(sources)
-    for other, count in zip(_tokens_of(batch["text"].take(edges[:-1]), rule), np.diff(edges)):
+    for hashes, count in zip(_tokens_of(batch["text"].take(edges[:-1]), rule), np.diff(edges)):
+        other = Source.of(hashes, rule)
         for doc, first, source, tokens, cuts in islice(couples, count):
             own, is_cut = np.frombuffer(tokens, np.uint64), np.frombuffer(cuts, bool)
             for start, end in new_stretches(own, is_cut, other, rule):

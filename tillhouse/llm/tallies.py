@@ -14,11 +14,12 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillhouse.llm.arrays import mixed, places_in
+from tillhouse.llm.arrays import mixed
 from tillhouse.sources.scratch import materialize, temporary_table
 
 Columns = dict[str, np.ndarray]
@@ -60,8 +61,9 @@ def tally(
         single |= {"smallest": values, "earliest_value": values, "company": np.zeros_like(hashes)}
         subtotals, _ = _added_up({name: single[name] for name in names})
         buckets = (subtotals[:, 0] % groups).astype(np.min_scalar_type(groups))
-        used, counts = np.unique(buckets, return_counts=True)
-        packed = _packed(subtotals.take(buckets.argsort(kind="stable"), axis=0), counts)
+        counts = np.bincount(buckets)
+        used = np.flatnonzero(counts)
+        packed = _packed(subtotals.take(buckets.argsort(kind="stable"), axis=0), counts[used])
         return pa.table([pa.repeat(tile["tile"][0], len(used)), used, packed], schema=_TOTALS)
 
     def add_up_bucket(bucket: pa.Table) -> pa.Table:
@@ -77,10 +79,9 @@ def tally(
         if not len(answers):
             return schema.empty_table()
         entries, (totals, _) = _entries(tile), _unpacked(answers, names)
-        order = totals["hash"].argsort()
-        places = places_in(totals.pop("hash")[order], entries["hash"])
-        repeated = np.flatnonzero(places < len(order))
-        at = order[places[repeated]]
+        places = pc.index_in(entries["hash"], pa.array(totals.pop("hash")))
+        repeated = np.flatnonzero(places.is_valid())
+        at = places.drop_null().to_numpy().astype(np.int64)
         found = {name: column[repeated] for name, column in entries.items()}
         found |= {name: column[at] for name, column in totals.items()}
         return pa.table(finish(found), schema=schema)
