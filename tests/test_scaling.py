@@ -1,6 +1,6 @@
 """What keeps the jobs fast on large data: pushdown, pruning, and no task with a whole hot key."""
 
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -22,8 +22,10 @@ from tillhouse.operators.joins import join_alike
 from tillhouse.operators.numbering import number_rows
 from tillhouse.operators.references import find_parents
 from tillhouse.periods import CLOSING_DATE
+from tillhouse.plans import star
+from tillhouse.plans.calendar import load_calendar
 from tillhouse.plans.deliveries import append_new_sales, stored_orders_near
-from tillhouse.plans.dimensions import PRODUCTS
+from tillhouse.plans.dimensions import PRODUCTS, load_dimensions
 from tillhouse.plans.facts import accepted_members, resolve_orders, valid_sales
 from tillhouse.plans.intake import storable_rows
 from tillhouse.plans.keying import key_orders
@@ -165,3 +167,35 @@ def test_later_work_on_a_star_leaves_its_history_out(spark, awkward_store, store
 
     march = plan_of(fact_details(store).where("month_key = 201903")).splitlines()
     assert any(line.startswith("PartitionFilters") and "201903" in line for line in march)
+
+
+def test_orders_that_continue_the_ids_are_pending_without_a_join(spark, awkward_store, store):
+    awkward_store.replace(ORDER, frame(spark, ORDER, [order(1), order(2, quantity=0)]))
+    load_star(awkward_store, store, CLOSING_DATE)
+    awkward_store.append(ORDER, frame(spark, ORDER, [order(3), order(4)]))
+    pending = pending_orders(awkward_store, store)
+    assert rows_of(pending, "order_id") == [(3,), (4,)]
+    assert "Join" not in plan_of(pending)
+
+
+def test_only_orders_outside_the_calendar_are_joined_to_extend_it(
+    spark, awkward_store, store, monkeypatch
+):
+    load_calendar(store)
+    load_dimensions(awkward_store, store)
+    orders = frame(spark, ORDER, [*map(order, range(1000)), order(-1, dt=datetime(2018, 12, 31))])
+    moved = []
+    monkeypatch.setattr(
+        star, "keep_calendar_ahead", lambda _, facts: moved.append(shuffled_rows(facts))
+    )
+    with settings(spark, AS_IF_LARGE):
+        star.cover_facts(store, orders, CLOSING_DATE)
+    assert 0 < sum(moved) < 1000
+
+
+def test_a_replay_joins_the_rejects_to_the_dimensions_once(awkward_store, store):
+    load_star(awkward_store, store, date(2019, 3, 1))
+    with watching_writes(lambda rows: rows.inputFiles()) as inputs:
+        assert star.replay_rejects(store, CLOSING_DATE) > 0
+    products = store.location(DIM_PRODUCT)
+    assert sum(any(products in file for file in files) for files in inputs) == 1

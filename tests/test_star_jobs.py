@@ -17,9 +17,11 @@ from tillhouse.plans.dimensions import load_dimensions
 from tillhouse.plans.maintenance import remove_double_loads
 from tillhouse.plans.star import (
     add_sales,
+    cover_facts,
     fact_details,
     load_orders,
     load_star,
+    pending_orders,
     replay_rejects,
     restate_orders,
 )
@@ -106,6 +108,37 @@ def test_a_stopped_star_load_can_be_run_again(awkward_store, store, whole_star,
     assert_same_tables(store, whole_star, *STAR_TABLES[1:])
 
 
+@pytest.mark.parametrize(
+    ("stored", "handled", "pending"),
+    [
+        ([1, 2, 3, 4], [1, 3], [2, 4]),
+        ([-5, 1, 2**40], [1, 2**40], [-5]),
+        ([1, 3, 5], [1, 2, 4], [3, 5]),
+        ([1, 1, 2, 2], [1], [2, 2]),
+        ([1, 1, 2, 2], [1, 1], [2, 2]),
+        ([None, 1, 2], [None, 1], [2]),
+        ([None, 1], [], [1]),
+        ([1], [1, 2], []),
+        ([], [1], []),
+    ],
+)
+def test_pending_orders_with_gaps_repeats_and_nulls(spark, store, stored, handled, pending):
+    store.append(ORDER, frame(spark, ORDER, list(map(order, stored))))
+    store.append(REJECTED_ORDER, frame(spark, REJECTED_ORDER, list(map(order, handled))))
+    assert rows_of(pending_orders(store, store), "order_id") == [(n,) for n in pending]
+
+
+def test_the_calendar_grows_for_facts_just_outside_but_for_no_reject(spark, awkward_store, store):
+    load_calendar(store)
+    load_dimensions(awkward_store, store)
+    times = [datetime(2018, 12, 31, 23, 59), datetime(2019, 3, 31), datetime(2019, 4, 9), None]
+    orders = [order(n, dt=dt) for n, dt in enumerate(times)]
+    orders.append(order(9, dt=datetime(2018, 1, 1), product_id=-8))
+    cover_facts(store, frame(spark, ORDER, orders), CLOSING_DATE)
+    days = rows_of(store.read(DIM_CALENDAR), "id")
+    assert (days[0], days[-1], len(days)) == ((20181231,), (20190331,), 91)
+
+
 def test_the_star_in_a_database_holds_all_its_keys(awkward_store, database, whole_star):
     database.create_tables(STAR_TABLES)
     for _ in range(2):
