subtract_resent_rows: shuffle only rows that may be resent

Symptom: Removing resent rows shuffled 381 MB for 0.05 GB of till rows.
Evidence: Every row moved twice with all 13 columns, 189 MB for the grouping and 188 MB for the anti join, although most rows have no copy.
Fix: Row hashes are grouped first, and a Bloom filter of bounded size picks the rows that may have a copy from another time. Only those go through the exact comparison, so a hash collision cannot drop a row.
Effect: at 1 GB of input CPU 648 -> 466 s, shuffle 4.05 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.96 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 503 -> 210 MB; at 6 GB of input CPU 3390 -> 1825 s, shuffle 24.69 -> 2.82 GB, spill 12.04 -> 0.00 GB, read 3.70 -> 5.72 GB, longest task 46 -> 22 s, peak JVM execution memory of a task 906 -> 302 MB; with hot keys, at 1 GB of input CPU 497 -> 429 s, shuffle 2.06 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.95 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 537 -> 168 MB.

@@ -14,10 +14,15 @@ FILTER_TYPES = {"block_count": "bigint", "block": "bigint", **dict.fromkeys(WORD
 _VALUES_PER_BLOCK = 14
 
 
-def build_filter(rows: DataFrame, column: str) -> DataFrame:
-    """The filter of the column's values, sized for their number; empty blocks are left out."""
+def build_filter(rows: DataFrame, column: str, most_blocks: int | None = None) -> DataFrame:
+    """The filter of the column's values, sized for their number; empty blocks are left out.
+
+    A filter held to ``most_blocks`` still has every value, but lets more absent ones through.
+    """
     distinct_values = rows.agg(F.approx_count_distinct(column)).first()[0]
     block_count = distinct_values // _VALUES_PER_BLOCK + 1
+    if most_blocks:
+        block_count = min(block_count, most_blocks)
     block, masks = _bits(column, block_count)
     return (
         rows.groupBy(F.expr(f"{block} AS block"))

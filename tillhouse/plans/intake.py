@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import all_present, missing_names
 from tillhouse.functions.times import sale_timestamp
+from tillhouse.operators.bloom import build_filter, probe_filter
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import join_alike
 from tillhouse.operators.numbering import Numbering, number_parts, number_rows
@@ -22,6 +23,9 @@ log = logging.getLogger(__name__)
 
 INCOMPLETE, UNDATED, LOADED, KNOWN = "incomplete", "bad_dt", "loaded", "known"
 
+# The filter of resent rows is broadcast, so it has at most 8 MB of bits however many there are.
+_RESENT_FILTER_BLOCKS = 2**18
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -154,10 +158,30 @@ def drop_resent(rows: DataFrame) -> DataFrame:
 
     Copies that arrived together at the earliest time all stay: they may be separate sales.
     """
-    rows = rows.select(*KEPT_COLUMNS, "received_at")
-    resent = materialize(
-        rows.groupBy(*KEPT_COLUMNS)
+    cleared, suspects = _screen_for_resent(rows.select(*KEPT_COLUMNS, "received_at"))
+    resent = materialize(_received_again(suspects, KEPT_COLUMNS))
+    earliest = join_alike(suspects, resent, KEPT_COLUMNS, "left_anti", "received_at > first_at")
+    return cleared.unionByName(earliest)
+
+
+def _screen_for_resent(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that certainly have no copy from another time, and those that may have one.
+
+    Only hashes are shuffled. Equal rows have equal hashes, so all copies end on the same side; a
+    collision merely makes a row a suspect.
+    """
+    hashed = rows.withColumn("row_hash", F.xxhash64(*KEPT_COLUMNS))
+    repeated = materialize(_received_again(hashed, ["row_hash"]).select("row_hash"))
+    blocks = materialize(build_filter(repeated, "row_hash", _RESENT_FILTER_BLOCKS))
+    screened = probe_filter(hashed, "row_hash", F.broadcast(blocks), "is_suspect")
+    cleared = screened.where("NOT is_suspect").select(*rows.columns)
+    return cleared, materialize(screened.where("is_suspect").select(*rows.columns))
+
+
+def _received_again(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that were received at more than one time, with the ``first_at`` of those."""
+    return (
+        rows.groupBy(*keys)
         .agg(F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"))
         .where("first_at < last_at")
     )
-    return join_alike(rows, resent, KEPT_COLUMNS, "left_anti", also="received_at > first_at")
