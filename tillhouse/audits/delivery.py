@@ -7,10 +7,12 @@ from tillhouse.functions.money import AMOUNT_LIMIT, GROSS, NET, PRICE_LIMIT, STA
 from tillhouse.functions.text import cell_count, is_blank
 from tillhouse.functions.times import DAY_SECONDS, date_key, utc_day
 from tillhouse.operators.frames import stacked, union_all
+from tillhouse.operators.joins import join_alike
 from tillhouse.operators.ranking import nearest_rank, running_totals
 from tillhouse.plans.deliveries import SALE_KEY
 from tillhouse.plans.intake import dated_rows
 from tillhouse.schema import AMOUNT, KEPT_COLUMNS, TEXT, TEXT_WIDTH, TILL_HEADER, TILL_TYPES
+from tillhouse.sources.scratch import materialize
 
 # The till columns that are stored as text.
 LIMITED_TEXTS = (
@@ -127,7 +129,8 @@ def file_shapes(lines: DataFrame) -> DataFrame:
 def reconcile(rows: DataFrame, orders: DataFrame) -> DataFrame:
     """Per day, the sales that are only delivered, only stored, or on both sides.
 
-    A sale on both sides agrees if every version of it, by quantity and tax, is on both.
+    A sale on both sides agrees if every version of it, by quantity and tax, is on both. One shuffle
+    settles nearly all sales; only those left in doubt are compared version by version.
     """
     version = [*SALE_KEY, "quantity", "tax"]
     delivered = dated_rows(rows.where("invoice IS NOT NULL"))
@@ -137,19 +140,60 @@ def reconcile(rows: DataFrame, orders: DataFrame) -> DataFrame:
             orders.selectExpr(*version, "false AS delivered", "true AS stored"),
         ]
     )
+    outcome = [date_key(utc_day()).alias("date_key"), "delivered", "stored", "same"]
+    key_if_in_doubt = [F.expr(f"IF(same IS NULL, {name}, NULL) AS {name}") for name in SALE_KEY]
+    tallies = materialize(_compare_bounds(both_sides).groupBy(*outcome, *key_if_in_doubt).count())
+
+    in_doubt = tallies.where("same IS NULL").select(*SALE_KEY)
+    compared = _compare_versions(join_alike(both_sides, in_doubt, SALE_KEY, "left_semi"))
+    return (
+        union_all([tallies.where("same IS NOT NULL"), compared.groupBy(*outcome).count()])
+        .groupBy("date_key")
+        .agg(
+            F.expr("sum(IF(NOT stored, count, 0)) AS delivered_only"),
+            F.expr("sum(IF(NOT delivered, count, 0)) AS stored_only"),
+            F.expr("sum(IF(same, count, 0)) AS agreeing"),
+            F.expr("sum(IF(delivered AND stored AND NOT same, count, 0)) AS differing"),
+        )
+    )
+
+
+def _compare_bounds(both_sides: DataFrame) -> DataFrame:
+    """As ``_compare_versions``, but from just the lowest and highest version on each side.
+
+    ``same`` is null if the sides share two different bounds and have rows beyond those four, which
+    could lie in between.
+    """
+    version = F.expr("concat(ifnull(string(quantity), ''), '/', ifnull(string(tax), ''))")
+    bounds = (
+        F.expr(f"{bound}(version) FILTER (WHERE {on_side}) AS {side}_{bound}")
+        for side, on_side in (("delivered", "delivered"), ("stored", "NOT delivered"))
+        for bound in ("min", "max")
+    )
+    return (
+        both_sides.withColumn("version", version)
+        .groupBy(*SALE_KEY)
+        .agg(*bounds, F.count("*").alias("row_count"))
+        .selectExpr(
+            *SALE_KEY,
+            "delivered_min IS NOT NULL AS delivered",
+            "stored_min IS NOT NULL AS stored",
+            """CASE
+                WHEN NOT (delivered_min <=> stored_min AND delivered_max <=> stored_max) THEN false
+                WHEN stored_min = stored_max OR row_count = 4 THEN true
+            END AS same""",
+        )
+    )
+
+
+def _compare_versions(both_sides: DataFrame) -> DataFrame:
+    """Per sale, whether it is ``delivered`` and ``stored``, and with the ``same`` versions."""
     sides = [F.bool_or(side).alias(side) for side in ("delivered", "stored")]
     return (
-        both_sides.groupBy(*version)
+        both_sides.groupBy(*SALE_KEY, "quantity", "tax")
         .agg(*sides)
         .groupBy(*SALE_KEY)
         .agg(*sides, F.expr("bool_and(delivered AND stored) AS same"))
-        .groupBy(date_key(utc_day()).alias("date_key"))
-        .agg(
-            F.expr("count_if(NOT stored) AS delivered_only"),
-            F.expr("count_if(NOT delivered) AS stored_only"),
-            F.expr("count_if(same) AS agreeing"),
-            F.expr("count_if(delivered AND stored AND NOT same) AS differing"),
-        )
     )
 
 
